@@ -1,7 +1,5 @@
 """Sums that stay exact however many rows they cover."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,13 +26,3 @@ def wide_sum(column: str) -> Column:
         )
     )
     return F.expr(f"coalesce(({high} * {_LANE} + {middle}) * {_LANE} + {low}, 0)")
-
-
-def row_hash(columns: Sequence[str], seed: int) -> Column:
-    """A 64-bit hash of a row's values.
-
-    Spark's hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would collide; hashing each column's
-    null flag along with it keeps them apart.
-    """
-    parts = ", ".join(f"{quote(name)} IS NULL, {quote(name)}" for name in columns)
-    return F.expr(f"xxhash64({seed}, {parts})")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowhouse.functions.hashes import storage_place
+
 log = logging.getLogger(__name__)
 
 # Spark numbers the files of a write with five digits; beyond that their names no longer sort.
@@ -64,13 +66,11 @@ def take_rows(stored: DataFrame, count: int) -> DataFrame:
 def write_sorted(stored: DataFrame, keys: Sequence[str], folder: str) -> None:
     """Write a Parquet table to a new folder whose files, read in name order, ascend by ``keys``.
 
-    Ties are broken by a hash of each row's place in storage, so the rows of a hot key, even identical
-    ones, are shared between tasks, and in the same way when a task is retried.
+    Ties are broken by each row's place in storage, so the rows of a hot key are shared between tasks.
     """
-    tie_break = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     shuffle_tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = min(max(shuffle_tasks, split_count(stored)), _MAX_SORTED_FILES)
-    ranges = stored.withColumn("_tie_break", tie_break).repartitionByRange(files, *keys, "_tie_break")
+    ranges = stored.withColumn("_tie_break", storage_place()).repartitionByRange(files, *keys, "_tie_break")
     ranges.drop("_tie_break").sortWithinPartitions(*keys).write.option("maxRecordsPerFile", 0).parquet(folder)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.errors import CheckFailed
+from stowhouse.functions.hashes import row_hash
 from stowhouse.functions.names import quote
-from stowhouse.functions.sums import row_hash, wide_sum
+from stowhouse.functions.sums import wide_sum
 from stowhouse.operators.joins import join_null_safe
 from stowhouse.sources.storage import materialize
 

@@ -16,7 +16,7 @@ from stowhouse.session import run_together
 from stowhouse.sources.parquet import read_parquet, require_file_columns
 from stowhouse.warehouse.catalog import create_table, read_table
 from stowhouse.warehouse.maintenance import upsert
-from stowhouse.warehouse.rewrites import replace_table
+from stowhouse.warehouse.rewrites import finish_rewrite, open_table, replace_table
 from stowhouse.warehouse.writers import append, append_once, save_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def load_files(spark: SparkSession, path: str, table: str, load_id: str | None =
     Provenance columns are not loaded, and the files stay where they are. Loading them again adds their
     rows again, unless both loads have the same ``load_id``.
     """
-    schema = read_table(spark, table).schema
+    schema = open_table(spark, table).schema
     require_file_columns(spark, path, schema, ignore=set(PROVENANCE.names) - set(schema.names))
     rows = read_parquet(spark, path, schema)
     if load_id is None:
@@ -42,6 +42,7 @@ def load_files(spark: SparkSession, path: str, table: str, load_id: str | None =
 
 def copy_partitioned(spark: SparkSession, flat: str, partitioned: str, keys: Sequence[str] = COUNTRY_KEYS) -> None:
     """Rebuild ``partitioned`` as a copy of the table ``flat``, partitioned by ``keys``."""
+    finish_rewrite(spark, flat)
     replace_table(read_table(spark, flat), partitioned, keys)
 
 
@@ -94,8 +95,8 @@ def merge_changes(landed: DataFrame, table: str, quarantine: str, load_id: str,
     keyless = landed.where(landed[key].isNull())
     create_table(spark, quarantine, keyless.schema)
     append_once(keyless, quarantine, load_id)
-    winners = latest_versions(landed, key, VERSION_ORDER)
-    upsert(winners.select(*read_table(spark, table).columns), table, [key])
+    columns = open_table(spark, table).schema.names
+    upsert(latest_versions(landed, key, VERSION_ORDER).select(*columns), table, [key])
 
 
 def extract(

@@ -8,7 +8,7 @@ PEOPLE_AND_LANDED = f"(SELECT {PERSON} FROM people UNION ALL SELECT {PERSON} FRO
 LATEST_FIRST = "PARTITION BY id ORDER BY file_time DESC, file_name DESC, row_no DESC"
 
 # Rounding goes through the printed form of the salary; the mean is rounded in whole cents.
-_CENTS = "CASE WHEN abs(salary) < 1e15 THEN CAST(round(salary::VARCHAR::DECIMAL(38, 18), 2) * 100 AS HUGEINT) END"
+_CENTS = "(round(TRY_CAST(salary::VARCHAR AS DECIMAL(33, 18)), 2) * 100)::HUGEINT"
 MEAN_SALARY = """CASE WHEN count(cents) < count(*) THEN round(avg(salary), 2)
     ELSE (sign(sum(cents)) * ((2 * abs(sum(cents)) + count(*)) // (2 * count(*))))::DOUBLE / 100 END"""
 SALARY_MEASURES = f"""count(*) AS employee_count, {MEAN_SALARY} AS avg_salary,

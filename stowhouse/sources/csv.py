@@ -1,13 +1,19 @@
-"""CSV files that read back without loss.
+r"""CSV files that read back without loss.
 
 The files are ordinary CSV: UTF-8, a header line each, quotes doubled inside quoted fields. Null is an
 empty field and empty text is ``""``, so no text value can be mistaken for a null marker.
+
+A table of one column is the exception, because there an empty field is a blank line, which readers skip.
+Its null is written ``\N``, and text that consists of backslashes and an N gets one backslash more.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from stowhouse.functions.names import quote
 
 _DIALECT = {
     "header": True,
@@ -20,16 +26,33 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_LONE_NULL = r"\N"
+
+
+def _replace_in_lone_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    if len(df.schema) != 1 or not isinstance(df.schema[0].dataType, StringType):
+        return df
+    return df.select(F.regexp_replace(quote(df.columns[0]), pattern, replacement).alias(df.columns[0]))
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` into a new folder, one file per task."""
-    df.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(folder)
+    marker = _LONE_NULL if len(df.schema) == 1 else ""
+    escaped = _replace_in_lone_text(df, r"\A\\++N\z", r"\\$0")
+    escaped.write.options(**_DIALECT, nullValue=marker, emptyValue='""').csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A malformed record fails the job instead of turning into nulls."""
-    # Spark turns a bare empty field into the null marker, and then every field equal to the marker into
-    # null. A marker that occurs in no file therefore leaves quoted empty text alone.
-    marker = uuid.uuid4().hex
-    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": marker, "emptyValue": ""}
-    return spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
+    options = {
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # Spark turns a bare empty field into the null marker, and then every field equal to the marker into
+        # null. A marker that occurs in no file therefore leaves quoted empty text alone.
+        "nullValue": _LONE_NULL if len(schema) == 1 else uuid.uuid4().hex,
+        "emptyValue": "",
+        # Left unset this is the NUL character, which would then vanish from quoted text.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    stored = spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
+    return _replace_in_lone_text(stored, r"\A\\(\\++N)\z", "$1")

@@ -55,7 +55,9 @@ def ingest_distinct(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
     def write(batch: DataFrame, load_id: str) -> None:
-        append_once(batch.where("_is_new").select(*columns), table, load_id)
+        if not append_once(batch.where("_is_new").select(*columns), table, load_id):
+            # The rows were stored before a stop, but the state advances only if the batch is read.
+            batch.write.format("noop").mode("append").save()
 
     create_table(stream.sparkSession, table, stream.schema)
     catch_up(sightings, checkpoint, write, [table], "update", LARGE_STATE)

@@ -15,7 +15,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-type BatchWriter = Callable[[DataFrame, str], None]
+type BatchWriter = Callable[[DataFrame, str], object]
 
 
 def catch_up(
@@ -29,7 +29,8 @@ def catch_up(
     """Hand every outstanding batch to ``write(batch, load_id)``, which writes to ``tables``.
 
     After a stop Spark repeats the unfinished batch with the same rows and the same ``load_id``, so a writer
-    that can be repeated gives exactly-once results. ``settings`` apply unless the session has its own.
+    that can be repeated gives exactly-once results. An aggregation saves its state while its batch is being
+    read, so its writer must read the batch once, in full. ``settings`` apply unless the session has its own.
     """
     spark = stream.sparkSession
     adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
@@ -39,16 +40,7 @@ def catch_up(
         load_id = f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         # Spark switches adaptive execution off for a stream, but the writers need it to split hot keys.
         with session_settings(session, adaptive):
-            if output_mode == "append":
-                write(batch, load_id)
-                return
-            # An aggregation stores its state while its batch is read, so read it exactly once, in full.
-            batch.persist()
-            try:
-                batch.count()
-                write(batch, load_id)
-            finally:
-                batch.unpersist()
+            write(batch, load_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
     with session_settings(spark, unset_only(spark, settings or {})):

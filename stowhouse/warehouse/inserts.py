@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowhouse.functions.names import quote, quote_table
@@ -39,7 +40,7 @@ def spread(df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int]) -
     """
     if len(sizes) <= 1:
         return df
-    columns = [df[quote(key)] for key in keys]
+    columns = [F.col(quote(key)) for key in keys]
     if max(sizes.values()) > ROWS_PER_TASK:
         return df.hint("rebalance", 4 * len(sizes), *columns)
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
-from stowhouse.functions.names import quote, quote_table
+from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS
 from stowhouse.warehouse.catalog import Table, create_table, describe, read_table, table_exists
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
@@ -21,8 +22,8 @@ from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 _NEXT = "__next"
 _PATCH = "__patch"
 
-# The column of a patch that numbers, within each partition, the file that a row is meant for.
-FILE_SLOT = "file_slot"
+# The column of a patch that numbers, from 0, the file that a row is meant for.
+FILE_NUMBER = "file_number"
 
 
 def open_table(spark: SparkSession, table: str) -> Table:
@@ -68,7 +69,7 @@ def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame],
 def rewrite_partitions(rows: DataFrame, table: str) -> None:
     """Replace the partitions that ``rows`` covers, where ``rows`` may be read from those very partitions.
 
-    Besides the table's columns ``rows`` has ``FILE_SLOT``: the rows of one partition and slot form a file.
+    Besides the table's columns ``rows`` has ``FILE_NUMBER``; the rows of each number become one file.
     """
     spark = rows.sparkSession
     with _draft(spark, table, _PATCH) as draft:
@@ -123,9 +124,8 @@ def _install_version(spark: SparkSession, table: str) -> None:
 def _install_patch(spark: SparkSession, table: str) -> None:
     found = describe(spark, table)
     patch = read_table(spark, table + _PATCH)
-    file_keys = [*map(quote, found.partition_by), FILE_SLOT]
-    tasks = max(spark.sparkContext.defaultParallelism, len(patch.inputFiles()))
-    rows = patch.repartition(tasks, *file_keys).drop(FILE_SLOT)
+    files = 1 + (patch.agg(F.max(FILE_NUMBER)).collect()[0][0] or 0)
+    rows = patch.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
     insert(conform(rows, found.schema, table), table, overwrite="partitions")
     _drop(spark, table + _PATCH)
 

@@ -107,13 +107,13 @@ def overwrite_partitions(df: DataFrame, table: str, max_partitions: int = MAX_PA
     return list(sizes)
 
 
-def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = MAX_PARTITIONS) -> None:
+def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = MAX_PARTITIONS) -> bool:
     """Append the rows of a load exactly once, however often the call is stopped and repeated.
 
     The rows are written to a folder named after the load, beside the table, and a marker file records that
     they are complete. Only then are the files moved into the table. A repeated call finds the marker,
     writes nothing, and moves whatever is still waiting. Unlike Spark's streaming file sink this leaves a
-    plain table, which batch jobs can append to and other engines can read.
+    plain table, which batch jobs can append to and other engines can read. Returns whether ``df`` was read.
     """
     spark = df.sparkSession
     found = open_table(spark, table)
@@ -123,7 +123,8 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     load = f"{database_folder}/_loads/{table_folder}/load-{escape_url(load_id, safe='')}"
     storage = Storage(spark, load)
 
-    if storage.exists(f"{load}/_COMPLETE"):
+    repeated = storage.exists(f"{load}/_COMPLETE")
+    if repeated:
         log.info("load %s was already written for %s", load_id, table)
     else:
         sizes = plan_write(rows, keys, max_partitions)
@@ -138,3 +139,4 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     for file in waiting:
         storage.move(f"{load}/files/{file}", f"{found.location}/{file}")
     spark.catalog.refreshTable(quote_table(table))
+    return not repeated

@@ -2,7 +2,10 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -77,6 +80,24 @@ def run_sql(data_dir, statement):
         return [column[0] for column in result.description], result.fetchall()
 
 
+class Stop(BaseException):
+    """Stands for the process being killed: no ``except Exception`` gets to tidy up."""
+
+
+@contextmanager
+def stop_at(owner, name, call=1, error=Stop):
+    """Raise ``error`` in place of the given call, counted from 1, of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise error(f"made-up stop in {name}")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, interrupted):
+        yield
+
+
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
