@@ -26,10 +26,15 @@ def key_text(key: str) -> Column:
     return F.expr(f"IF({text} IN ('', '{DEFAULT_PARTITION}'), NULL, {text})").alias(key)
 
 
+def partition_of(keys: Sequence[str]) -> Column:
+    """The ``Partition`` that a row belongs to, as an array."""
+    return F.array(*map(key_text, keys))
+
+
 def in_partitions(keys: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the rows of the given partitions. On a table it prunes all others."""
     wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-    return F.array_contains(wanted, F.array(*map(key_text, keys)))
+    return F.array_contains(wanted, partition_of(keys))
 
 
 def has_values(values: Mapping[str, object]) -> Column:

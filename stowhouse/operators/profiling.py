@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from stowhouse.functions.names import quote
-from stowhouse.functions.partition_keys import MAX_PARTITIONS, key_text
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, partition_of
 from stowhouse.session import local_frame
 
 
@@ -53,7 +53,7 @@ def partition_fanout(
 ) -> DataFrame:
     """For each candidate key: the partitions it would make, the fullest one, and whether it is allowed."""
     labels = [",".join(keys) for keys in candidates]
-    values = F.array(*(F.array(*map(key_text, keys)) for keys in candidates))
+    values = F.array(*map(partition_of, candidates))
     stacked = df.select(F.posexplode(values).alias("place", "value"))
     fanout = _occurrences(stacked, labels).groupBy("place").agg(
         F.count("value").alias("partition_count"), F.max("occurrences").alias("largest_partition_rows")

@@ -35,6 +35,21 @@ def top_rows_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
+def top_distinct_per_group(df: DataFrame, keys: Sequence[str], value: str, tie: str, count: int) -> DataFrame:
+    """Each group's ``count`` distinct ``(tie, value)`` pairs with the highest value, then the lowest ``tie``.
+
+    Removing copies from all rows would shuffle them all. So a first pass deals each group's rows into
+    buckets by ``tie`` and keeps the highest value of each. The ``count`` highest of those belong to different
+    pairs, so the last of them is a floor that no wanted row lies under. Only rows that reach it are ranked.
+    """
+    rows = df.select(*keys, tie, value)
+    peaks = rows.groupBy(*keys, F.pmod(F.xxhash64(tie), 8 * count)).agg(F.max(value).alias("_floor"))
+    floors = top_rows_per_group(peaks, keys, [F.desc("_floor")], count).where(F.col("place") == count)
+    contenders = join_null_safe(rows, materialize(floors.select(*keys, "_floor")), keys, "left")
+    contenders = contenders.where(F.isnull("_floor") | (F.col(value) >= F.col("_floor"))).drop("_floor")
+    return top_rows_per_group(contenders.distinct(), keys, [F.desc(value), F.asc(tie)], count)
+
+
 def _cell(value: str, grid: int | None) -> Column:
     """The cell of a logarithmic grid that holds a finite value; cells ascend with the values."""
     x = quote(value)

@@ -7,16 +7,19 @@ MLlib sees them, which gives the same fit from far fewer rows.
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowhouse.functions.bands import SALARY_TIERS
 from stowhouse.functions.money import round_cents
+from stowhouse.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +37,14 @@ _MAX_FACTOR = 30
 # How many records' worth of evidence pulls each coefficient towards no effect.
 _RIDGE_RECORDS = 1.0
 
-_FEATURES = (
-    "upper(trim(country)) AS _country",
-    "upper(trim(title)) AS _title",
-    "upper(trim(gender)) AS _gender",
-    "try_cast(regexp_extract(birthdate, '[0-9]{4}', 0) AS INT) DIV 5 AS _cohort",
-)
-_FEATURE_NAMES = ("_country", "_title", "_gender", "_cohort")
+# Five years of birth make a cohort. The year is the first run of four digits, whatever the date format.
+_COHORT = "try_cast(regexp_extract(birthdate, '[0-9]{4}', 0) AS INT) DIV 5 AS _cohort"
 
-# The words of a title are traits too, so that a rare title borrows from similar ones.
+# Case and padding do not matter. A title's words are traits too, so a rare title borrows from similar ones.
 _TRAITS = """array_compact(concat(
-    array('any', 'country=' || _country, 'title=' || _title, 'gender=' || _gender, 'cohort=' || _cohort),
-    transform(split(coalesce(_title, ''), ' +'), word -> 'word=' || word)
+    array('any', 'country=' || upper(trim(country)), 'title=' || upper(trim(title)),
+          'gender=' || upper(trim(gender)), 'cohort=' || _cohort),
+    transform(split(upper(trim(coalesce(title, ''))), ' +'), word -> 'word=' || word)
 )) AS _traits"""
 
 
@@ -61,29 +60,34 @@ class SalaryModel:
 
     def predict(self, people: DataFrame) -> DataFrame:
         """Add ``predicted_salary``, which lies within the range of the training salaries."""
-        scored = self.regression.transform(people.selectExpr("*", *_FEATURES).selectExpr("*", _TRAITS))
+        scored = self.regression.transform(people.selectExpr("*", _COHORT).selectExpr("*", _TRAITS))
         salary = F.least(F.greatest(F.exp("prediction"), F.lit(self.lowest)), F.lit(self.highest))
         return scored.select(*people.columns, salary.alias("predicted_salary"))
 
 
+def _salary_histogram(training: DataFrame) -> list[Row]:
+    """Ascending cells that are 1% wide and lie in one tier each; all positive doubles fill under 150,000."""
+    rounded = training.select("salary", round_cents("salary").alias("rounded"))
+    cells = rounded.groupBy(SALARY_TIERS.label("rounded").alias("tier"), F.floor(100 * F.ln("salary"))).agg(
+        F.count("*").alias("records"), F.min("salary").alias("lowest"), F.max("salary").alias("highest")
+    )
+    return sorted(cells.collect(), key=lambda cell: cell.lowest)
+
+
 def fit_salary_model(training: DataFrame) -> SalaryModel | None:
     """Fit the model to labelled records; None if there are none."""
-    tiers = training.select("salary", round_cents("salary").alias("rounded"))
-    facts = tiers.withColumn("tier", SALARY_TIERS.label("rounded")).agg(
-        F.count("*").alias("records"),
-        F.min("salary").alias("lowest"),
-        F.max("salary").alias("highest"),
-        F.percentile_approx("salary", 0.5).alias("median"),
-        F.mode("tier", deterministic=True).alias("commonest_tier"),
-    ).collect()[0]
-    if not facts.records:
+    histogram = _salary_histogram(training)
+    records = sum(cell.records for cell in histogram)
+    if not records:
         return None
+    up_to_cell = accumulate(cell.records for cell in histogram)
+    median = next(cell.lowest for cell, count in zip(histogram, up_to_cell) if 2 * count >= records)
+    commonest = max(SALARY_TIERS.labels, key=lambda tier: sum(c.records for c in histogram if c.tier == tier))
 
-    centre, reach = math.log(facts.median), math.log(_MAX_FACTOR)
+    centre, reach = math.log(median), math.log(_MAX_FACTOR)
     label = F.least(F.greatest(F.ln("salary"), F.lit(centre - reach)), F.lit(centre + reach))
     examples = (
-        training.selectExpr("salary", *_FEATURES)
-        .groupBy(*_FEATURE_NAMES)
+        training.groupBy("country", "title", "gender", F.expr(_COHORT))
         .agg(F.avg(label).alias("label"), F.count("*").cast("double").alias("weight"))
         .selectExpr("label", "weight", _TRAITS)
         .persist()
@@ -91,30 +95,30 @@ def fit_salary_model(training: DataFrame) -> SalaryModel | None:
     stages = [
         CountVectorizer(inputCol="_traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
         LinearRegression(
-            weightCol="weight", solver="normal", standardization=False, regParam=_RIDGE_RECORDS / facts.records
+            weightCol="weight", solver="normal", standardization=False, regParam=_RIDGE_RECORDS / records
         ),
     ]
     try:
         regression = Pipeline(stages=stages).fit(examples)
     finally:
         examples.unpersist()
-    return SalaryModel(regression, facts.lowest, facts.highest, facts.median, facts.commonest_tier)
+    return SalaryModel(regression, histogram[0].lowest, histogram[-1].highest, median, commonest)
 
 
-def _predict_unknown(people: DataFrame) -> tuple[DataFrame, SalaryModel | None]:
+def _predict_unknown(people: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, SalaryModel | None]:
     model = fit_salary_model(people.where(TRAINING))
     unknown = people.where(f"salary IS NULL OR {HELD_OUT}")
     if model is None:
-        return unknown.withColumn("predicted_salary", F.lit(None).cast("double")), None
-    return model.predict(unknown), model
+        return unknown.select(*columns, F.lit(None).cast("double").alias("predicted_salary")), None
+    return materialize(model.predict(unknown).select(*columns, "predicted_salary")), model
 
 
 def impute_salaries(people: DataFrame) -> DataFrame:
-    """The held-out records and those without a salary, with a ``predicted_salary``.
+    """Id, country, title, salary and ``predicted_salary`` of the held-out records and those without a salary.
 
     Logs the held-out mean absolute error in log salary, beside that of always predicting the median.
     """
-    predicted, model = _predict_unknown(people)
+    predicted, model = _predict_unknown(people, ("id", "country", "title", "salary"))
     if model:
         errors = [F.avg(F.abs(F.ln("salary") - F.ln(guess))) for guess in ("predicted_salary", F.lit(model.median))]
         score = predicted.where("salary IS NOT NULL").agg(F.count("*"), *errors).collect()[0]
@@ -123,19 +127,20 @@ def impute_salaries(people: DataFrame) -> DataFrame:
 
 
 def predict_tiers(people: DataFrame) -> DataFrame:
-    """The held-out records and those without a salary, with ``actual_tier`` and ``predicted_tier``.
+    """Id, country, ``actual_tier`` and ``predicted_tier`` of the held-out records and those without a salary.
 
     Logs the held-out accuracy, beside that of always guessing the commonest tier.
     """
-    predicted, model = _predict_unknown(people)
+    predicted, model = _predict_unknown(people, ("id", "country", "salary"))
     tiers = predicted.withColumn("rounded", round_cents("salary")).select(
-        *people.columns,
+        "id",
+        "country",
         SALARY_TIERS.label("rounded").alias("actual_tier"),
         SALARY_TIERS.label("predicted_salary").alias("predicted_tier"),
     )
     if model:
         guesses = (F.col("predicted_tier"), F.lit(model.commonest_tier))
         hits = [F.avg((F.col("actual_tier") == guess).cast("int")) for guess in guesses]
-        score = tiers.where("salary IS NOT NULL").agg(F.count("*"), *hits).collect()[0]
+        score = tiers.where("actual_tier IS NOT NULL").agg(F.count("*"), *hits).collect()[0]
         log.info("%d held-out records: tier accuracy %s, baseline %s", *score)
     return tiers

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stowhouse.functions.bands import SALARY_TIERS, Bands
 from stowhouse.operators.cleaning import with_finite_salary
 from stowhouse.session import local_frame
+from stowhouse.sources.storage import materialize, scratch_folder
 
 
 def _tier_totals(salaries: DataFrame, bounds: list[float]) -> list[tuple[int, float | None]]:
@@ -28,14 +29,12 @@ def fit_tiers(people: DataFrame, start: Bands = SALARY_TIERS, iterations: int =
     geometric mean of the centres beside it; an empty tier ends the fitting. The records are read once, into
     counts per distinct salary, and the iterations run over those.
     """
-    salaries = (
-        with_finite_salary(people)
-        .where("salary > 0")
-        .groupBy("salary")
-        .agg(F.expr("count(*) AS records"), F.expr("count(*) * ln(salary) AS log_total"))
-        .persist()
+    positive = with_finite_salary(people).where("salary > 0")
+    counted = positive.groupBy("salary").agg(
+        F.expr("count(*) AS records"), F.expr("count(*) * ln(salary) AS log_total")
     )
-    try:
+    with scratch_folder(people.sparkSession, "tiers") as scratch:
+        salaries = materialize(counted, scratch)
         bounds = [float(bound) for bound in start.bounds]
         tiers = _tier_totals(salaries, bounds)
         for _ in range(iterations):
@@ -46,8 +45,6 @@ def fit_tiers(people: DataFrame, start: Bands = SALARY_TIERS, iterations: int =
             tiers = _tier_totals(salaries, bounds)
             if [count for count, _ in tiers] == counts:
                 break
-    finally:
-        salaries.unpersist()
 
     rows = [
         (label, lower, upper, count, math.exp(mean_log) if count else None)

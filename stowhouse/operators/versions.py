@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowhouse.functions.hashes import row_hash
 from stowhouse.functions.names import quote
+from stowhouse.sources.storage import materialize
 
 
 def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -23,17 +25,23 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys that have different rows, with the ``differing_columns`` in table order.
 
-    Exact copies are merged first, so that a key with very many rows is spread over all tasks.
+    Most keys have one version. A first pass shuffles only 128 bits of hash per key to find those that have
+    more, and only their rows are then compared value by value. Exact copies are merged before that, so a
+    key with very many rows is spread over all tasks.
     """
     others = [name for name in df.columns if name != key]
-    versions = df.where(F.isnotnull(key)).groupBy(key, *others).agg(F.count("*").alias("copies"))
+    keyed = df.where(F.isnotnull(key))
+    hashed = keyed.select(key, row_hash(others, 1).alias("_one"), row_hash(others, 2).alias("_two"))
+    varied = hashed.groupBy(key).agg(F.expr("min(_one) != max(_one) OR min(_two) != max(_two) AS _varies"))
+    suspects = keyed.join(materialize(varied.where("_varies").select(key)), key, "left_semi")
+
+    versions = suspects.groupBy(key, *others).agg(F.count("*").alias("_copies"))
     differing = [
         F.when(F.expr(f"min({column}) != max({column}) OR count({column}) NOT IN (0, count(*))"), name)
         for name, column in zip(others, map(quote, others))
     ]
-    keys = versions.groupBy(key).agg(
-        F.sum("copies").alias("row_count"),
+    return versions.groupBy(key).agg(
+        F.sum("_copies").alias("row_count"),
         F.count("*").alias("version_count"),
         F.concat_ws(",", *differing).alias("differing_columns"),
     )
-    return keys.where("version_count > 1")

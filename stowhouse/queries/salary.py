@@ -1,12 +1,11 @@
 """The salary summary, its publication, and the reports around it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowhouse.functions.money import is_finite, round_cents
 from stowhouse.functions.partition_keys import in_partitions
 from stowhouse.operators import cleaning, salaries, salary_model
-from stowhouse.operators.ranking import exact_percentiles, far_outliers, top_rows_per_group
+from stowhouse.operators.ranking import exact_percentiles, far_outliers, top_distinct_per_group
 from stowhouse.operators.sketches import approximate_percentiles
 from stowhouse.operators.tier_fitting import fit_tiers
 from stowhouse.plans.publishing import publish_checked, publish_from_path, read_summary, refresh_summary
@@ -92,8 +91,8 @@ def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_earners_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-paid records of each country, with repeated loads counted once."""
-    earners = cleaning.with_finite_salary(_people(spark, data_dir)).select("country", "id", "salary").distinct()
-    best = top_rows_per_group(earners, COUNTRY_KEYS, [F.desc("salary"), F.asc("id")], 10)
+    paid = cleaning.with_finite_salary(_people(spark, data_dir))
+    best = top_distinct_per_group(paid, COUNTRY_KEYS, "salary", "id", 10)
     return best.select("country", "place", "id", "salary")
 
 
@@ -124,11 +123,9 @@ def fit_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated salary for each record that lacks one, and for the records held out to test that."""
-    predicted = salary_model.impute_salaries(_people(spark, data_dir))
-    return predicted.select("id", "country", "title", "salary", "predicted_salary")
+    return salary_model.impute_salaries(_people(spark, data_dir))
 
 
 def predict_salary_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely tier for each record without a salary, and for the records held out to test that."""
-    predicted = salary_model.predict_tiers(_people(spark, data_dir))
-    return predicted.select("id", "country", "actual_tier", "predicted_tier")
+    return salary_model.predict_tiers(_people(spark, data_dir))

@@ -17,15 +17,15 @@ from stowhouse.schemas import PROVENANCE
 from stowhouse.sources.storage import Storage
 
 # A replayed file with more rows than this is cut into parts, so that no task writes a huge file alone.
-ROWS_PER_PART = 4_000_000
+ROWS_PER_PART = 250_000
 
 # A backlog is worked off in batches of this size, so that a restart repeats a bounded amount of work.
 BYTES_PER_BATCH = 512 * 1024**3
 
 
 def _with_provenance(files: DataFrame, schema: StructType) -> DataFrame:
-    written = F.expr("timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), "
-                     "TIMESTAMP_NTZ '1970-01-01')")
+    micros = "unix_micros(_metadata.file_modification_time)"
+    written = F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')")
     return files.select(
         F.coalesce("file_name", unescape_path("_metadata.file_name")).alias("file_name"),
         F.coalesce("row_no", F.col("_metadata.row_index") + 1).alias("row_no"),
@@ -85,9 +85,13 @@ def replay(archive: DataFrame, folder: str, waves: int, position: str = "row_no"
     held = storage.written_files(holding, depth=1)
     deliveries = [list(parts) for _, parts in groupby(held, lambda path: path.partition("/")[0])]
     for wave in range(waves):
-        for parts in deliveries[wave::waves]:
-            for number, part in enumerate(parts):
-                storage.move(f"{holding}/{part}", f"{folder}/{_landed_name(part, number)}")
+        storage.move_all(
+            {
+                f"{holding}/{part}": f"{folder}/{_landed_name(part, number)}"
+                for parts in deliveries[wave::waves]
+                for number, part in enumerate(parts)
+            }
+        )
         yield wave
 
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ class Storage:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise WarehouseError(f"cannot move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move files to their targets, several at a time, since each move mostly waits for the storage."""
+        with ThreadPoolExecutor(max_workers=min(32, 1 + len(targets) // 32)) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def written_files(self, folder: str, depth: int) -> list[str]:
         """The files that one Spark write left ``depth`` partition levels below ``folder``, relative to it."""
         found = self._fs.globStatus(self._path(folder + "/*=*" * depth + "/part-*")) or []

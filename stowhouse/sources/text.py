@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from stowhouse.functions.text import unescape_path
 from stowhouse.sources.storage import materialize
 
-# monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for every line of the text files in a folder.
 
-    A large file is still read by many tasks. A first pass counts the lines of each block of each file;
-    the second adds the lines of the earlier blocks to a line's place in its own.
+    A large file is still read by many tasks: a line's number is its place in its block plus the lines of
+    the file's earlier blocks. The lines are stored first, because Spark may cut other blocks on a second
+    reading if the cluster has grown or shrunk.
     """
     block = ["path", "block_start"]
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    lines = materialize(lines)
     earlier_blocks = (
         Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -136,7 +136,6 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     waiting = storage.written_files(f"{load}/files", depth=len(keys))
     for folder in {file.rpartition("/")[0] for file in waiting}:
         storage.make_folder(f"{found.location}/{folder}")
-    for file in waiting:
-        storage.move(f"{load}/files/{file}", f"{found.location}/{file}")
+    storage.move_all({f"{load}/files/{file}": f"{found.location}/{file}" for file in waiting})
     spark.catalog.refreshTable(quote_table(table))
     return not repeated

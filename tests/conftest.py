@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.checkpoint.dir": str(root / "shared"),
     }
-    session = build_session("local[*]", settings=settings)
+    session = build_session("local[8]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

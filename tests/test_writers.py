@@ -124,12 +124,13 @@ def test_overwriting_partitions_spares_the_others(spark, table, tmp_path):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
 
 
-def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path, monkeypatch):
-    monkeypatch.setattr(inserts, "ROWS_PER_TASK", 10_000)
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, 1 + id % 20) AS k")
+@pytest.mark.parametrize("limit", ["ROWS_PER_CORE", "UNSPLIT_ROWS"], ids=["large write", "middling write"])
+def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(inserts, limit, 5000)
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, NULL, id % 20) AS k")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         save_table(rows, f"{db}.t", ["k"])
-    assert len(data_files(tmp_path / "db/t/k=0")) > 1
+    assert len(data_files(tmp_path / "db/t/k=__HIVE_DEFAULT_PARTITION__")) > 1
     assert len(data_files(tmp_path / "db/t/k=1")) == 1
     assert read_table(spark, f"{db}.t").count() == 90_000
 
