@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.errors import CheckFailed, WarehouseError
+from stowhouse.operators.layout import split_count
 from stowhouse.plans import acceptance, loading, publishing
+from stowhouse.plans.replicas import repair_replica
 from stowhouse.plans.stages import Retry
 from stowhouse.plans.warehouse_run import WarehouseTables, run_warehouse
 from stowhouse.queries import all_queries
@@ -18,6 +20,7 @@ from stowhouse.schemas import PEOPLE
 from stowhouse.session import build_session
 from stowhouse.sources.csv import write_csv
 from stowhouse.sources.landing import landing_manifest, stream_landing
+from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.text import read_lines
 from stowhouse.streaming.ingest import ingest
 from stowhouse.warehouse import catalog, maintenance, partitions
@@ -48,6 +51,14 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
     return landing_manifest(spark, args.landing).orderBy("file_name")
 
 
+def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the row count, parallel splits, schema and first rows of a Parquet file or folder."""
+    rows = read_parquet(spark, args.source)
+    print(f"{rows.count()} rows in {split_count(rows)} splits")
+    rows.printSchema()
+    return rows
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load person files into a flat table and rebuild its copy partitioned by country."""
     catalog.create_database(spark, args.database)
@@ -88,7 +99,7 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files of a partitioned table."""
+    """Merge the small files of a table."""
     print(f"compacted {maintenance.compact(spark, args.table)} partitions")
 
 
@@ -97,6 +108,11 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
     maintenance.remove_copies(spark, args.table)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Make a partitioned replica equal to a table again, rewriting only the partitions that differ."""
+    return repair_replica(catalog.read_table(spark, args.table), args.replica).where("status != 'equal'")
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a table to a new folder of CSV files."""
     write_csv(catalog.read_table(spark, args.table), args.output)
@@ -116,6 +132,7 @@ _ARGUMENTS = {
     "source": {"help": "input file or folder"},
     "landing": {"help": "folder in which Parquet files land"},
     "table": {"help": "table or database.table"},
+    "replica": {"help": "the table that should be its copy"},
     "database": {"help": "database of the warehouse"},
     "checkpoint": {"help": "shared folder that remembers which files are loaded"},
     "output": {"help": "folder to create"},
@@ -133,6 +150,7 @@ _COMMANDS = {
     "publish-checked": (_publish_checked, "source table --retries --retry-delay"),
     "run": (_run, "landing database checkpoint --retries --retry-delay"),
     "manifest": (_manifest, "landing"),
+    "inspect": (_inspect, "source"),
     "load": (_load, "source database --load-id"),
     "load-staff": (_load_staff, "source table --load-id"),
     "ingest": (_ingest, "landing table checkpoint"),
@@ -141,6 +159,7 @@ _COMMANDS = {
     "expire": (_expire, "table condition"),
     "compact": (_compact, "table"),
     "dedupe": (_dedupe, "table"),
+    "repair": (_repair, "table replica"),
     "export": (_export, "table output"),
     "sql": (_sql, "script database output"),
     "query": (_query, "name data_dir"),

@@ -46,6 +46,20 @@ def headcount_trend(employees: DataFrame) -> DataFrame:
     )
 
 
+def staff_turnover(employees: DataFrame) -> DataFrame:
+    """Per real month: distinct employees, those also filed the month before, and those first or last seen."""
+    filed = employees.where(f"id IS NOT NULL AND {PLAUSIBLE_MONTH}").selectExpr("id", _SERIAL).distinct()
+    career = Window.partitionBy("id").orderBy("serial")
+    months = filed.withColumns({"earlier": F.lag("serial").over(career), "later": F.lead("serial").over(career)})
+    turnover = months.groupBy("serial").agg(
+        F.expr("count(*) AS employee_count"),
+        F.expr("count_if(earlier = serial - 1) AS carried_over"),
+        F.expr("count_if(earlier IS NULL) AS first_seen"),
+        F.expr("count_if(later IS NULL) AS last_seen"),
+    )
+    return turnover.selectExpr(*_YEAR_AND_MONTH, *turnover.columns[1:])
+
+
 def city_age_summary(employees: DataFrame) -> DataFrame:
     """Per year and city: records, distinct employees, and the mean and extremes of the ages.
 

@@ -1,4 +1,4 @@
-"""Exact profiles of a table's columns and of its candidate partition keys, each from one scan."""
+"""Exact profiles of a table's columns and of its candidate partition keys."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from stowhouse.functions.names import quote
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, partition_of
-from stowhouse.session import local_frame
-
-
-def schema_report(df: DataFrame) -> DataFrame:
-    """Position, name, type and nullability of each column."""
-    rows = [
-        (position, field.name, field.dataType.simpleString(), field.nullable)
-        for position, field in enumerate(df.schema, start=1)
-    ]
-    layout = "column_position int, column_name string, data_type string, is_nullable boolean"
-    return local_frame(df.sparkSession, rows, layout)
+from stowhouse.sources.storage import materialize
 
 
 def _occurrences(stacked: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -64,3 +54,39 @@ def partition_fanout(
         "largest_partition_rows",
         (F.col("partition_count") <= max_partitions).alias("allowed"),
     )
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """The values of a text column that differ from a commoner one only in case or surrounding spaces.
+
+    Each comes with its ``row_count`` and that ``usual_spelling``; of equally common spellings the first in
+    code point order is the usual one.
+    """
+    spellings = df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+    spellings = materialize(spellings.withColumn("_folded", F.upper(F.trim(column))))
+    commonest = F.min(F.struct(-F.col("row_count"), F.col(column).alias("text")))["text"]
+    usual = spellings.groupBy("_folded").agg(commonest.alias("usual_spelling"))
+    return spellings.join(usual, "_folded").where(F.col(column) != F.col("usual_spelling")).drop("_folded")
+
+
+def value_drift(stored: DataFrame, delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How a delivery's values differ from the stored ones, per column; null is a value.
+
+    ``new_values`` occur only in the delivery and ``absent_values`` only in storage. ``distance`` is the share
+    of the delivery's rows that would have to change value to match the stored mix: 0 for the same mix, 1
+    for no value in common, null if a side has no rows.
+    """
+    values = F.posexplode(F.array(*(F.col(quote(name)).cast("string") for name in columns))).alias("place", "value")
+    stacked = stored.select(values, F.lit(False).alias("delivered")).union(delivery.select(values, F.lit(True)))
+    counts = stacked.groupBy("place", "value").agg(
+        F.expr("count_if(NOT delivered) AS stored_rows"), F.expr("count_if(delivered) AS delivered_rows")
+    )
+    counts = materialize(counts)
+    totals = counts.where("place = 0").agg(F.sum("stored_rows"), F.sum("delivered_rows")).collect()[0]
+    shares = [F.try_divide(name, F.lit(total or 0)) for name, total in zip(counts.columns[2:], totals)]
+    drift = counts.groupBy("place").agg(
+        F.expr("count_if(stored_rows = 0) AS new_values"),
+        F.expr("count_if(delivered_rows = 0) AS absent_values"),
+        (F.sum(F.abs(shares[0] - shares[1])) / 2).alias("distance"),
+    )
+    return drift.select(F.get(F.lit(list(columns)), "place").alias("column_name"), *drift.columns[1:])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowhouse.errors import TooManyPartitions
 from stowhouse.operators import reconcile
+from stowhouse.operators.cleaning import clean_people
 from stowhouse.operators.layout import cluster, split_report
 from stowhouse.operators.lines import rejected_lines
 from stowhouse.operators.linking import link_records
-from stowhouse.operators.profiling import partition_fanout, profile_columns
+from stowhouse.operators.profiling import partition_fanout, profile_columns, spelling_variants, value_drift
 from stowhouse.operators.shifts import repair_shifted_people
 from stowhouse.operators.sketches import estimate_fanout, heavy_values
 from stowhouse.operators.versions import conflicting_versions
@@ -37,6 +38,17 @@ def profile_people_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_people(spark, data_dir))
 
 
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case and padding variants that split a country over several partitions and summary groups."""
+    return spelling_variants(_people(spark, data_dir), "country")
+
+
+def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load, how far the landed rows' mix of summary keys and titles lies from the warehouse's."""
+    stored, landed = (clean_people(read_dataset(spark, data_dir, name)) for name in ("people", "people_landing"))
+    return value_drift(stored, landed, ("country", "gender", "salary_tier", "title"))
+
+
 def partition_fanout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that each candidate key would make of the person table, and whether that is allowed.
 

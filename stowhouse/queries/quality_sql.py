@@ -1,6 +1,6 @@
 """What the data quality queries return, in DuckDB's SQL."""
 
-from stowhouse.queries.common_sql import PARSED_LINES, PERSON
+from stowhouse.queries.common_sql import PARSED_LINES, PERSON, cleaned
 from stowhouse.schemas import PEOPLE
 
 PROFILE_PEOPLE_COLUMNS = "\nUNION ALL\n".join(
@@ -11,6 +11,24 @@ FROM people"""
     for name in PEOPLE.names
 )
 
+COUNTRY_SPELLINGS = """
+SELECT *, first_value(country) OVER (PARTITION BY upper(trim(country, ' ')) ORDER BY row_count DESC, country)
+          AS usual_spelling
+FROM (SELECT country, count(*) AS row_count FROM people WHERE country IS NOT NULL GROUP BY country)
+QUALIFY country <> usual_spelling"""
+
+LANDING_DRIFT = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, count(*) FILTER (s.n IS NULL) AS new_values,
+       count(*) FILTER (d.n IS NULL) AS absent_values,
+       CASE WHEN count(s.n) > 0 AND count(d.n) > 0 THEN sum(abs(coalesce(s.n, 0) - coalesce(d.n, 0))) / 2 END
+           AS distance
+FROM (SELECT {name}, count(*) / sum(count(*)) OVER () AS n FROM {cleaned("people")} GROUP BY {name}) s
+FULL JOIN (SELECT {name}, count(*) / sum(count(*)) OVER () AS n FROM {cleaned("people_landing")} GROUP BY {name}) d
+  ON s.{name} IS NOT DISTINCT FROM d.{name}
+HAVING count(*) > 0"""
+    for name in ("country", "gender", "salary_tier", "title")
+)
+
 PARTITION_FANOUT_GUARD = "\nUNION ALL\n".join(
     f"""SELECT '{key}' AS partition_key, count(*) AS partition_count,
        coalesce(max(n), 0) AS largest_partition_rows, count(*) <= 2000 AS allowed

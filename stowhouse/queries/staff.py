@@ -33,6 +33,11 @@ def headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcounts.headcount_trend(_employees(spark, data_dir))
 
 
+def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the distinct employees and how many of them stayed on, joined or were last seen."""
+    return headcounts.staff_turnover(_employees(spark, data_dir))
+
+
 def city_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct employees and ages per year and city."""
     return headcounts.city_age_summary(_employees(spark, data_dir))

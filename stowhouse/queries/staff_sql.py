@@ -25,3 +25,16 @@ CITY_AGE_SUMMARY = """
 SELECT year, city, count(*) AS record_count, count(DISTINCT id) AS employee_count,
        avg(age) AS avg_age, min(age) AS min_age, max(age) AS max_age
 FROM employees GROUP BY year, city"""
+
+STAFF_TURNOVER = """
+WITH filed AS (
+    SELECT DISTINCT id, year, month, year * 12 + month AS serial
+    FROM employees WHERE id IS NOT NULL AND year BETWEEN 2000 AND 2099 AND month BETWEEN 1 AND 12
+), careers AS (
+    SELECT id, list(serial) AS serials FROM filed GROUP BY id
+)
+SELECT year, month, count(*) AS employee_count,
+       count(*) FILTER (list_contains(serials, serial - 1)) AS carried_over,
+       count(*) FILTER (serial = list_min(serials)) AS first_seen,
+       count(*) FILTER (serial = list_max(serials)) AS last_seen
+FROM filed JOIN careers USING (id) GROUP BY year, month"""

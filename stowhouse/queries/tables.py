@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stowhouse.operators.joins import join_null_safe
 from stowhouse.operators.reconcile import count_differences
 from stowhouse.plans import acceptance
-from stowhouse.queries.workspace import Workspace
+from stowhouse.plans.replicas import repair_replica
+from stowhouse.queries.workspace import Workspace, dataset_path
 from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE
 from stowhouse.session import local_frame, run_together
 from stowhouse.sources.parquet import read_parquet
@@ -81,7 +82,7 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the warehouse's three tables after their source files, and describe them from the catalog."""
     workspace = Workspace(spark, data_dir)
-    people, employees = workspace.dataset("people").schema, workspace.dataset("employees").schema
+    people, employees = (read_parquet(spark, dataset_path(data_dir, name)).schema for name in ("people", "employees"))
     layouts = {
         workspace.table("people"): (people, ()),
         workspace.table("people_by_country"): (people, COUNTRY_KEYS),
@@ -150,6 +151,15 @@ def dedupe_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.read(table)
 
 
+def repair_employee_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored replica month by month; return each month's rows afterwards and its status before."""
+    workspace = Workspace(spark, data_dir)
+    replica = workspace.store("employees_replica", MONTH_KEYS)
+    before = repair_replica(workspace.dataset("employees"), replica).select(*MONTH_KEYS, "status")
+    report = join_null_safe(before, partitions.partition_rows(spark, replica), MONTH_KEYS, "left")
+    return report.fillna(0, "row_count")
+
+
 def recompress_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the person table under each codec: what its files really use, their size, and any loss."""
     workspace = Workspace(spark, data_dir)

@@ -1,6 +1,7 @@
 """What the catalog and upkeep queries return, in DuckDB's SQL."""
 
 from stowhouse.queries.common_sql import PERSON
+from stowhouse.queries.quality_sql import RECONCILE_PARTITIONS
 
 RUN_SQL_SCRIPT = """
 SELECT 'people; by country' AS report, country AS subject, count(*) AS records, max(salary) AS highest
@@ -58,6 +59,8 @@ SELECT year, month, count(*) AS row_count FROM employees WHERE year IS NULL OR y
 
 DEDUPE_PEOPLE = f"SELECT DISTINCT {PERSON} FROM people"
 
+REPAIR_EMPLOYEE_REPLICA = f"SELECT year, month, status, source_rows AS row_count FROM ({RECONCILE_PARTITIONS})"
+
 REATTACH_PARTITIONED_TABLE = """
 SELECT nullif(country, '') AS country, count(*) AS table_rows, count(*) AS path_rows
 FROM people GROUP BY nullif(country, '')"""

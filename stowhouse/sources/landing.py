@@ -41,17 +41,23 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of a folder's files as a stream, in which each file appears once."""
     # By default Spark forgets, and from then on ignores, files a week older than the newest one.
-    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": BYTES_PER_BATCH}
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
 
 
-def stream_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """``read_landing`` as a stream."""
-    files = stream_files(spark, folder, StructType(PROVENANCE.fields + schema.fields))
+    files = stream_files(spark, folder, StructType(PROVENANCE.fields + schema.fields), "parquet", bytes_per_batch)
     return _with_provenance(files, schema)
 
 

@@ -26,7 +26,8 @@ class Table:
     location: str | None
     schema: StructType
     partition_by: tuple[str, ...]
-    compression: str | None
+    is_parquet: bool
+    compression: str
 
 
 def describe(spark: SparkSession, table: str) -> Table:
@@ -38,7 +39,8 @@ def describe(spark: SparkSession, table: str) -> Table:
         location=found.get("location"),
         schema=read_table(spark, table).schema,
         partition_by=tuple(found.get("partition_columns", ())),
-        compression=found.get("storage_properties", {}).get("compression"),
+        is_parquet="parquet" in f"{found.get('provider')} {found.get('serde_library')}".lower(),
+        compression=found.get("storage_properties", {}).get("compression", "snappy"),
     )
 
 

@@ -1,6 +1,7 @@
 """The steps that all table writes share: match the columns, spread the rows over tasks, insert."""
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ ROWS_PER_CORE = 1_000_000
 # A partition of up to this many rows is never split, so that small tables get few files.
 UNSPLIT_ROWS = 100_000
 
+# The scope of an overwrite is a session setting, which one thread must not change under another.
+_OVERWRITING = threading.Lock()
+
 
 def conform(df: DataFrame, schema: StructType, subject: str) -> DataFrame:
     """``df`` with its columns in the order of ``schema``; refuses other names or types.
@@ -68,5 +72,5 @@ def insert(df: DataFrame, table: str, overwrite: str | None = None) -> None:
         return
     # insertInto ignores the writer option of this name and would empty the whole table.
     scope = {"table": "static", "partitions": "dynamic"}[overwrite]
-    with session_settings(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": scope}):
+    with _OVERWRITING, session_settings(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": scope}):
         df.write.insertInto(quote_table(table), overwrite=True)

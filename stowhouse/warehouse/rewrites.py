@@ -63,7 +63,7 @@ def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame],
     """Replace a table's rows by ``change(rows)``, keeping its columns, partitioning and compression."""
     found = open_table(spark, table)
     rows = conform(change(read_table(spark, table)), found.schema, table)
-    replace_table(rows, table, found.partition_by, found.compression or "snappy")
+    replace_table(rows, table, found.partition_by, found.compression)
 
 
 def rewrite_partitions(rows: DataFrame, table: str) -> None:

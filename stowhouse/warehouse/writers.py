@@ -84,10 +84,10 @@ def append_to_partition(df: DataFrame, table: str, values: Mapping[str, object])
     found = open_table(spark, table)
     if set(values) != set(found.partition_by):
         raise ValueError(f"{table} is partitioned by {found.partition_by}, not by {tuple(values)}")
-    keys = {key: F.lit(value).cast(found.schema[key].dataType) for key, value in values.items()}
+    keys = {key: F.lit(values[key]).cast(found.schema[key].dataType) for key in found.partition_by}
     insert(conform(df.withColumns(keys), found.schema, table), table)
-    named = spark.range(1).select(*(column.cast("string") for column in keys.values())).collect()[0]
-    add_partitions(spark, found, [tuple(dict(zip(keys, named))[key] for key in found.partition_by)])
+    if df.isEmpty():
+        add_partitions(spark, found, partition_sizes(spark.range(1).withColumns(keys), found.partition_by))
     if list_partitions(spark, table).where(has_values(values)).isEmpty():
         raise CheckFailed(f"{table} does not list the partition {dict(values)}")
 
@@ -117,6 +117,8 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     """
     spark = df.sparkSession
     found = open_table(spark, table)
+    if not found.is_parquet:
+        raise WarehouseError(f"{table} is not stored as Parquet")
     rows = conform(df, found.schema, table)
     keys = found.partition_by
     database_folder, _, table_folder = found.location.rpartition("/")
@@ -129,7 +131,7 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     else:
         sizes = plan_write(rows, keys, max_partitions)
         writer = spread(rows, keys, sizes).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{load}/files", "overwrite", list(keys), found.compression or "snappy")
+        writer.parquet(f"{load}/files", "overwrite", list(keys), found.compression)
         add_partitions(spark, found, sizes)
         storage.touch(f"{load}/_COMPLETE")
 

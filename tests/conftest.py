@@ -11,12 +11,13 @@ from tests.awkward_data import awkward_datasets, write_datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The odd name of the shared folder shows up any path that is escaped once too often.
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
-        "spark.checkpoint.dir": str(root / "shared"),
+        "spark.checkpoint.dir": str(root / "shared 100% é"),
     }
     session = build_session("local[8]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")

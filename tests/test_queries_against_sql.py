@@ -25,6 +25,7 @@ STATEMENTS = {
 # Unrounded quotients and logarithms, in which two engines may differ in the last bits.
 INEXACT = {
     "gender_pay_gap": ("female_avg", "male_avg", "pay_ratio"),
+    "landing_drift": ("distance",),
     "fit_salary_bands": ("lower_bound", "upper_bound", "centre"),
 }
 

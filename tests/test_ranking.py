@@ -35,6 +35,24 @@ def test_percentiles_equal_those_of_a_full_sort(spark, monkeypatch, sortable_row
     assert bag(ranking.exact_percentiles(df, ["k"], "x", PERCENTS)) == bag(expected)
 
 
+def test_top_distinct_pairs_equal_those_of_a_full_sort(spark):
+    rng = random.Random(9)
+    groups = {
+        "spread": [(rng.randrange(500), rng.random()) for _ in range(2000)],
+        "tied": [(rng.choice([None, *range(300)]), rng.choice([1.0, 2.0])) for _ in range(2000)],
+        "one id": [(7, float(n)) for n in range(30)],
+        "copies": [(1, 9.0)] * 500 + [(n, 1.0) for n in range(200)],
+        None: [(1, 1.0)],
+    }
+    df = local_frame(spark, [(k, *pair) for k, pairs in groups.items() for pair in pairs], "k string, id int, x double")
+    expected = [
+        (key, *pair, place)
+        for key, pairs in groups.items()
+        for place, pair in enumerate(sorted(set(pairs), key=lambda p: (-p[1], p[0] is not None, p[0]))[:10], start=1)
+    ]
+    assert bag(ranking.top_distinct_per_group(df, ["k"], "x", "id", 10)) == bag(expected)
+
+
 def test_a_salary_exactly_on_the_fence_is_no_outlier(spark):
     # q1 = 0.1 and q3 = 0.2, so the fences are -0.2 and 0.5, neither of which doubles compute exactly.
     amounts = [-0.21, -0.2, 0.5, 0.51, 1e300] + [0.1] * 10 + [0.2] * 10

@@ -73,8 +73,8 @@ JOBS = {
 
 @pytest.fixture
 def run(spark, db, tmp_path):
-    def run_job(job):
-        stream = landing.stream_landing(spark, str(tmp_path / "landing"), PEOPLE)
+    def run_job(job, **options):
+        stream = landing.stream_landing(spark, str(tmp_path / "landing"), PEOPLE, **options)
         job.run(stream, f"{db}.t", str(tmp_path / "checkpoint"))
         return bag(read_table(spark, f"{db}.t").select(*job.columns))
 
@@ -98,11 +98,10 @@ def test_a_stop_while_storing_a_batch_neither_loses_nor_doubles_rows(run, tmp_pa
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_a_backlog_in_many_small_batches_gives_the_same_table(run, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(landing, "BYTES_PER_BATCH", 1)
+def test_a_backlog_in_many_small_batches_gives_the_same_table(run, tmp_path, job):
     for file in FILES:
         deliver(tmp_path / "landing", *file)
-    assert run(job) == bag(job.rows)
+    assert run(job, bytes_per_batch=1) == bag(job.rows)
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 3
 
 

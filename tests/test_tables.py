@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stowhouse.operators.headcounts import count_by, missing_months
 from stowhouse.operators.reconcile import count_differences, reconcile_groups
 from stowhouse.plans.acceptance import EMPLOYEE_CHECKS, partition_round_trip
+from stowhouse.plans.replicas import repair_replica
 from stowhouse.queries import staff, tables
 from stowhouse.queries.workspace import read_dataset
 from stowhouse.schemas import MONTH_KEYS, PEOPLE
@@ -154,6 +155,24 @@ def test_compaction_divides_a_large_partition_even_of_identical_rows(spark, frag
     assert catalog.read_table(spark, fragmented).count() == 205
 
 
+def test_compaction_of_a_flat_table(spark, db, tmp_path):
+    save_table(employees(spark, *[(1, 2024, 1)] * 20).repartition(5), f"{db}.t")
+    assert [compact(spark, f"{db}.t") for _ in range(2)] == [1, 0]
+    assert len(data_files(tmp_path)) == 1
+    assert catalog.read_table(spark, f"{db}.t").count() == 20
+
+
+def test_repairing_a_replica_spares_the_partitions_that_agree(spark, db, tmp_path):
+    source = people(spark, *({"id": n, "country": name} for n, name in enumerate(["same", "changed", "lost", ""])))
+    copies = [{"id": 0, "country": "same"}, {"id": 9, "country": "changed"}, {"country": "extra"}, {"id": 3}]
+    save_table(people(spark, *copies), f"{db}.t", ["country"])
+    agreeing = data_files(tmp_path / "db/t/country=same")
+    assert repair_replica(source, f"{db}.t").where("status != 'equal'").count() == 3
+    stored = catalog.read_table(spark, f"{db}.t").select("id", "country")
+    assert bag(stored) == bag([(0, "same"), (1, "changed"), (2, "lost"), (3, None)])
+    assert data_files(tmp_path / "db/t/country=same") == agreeing
+
+
 def test_each_codec_takes_effect_and_loses_nothing(spark, data_dir):
     rows = read_dataset(spark, data_dir, "people").count()
     report = tables.recompress_table(spark, data_dir).drop("size_bytes")
