@@ -21,6 +21,7 @@ from stowhouse.session import build_session
 from stowhouse.sources.csv import write_csv
 from stowhouse.sources.landing import landing_manifest, stream_landing
 from stowhouse.sources.parquet import read_parquet
+from stowhouse.sources.storage import scratch_folder
 from stowhouse.sources.text import read_lines
 from stowhouse.streaming.ingest import ingest
 from stowhouse.warehouse import catalog, maintenance, partitions
@@ -69,8 +70,9 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _load_staff(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of raw staff text files; bad lines go to TABLE_rejects."""
     catalog.create_database_of(spark, args.table)
-    lines = read_lines(spark, args.source)
-    loading.load_employee_lines(lines, args.table, f"{args.table}_rejects", args.load_id or args.source)
+    with scratch_folder(spark, "lines") as scratch:
+        lines = read_lines(spark, args.source, scratch)
+        loading.load_employee_lines(lines, args.table, f"{args.table}_rejects", args.load_id)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -140,6 +142,7 @@ _ARGUMENTS = {
     "script": {"help": "local file of SQL statements"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder with a snapshot of the warehouse's inputs"},
+    "load_id": {"help": "name of this delivery; a load of the same name is not applied twice"},
     "--load-id": {"help": "name of this load; a load of the same name is not applied twice"},
     "--retries": {"help": "further tries of a failed stage", "type": int, "default": 1},
     "--retry-delay": {"help": "seconds before such a try", "type": float, "default": 120},
@@ -152,7 +155,7 @@ _COMMANDS = {
     "manifest": (_manifest, "landing"),
     "inspect": (_inspect, "source"),
     "load": (_load, "source database --load-id"),
-    "load-staff": (_load_staff, "source table --load-id"),
+    "load-staff": (_load_staff, "source table load_id"),
     "ingest": (_ingest, "landing table checkpoint"),
     "verify": (_verify, "table"),
     "partitions": (_partitions, "table"),

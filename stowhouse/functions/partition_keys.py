@@ -5,8 +5,9 @@ import operator
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stowhouse.functions.names import quote
 
@@ -26,6 +27,11 @@ def key_text(key: str) -> Column:
     return F.expr(f"IF({text} IN ('', '{DEFAULT_PARTITION}'), NULL, {text})").alias(key)
 
 
+def as_stored(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` as it reads back from a table partitioned by ``keys``: empty key text has become null."""
+    return df.withColumns({key: key_text(key) for key in keys if isinstance(df.schema[key].dataType, StringType)})
+
+
 def partition_of(keys: Sequence[str]) -> Column:
     """The ``Partition`` that a row belongs to, as an array."""
     return F.array(*map(key_text, keys))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowhouse.functions.bands import SALARY_TIERS
+from stowhouse.functions.hashes import row_hash
 from stowhouse.functions.money import cents_part, excess_part, is_finite, mean, round_cents, rounded_mean
 from stowhouse.functions.sums import wide_sum
 from stowhouse.operators.cleaning import clean_people, is_complete, with_finite_salary
@@ -133,14 +134,17 @@ def salary_row_audit(people: DataFrame) -> DataFrame:
 
 
 def double_load_impact(people: DataFrame) -> DataFrame:
-    """Each group's count and mean as loaded, beside what they would be with every exact copy removed."""
-    complete = people.where(is_complete())
-    loaded, distinct = (
-        salary_stats(rows).select(
-            *GROUP_KEYS, F.col("employee_count").alias(f"{side}_count"), F.col("avg_salary").alias(f"{side}_avg")
-        )
-        for side, rows in (("loaded", complete), ("distinct", complete.distinct()))
-    )
-    measures = ("loaded_count", "distinct_count", "loaded_avg", "distinct_avg")
-    both = loaded.unionByName(distinct, allowMissingColumns=True)
-    return both.groupBy(*GROUP_KEYS).agg(*(F.max(name).alias(name) for name in measures))
+    """Each group's count and mean as loaded, beside what they would be with every exact copy removed.
+
+    To find the copies, only the summarised columns and 128 bits of hash of the whole row are shuffled.
+    """
+    hashes = [row_hash(people.columns, seed).alias(f"hash_{seed}") for seed in (1, 2)]
+    once = people.where(is_complete()).select("country", "gender", "salary", *hashes).distinct()
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        measures = (f"employee_count AS {name}_count", f"avg_salary AS {name}_avg")
+        return salary_stats(rows).selectExpr(*GROUP_KEYS, *measures)
+
+    both = side("loaded", people).unionByName(side("distinct", once), allowMissingColumns=True)
+    columns = ("loaded_count", "distinct_count", "loaded_avg", "distinct_avg")
+    return both.groupBy(*GROUP_KEYS).agg(*(F.max(name).alias(name) for name in columns))

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowhouse.functions.bands import SALARY_TIERS
@@ -65,6 +65,16 @@ class SalaryModel:
         return scored.select(*people.columns, salary.alias("predicted_salary"))
 
 
+@dataclass(frozen=True)
+class Predictions:
+    """Predicted rows, and how the model and a baseline scored on the ``held_out`` records among them."""
+
+    rows: DataFrame
+    held_out: int = 0
+    score: float | None = None
+    baseline: float | None = None
+
+
 def _salary_histogram(training: DataFrame) -> list[Row]:
     """Ascending cells that are 1% wide and lie in one tier each; all positive doubles fill under 150,000."""
     rounded = training.select("salary", round_cents("salary").alias("rounded"))
@@ -113,34 +123,37 @@ def _predict_unknown(people: DataFrame, columns: Sequence[str]) -> tuple[DataFra
     return materialize(model.predict(unknown).select(*columns, "predicted_salary")), model
 
 
-def impute_salaries(people: DataFrame) -> DataFrame:
+def _scored(rows: DataFrame, measure: str, score: Column, baseline: Column) -> Predictions:
+    held_out, *scores = rows.agg(F.count(score), F.avg(score), F.avg(baseline)).collect()[0]
+    log.info("%d held-out records: %s %s, baseline %s", held_out, measure, *scores)
+    return Predictions(rows, held_out, *scores)
+
+
+def impute_salaries(people: DataFrame) -> Predictions:
     """Id, country, title, salary and ``predicted_salary`` of the held-out records and those without a salary.
 
-    Logs the held-out mean absolute error in log salary, beside that of always predicting the median.
+    The score is the mean absolute error in log salary; the baseline always predicts the training median.
     """
-    predicted, model = _predict_unknown(people, ("id", "country", "title", "salary"))
-    if model:
-        errors = [F.avg(F.abs(F.ln("salary") - F.ln(guess))) for guess in ("predicted_salary", F.lit(model.median))]
-        score = predicted.where("salary IS NOT NULL").agg(F.count("*"), *errors).collect()[0]
-        log.info("%d held-out records: log salary error %s, baseline %s", *score)
-    return predicted
+    rows, model = _predict_unknown(people, ("id", "country", "title", "salary"))
+    if model is None:
+        return Predictions(rows)
+    errors = (F.abs(F.ln("salary") - F.ln(guess)) for guess in (F.col("predicted_salary"), F.lit(model.median)))
+    return _scored(rows, "log salary error", *errors)
 
 
-def predict_tiers(people: DataFrame) -> DataFrame:
+def predict_tiers(people: DataFrame) -> Predictions:
     """Id, country, ``actual_tier`` and ``predicted_tier`` of the held-out records and those without a salary.
 
-    Logs the held-out accuracy, beside that of always guessing the commonest tier.
+    The score is the accuracy; the baseline always guesses the commonest training tier.
     """
     predicted, model = _predict_unknown(people, ("id", "country", "salary"))
-    tiers = predicted.withColumn("rounded", round_cents("salary")).select(
+    rows = predicted.withColumn("rounded", round_cents("salary")).select(
         "id",
         "country",
         SALARY_TIERS.label("rounded").alias("actual_tier"),
         SALARY_TIERS.label("predicted_salary").alias("predicted_tier"),
     )
-    if model:
-        guesses = (F.col("predicted_tier"), F.lit(model.commonest_tier))
-        hits = [F.avg((F.col("actual_tier") == guess).cast("int")) for guess in guesses]
-        score = tiers.where("actual_tier IS NOT NULL").agg(F.count("*"), *hits).collect()[0]
-        log.info("%d held-out records: tier accuracy %s, baseline %s", *score)
-    return tiers
+    if model is None:
+        return Predictions(rows)
+    guesses = (F.col("predicted_tier"), F.lit(model.commonest_tier))
+    return _scored(rows, "tier accuracy", *((F.col("actual_tier") == guess).cast("int") for guess in guesses))

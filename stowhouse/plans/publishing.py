@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowhouse.errors import EmptySource
-from stowhouse.functions.partition_keys import Partition, in_partitions, key_text
+from stowhouse.functions.partition_keys import Partition, as_stored, in_partitions
 from stowhouse.operators.cleaning import clean_people
 from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.operators.salaries import (
@@ -102,8 +102,8 @@ def publish_checked(spark: SparkSession, source: str, table: str, retry: Retry =
     with scratch_folder(spark, "summary") as scratch:
         stats = retry.run("summarise", lambda: materialize(salary_stats(people), scratch))
         retry.run("publish", lambda: _store_summary(stats, table))
-        as_stored = stats.withColumn("country", key_text("country"))
-        retry.run("verify", lambda: require_same_rows(as_stored, read_summary(spark, table), table))
+        expected = as_stored(stats, COUNTRY_KEYS)
+        retry.run("verify", lambda: require_same_rows(expected, read_summary(spark, table), table))
     return top_salary_groups(read_summary(spark, table))
 
 

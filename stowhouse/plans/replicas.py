@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stowhouse.errors import WarehouseError
-from stowhouse.functions.partition_keys import in_partitions, key_text
+from stowhouse.functions.partition_keys import as_stored, in_partitions
 from stowhouse.operators.reconcile import reconcile_groups, require_same_rows
 from stowhouse.sources.storage import materialize
 from stowhouse.warehouse.catalog import read_table
@@ -19,16 +19,15 @@ def repair_replica(source: DataFrame, replica: str) -> DataFrame:
     the source lacks are dropped. After a stop, run it again.
     """
     spark = source.sparkSession
-    found = open_table(spark, replica)
-    keys = found.partition_by
+    keys = open_table(spark, replica).partition_by
     if not keys:
         raise WarehouseError(f"{replica} has no partitions")
-    as_stored = source.withColumns({key: key_text(key).cast(found.schema[key].dataType) for key in keys})
-    comparison = materialize(reconcile_groups(as_stored, read_table(spark, replica), keys))
+    source = as_stored(source, keys)
+    comparison = materialize(reconcile_groups(source, read_table(spark, replica), keys))
 
     extra = partition_sizes(comparison.where("status = 'extra'"), keys)
     is_faulty = in_partitions(keys, partition_sizes(comparison.where("status NOT IN ('equal', 'extra')"), keys))
-    overwrite_partitions(as_stored.where(is_faulty), replica)
+    overwrite_partitions(source.where(is_faulty), replica)
     drop_partitions(spark, replica, in_partitions(keys, extra))
-    require_same_rows(as_stored.where(is_faulty), read_table(spark, replica).where(is_faulty), replica)
+    require_same_rows(source.where(is_faulty), read_table(spark, replica).where(is_faulty), replica)
     return comparison

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from stowhouse.functions.partition_keys import key_text
+from stowhouse.functions.partition_keys import as_stored
 from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.plans.loading import copy_partitioned
 from stowhouse.plans.publishing import PublishReport, publish_summary
 from stowhouse.plans.stages import Retry
-from stowhouse.schemas import PEOPLE, PROVENANCE
+from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE
 from stowhouse.sources.landing import stream_files
 from stowhouse.sources.parquet import require_file_columns
 from stowhouse.streaming.ingest import ingest
@@ -43,8 +43,8 @@ def run_warehouse(
     schema = read_table(spark, tables.flat).schema
 
     def verify_copy() -> None:
-        as_stored = read_table(spark, tables.flat).withColumn("country", key_text("country"))
-        require_same_rows(as_stored, read_table(spark, tables.partitioned), tables.partitioned)
+        expected = as_stored(read_table(spark, tables.flat), COUNTRY_KEYS)
+        require_same_rows(expected, read_table(spark, tables.partitioned), tables.partitioned)
 
     retry.run("check the files", lambda: require_file_columns(spark, landing, schema, PROVENANCE.names))
     retry.run("load", lambda: ingest(stream_files(spark, landing, schema), tables.flat, checkpoint))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowhouse.errors import TooManyPartitions
+from stowhouse.errors import CheckFailed, TooManyPartitions
 from stowhouse.operators import reconcile
 from stowhouse.operators.cleaning import clean_people
 from stowhouse.operators.layout import cluster, split_report
@@ -63,6 +63,8 @@ def partition_fanout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
             save_table(people, Workspace(spark, data_dir).table("people"), refused[0])
         except TooManyPartitions as refusal:
             log.info("refused before any file was written: %s", refusal)
+        else:
+            raise CheckFailed(f"a write partitioned by {refused[0]} was not refused")
     return local_frame(spark, report, fanout.schema)
 
 

@@ -85,7 +85,7 @@ def gender_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salaries in bands of 10,000, to judge where the tier bounds fall."""
+    """Salaries in bands of 10,000, to see where the tier bounds fall."""
     return salaries.salary_histogram(_people(spark, data_dir))
 
 
@@ -123,9 +123,9 @@ def fit_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated salary for each record that lacks one, and for the records held out to test that."""
-    return salary_model.impute_salaries(_people(spark, data_dir))
+    return salary_model.impute_salaries(_people(spark, data_dir)).rows
 
 
 def predict_salary_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely tier for each record without a salary, and for the records held out to test that."""
-    return salary_model.predict_tiers(_people(spark, data_dir))
+    return salary_model.predict_tiers(_people(spark, data_dir)).rows

@@ -76,7 +76,8 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             with catalog.using_database(spark, reporting if database == landing else landing):
                 qualified = catalog.read_table(spark, f"{database}.{name}")
             counts.append((database.removeprefix(prefix), name, bare.count(), qualified.count()))
-    return local_frame(spark, counts, "database_name string, table_name string, row_count bigint, qualified_count bigint")
+    layout = "database_name string, table_name string, row_count bigint, qualified_count bigint"
+    return local_frame(spark, counts, layout)
 
 
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ Every landed row has a provenance: ``file_name``, ``row_no`` and ``file_time``.
 columns itself; where it does not, they are taken from the stored file.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def replay(archive: DataFrame, folder: str, waves: int, position: str = "row_no"
         .parquet(holding)
     )
     storage = Storage(spark, folder)
-    held = storage.written_files(holding, depth=1)
+    held = storage.find(holding, "delivery=*/part-*")
     deliveries = [list(parts) for _, parts in groupby(held, lambda path: path.partition("/")[0])]
     for wave in range(waves):
         storage.move_all(
@@ -108,7 +109,6 @@ def land(archive: DataFrame, folder: str) -> None:
 
 def _landed_name(part: str, number: int) -> str:
     """The delivery's name, escaped where Spark would hide the file or read the name as a pattern."""
-    name = quote(unquote(part.partition("/")[0].removeprefix("delivery=")), safe="")
-    if name[0] in "._":
-        name = f"%{ord(name[0]):02X}{name[1:]}"
+    name = unquote(part.partition("/")[0].removeprefix("delivery="))
+    name = re.sub(r"^[._]|[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", name)
     return f"{name}+{number}" if number else name

@@ -1,5 +1,6 @@
 """File operations on whatever storage a path names, and scratch space that all executors share."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -20,9 +21,6 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -40,10 +38,12 @@ class Storage:
         with ThreadPoolExecutor(max_workers=min(32, 1 + len(targets) // 32)) as pool:
             list(pool.map(self.move, targets.keys(), targets.values()))
 
-    def written_files(self, folder: str, depth: int) -> list[str]:
-        """The files that one Spark write left ``depth`` partition levels below ``folder``, relative to it."""
-        found = self._fs.globStatus(self._path(folder + "/*=*" * depth + "/part-*")) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth - 1 :]) for status in found)
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob ``pattern``, relative to the folder and sorted."""
+        literal_folder = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)
+        found = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

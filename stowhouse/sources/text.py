@@ -7,11 +7,11 @@ from stowhouse.functions.text import unescape_path
 from stowhouse.sources.storage import materialize
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for every line of the text files in a folder.
 
     A large file is still read by many tasks: a line's number is its place in its block plus the lines of
-    the file's earlier blocks. The lines are stored first, because Spark may cut other blocks on a second
+    the file's earlier blocks. The lines are stored in ``scratch`` first, because Spark may cut other blocks on a second
     reading if the cluster has grown or shrunk.
     """
     block = ["path", "block_start"]
@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    lines = materialize(lines)
+    lines = materialize(lines, scratch)
     earlier_blocks = (
         Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -35,5 +35,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             (lines_before - F.col("first_place") + 1).alias("offset"),
         )
     )
-    numbered = lines.join(materialize(blocks), block)
+    numbered = lines.join(materialize(blocks, scratch), block)
     return numbered.select("file_name", (F.col("place") + F.col("offset")).alias("line_no"), "line")

@@ -53,6 +53,11 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(quote_table(table))
 
 
+def has_metastore(spark: SparkSession) -> bool:
+    """Whether the catalog outlives the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quote(name)}"
@@ -107,22 +112,25 @@ def create_table(
     schema: StructType,
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
-) -> None:
-    """Declare a Parquet table whose files the warehouse owns, unless it exists.
+) -> bool:
+    """Declare a Parquet table whose files the warehouse owns, unless it exists. Returns whether it is new.
 
-    Spark's own catalog ends with the application while the files stay. If it finds the folder that an
-    earlier application left for this table, the table is declared over that folder.
+    Spark's own catalog ends with the application while the files stay. The folder that an earlier
+    application left for this table is therefore attached, and counts as an existing table.
     """
+    if table_exists(spark, table):
+        return False
     try:
         spark.sql(_declaration(table, schema, partition_by, compression))
     except PySparkException as error:
-        forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if error.getCondition() != "LOCATION_ALREADY_EXISTS" or not forgetful:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS" or has_metastore(spark):
             raise
         database, _, name = table.lower().rpartition(".")
         folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         log.info("%s is not in the catalog; attaching the folder that it left behind", table)
         attach_table(spark, table, f"{folder}/{name}", schema, partition_by, compression)
+        return False
+    return True
 
 
 def attach_table(

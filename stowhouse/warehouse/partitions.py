@@ -12,6 +12,7 @@ from stowhouse.functions.partition_keys import (
     DEFAULT_PARTITION,
     MAX_PARTITIONS,
     Partition,
+    as_stored,
     has_values,
     key_text,
 )
@@ -27,7 +28,8 @@ def partition_sizes(
 
     Raises ``TooManyPartitions`` beyond ``max_partitions``, which also bounds the size of the result.
     """
-    counts = df.groupBy(*map(key_text, keys)).count().limit(max_partitions + 1).collect()
+    groups = as_stored(df, keys).groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows"))
+    counts = groups.select(*map(key_text, keys), "_rows").limit(max_partitions + 1).collect()
     if len(counts) > max_partitions:
         raise TooManyPartitions(f"({', '.join(keys)}) makes more than {max_partitions} partitions")
     return {tuple(row[:-1]): row[-1] for row in counts}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS
-from stowhouse.warehouse.catalog import Table, create_table, describe, read_table, table_exists
+from stowhouse.warehouse.catalog import Table, create_table, describe, has_metastore, read_table, table_exists
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 
 _NEXT = "__next"
@@ -48,15 +48,18 @@ def replace_table(
     finish_rewrite(spark, table)
     sizes = plan_write(df, partition_by, max_partitions)
     rows = spread(df, partition_by, sizes)
-    if table_exists(spark, table):
-        _require_replaceable(describe(spark, table), df, partition_by)
-        with _draft(spark, table, _NEXT) as draft:
-            create_table(spark, draft, df.schema, partition_by, compression)
-            insert(conform(rows, read_table(spark, draft).schema, table), draft)
-        finish_rewrite(spark, table)
-    else:
-        create_table(spark, table, df.schema, partition_by, compression)
-        insert(conform(rows, read_table(spark, table).schema, table), table, overwrite="table")
+
+    def fill(empty_table: str) -> None:
+        insert(conform(rows, read_table(spark, empty_table).schema, table), empty_table)
+
+    if create_table(spark, table, df.schema, partition_by, compression):
+        fill(table)
+        return
+    _require_replaceable(describe(spark, table), df, partition_by)
+    with _draft(spark, table, _NEXT) as draft:
+        create_table(spark, draft, df.schema, partition_by, compression)
+        fill(draft)
+    finish_rewrite(spark, table)
 
 
 def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -132,7 +135,7 @@ def _install_patch(spark: SparkSession, table: str) -> None:
 
 def _sync_partitions(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:
     # Spark's own catalog moves a renamed table's folder but leaves its partitions pointing at the old one.
-    if partition_by and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+    if partition_by and not has_metastore(spark):
         spark.sql(f"MSCK REPAIR TABLE {quote_table(table)} SYNC PARTITIONS")
 
 

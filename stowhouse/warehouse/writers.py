@@ -7,6 +7,7 @@ have one writer at a time.
 """
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote as escape_url
@@ -18,13 +19,15 @@ from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, has_values, in_partitions
 from stowhouse.sources.storage import Storage
-from stowhouse.warehouse.catalog import Table, create_table, read_table, table_exists
+from stowhouse.warehouse.catalog import Table, create_table, read_table
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import open_table
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = "_COMPLETE"
+
 
 def save_table(
     df: DataFrame,
@@ -35,10 +38,9 @@ def save_table(
 ) -> None:
     """Store ``df`` as a new table that takes its columns from the rows. The name must be free."""
     spark = df.sparkSession
-    if table_exists(spark, table):
-        raise WarehouseError(f"{table} already exists")
     sizes = plan_write(df, partition_by, max_partitions)
-    create_table(spark, table, df.schema, partition_by, compression)
+    if not create_table(spark, table, df.schema, partition_by, compression):
+        raise WarehouseError(f"{table} already exists")
     rows = conform(df, read_table(spark, table).schema, table)
     insert(spread(rows, partition_by, sizes), table)
 
@@ -125,19 +127,20 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     load = f"{database_folder}/_loads/{table_folder}/load-{escape_url(load_id, safe='')}"
     storage = Storage(spark, load)
 
-    repeated = storage.exists(f"{load}/_COMPLETE")
-    if repeated:
+    complete = storage.find(load, f"attempt-*/{_COMPLETE}")
+    if complete:
         log.info("load %s was already written for %s", load_id, table)
+        attempt = f"{load}/{complete[0].removesuffix('/' + _COMPLETE)}"
     else:
+        attempt = f"{load}/attempt-{uuid.uuid4().hex}"
         sizes = plan_write(rows, keys, max_partitions)
-        writer = spread(rows, keys, sizes).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{load}/files", "overwrite", list(keys), found.compression)
+        spread(rows, keys, sizes).write.parquet(attempt, partitionBy=list(keys), compression=found.compression)
         add_partitions(spark, found, sizes)
-        storage.touch(f"{load}/_COMPLETE")
+        storage.touch(f"{attempt}/{_COMPLETE}")
 
-    waiting = storage.written_files(f"{load}/files", depth=len(keys))
+    waiting = storage.find(attempt, "*=*/" * len(keys) + "part-*")
     for folder in {file.rpartition("/")[0] for file in waiting}:
         storage.make_folder(f"{found.location}/{folder}")
-    storage.move_all({f"{load}/files/{file}": f"{found.location}/{file}" for file in waiting})
+    storage.move_all({f"{attempt}/{file}": f"{found.location}/{file}" for file in waiting})
     spark.catalog.refreshTable(quote_table(table))
-    return not repeated
+    return not complete

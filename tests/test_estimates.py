@@ -96,15 +96,22 @@ def held_out(row):
 
 def test_imputed_salaries_beat_the_median_on_held_out_records(spark, sample_dir):
     median = statistics.median(row.salary for row in rows_of(spark, sample_dir) if labelled(row) and not held_out(row))
-    tested = salary.impute_missing_salaries(spark, sample_dir).where("salary IS NOT NULL").collect()
+    imputed = salary_model.impute_salaries(read_dataset(spark, sample_dir, "people"))
+    tested = imputed.rows.where("salary IS NOT NULL").collect()
     error = statistics.fmean(abs(math.log(row.salary / row.predicted_salary)) for row in tested)
-    assert error <= 0.6 * statistics.fmean(abs(math.log(row.salary / median)) for row in tested)
+    baseline = statistics.fmean(abs(math.log(row.salary / median)) for row in tested)
+    assert error <= 0.6 * baseline
+    assert (imputed.held_out, imputed.score) == (len(tested), pytest.approx(error))
+    assert imputed.baseline == pytest.approx(baseline, rel=0.01)
 
 
 def test_predicted_tiers_beat_the_commonest_tier_on_held_out_records(spark, sample_dir):
-    tested = salary.predict_salary_tier(spark, sample_dir).where("actual_tier IS NOT NULL").collect()
+    predicted = salary_model.predict_tiers(read_dataset(spark, sample_dir, "people"))
+    tested = predicted.rows.where("actual_tier IS NOT NULL").collect()
+    accuracy = statistics.fmean(row.actual_tier == row.predicted_tier for row in tested)
     best_guess = max(Counter(row.actual_tier for row in tested).values()) / len(tested)
-    assert statistics.fmean(row.actual_tier == row.predicted_tier for row in tested) >= best_guess + 0.2
+    assert accuracy >= best_guess + 0.2
+    assert (predicted.score, predicted.baseline) == pytest.approx((accuracy, best_guess))
 
 
 def test_every_held_out_or_unpaid_record_gets_a_prediction(spark, data_dir):
@@ -121,7 +128,7 @@ def test_held_out_records_do_not_influence_the_model(spark, awkward_dir):
     records = read_dataset(spark, awkward_dir, "people")
     tampered = records.withColumn("salary", F.expr(f"IF({salary_model.HELD_OUT}, 7D, salary)"))
     before, after = (
-        sorted(row.predicted_salary for row in salary_model.impute_salaries(rows).collect())
+        sorted(row.predicted_salary for row in salary_model.impute_salaries(rows).rows.collect())
         for rows in (records, tampered)
     )
     assert after == pytest.approx(before, rel=1e-4)
@@ -133,4 +140,4 @@ def test_held_out_records_do_not_influence_the_model(spark, awkward_dir):
 )
 def test_prediction_from_next_to_no_training(spark, training, expected):
     rows = people(spark, *({"id": 1, "salary": value} for value in training), {"id": 2, "country": "unseen"})
-    assert [row.predicted_salary for row in salary_model.impute_salaries(rows).collect()] == [expected]
+    assert [row.predicted_salary for row in salary_model.impute_salaries(rows).rows.collect()] == [expected]

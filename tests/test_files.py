@@ -29,7 +29,8 @@ from tests.support import INF, NAN, bag, write_file
 def test_csv_returns_any_text_and_number_unchanged(spark, tmp_path):
     # Deliberately garbled text, made up for the test.
     rng = random.Random(8)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "\\N", "null", "é🗂", "a"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "\u2028"]
+    pieces += ["\\N", "null", "é🗂", "a"]
 
     def text():
         return None if rng.random() < 0.1 else "".join(rng.choices(pieces, k=rng.randrange(5)))
@@ -138,7 +139,8 @@ def test_sorted_files_follow_the_order_and_share_a_hot_key(spark, tmp_path):
 @pytest.mark.parametrize("count", [1, 50, 51, 75, 85, 1000])
 def test_take_rows_gives_exactly_that_many_different_rows(spark, tmp_path, count):
     for start, size in ((0, 10), (100, 50), (200, 25)):
-        write_file(tmp_path / f"f {start}.parquet", EMPLOYEES, [{"id": start + n} for n in range(size)], row_group_size=7)
+        records = [{"id": start + n} for n in range(size)]
+        write_file(tmp_path / f"f {start}.parquet", EMPLOYEES, records, row_group_size=7)
     ids = [row.id for row in take_rows(spark.read.parquet(str(tmp_path)), count).collect()]
     assert len(ids) == len(set(ids)) == min(count, 85)
 

@@ -181,7 +181,7 @@ def test_command_line_loads_and_maintains_staff(spark, db, tmp_path):
     for delivery in ("first", "second"):
         (tmp_path / delivery).mkdir()
         (tmp_path / delivery / "staff.csv").write_text("1,a,2,b,2022,1\n2,a,2,b,2024,1\nbroken\n")
-        assert cli.main(["load-staff", str(tmp_path / delivery), table]) == 0
+        assert cli.main(["load-staff", str(tmp_path / delivery), table, delivery]) == 0
     for command in (["compact", table], ["expire", table, "year < 2023"], ["dedupe", table], ["partitions", table]):
         assert cli.main(command) == 0
     assert bag(read_table(spark, table)) == bag([(2, "a", 2, "b", 2024, 1)])

@@ -109,7 +109,8 @@ def test_unusable_rows_are_quarantined_and_partitions_registered(spark, db, run,
     for file in FILES:
         deliver(tmp_path / "landing", *file)
     run(JOBS["cleaned"])
-    assert bag(read_table(spark, f"{db}.t_bad").select("file_name", "row_no", "reason")) == bag([("late", 3, "no_salary")])
+    quarantined = read_table(spark, f"{db}.t_bad").select("file_name", "row_no", "reason")
+    assert bag(quarantined) == bag([("late", 3, "no_salary")])
     assert bag(list_partitions(spark, f"{db}.t")) == bag([("A",), ("B",), (None,)])
 
 

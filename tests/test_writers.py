@@ -205,6 +205,10 @@ def test_tables_are_found_again_after_the_catalog_has_forgotten_them(spark, db,
     create_table(spark, f"{db}_later.t", EMPLOYEES, MONTH_KEYS)
     assert stored(spark, f"{db}_later.t") == bag(ROWS)
 
+    create_database(spark, f"{db}_again", str(tmp_path / "db"))
+    with pytest.raises(WarehouseError, match="already exists"):
+        save_table(employees(spark, *ROWS), f"{db}_again.t", MONTH_KEYS)
+
     create_database(spark, f"{db}_last", str(tmp_path / "db"))
     replace_table(employees(spark, (9, 2030, 1)), f"{db}_last.t", MONTH_KEYS)
     assert stored(spark, f"{db}_last.t") == bag([(9, 2030, 1)])
