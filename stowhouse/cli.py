@@ -44,7 +44,8 @@ def _publish_checked(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load newly landed files, rebuild the partitioned copy and publish the salary summary."""
     tables, retry = WarehouseTables.of(args.database), Retry(args.retries, args.retry_delay)
-    print(run_warehouse(spark, args.landing, tables, args.checkpoint, retry))
+    rebuilt = run_warehouse(spark, args.landing, tables, args.checkpoint, retry)
+    print(f"rebuilt {', '.join(rebuilt) or 'nothing'}")
 
 
 def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -1,19 +1,33 @@
 """The whole warehouse in one run: landing folder, flat table, partitioned copy, salary summary."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from stowhouse.functions.partition_keys import as_stored
-from stowhouse.operators.reconcile import require_same_rows
+from stowhouse.operators.reconcile import fingerprints, require_same_rows
 from stowhouse.plans.loading import copy_partitioned
-from stowhouse.plans.publishing import PublishReport, publish_summary
+from stowhouse.plans.publishing import publish_summary
 from stowhouse.plans.stages import Retry
 from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE
 from stowhouse.sources.landing import stream_files
 from stowhouse.sources.parquet import require_file_columns
+from stowhouse.sources.storage import list_files
 from stowhouse.streaming.ingest import ingest
-from stowhouse.warehouse.catalog import create_database_of, create_table, read_table
+from stowhouse.warehouse.catalog import (
+    create_database_of,
+    create_table,
+    describe,
+    read_table,
+    set_property,
+    table_exists,
+)
+from stowhouse.warehouse.rewrites import open_table
+
+log = logging.getLogger(__name__)
+
+_BUILT_FROM = "stowhouse.built_from"
 
 
 @dataclass(frozen=True)
@@ -30,24 +44,41 @@ class WarehouseTables:
         return cls(f"{database}.people", f"{database}.people_by_country", f"{database}.salary_stats_by_country")
 
 
+def _version_of(spark: SparkSession, table: str) -> str:
+    """A name for the present content of a table, from the names and sizes of its files."""
+    files = list_files(spark, open_table(spark, table).location)
+    return "-".join(map(str, fingerprints(files, (), files.columns).collect()[0].fingerprint))
+
+
 def run_warehouse(
     spark: SparkSession, landing: str, tables: WarehouseTables, checkpoint: str, retry: Retry = Retry()
-) -> PublishReport:
+) -> list[str]:
     """Load the files that are new in ``landing``, then rebuild the partitioned copy and the summary.
 
-    ``checkpoint`` remembers which files are loaded. The later stages replace their tables whole, so a run
-    that stopped anywhere is resumed by running it again.
+    ``checkpoint`` remembers which files are loaded, and each derived table remembers which version of the
+    flat table it was completed from. So a run that stopped anywhere is resumed by running it again, and a
+    run without new files rebuilds nothing. Returns the tables that were rebuilt.
     """
     create_database_of(spark, tables.flat)
     create_table(spark, tables.flat, PEOPLE)
-    schema = read_table(spark, tables.flat).schema
+    schema = open_table(spark, tables.flat).schema
+    retry.run("check the files", lambda: require_file_columns(spark, landing, schema, PROVENANCE.names))
+    retry.run("load", lambda: ingest(stream_files(spark, landing, schema), tables.flat, checkpoint))
 
-    def verify_copy() -> None:
+    def partition() -> None:
+        copy_partitioned(spark, tables.flat, tables.partitioned)
         expected = as_stored(read_table(spark, tables.flat), COUNTRY_KEYS)
         require_same_rows(expected, read_table(spark, tables.partitioned), tables.partitioned)
 
-    retry.run("check the files", lambda: require_file_columns(spark, landing, schema, PROVENANCE.names))
-    retry.run("load", lambda: ingest(stream_files(spark, landing, schema), tables.flat, checkpoint))
-    retry.run("partition", lambda: copy_partitioned(spark, tables.flat, tables.partitioned))
-    retry.run("verify the copy", verify_copy)
-    return retry.run("publish", lambda: publish_summary(read_table(spark, tables.flat), tables.summary))
+    def publish() -> None:
+        publish_summary(read_table(spark, tables.flat), tables.summary)
+
+    version, rebuilt = _version_of(spark, tables.flat), []
+    for table, stage in ((tables.partitioned, partition), (tables.summary, publish)):
+        if table_exists(spark, table) and describe(spark, table).properties.get(_BUILT_FROM) == version:
+            log.info("%s is up to date", table)
+            continue
+        retry.run(stage.__name__, stage)
+        set_property(spark, table, _BUILT_FROM, version)
+        rebuilt.append(table)
+    return rebuilt

@@ -78,6 +78,11 @@ def independent_session(spark: SparkSession) -> SparkSession:
     return client
 
 
+def forget_file_listings(spark: SparkSession) -> None:
+    """Make a session see what another one has written. Each session remembers the files of tables it read."""
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -20,7 +20,7 @@ from stowhouse.warehouse.writers import append_once
 def ingest(stream: DataFrame, table: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
     """Append the rows of every file not loaded before, exactly once."""
     create_table(stream.sparkSession, table, stream.schema, partition_by)
-    catch_up(stream, checkpoint, lambda batch, load_id: append_once(batch, table, load_id), [table])
+    catch_up(stream, checkpoint, lambda batch, load_id: append_once(batch, table, load_id))
 
 
 def ingest_cleaned(landed: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
@@ -36,7 +36,7 @@ def ingest_cleaned(landed: DataFrame, table: str, quarantine: str, checkpoint: s
 
     create_table(spark, table, cleaned(landed).schema, COUNTRY_KEYS)
     create_table(spark, quarantine, incomplete_people(landed).schema)
-    catch_up(landed, checkpoint, write, [table, quarantine])
+    catch_up(landed, checkpoint, write)
 
 
 def ingest_distinct(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -60,7 +60,7 @@ def ingest_distinct(stream: DataFrame, table: str, checkpoint: str) -> None:
             batch.write.format("noop").mode("append").save()
 
     create_table(stream.sparkSession, table, stream.schema)
-    catch_up(sightings, checkpoint, write, [table], "update", LARGE_STATE)
+    catch_up(sightings, checkpoint, write, "update", LARGE_STATE)
 
 
 def ingest_latest(landed: DataFrame, table: str, checkpoint: str, key: str = "id") -> None:
@@ -72,4 +72,4 @@ def ingest_latest(landed: DataFrame, table: str, checkpoint: str, key: str = "id
     payload = [name for name in landed.columns if name not in VERSION_ORDER]
     current = latest_versions(landed, key, VERSION_ORDER).select(*payload, "file_name", "update_count")
     create_table(landed.sparkSession, table, current.schema)
-    catch_up(current, checkpoint, lambda batch, _: upsert(batch, table, [key]), [table], "update", LARGE_STATE)
+    catch_up(current, checkpoint, lambda batch, _: upsert(batch, table, [key]), "update", LARGE_STATE)

@@ -1,11 +1,10 @@
 """Running a stream up to the present, with a checkpoint that lets the next run carry on."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from stowhouse.functions.names import quote_table
-from stowhouse.session import session_settings, unset_only
+from stowhouse.session import forget_file_listings, session_settings, unset_only
 
 # For state that grows with the data: keep it on disk, and upload only its changes after each batch.
 LARGE_STATE = {
@@ -22,11 +21,10 @@ def catch_up(
     stream: DataFrame,
     checkpoint: str,
     write: BatchWriter,
-    tables: Sequence[str],
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand every outstanding batch to ``write(batch, load_id)``, which writes to ``tables``.
+    """Hand every outstanding batch to ``write(batch, load_id)``.
 
     After a stop Spark repeats the unfinished batch with the same rows and the same ``load_id``, so a writer
     that can be repeated gives exactly-once results. An aggregation saves its state while its batch is being
@@ -49,5 +47,4 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-        for table in tables:
-            spark.catalog.refreshTable(quote_table(table))
+        forget_file_listings(spark)

@@ -24,7 +24,7 @@ def keep_current(
 ) -> None:
     """Store ``finish(totals)`` in ``table`` after every batch of a streaming aggregation."""
     create_table(totals.sparkSession, table, finish(totals).schema)
-    catch_up(totals, checkpoint, lambda batch, _: replace_table(finish(batch), table), [table], "complete")
+    catch_up(totals, checkpoint, lambda batch, _: replace_table(finish(batch), table), "complete")
 
 
 def update_salary_stats(landed: DataFrame, table: str, checkpoint: str) -> None:

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,6 +28,7 @@ class Table:
     partition_by: tuple[str, ...]
     is_parquet: bool
     compression: str
+    properties: Mapping[str, str]
 
 
 def describe(spark: SparkSession, table: str) -> Table:
@@ -41,9 +42,14 @@ def describe(spark: SparkSession, table: str) -> Table:
         partition_by=tuple(found.get("partition_columns", ())),
         is_parquet="parquet" in f"{found.get('provider')} {found.get('serde_library')}".lower(),
         compression=found.get("storage_properties", {}).get("compression", "snappy"),
+        properties=found.get("table_properties", {}),
     )
 
 
+def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES (:key = :value)", args={"key": key, "value": value})
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of ``table`` or ``database.table``. Partition columns come last."""
     return spark.table(quote_table(table))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,8 +78,8 @@ def serves_clients(clients: int) -> Check:
 def _observe(check: Check, spark: SparkSession, table: str) -> int:
     try:
         return check.observe(spark, table)
-    except PySparkException as error:
-        log.warning("check %s could not observe %s: %s", check.name, table, error.getCondition())
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("check %s could not observe %s: %.300s", check.name, table, error)
         return 0
 
 

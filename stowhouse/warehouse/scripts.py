@@ -2,13 +2,16 @@
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, NullType, StructType
 
-from stowhouse.session import independent_session
+from stowhouse.functions.names import quote
+from stowhouse.session import forget_file_listings, independent_session
 from stowhouse.sources.csv import read_csv, write_csv
-from stowhouse.warehouse.catalog import using_database
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +35,21 @@ def split_statements(script: str) -> list[str]:
     return [text for pieces in statements if (text := "".join(pieces).strip())]
 
 
+def _as_csv_columns(result: DataFrame) -> DataFrame:
+    """CSV holds neither nested values nor a name twice: the first become JSON, the second get a number."""
+    names, seen = [], Counter()
+    for name in result.columns:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
+    result = result.toDF(*names)
+    for field in result.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            result = result.withColumn(field.name, F.to_json(quote(field.name)))
+        elif isinstance(field.dataType, NullType):
+            result = result.withColumn(field.name, F.lit(None).cast("string"))
+    return result
+
+
 def run_script(
     spark: SparkSession,
     script: str,
@@ -49,11 +67,15 @@ def run_script(
     if not statements:
         raise ValueError("the script has no statement")
     client = independent_session(spark)
-    with using_database(client, database):
+    client.catalog.setCurrentDatabase(quote(database))
+    try:
         for number, statement in enumerate(statements, start=1):
             log.info("statement %d of %d: %s", number, len(statements), statement)
             result = client.sql(statement, args=dict(parameters or {}))
-        if not result.columns:
-            return result
-        write_csv(result, output_folder)
+    finally:
+        forget_file_listings(spark)
+    if not result.columns:
+        return result
+    result = _as_csv_columns(result)
+    write_csv(result, output_folder)
     return read_csv(spark, output_folder, result.schema)

@@ -14,7 +14,7 @@ from stowhouse.sources.storage import Storage
 from stowhouse.warehouse import rewrites
 from stowhouse.warehouse.catalog import list_databases, read_table, table_exists
 from stowhouse.warehouse.partitions import list_partitions
-from stowhouse.warehouse.writers import save_table
+from stowhouse.warehouse.writers import append, save_table
 from tests.support import Stop, bag, data_files, frame, people, stop_at, write_file
 
 PAID = [
@@ -107,6 +107,16 @@ def test_the_warehouse_run_resumes_after_a_stop_in_any_stage(spark, db, source,
     assert bag(publishing.read_summary(spark, tables.summary)) == bag(salary_stats(everyone))
 
 
+def test_the_warehouse_run_rebuilds_only_what_is_out_of_date(spark, db, source, tmp_path):
+    tables, checkpoint = WarehouseTables.of(db), str(tmp_path / "checkpoint")
+    with stop_at(warehouse_run, "publish_summary"), pytest.raises(Stop):
+        run_warehouse(spark, source, tables, checkpoint)
+    assert run_warehouse(spark, source, tables, checkpoint) == [tables.summary]
+    assert run_warehouse(spark, source, tables, checkpoint) == []
+    append(people(spark, PAID[0]), tables.flat)
+    assert run_warehouse(spark, source, tables, checkpoint) == [tables.partitioned, tables.summary]
+
+
 def test_no_file_is_loaded_if_one_has_other_columns(spark, db, source, tmp_path):
     write_file(tmp_path / "landing/text.parquet", TEXT_PEOPLE, [{"id": "1"}])
     tables = WarehouseTables.of(db)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stowhouse.errors import EmptySource
@@ -12,6 +14,7 @@ from stowhouse.queries import (
     streams_sql,
     tables_sql,
 )
+from stowhouse.session import independent_session
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -30,13 +33,28 @@ INEXACT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Futures of the selected queries' columns and rows, several running at once in sessions of their own."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](independent_session(spark), data_dir)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
+def test_query_matches_its_sql(results, data_dir, empty_dir, name):
+    outcome = results[name, data_dir]
     if name == "checked_publish_top_salaries" and data_dir == empty_dir:
-        with pytest.raises(EmptySource):
-            QUERIES[name](spark, data_dir)
+        assert isinstance(outcome.exception(), EmptySource)
         return
-    result = QUERIES[name](spark, data_dir)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected, [columns.index(column) for column in INEXACT.get(name, ())])
+    columns, rows = outcome.result()
+    expected_columns, expected = run_sql(data_dir, STATEMENTS[name])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected, [columns.index(column) for column in INEXACT.get(name, ())])

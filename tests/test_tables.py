@@ -58,6 +58,12 @@ def test_checks_on_a_view_or_a_missing_table_fail_as_rows(spark, db, accepted):
     assert [row.observed for row in run_checks(spark, f"{db}.absent", EMPLOYEE_CHECKS).collect()] == [0] * 7
 
 
+def test_checks_go_on_past_an_unreadable_file(spark, accepted, tmp_path):
+    next((tmp_path / "db/employees").rglob("part-*")).write_bytes(b"deliberately corrupted for the test")
+    passed = run_checks(spark, accepted, EMPLOYEE_CHECKS).where("passed").select("check_name")
+    assert bag(passed) == bag([("is_table",), ("partition_keys",), ("partitions",)])
+
+
 def test_round_trip_leaves_the_table_as_it_was(spark, accepted, tmp_path):
     before = data_files(tmp_path)
     assert [tuple(row) for row in partition_round_trip(spark, accepted).collect()] == [
@@ -227,6 +233,28 @@ def test_a_script_changes_the_warehouse_but_not_the_callers_session(spark, db, a
     assert not spark.catalog.tableExists("late")
 
 
+@pytest.mark.parametrize(
+    ("script", "expected"),
+    [
+        ("SELECT COUNT(*) FROM employees WHERE year=2022 AND month=1;", [(6,)]),
+        ("SELECT employees.year, COUNT(*) AS cnt FROM employees GROUP BY year ORDER BY cnt DESC LIMIT 1", [(2022, 39)]),
+        ("SHOW PARTITIONS employees PARTITION (year=2025)", [("year=2025/month=1",)]),
+        ("ALTER TABLE employees DROP PARTITION (year=2025, month=1); SELECT max(year) FROM employees", [(2024,)]),
+        ("SELECT 1 AS a, 2 AS A, array(1, 2), NULL", [(1, 2, "[1,2]", None)]),
+        ("USE default", []),
+    ],
+)
+def test_everyday_statements(spark, db, accepted, tmp_path, script, expected):
+    assert bag(run_script(spark, script, db, str(tmp_path / "out"))) == bag(expected)
+
+
+def test_the_caller_sees_what_a_script_wrote(spark, db, tmp_path):
+    save_table(employees(spark, (1, 2024, 1)), f"{db}.t")
+    assert catalog.read_table(spark, f"{db}.t").count() == 1
+    run_script(spark, "INSERT INTO t SELECT * FROM t", db, str(tmp_path / "out"))
+    assert catalog.read_table(spark, f"{db}.t").count() == 2
+
+
 def test_a_script_stops_at_its_first_failure(spark, db, tmp_path):
     with pytest.raises(AnalysisException):
         run_script(spark, "SELECT * FROM absent; CREATE TABLE made (a INT) USING PARQUET", db, str(tmp_path / "out"))
