@@ -3,7 +3,7 @@
 A floating-point sum depends on the order of its rows, so a mean that falls on half a cent could change
 between two runs. Here an amount is split in two parts that are summed apart: ``cents``, an integer that
 carries every ordinary amount exactly, and ``excess``, a double that carries the rest (NaN, infinities and
-amounts from ten trillion on).
+amounts from 10**16 on, where doubles no longer tell even whole units apart).
 """
 
 from pyspark.sql import Column
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
 
-# Below this amount a double tells every cent from the next.
-EXACT_LIMIT = 1e13
+# Below this amount the cents fit a long.
+EXACT_LIMIT = 1e16
 
 # Below this amount every half cent has at most 15 digits, and so has a double of its own.
 _HALF_CENT_LIMIT = 1e12
@@ -41,7 +41,10 @@ def round_cents(column: str) -> Column:
 def cents_part(column: str) -> Column:
     """A rounded amount in cents; null where ``excess_part`` carries it."""
     x = quote(column)
-    return F.expr(f"IF(abs({x}) < {EXACT_LIMIT}D, bigint(rint({x} * 100)), NULL)")
+    return F.expr(
+        f"""CASE WHEN abs({x}) < {_HALF_CENT_LIMIT}D THEN bigint(rint({x} * 100))
+                 WHEN abs({x}) < {EXACT_LIMIT}D THEN bigint(CAST({x} AS DECIMAL(18, 2)) * 100) END"""
+    )
 
 
 def excess_part(column: str) -> Column:
@@ -59,5 +62,5 @@ def mean(count: str, cents: str, excess: str) -> Column:
 def rounded_mean(count: str, cents: str, excess: str) -> Column:
     """The mean rounded to cents, halves away from zero, in integer arithmetic wherever that is possible."""
     n, total = quote(count), quote(cents)
-    exact = F.expr(f"IF({total} < 0, -1, 1) * ((2 * abs({total}) + {n}) DIV (2 * {n})) / 100D")
+    exact = F.expr(f"IF({total} < 0, -1, 1) * ((2 * abs({total}) + {n}) DIV (2 * {n})) * 0.01BD").cast("double")
     return F.when(F.expr(f"{quote(excess)} = 0"), exact).otherwise(F.round(mean(count, cents, excess), 2))

@@ -105,7 +105,7 @@ def far_outliers(df: DataFrame, keys: Sequence[str], amount: str, ranges: int =
     quartiles = materialize(quartiles.select(*keys, F.col("p25").alias("q1"), F.col("p75").alias("q3")))
 
     def is_outside(x: Column, q1: Column, q3: Column) -> Column:
-        return F.greatest(q1 - x, x - q3) > ranges * (q3 - q1)
+        return F.greatest(q1 - x, x - q3) > F.try_multiply(q3 - q1, F.lit(ranges))
 
     columns = (amount, "q1", "q3")
     in_cents = F.greatest(*map(F.abs, columns)) < EXACT_LIMIT

@@ -1,5 +1,6 @@
 """Helpers around the Spark session. Every job runs on a session that its caller supplies."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,6 +41,8 @@ def build_session(
         }
         for key, value in unset_only(spark, one_machine).items():
             spark.conf.set(key, value)
+        if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+            log.warning("the JVM has no UTF-8 locale and cannot name local partition folders with accents")
     return spark
 
 

@@ -84,7 +84,7 @@ def replay(archive: DataFrame, folder: str, waves: int, position: str = "row_no"
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
         archive.withColumn("delivery", F.col("file_name"))
-        .repartition(tasks, "file_name", F.floor((F.col(position) - 1) / ROWS_PER_PART))
+        .repartition(tasks, "file_name", F.ceil(F.col(position) / ROWS_PER_PART))
         .write.partitionBy("delivery")
         .parquet(holding)
     )
@@ -110,5 +110,5 @@ def land(archive: DataFrame, folder: str) -> None:
 def _landed_name(part: str, number: int) -> str:
     """The delivery's name, escaped where Spark would hide the file or read the name as a pattern."""
     name = unquote(part.partition("/")[0].removeprefix("delivery="))
-    name = re.sub(r"^[._]|[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", name)
+    name = re.sub(r"^[._]|_$|[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", name)
     return f"{name}+{number}" if number else name

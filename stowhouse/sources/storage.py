@@ -21,6 +21,10 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and resolved against the working directory if it was relative."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

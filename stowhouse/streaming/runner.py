@@ -14,6 +14,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For state of a few thousand groups: every state partition writes a file per batch, so have few of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 type BatchWriter = Callable[[DataFrame, str], object]
 
 

@@ -14,7 +14,7 @@ from stowhouse.operators.headcounts import count_by
 from stowhouse.operators.lines import good_employees
 from stowhouse.operators.salaries import salary_stats
 from stowhouse.schemas import MONTH_KEYS
-from stowhouse.streaming.runner import catch_up
+from stowhouse.streaming.runner import SMALL_STATE, catch_up
 from stowhouse.warehouse.catalog import create_table
 from stowhouse.warehouse.rewrites import replace_table
 
@@ -24,7 +24,7 @@ def keep_current(
 ) -> None:
     """Store ``finish(totals)`` in ``table`` after every batch of a streaming aggregation."""
     create_table(totals.sparkSession, table, finish(totals).schema)
-    catch_up(totals, checkpoint, lambda batch, _: replace_table(finish(batch), table), "complete")
+    catch_up(totals, checkpoint, lambda batch, _: replace_table(finish(batch), table), "complete", SMALL_STATE)
 
 
 def update_salary_stats(landed: DataFrame, table: str, checkpoint: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.names import quote, quote_table
 from stowhouse.session import local_frame
+from stowhouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -64,13 +65,18 @@ def has_metastore(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
+def _declare_at(spark: SparkSession, statement: str, location: str) -> None:
+    # SQL would look for a relative location inside the warehouse, unlike every reader and writer.
+    spark.sql(f"{statement} LOCATION :location", args={"location": Storage(spark, location).qualified(location)})
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quote(name)}"
     if location is None:
         spark.sql(statement)
     else:
-        spark.sql(f"{statement} LOCATION :location", args={"location": location})
+        _declare_at(spark, statement, location)
 
 
 def create_database_of(spark: SparkSession, table: str) -> None:
@@ -151,8 +157,7 @@ def attach_table(
 
     No file is changed, and attaching again only registers partitions that have appeared since.
     """
-    declaration = _declaration(table, schema, partition_by, compression)
-    spark.sql(f"{declaration} LOCATION :location", args={"location": location})
+    _declare_at(spark, _declaration(table, schema, partition_by, compression), location)
     if partition_by:
         spark.catalog.recoverPartitions(quote_table(table))
 

@@ -6,13 +6,14 @@ import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowhouse.errors import SchemaMismatch
+from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.operators.layout import read_sorted, take_rows, write_sorted
 from stowhouse.queries import loads, quality
 from stowhouse.queries.workspace import read_dataset
@@ -166,3 +167,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
         assert Path(folder).parent == Path(shared_folder(spark))
         (Path(folder) / "file").touch()
     assert not Path(folder).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -1,5 +1,6 @@
 """The catalog, partitions, upkeep, acceptance checks and SQL scripts."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -59,6 +60,7 @@ def test_checks_on_a_view_or_a_missing_table_fail_as_rows(spark, db, accepted):
 
 
 def test_checks_go_on_past_an_unreadable_file(spark, accepted, tmp_path):
+    # One file is overwritten with made-up bytes.
     next((tmp_path / "db/employees").rglob("part-*")).write_bytes(b"deliberately corrupted for the test")
     passed = run_checks(spark, accepted, EMPLOYEE_CHECKS).where("passed").select("check_name")
     assert bag(passed) == bag([("is_table",), ("partition_keys",), ("partitions",)])
@@ -75,6 +77,7 @@ def test_round_trip_leaves_the_table_as_it_was(spark, accepted, tmp_path):
 
 
 def test_a_lookup_opens_no_other_partition(spark, accepted, tmp_path):
+    # The other partitions' files are overwritten with made-up bytes, so opening one would fail.
     for file in (tmp_path / "db/employees").rglob("part-*"):
         if "year=2024/month=9" not in str(file):
             file.write_bytes(b"deliberately corrupted for the test")
@@ -104,6 +107,12 @@ def test_attaching_changes_no_file_and_can_be_repeated(spark, db, tmp_path):
     assert catalog.describe(spark, f"{db}.t").kind == "EXTERNAL"
 
 
+def test_a_relative_location_means_what_it_means_to_a_reader(spark, db, tmp_path):
+    save_folder(people(spark, {"country": "A"}), str(tmp_path / "files"), ["country"])
+    catalog.attach_table(spark, f"{db}.t", os.path.relpath(tmp_path / "files"), PEOPLE, ["country"])
+    assert catalog.read_table(spark, f"{db}.t").count() == 1
+
+
 def test_creating_a_database_again_and_using_it_leave_no_trace(spark, db, accepted, tmp_path):
     catalog.create_database(spark, db, str(tmp_path / "other"))
     with catalog.using_database(spark, db):
