@@ -19,15 +19,21 @@ LINK_COLUMNS = ("email", "cc")
 MAX_HOLDERS = 100
 
 
-def shared_value_edges(records: DataFrame, columns: Sequence[str], max_holders: int) -> DataFrame:
+def shared_value_edges(records: DataFrame, columns: Sequence[str], max_holders: int, scratch: str) -> DataFrame:
     """Edges ``(a, b)`` from each id to the smallest id that holds the same value in the same column.
 
-    One edge per holder connects a value's ids as well as all their pairs would. To recognise a placeholder
-    it is enough to see one holder too many, so no value brings more rows than that to any task.
+    Most values have one holder, and a cheap pass over their hashes sets those aside. Of the others, one edge
+    per holder connects the ids as well as all their pairs would. To recognise a placeholder it is enough to
+    see one holder too many, so no value brings more rows than that from any task.
     """
     values = ", ".join(f"string({quote(name)})" for name in columns)
-    holdings = records.selectExpr("id", f"posexplode(array({values})) AS (kind, value)")
-    holdings = holdings.where("id IS NOT NULL AND value != ''").distinct()
+    holdings = (
+        records.selectExpr("id", f"posexplode(array({values})) AS (kind, value)")
+        .where("id IS NOT NULL AND value != ''")
+        .withColumn("hash", F.xxhash64("kind", "value"))
+    )
+    hashes = holdings.groupBy("hash").agg(F.expr("min(id) < max(id) AS is_shared")).where("is_shared")
+    holdings = holdings.join(materialize(hashes, scratch), "hash", "left_semi").drop("hash").distinct()
     first_holders = top_rows_per_group(holdings, ["kind", "value"], [F.asc("id")], max_holders + 1)
     shared = first_holders.groupBy("kind", "value").agg(F.collect_list("id").alias("ids"))
     shared = shared.where(F.size("ids").between(2, max_holders))
@@ -49,10 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = materialize(edges, scratch)
             if merges and edges.isEmpty():
                 break
-            lower = f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS candidate"
-            heads = edges.selectExpr("explode(array(a, b)) AS node", lower).groupBy("node")
-            heads = heads.agg(F.expr(f"min_by(candidate, xxhash64({step}, candidate)) AS head"))
-            merges.append(materialize(heads, scratch))
+            # Fresh hashes keep chains shrinking; using each for two steps collapses a star of any size.
+            merges.append(materialize(_heads(edges, seed=step // 2), scratch))
             edges = _contract(edges, merges[-1])
         log.info("contracted the graph in %d steps", len(merges))
 
@@ -63,6 +67,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components)
 
 
+def _heads(edges: DataFrame, seed: int) -> DataFrame:
+    lower = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS candidate"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", lower)
+    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS head"))
+
+
 def _contract(edges: DataFrame, heads: DataFrame) -> DataFrame:
     moved = edges.join(heads.toDF("a", "head_a"), "a").join(heads.toDF("b", "head_b"), "b")
     between_heads = moved.where("head_a != head_b")
@@ -76,7 +86,8 @@ def link_records(
 
     Ids are linked, through chains of any length, by equal non-empty values in one of ``columns``.
     """
-    components = connected_components(shared_value_edges(records, columns, max_holders))
+    with scratch_folder(records.sparkSession, "links") as scratch:
+        components = connected_components(shared_value_edges(records, columns, max_holders, scratch))
     groups = components.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("size"))
     linked = components.join(materialize(groups), "component").select(F.col("node").alias("id"), "person_id", "size")
     ids = records.select("id").where("id IS NOT NULL").distinct()

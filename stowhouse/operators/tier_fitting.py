@@ -1,7 +1,16 @@
-"""Refitting the salary tiers to the salaries actually paid: k-means on the logarithm of the salary."""
+"""Refitting the salary tiers to the salaries actually paid: k-means on the logarithm of the salary.
 
+Scanning the records for every iteration would be slow, so Spark reduces them to a histogram and the
+iterations run on that. They are exact as long as no bound falls inside a cell. Wherever one does, Spark
+divides that cell and the iterations are run again, until none does. A few scans are enough.
+"""
+
+import logging
 import math
+from bisect import bisect_left
+from collections.abc import Iterable
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +18,83 @@ from pyspark.sql import functions as F
 from stowhouse.functions.bands import SALARY_TIERS, Bands
 from stowhouse.operators.cleaning import with_finite_salary
 from stowhouse.session import local_frame
-from stowhouse.sources.storage import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
+# The first cells are 0.1% wide. With one open-ended cell on either side there are at most 25,001 of them.
+_FIRST_CELLS = "floor(1000 * least(greatest(ln(salary), 0), 25))"
+
+# A cell that a bound falls into is divided into this many.
+_DIVISIONS = 256
+
+
+class _Cell(NamedTuple):
+    lowest: float
+    highest: float
+    records: float
+    log_total: float
+
+
+def _histogram(salaries: DataFrame, cell: str) -> list[_Cell]:
+    """The cells that the SQL expression ``cell`` forms; a salary for which it is null is in none."""
+    totals = salaries.groupBy(F.expr(cell)).agg(F.min("salary"), F.max("salary"), F.count("*"), F.sum(F.ln("salary")))
+    return [_Cell(*row[1:]) for row in totals.collect() if row[0] is not None]
 
-def _tier_totals(salaries: DataFrame, bounds: list[float]) -> list[tuple[int, float | None]]:
-    """The number of records and the mean log salary in each tier."""
-    tier = " + ".join(f"int(salary >= {bound!r}D)" for bound in bounds)
-    totals = salaries.groupBy(F.expr(tier).alias("tier")).agg(
-        F.expr("sum(records) AS records"), F.expr("sum(log_total) / sum(records) AS mean_log")
-    )
-    found = {row.tier: (row.records, row.mean_log) for row in totals.collect()}
-    return [found.get(tier, (0, None)) for tier in range(len(bounds) + 1)]
+
+def _divide(salaries: DataFrame, cuts: dict[_Cell, float]) -> list[_Cell]:
+    """Divide each cell evenly, and also at the bound that cut it, which settles that bound for good."""
+    branches = (f"WHEN salary BETWEEN {c.lowest!r}D AND {c.highest!r}D THEN {n}" for n, c in enumerate(cuts))
+    within = salaries.where(F.col("salary").between(min(cuts).lowest, max(cuts).highest))
+    numbered = within.withColumn("number", F.expr(f"CASE {' '.join(branches)} END"))
+
+    def of_cell(values: Iterable[float]) -> str:
+        return f"array({', '.join(f'{value!r}D' for value in values)})[number]"
+
+    lowest, width = of_cell(c.lowest for c in cuts), of_cell(c.highest - c.lowest for c in cuts)
+    part = f"floor((salary - {lowest}) / {width} * {_DIVISIONS}) + int(salary >= {of_cell(cuts.values())})"
+    return _histogram(numbered, f"number * {2 * _DIVISIONS} + {part}")
+
+
+def _tiers(cells: list[_Cell], bounds: list[float], cuts: dict[_Cell, float]) -> list[tuple[float, float]]:
+    """Records and log total per tier. A cell that a bound falls into is shared out and noted in ``cuts``."""
+    tiers = []
+    for lower, upper in pairwise([0, *bounds, math.inf]):
+        first, last = (bisect_left(cells, edge, key=lambda cell: cell.highest) for edge in (lower, upper))
+        shares = [(cell, 1) for cell in cells[first:last]]
+        for place, edge, sign in ((first, lower, -1), (last, upper, 1)):
+            if place < len(cells) and (cell := cells[place]).lowest < edge:
+                cuts.setdefault(cell, edge)
+                shares.append((cell, sign * (edge - cell.lowest) / (cell.highest - cell.lowest)))
+        records = sum(share * cell.records for cell, share in shares)
+        tiers.append((records, math.fsum(share * cell.log_total for cell, share in shares)))
+    return tiers
 
 
 def fit_tiers(people: DataFrame, start: Bands = SALARY_TIERS, iterations: int = 20) -> DataFrame:
     """One row per tier: its refitted bounds, its ``employee_count`` and its ``centre``.
 
     A tier's centre is the geometric mean of its positive salaries. Each iteration moves every bound to the
-    geometric mean of the centres beside it; an empty tier ends the fitting. The records are read once, into
-    counts per distinct salary, and the iterations run over those.
+    geometric mean of the centres beside it; an empty tier ends the fitting.
     """
-    positive = with_finite_salary(people).where("salary > 0")
-    counted = positive.groupBy("salary").agg(
-        F.expr("count(*) AS records"), F.expr("count(*) * ln(salary) AS log_total")
-    )
-    with scratch_folder(people.sparkSession, "tiers") as scratch:
-        salaries = materialize(counted, scratch)
-        bounds = [float(bound) for bound in start.bounds]
-        tiers = _tier_totals(salaries, bounds)
+    salaries = with_finite_salary(people).where("salary > 0").select("salary")
+    cells = sorted(_histogram(salaries, _FIRST_CELLS))
+    while True:
+        cuts, bounds = {}, [float(bound) for bound in start.bounds]
+        tiers = _tiers(cells, bounds, cuts)
         for _ in range(iterations):
-            counts = [count for count, _ in tiers]
-            if not all(counts):
-                break
-            bounds = [math.exp((low + high) / 2) for (_, low), (_, high) in pairwise(tiers)]
-            tiers = _tier_totals(salaries, bounds)
-            if [count for count, _ in tiers] == counts:
+            if not all(records > 0 for records, _ in tiers):
                 break
+            centres = [log_total / records for records, log_total in tiers]
+            bounds = [math.exp((low + high) / 2) for low, high in pairwise(centres)]
+            tiers = _tiers(cells, bounds, cuts)
+        if not cuts:
+            break
+        log.info("dividing %d of %d cells", len(cuts), len(cells))
+        cells = sorted([cell for cell in cells if cell not in cuts] + _divide(salaries, cuts))
 
     rows = [
-        (label, lower, upper, count, math.exp(mean_log) if count else None)
-        for label, (lower, upper), (count, mean_log) in zip(start.labels, pairwise([None, *bounds, None]), tiers)
+        (label, lower, upper, records, math.exp(log_total / records) if records else None)
+        for label, (lower, upper), (records, log_total) in zip(start.labels, pairwise([None, *bounds, None]), tiers)
     ]
     layout = "salary_tier string, lower_bound double, upper_bound double, employee_count bigint, centre double"
     return local_frame(people.sparkSession, rows, layout)
