@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.operators.layout import split_count
@@ -16,11 +17,11 @@ from stowhouse.plans.replicas import repair_replica
 from stowhouse.plans.stages import Retry
 from stowhouse.plans.warehouse_run import WarehouseTables, run_warehouse
 from stowhouse.queries import all_queries
-from stowhouse.schemas import PEOPLE
+from stowhouse.schemas import PEOPLE, PROVENANCE
 from stowhouse.session import build_session
 from stowhouse.sources.csv import write_csv
 from stowhouse.sources.landing import landing_manifest, stream_landing
-from stowhouse.sources.parquet import read_parquet
+from stowhouse.sources.parquet import read_parquet, require_file_columns
 from stowhouse.sources.storage import scratch_folder
 from stowhouse.sources.text import read_lines
 from stowhouse.streaming.ingest import ingest
@@ -31,6 +32,10 @@ from stowhouse.warehouse.scripts import run_script
 Arguments = argparse.Namespace
 
 
+def _layout(args: Arguments) -> StructType:
+    return StructType.fromDDL(args.schema) if args.schema else PEOPLE
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Summarise the salaries in a Parquet source and publish them as a table."""
     print(publishing.publish_from_path(spark, args.source, args.table))
@@ -44,7 +49,7 @@ def _publish_checked(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load newly landed files, rebuild the partitioned copy and publish the salary summary."""
     tables, retry = WarehouseTables.of(args.database), Retry(args.retries, args.retry_delay)
-    rebuilt = run_warehouse(spark, args.landing, tables, args.checkpoint, retry)
+    rebuilt = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, _layout(args))
     print(f"rebuilt {', '.join(rebuilt) or 'nothing'}")
 
 
@@ -65,7 +70,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Load person files into a flat table and rebuild its copy partitioned by country."""
     catalog.create_database(spark, args.database)
     tables = WarehouseTables.of(args.database)
-    loading.load_and_partition(spark, args.source, tables.flat, tables.partitioned, load_id=args.load_id)
+    loading.load_and_partition(spark, args.source, tables.flat, tables.partitioned, _layout(args), load_id=args.load_id)
 
 
 def _load_staff(spark: SparkSession, args: Arguments) -> None:
@@ -78,8 +83,19 @@ def _load_staff(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Append the person files that are new in a landing folder, with their provenance."""
+    require_file_columns(spark, args.landing, _layout(args), PROVENANCE.names)
     catalog.create_database_of(spark, args.table)
-    ingest(stream_landing(spark, args.landing, PEOPLE), args.table, args.checkpoint)
+    ingest(stream_landing(spark, args.landing, _layout(args)), args.table, args.checkpoint)
+
+
+def _extract(spark: SparkSession, args: Arguments) -> None:
+    """Save the country, email and gender of up to a million persons as a new table."""
+    loading.extract(spark, args.table, args.target)
+
+
+def _round_trip(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Prove that an employee table takes writes: add a row to December 2099, read it, drop that month."""
+    return acceptance.partition_round_trip(spark, args.table)
 
 
 def _verify(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +151,7 @@ _ARGUMENTS = {
     "source": {"help": "input file or folder"},
     "landing": {"help": "folder in which Parquet files land"},
     "table": {"help": "table or database.table"},
+    "target": {"help": "table to create"},
     "replica": {"help": "the table that should be its copy"},
     "database": {"help": "database of the warehouse"},
     "checkpoint": {"help": "shared folder that remembers which files are loaded"},
@@ -144,6 +161,7 @@ _ARGUMENTS = {
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder with a snapshot of the warehouse's inputs"},
     "load_id": {"help": "name of this delivery; a load of the same name is not applied twice"},
+    "--schema": {"help": "columns of the person files, such as 'id INT, email STRING, ...', if not the usual"},
     "--load-id": {"help": "name of this load; a load of the same name is not applied twice"},
     "--retries": {"help": "further tries of a failed stage", "type": int, "default": 1},
     "--retry-delay": {"help": "seconds before such a try", "type": float, "default": 120},
@@ -152,12 +170,14 @@ _ARGUMENTS = {
 _COMMANDS = {
     "publish": (_publish, "source table"),
     "publish-checked": (_publish_checked, "source table --retries --retry-delay"),
-    "run": (_run, "landing database checkpoint --retries --retry-delay"),
+    "run": (_run, "landing database checkpoint --schema --retries --retry-delay"),
     "manifest": (_manifest, "landing"),
     "inspect": (_inspect, "source"),
-    "load": (_load, "source database --load-id"),
+    "load": (_load, "source database --schema --load-id"),
     "load-staff": (_load_staff, "source table load_id"),
-    "ingest": (_ingest, "landing table checkpoint"),
+    "ingest": (_ingest, "landing table checkpoint --schema"),
+    "extract": (_extract, "table target"),
+    "round-trip": (_round_trip, "table"),
     "verify": (_verify, "table"),
     "partitions": (_partitions, "table"),
     "expire": (_expire, "table condition"),

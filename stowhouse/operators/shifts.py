@@ -1,7 +1,7 @@
 """Repair of person rows that a positional insert copied into the wrong columns.
 
-Inserting ``SELECT *`` from a table partitioned by country into a flat one, or the other way about, moves
-the values from country onwards one column to the left and puts the country in comments.
+A table partitioned by country has that column last. Inserting its ``SELECT *`` into a flat table therefore
+moves the values from country onwards one column to the left, and puts the country in comments.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -13,7 +13,7 @@ from stowhouse.operators.lines import good_employees, rejected_lines
 from stowhouse.operators.versions import latest_versions
 from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER
 from stowhouse.session import run_together
-from stowhouse.sources.parquet import read_parquet, require_file_columns
+from stowhouse.sources.parquet import read_all_files, require_file_columns
 from stowhouse.warehouse.catalog import create_table, read_table
 from stowhouse.warehouse.maintenance import upsert
 from stowhouse.warehouse.rewrites import finish_rewrite, open_table, replace_table
@@ -33,7 +33,7 @@ def load_files(spark: SparkSession, path: str, table: str, load_id: str | None =
     """
     schema = open_table(spark, table).schema
     require_file_columns(spark, path, schema, ignore=set(PROVENANCE.names) - set(schema.names))
-    rows = read_parquet(spark, path, schema)
+    rows = read_all_files(spark, path, schema)
     if load_id is None:
         append(rows, table)
     else:
@@ -61,9 +61,7 @@ def load_and_partition(
     copy_partitioned(spark, flat, partitioned, keys)
 
 
-def _load_with_quarantine(
-    good: DataFrame, table: str, bad: DataFrame, quarantine: str, load_id: str
-) -> None:
+def _load_with_quarantine(good: DataFrame, table: str, bad: DataFrame, quarantine: str, load_id: str) -> None:
     create_table(bad.sparkSession, quarantine, bad.schema)
     appends = [partial(append_once, good, table, load_id), partial(append_once, bad, quarantine, load_id)]
     run_together(good.sparkSession, appends)

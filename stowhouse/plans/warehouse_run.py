@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from stowhouse.functions.partition_keys import as_stored
 from stowhouse.operators.reconcile import fingerprints, require_same_rows
@@ -51,16 +52,22 @@ def _version_of(spark: SparkSession, table: str) -> str:
 
 
 def run_warehouse(
-    spark: SparkSession, landing: str, tables: WarehouseTables, checkpoint: str, retry: Retry = Retry()
+    spark: SparkSession,
+    landing: str,
+    tables: WarehouseTables,
+    checkpoint: str,
+    retry: Retry = Retry(),
+    layout: StructType = PEOPLE,
 ) -> list[str]:
     """Load the files that are new in ``landing``, then rebuild the partitioned copy and the summary.
 
     ``checkpoint`` remembers which files are loaded, and each derived table remembers which version of the
     flat table it was completed from. So a run that stopped anywhere is resumed by running it again, and a
-    run without new files rebuilds nothing. Returns the tables that were rebuilt.
+    run without new files rebuilds nothing. An absent flat table is declared with ``layout``. Returns the
+    tables that were rebuilt.
     """
     create_database_of(spark, tables.flat)
-    create_table(spark, tables.flat, PEOPLE)
+    create_table(spark, tables.flat, layout)
     schema = open_table(spark, tables.flat).schema
     retry.run("check the files", lambda: require_file_columns(spark, landing, schema, PROVENANCE.names))
     retry.run("load", lambda: ingest(stream_files(spark, landing, schema), tables.flat, checkpoint))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.text import unescape_path
 from stowhouse.schemas import PROVENANCE
+from stowhouse.sources.parquet import read_all_files
 from stowhouse.sources.storage import Storage
 
 # A replayed file with more rows than this is cut into parts, so that no task writes a huge file alone.
@@ -37,7 +38,7 @@ def _with_provenance(files: DataFrame, schema: StructType) -> DataFrame:
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The provenance and the ``schema`` columns of every row that lies in the folder now."""
-    files = spark.read.schema(StructType(PROVENANCE.fields + schema.fields)).parquet(folder)
+    files = read_all_files(spark, folder, StructType(PROVENANCE.fields + schema.fields))
     return _with_provenance(files, schema)
 
 
@@ -50,7 +51,7 @@ def stream_files(
 ) -> DataFrame:
     """The rows of a folder's files as a stream, in which each file appears once."""
     # By default Spark forgets, and from then on ignores, files a week older than the newest one.
-    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch}
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch, "recursiveFileLookup": True}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
 
 

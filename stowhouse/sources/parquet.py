@@ -21,6 +21,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_all_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read every file below a path, whatever the folders in between. Spark alone would skip plain subfolders."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def read_footers(files: DataFrame) -> DataFrame:
     """For each ``path`` in ``files``, what its footer says: ``row_count``, ``codecs`` and ``columns``.
 

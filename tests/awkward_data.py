@@ -18,7 +18,10 @@ NUMBER_TEXTS = [
     *("NaN", "Infinity", "12f", "1d", "0x1F", "５２", "1\n", "\t1", "1\xa0"),
     *("9223372036854775807", "9223372036854775808"),
 ]
-FILE_NAMES = ["a.parquet", "A.parquet", "", "_hidden", ".x._COPYING_", "x/y z.parquet", "50%+=" + "я" * 60, "007", "q*[1]:{2}"]
+FILE_NAMES = [
+    *("a.parquet", "A.parquet", "", "_hidden", ".x._COPYING_", "x/y z.parquet"),
+    *("50%+=" + "я" * 60, "007", "q*[1]:{2}"),
+]
 TIMES = [datetime(2025, 3, 1), datetime(2025, 3, 1, 23, 59, 59, 999999), datetime(2025, 3, 30, 2, 30)]
 MONTHS = [(2022, 12), (2022, None), (2023, 2), (2024, 9), (2024, 13), (2025, 4), (2099, 12), (None, 5), (None, None)]
 LINES = [

@@ -93,3 +93,10 @@ def test_repair_of_the_sample_leaves_no_country_in_comments(spark, sample_dir):
     assert repaired.count() == text.count()
     assert repaired.where(misplaced).count() == 0
     assert repaired.where("was_shifted").count() == text.where(misplaced).count() > 0
+
+
+def test_repair_only_moves_values_within_their_row(spark, data_dir):
+    def values(rows):
+        return bag(sorted(row[: len(TEXT_PEOPLE)], key=repr) for row in rows.collect())
+
+    assert values(repair_shifted_rows(spark, data_dir)) == values(read_dataset(spark, data_dir, "people_text"))

@@ -133,6 +133,13 @@ def test_loading_twice_doubles_the_rows_unless_the_load_is_named(spark, db, sour
         assert read_table(spark, f"{db}.flat").count() == read_table(spark, f"{db}.copy").count() == rows
 
 
+def test_files_in_subfolders_are_loaded_too(spark, db, source, tmp_path):
+    write_file(tmp_path / "landing/march/late.parquet", PEOPLE, PAID[:1])
+    run_warehouse(spark, source, WarehouseTables.of(db), str(tmp_path / "checkpoint"))
+    loading.load_files(spark, source, f"{db}.people")
+    assert read_table(spark, f"{db}.people").count() == 10
+
+
 def test_staff_lines_are_loaded_or_quarantined_once(spark, db):
     texts = ["id,name,age,city,year,month", "1,a,2,b,2024,1", "", "1,a,2,b,2024,13", "1,a,2,b,2024,1", "2,,,,2024,2"]
     lines = frame(spark, RAW_LINES, [{"file_name": "f", "line_no": n, "line": t} for n, t in enumerate(texts, 1)])
@@ -186,14 +193,37 @@ def test_command_line_fails_on_a_refusal(spark, db, tmp_path, capsys):
     assert not table_exists(spark, f"{db}.stats")
 
 
+def test_command_line_takes_files_of_another_layout_through_to_an_export(spark, db, tmp_path):
+    layout = "id INT, email STRING, gender STRING, country STRING, salary DOUBLE"
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    write_file(tmp_path / "landing/a.parquet", StructType.fromDDL(layout), PAID)
+    (tmp_path / "count.sql").write_text("SELECT count(*) AS n FROM contacts;")
+    assert cli.main(["ingest", landing, f"{db}.landed", checkpoint]) == 1
+    commands = [
+        ["inspect", landing],
+        ["manifest", landing],
+        ["ingest", landing, f"{db}.landed", checkpoint, "--schema", layout],
+        ["load", landing, db, "--schema", layout],
+        ["repair", f"{db}.people", f"{db}.people_by_country"],
+        ["extract", f"{db}.people", f"{db}.contacts"],
+        ["export", f"{db}.contacts", str(tmp_path / "export")],
+        ["sql", str(tmp_path / "count.sql"), db, str(tmp_path / "result")],
+    ]
+    assert [cli.main(command) for command in commands] == [0] * len(commands)
+    assert read_table(spark, f"{db}.landed").count() == 4
+    assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 4
+    assert next((tmp_path / "result").glob("part-*")).read_text() == "n\n4\n"
+
+
 def test_command_line_loads_and_maintains_staff(spark, db, tmp_path):
     table = f"{db}.employees"
     for delivery in ("first", "second"):
         (tmp_path / delivery).mkdir()
         (tmp_path / delivery / "staff.csv").write_text("1,a,2,b,2022,1\n2,a,2,b,2024,1\nbroken\n")
         assert cli.main(["load-staff", str(tmp_path / delivery), table, delivery]) == 0
-    for command in (["compact", table], ["expire", table, "year < 2023"], ["dedupe", table], ["partitions", table]):
+    for command in (["compact", table], ["expire", table, "year < 2023"], ["dedupe", table], ["round-trip", table]):
         assert cli.main(command) == 0
+    assert cli.main(["partitions", table]) == 0
     assert bag(read_table(spark, table)) == bag([(2, "a", 2, "b", 2024, 1)])
     assert bag(read_table(spark, f"{table}_rejects")) == bag([("staff.csv", 3, "broken", "field_count")] * 2)
     assert cli.main(["verify", table]) == 1
