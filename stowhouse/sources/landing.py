@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from stowhouse.functions.text import unescape_path
 from stowhouse.schemas import PROVENANCE
 from stowhouse.sources.parquet import read_all_files
-from stowhouse.sources.storage import Storage
+from stowhouse.sources.storage import Storage, list_files
 
 # A replayed file with more rows than this is cut into parts, so that no task writes a huge file alone.
 ROWS_PER_PART = 250_000
@@ -64,13 +64,12 @@ def stream_landing(
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """``row_count`` and stored ``size_bytes`` per ``file_name``, for the files that hold rows."""
-    stored = read_landing(spark, folder, StructType()).select(
-        "file_name", "_metadata.file_path", "_metadata.file_size"
-    )
-    parts = stored.groupBy(*stored.columns).count()
-    return parts.groupBy("file_name").agg(
-        F.sum("count").alias("row_count"), F.sum("file_size").alias("size_bytes")
+    """``row_count`` and stored ``size_bytes`` per ``file_name``, including files without rows."""
+    rows = read_landing(spark, folder, StructType()).select("file_name", "_metadata.file_path")
+    files = list_files(spark, folder).select("*", "_metadata.file_path")
+    parts = files.join(rows.groupBy("file_name", "file_path").count(), "file_path", "left")
+    return parts.groupBy(F.coalesce("file_name", F.substring_index("path", "/", -1)).alias("file_name")).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.sum("size_bytes").alias("size_bytes")
     )
 
 

@@ -27,7 +27,7 @@ def read_all_files(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_footers(files: DataFrame) -> DataFrame:
-    """For each ``path`` in ``files``, what its footer says: ``row_count``, ``codecs`` and ``columns``.
+    """For each ``path`` in ``files``, what its footer says: its ``codecs`` and its ``columns``.
 
     The executors open the footers, and no row is read.
     """
@@ -54,21 +54,16 @@ def read_footers(files: DataFrame) -> DataFrame:
             schema = from_arrow_schema(found.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
             return {
                 "path": path,
-                "row_count": found.num_rows,
                 "codecs": sorted({chunk.compression.lower() for chunk in chunks}),
                 "columns": [[field.name, field.dataType.simpleString()] for field in schema],
             }
 
         words = pa.list_(pa.string())
-        layout = pa.schema(
-            {"path": pa.string(), "row_count": pa.int64(), "codecs": words, "columns": pa.list_(words)}
-        )
+        layout = pa.schema({"path": pa.string(), "codecs": words, "columns": pa.list_(words)})
         for batch in batches:
             yield pa.RecordBatch.from_pylist([footer(path) for path in batch["path"].to_pylist()], layout)
 
-    return files.select("path").mapInArrow(
-        describe, "path string, row_count bigint, codecs array<string>, columns array<array<string>>"
-    )
+    return files.select("path").mapInArrow(describe, "path string, codecs array<string>, columns array<array<string>>")
 
 
 def require_file_columns(

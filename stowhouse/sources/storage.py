@@ -53,8 +53,9 @@ class Storage:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every data file below a path. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = listing.select("path", F.col("length").alias("size_bytes"))
     # Spark would plan a task per block of content, although none is read.
-    return listing.select("path", F.col("length").alias("size_bytes")).coalesce(spark.sparkContext.defaultParallelism)
+    return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -77,8 +77,15 @@ def test_plain_landed_files_get_their_provenance_from_storage(spark, tmp_path):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         rows = landing.read_landing(spark, str(tmp_path), EMPLOYEES).select("file_name", "row_no", "file_time", "id")
         assert bag(rows) == bag(("a b+1%.parquet", n, datetime(1970, 1, 2), 6 + n) for n in (1, 2))
-    size = (tmp_path / "a b+1%.parquet").stat().st_size
-    assert bag(landing.landing_manifest(spark, str(tmp_path))) == bag([("a b+1%.parquet", 2, size)])
+
+
+def test_manifest_of_plain_files_lists_empty_ones_too(spark, tmp_path):
+    counts = {"a b+1%.parquet": 2, "é 0%41.parquet": 0}
+    assert landing.landing_manifest(spark, str(tmp_path)).collect() == []
+    for name, count in counts.items():
+        write_file(tmp_path / name, EMPLOYEES, [{"id": 7}] * count)
+    expected = [(name, count, (tmp_path / name).stat().st_size) for name, count in counts.items()]
+    assert bag(landing.landing_manifest(spark, str(tmp_path))) == bag(expected)
 
 
 def test_manifest_lists_every_archived_file(spark, data_dir):
