@@ -42,7 +42,7 @@ _COHORT = "try_cast(regexp_extract(birthdate, '[0-9]{4}', 0) AS INT) DIV 5 AS _c
 
 # Case and padding do not matter. A title's words are traits too, so a rare title borrows from similar ones.
 _TRAITS = """array_compact(concat(
-    array('any', 'country=' || upper(trim(country)), 'title=' || upper(trim(title)),
+    array('country=' || upper(trim(country)), 'title=' || upper(trim(title)),
           'gender=' || upper(trim(gender)), 'cohort=' || _cohort),
     transform(split(upper(trim(coalesce(title, ''))), ' +'), word -> 'word=' || word)
 )) AS _traits"""
@@ -59,9 +59,10 @@ class SalaryModel:
     commonest_tier: str
 
     def predict(self, people: DataFrame) -> DataFrame:
-        """Add ``predicted_salary``, which lies within the range of the training salaries."""
+        """Add ``predicted_salary``, rounded to cents and kept within the range of the training salaries."""
         scored = self.regression.transform(people.selectExpr("*", _COHORT).selectExpr("*", _TRAITS))
-        salary = F.least(F.greatest(F.exp("prediction"), F.lit(self.lowest)), F.lit(self.highest))
+        scored = scored.withColumn("prediction", F.exp("prediction"))
+        salary = F.least(F.greatest(round_cents("prediction"), F.lit(self.lowest)), F.lit(self.highest))
         return scored.select(*people.columns, salary.alias("predicted_salary"))
 
 

@@ -131,7 +131,7 @@ def test_held_out_records_do_not_influence_the_model(spark, awkward_dir):
         sorted(row.predicted_salary for row in salary_model.impute_salaries(rows).rows.collect())
         for rows in (records, tampered)
     )
-    assert after == pytest.approx(before, rel=1e-4)
+    assert after == before
 
 
 @pytest.mark.parametrize(
