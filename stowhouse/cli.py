@@ -114,7 +114,7 @@ def _partitions(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Drop the partitions whose keys meet a SQL condition, such as "year < 2023"."""
-    print(f"dropped {len(partitions.drop_partitions(spark, args.table, F.expr(args.condition)))} partitions")
+    print(f"dropped {len(maintenance.drop_partitions(spark, args.table, F.expr(args.condition)))} partitions")
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:

@@ -13,7 +13,8 @@ from stowhouse.schemas import MONTH_KEYS
 from stowhouse.session import local_frame, run_together
 from stowhouse.warehouse import checks
 from stowhouse.warehouse.catalog import read_table
-from stowhouse.warehouse.partitions import drop_partitions, list_partitions, read_partition
+from stowhouse.warehouse.maintenance import drop_partitions
+from stowhouse.warehouse.partitions import list_partitions, read_partition
 from stowhouse.warehouse.writers import append_to_partition
 
 log = logging.getLogger(__name__)

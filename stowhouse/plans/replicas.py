@@ -7,7 +7,8 @@ from stowhouse.functions.partition_keys import as_stored, in_partitions
 from stowhouse.operators.reconcile import reconcile_groups, require_same_rows
 from stowhouse.sources.storage import materialize
 from stowhouse.warehouse.catalog import read_table
-from stowhouse.warehouse.partitions import drop_partitions, partition_sizes
+from stowhouse.warehouse.maintenance import drop_partitions
+from stowhouse.warehouse.partitions import partition_sizes
 from stowhouse.warehouse.rewrites import open_table
 from stowhouse.warehouse.writers import overwrite_partitions
 

@@ -17,7 +17,7 @@ from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import materialize
 from stowhouse.warehouse import catalog, partitions
 from stowhouse.warehouse.checks import run_checks
-from stowhouse.warehouse.maintenance import compact, remove_copies, stored_format
+from stowhouse.warehouse.maintenance import compact, drop_partitions, remove_copies, stored_format
 from stowhouse.warehouse.scripts import run_script
 from stowhouse.warehouse.writers import append, save_folder, save_table
 
@@ -122,7 +122,7 @@ def partition_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_expired_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the employee partitions from before 2023, and count the rows of those that remain."""
     table = Workspace(spark, data_dir).store_employees()
-    partitions.drop_partitions(spark, table, F.col("year") < 2023)
+    drop_partitions(spark, table, F.col("year") < 2023)
     return partitions.partition_rows(spark, table)
 
 

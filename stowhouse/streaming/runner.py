@@ -1,6 +1,7 @@
 """Running a stream up to the present, with a checkpoint that lets the next run carry on."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 
@@ -35,17 +36,18 @@ def catch_up(
     """
     spark = stream.sparkSession
     adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+    # A query's id lasts as long as its checkpoint, but the first batch may begin before it is known here.
+    query_id = Future()
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        load_id = f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         # Spark switches adaptive execution off for a stream, but the writers need it to split hot keys.
-        with session_settings(session, adaptive):
-            write(batch, load_id)
+        with session_settings(batch.sparkSession, adaptive):
+            write(batch, f"{query_id.result()}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
     with session_settings(spark, unset_only(spark, settings or {})):
         query = writer.option("checkpointLocation", checkpoint).start()
+        query_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:

@@ -1,4 +1,4 @@
-"""Table partitions: counting them before a write, and listing, reading, adding and dropping them."""
+"""Table partitions: counting them before a write, and listing, reading, adding and removing them."""
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import batched
@@ -17,6 +17,7 @@ from stowhouse.functions.partition_keys import (
     key_text,
 )
 from stowhouse.functions.text import unescape_path
+from stowhouse.session import session_settings
 from stowhouse.sources.storage import list_files
 from stowhouse.warehouse.catalog import Table, describe, read_table
 
@@ -40,23 +41,31 @@ def read_partition(spark: SparkSession, table: str, values: Mapping[str, object]
     return read_table(spark, table).where(has_values(values))
 
 
+def _key_texts(table: Table, folders: Column) -> list[Column]:
+    """The key values, as text, that an array of ``key=value`` folder names ends with."""
+    names = (F.element_at(folders, place) for place in range(-len(table.partition_by), 0))
+    return [F.nullif(unescape_path(F.substring_index(name, "=", -1)), F.lit(DEFAULT_PARTITION)) for name in names]
+
+
 def _key_columns(table: Table, folders: Column) -> list[Column]:
-    """The typed key values that an array of ``key=value`` folder names ends with."""
-    columns = []
-    for place, key in enumerate(table.partition_by, start=-len(table.partition_by)):
-        text = unescape_path(F.substring_index(F.element_at(folders, place), "=", -1))
-        columns.append(F.nullif(text, F.lit(DEFAULT_PARTITION)).cast(table.schema[key].dataType).alias(key))
-    return columns
+    texts = zip(table.partition_by, _key_texts(table, folders))
+    return [text.cast(table.schema[key].dataType).alias(key) for key, text in texts]
 
 
 def _listed(spark: SparkSession, table: Table) -> DataFrame:
+    folders = F.split("partition", "/")
     listed = spark.sql(f"SHOW PARTITIONS {quote_table(table.name)}")
-    return listed.select(*_key_columns(table, F.split("partition", "/")))
+    return listed.select(*_key_columns(table, folders), F.array(*_key_texts(table, folders)).alias("_partition"))
+
+
+def find_partitions(spark: SparkSession, table: Table, condition: Column) -> list[Partition]:
+    """The listed partitions whose key values meet ``condition``, spelled as the catalog spells them."""
+    return [tuple(row[0]) for row in _listed(spark, table).where(condition).select("_partition").collect()]
 
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The typed key values of every partition that the catalog lists."""
-    return _listed(spark, describe(spark, table))
+    return _listed(spark, describe(spark, table)).drop("_partition")
 
 
 def partition_files(spark: SparkSession, table: str) -> DataFrame:
@@ -80,6 +89,7 @@ def partition_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _per_listed_partition(listed: DataFrame, facts: DataFrame, *measures: Column) -> DataFrame:
+    listed = listed.drop("_partition")
     both = listed.withColumn("_listed", F.lit(True)).unionByName(facts, allowMissingColumns=True)
     totals = both.groupBy(*listed.columns).agg(*measures, F.bool_or("_listed").alias("_listed"))
     return totals.where("_listed").drop("_listed")
@@ -90,16 +100,11 @@ def add_partitions(spark: SparkSession, table: Table, partitions: Collection[Par
     _alter(spark, table, "ADD IF NOT EXISTS", " ", partitions)
 
 
-def drop_partitions(spark: SparkSession, table: str, condition: Column) -> list[Partition]:
-    """Drop the partitions whose key values meet ``condition``, and return them.
-
-    Spark removes the files of a managed table with them. No other partition is read or rewritten.
-    """
-    found = describe(spark, table)
-    chosen = _listed(spark, found).where(condition).select(*map(key_text, found.partition_by))
-    partitions = [tuple(row) for row in chosen.collect()]
-    _alter(spark, found, "DROP IF EXISTS", ", ", partitions)
-    return partitions
+def remove_partitions(spark: SparkSession, table: Table, partitions: Collection[Partition]) -> None:
+    """Take partitions out of the catalog, skipping absent ones. Spark removes a managed table's files too."""
+    # Otherwise Spark respells month=01 as month=1, finds no such partition, and says nothing.
+    with session_settings(spark, {"spark.sql.legacy.skipTypeValidationOnAlterPartition": "true"}):
+        _alter(spark, table, "DROP IF EXISTS", ", ", partitions)
 
 
 def _alter(

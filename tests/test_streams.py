@@ -122,6 +122,14 @@ def test_batch_jobs_can_append_to_a_table_that_a_stream_fills(spark, db, tmp_pat
     assert bag(read_table(spark, f"{db}.t")) == bag(people(spark, ONE, UNPAID))
 
 
+def test_two_streams_can_fill_one_table_in_turn(spark, db, tmp_path):
+    for source in ("north", "south"):
+        write_file(tmp_path / source / "a.parquet", PEOPLE, [ONE])
+        stream = landing.stream_files(spark, str(tmp_path / source), PEOPLE)
+        ingest.ingest(stream, f"{db}.t", str(tmp_path / f"{source}-checkpoint"))
+    assert read_table(spark, f"{db}.t").count() == 2
+
+
 def test_monthly_headcount_follows_a_folder_of_text_files(spark, db, tmp_path):
     (tmp_path / "raw").mkdir()
     for name, text in (("a.csv", "1,a,2,b,2024,2\nbroken\n"), ("b.csv", "1,a,2,b,2024,2\n2,a,2,b,2022,1\n")):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowhouse.operators.headcounts import count_by, missing_months
 from stowhouse.operators.reconcile import count_differences, reconcile_groups
@@ -13,14 +14,14 @@ from stowhouse.plans.acceptance import EMPLOYEE_CHECKS, partition_round_trip
 from stowhouse.plans.replicas import repair_replica
 from stowhouse.queries import staff, tables
 from stowhouse.queries.workspace import read_dataset
-from stowhouse.schemas import MONTH_KEYS, PEOPLE
+from stowhouse.schemas import EMPLOYEES, MONTH_KEYS, PEOPLE
 from stowhouse.session import local_frame, session_settings
 from stowhouse.warehouse import catalog, partitions, rewrites
 from stowhouse.warehouse.checks import run_checks
-from stowhouse.warehouse.maintenance import compact, stored_format
+from stowhouse.warehouse.maintenance import compact, drop_partitions, stored_format
 from stowhouse.warehouse.scripts import run_script, split_statements
 from stowhouse.warehouse.writers import append, save_folder, save_table
-from tests.support import Stop, bag, data_files, employees, people, stop_at
+from tests.support import Stop, bag, data_files, employees, people, stop_at, write_file
 
 # Records per month of a small accepted table: 103 rows in 36 months, with none in October 2024.
 ACCEPTED_COUNTS = {
@@ -91,12 +92,20 @@ def test_dropping_partitions_removes_their_files_and_nothing_else(spark, db, tmp
     save_table(people(spark, *({"country": name} for name in names)), f"{db}.t", ["country"])
     kept = {name: time for name, time in data_files(tmp_path).items() if "=kept" in name or "=7" in name}
     expired = F.expr("country IS NULL OR country NOT IN ('kept', '7')")
-    assert len(partitions.drop_partitions(spark, f"{db}.t", expired)) == 4
-    assert partitions.drop_partitions(spark, f"{db}.t", expired) == []
+    assert len(drop_partitions(spark, f"{db}.t", expired)) == 4
+    assert drop_partitions(spark, f"{db}.t", expired) == []
     assert data_files(tmp_path) == kept
     assert bag(partitions.partition_rows(spark, f"{db}.t")) == bag([("kept", 1), ("7", 1)])
 
 
+def test_a_partition_that_another_system_padded_can_be_dropped(spark, db, tmp_path):
+    for month in ("01", "02"):
+        write_file(tmp_path / f"files/year=2024/month={month}/a.parquet", StructType(EMPLOYEES.fields[:4]), [{}])
+    catalog.attach_table(spark, f"{db}.t", str(tmp_path / "files"), EMPLOYEES, MONTH_KEYS)
+    drop_partitions(spark, f"{db}.t", F.col("month") == 1)
+    assert bag(partitions.partition_rows(spark, f"{db}.t")) == bag([(2024, 2, 1)])
+
+
 def test_attaching_changes_no_file_and_can_be_repeated(spark, db, tmp_path):
     save_folder(people(spark, {"country": "007"}, {"country": "08"}), str(tmp_path / "it's"), ["country"])
     before = data_files(tmp_path)
@@ -163,6 +172,14 @@ def test_a_stopped_compaction_loses_no_rows_and_skips_tidy_partitions(spark, fra
     assert compact(spark, fragmented) == 0
 
 
+def test_a_stopped_compaction_does_not_bring_a_dropped_partition_back(spark, fragmented):
+    with stop_at(rewrites, "insert", 2), pytest.raises(Stop):
+        compact(spark, fragmented)
+    drop_partitions(spark, fragmented, F.col("year") == 2024)
+    compact(spark, fragmented)
+    assert bag(partitions.partition_rows(spark, fragmented)) == bag([(2023, 1, 1), (None, 1, 4)])
+
+
 def test_compaction_divides_a_large_partition_even_of_identical_rows(spark, fragmented, tmp_path):
     size = partitions.partition_files(spark, fragmented).where("year = 2024").first().size_bytes
     compact(spark, fragmented, target_bytes=size // 2 + 1)
