@@ -20,13 +20,14 @@ from stowhouse.queries import all_queries
 from stowhouse.schemas import PEOPLE, PROVENANCE
 from stowhouse.session import build_session
 from stowhouse.sources.csv import write_csv
-from stowhouse.sources.landing import landing_manifest, stream_landing
+from stowhouse.sources.landing import landing_manifest, read_landing, stream_landing
 from stowhouse.sources.parquet import read_parquet, require_file_columns
 from stowhouse.sources.storage import scratch_folder
 from stowhouse.sources.text import read_lines
 from stowhouse.streaming.ingest import ingest
 from stowhouse.warehouse import catalog, maintenance, partitions
 from stowhouse.warehouse.checks import run_checks
+from stowhouse.warehouse.rewrites import open_table
 from stowhouse.warehouse.scripts import run_script
 
 Arguments = argparse.Namespace
@@ -88,6 +89,14 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest(stream_landing(spark, args.landing, _layout(args)), args.table, args.checkpoint)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the latest landed row of each id into a table; rows without an id go to TABLE_rejects."""
+    schema = open_table(spark, args.table).schema
+    require_file_columns(spark, args.landing, schema, PROVENANCE.names)
+    landed = read_landing(spark, args.landing, schema)
+    loading.merge_changes(landed, args.table, f"{args.table}_rejects", args.load_id)
+
+
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Save the country, email and gender of up to a million persons as a new table."""
     loading.extract(spark, args.table, args.target)
@@ -176,6 +185,7 @@ _COMMANDS = {
     "load": (_load, "source database --schema --load-id"),
     "load-staff": (_load_staff, "source table load_id"),
     "ingest": (_ingest, "landing table checkpoint --schema"),
+    "merge": (_merge, "landing table load_id"),
     "extract": (_extract, "table target"),
     "round-trip": (_round_trip, "table"),
     "verify": (_verify, "table"),

@@ -43,7 +43,7 @@ def spread(df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int]) -
 
     A large write leaves it to adaptive execution to cut the shuffle into even pieces. A smaller one, which
     that would squeeze into a task or two, uses every core: a partition goes whole to one task unless it
-    has more than a core's share of the rows, and then it is salted over as many tasks as it has shares.
+    has more than a core's share of the rows, and then it is salted over tasks in pieces of half a share.
     """
     if len(sizes) <= 1:
         return df
@@ -54,7 +54,7 @@ def spread(df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int]) -
         return df.hint("rebalance", 4 * len(sizes), *columns)
 
     share = max(total / cores, UNSPLIT_ROWS)
-    hot = [(partition, math.ceil(rows / share)) for partition, rows in sizes.items() if rows > share]
+    hot = [(partition, math.ceil(2 * rows / share)) for partition, rows in sizes.items() if rows > share]
     if not hot:
         return df.repartition(min(cores, len(sizes)), *columns)
     pieces = F.broadcast(local_frame(spark, hot, "_partition array<string>, _pieces int"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.names import quote_table
-from stowhouse.functions.partition_keys import MAX_PARTITIONS
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition
 from stowhouse.warehouse.catalog import Table, create_table, describe, has_metastore, read_table, table_exists
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 
@@ -69,16 +69,21 @@ def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame],
     replace_table(rows, table, found.partition_by, found.compression)
 
 
-def rewrite_partitions(rows: DataFrame, table: str) -> None:
-    """Replace the partitions that ``rows`` covers, where ``rows`` may be read from those very partitions.
+def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
+    """Replace the partitions that ``rows`` covers, and return them. ``rows`` may be read from those partitions.
 
-    Besides the table's columns ``rows`` has ``FILE_NUMBER``; the rows of each number become one file.
+    If ``rows`` has ``FILE_NUMBER`` besides the table's columns, the rows of each number become one file.
     """
     spark = rows.sparkSession
+    found = describe(spark, table)
+    conform(rows.drop(FILE_NUMBER), found.schema, table)
     with _draft(spark, table, _PATCH) as draft:
         create_table(spark, draft, rows.schema)
         insert(rows, draft)
+        # Counting before the commit refuses an excessive fan-out while the change can still be abandoned.
+        covered = plan_write(read_table(spark, draft), found.partition_by, MAX_PARTITIONS)
     finish_rewrite(spark, table)
+    return list(covered)
 
 
 def finish_rewrite(spark: SparkSession, table: str) -> None:
@@ -127,8 +132,11 @@ def _install_version(spark: SparkSession, table: str) -> None:
 def _install_patch(spark: SparkSession, table: str) -> None:
     found = describe(spark, table)
     patch = read_table(spark, table + _PATCH)
-    files = 1 + (patch.agg(F.max(FILE_NUMBER)).collect()[0][0] or 0)
-    rows = patch.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
+    if FILE_NUMBER in patch.columns:
+        files = 1 + (patch.agg(F.max(FILE_NUMBER)).collect()[0][0] or 0)
+        rows = patch.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
+    else:
+        rows = spread(patch, found.partition_by, plan_write(patch, found.partition_by, MAX_PARTITIONS))
     insert(conform(rows, found.schema, table), table, overwrite="partitions")
     _drop(spark, table + _PATCH)
 

@@ -204,6 +204,7 @@ def test_command_line_takes_files_of_another_layout_through_to_an_export(spark,
         ["manifest", landing],
         ["ingest", landing, f"{db}.landed", checkpoint, "--schema", layout],
         ["load", landing, db, "--schema", layout],
+        ["merge", landing, f"{db}.people_by_country", "again"],
         ["repair", f"{db}.people", f"{db}.people_by_country"],
         ["extract", f"{db}.people", f"{db}.contacts"],
         ["export", f"{db}.contacts", str(tmp_path / "export")],

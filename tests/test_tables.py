@@ -16,9 +16,9 @@ from stowhouse.queries import staff, tables
 from stowhouse.queries.workspace import read_dataset
 from stowhouse.schemas import EMPLOYEES, MONTH_KEYS, PEOPLE
 from stowhouse.session import local_frame, session_settings
-from stowhouse.warehouse import catalog, partitions, rewrites
+from stowhouse.warehouse import catalog, maintenance, partitions, rewrites
 from stowhouse.warehouse.checks import run_checks
-from stowhouse.warehouse.maintenance import compact, drop_partitions, stored_format
+from stowhouse.warehouse.maintenance import compact, drop_partitions, stored_format, upsert
 from stowhouse.warehouse.scripts import run_script, split_statements
 from stowhouse.warehouse.writers import append, save_folder, save_table
 from tests.support import Stop, bag, data_files, employees, people, stop_at, write_file
@@ -187,6 +187,23 @@ def test_compaction_divides_a_large_partition_even_of_identical_rows(spark, frag
     assert catalog.read_table(spark, fragmented).count() == 205
 
 
+@pytest.mark.parametrize(
+    ("owner", "step"), [(rewrites, "_rename"), (rewrites, "_drop"), (maintenance, "drop_partitions")]
+)
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, db, tmp_path, owner, step):
+    kept = [(1, 2022, 1), (None, 2023, 1), (5, 2023, 1)]
+    save_table(employees(spark, *kept, (2, 2023, 1), (2, 2023, 1), (3, None, 1)), f"{db}.t", MONTH_KEYS)
+    untouched = data_files(tmp_path / "db/t/year=2022")
+    changes = [(2, 2023, 1), (3, 2024, 1), (4, 2024, None)]
+    with stop_at(owner, step), pytest.raises(Stop):
+        upsert(employees(spark, *changes), f"{db}.t", ["id"])
+    upsert(employees(spark, *changes), f"{db}.t", ["id"])
+    upsert(employees(spark), f"{db}.t", ["id"])
+    assert bag(catalog.read_table(spark, f"{db}.t")) == bag(employees(spark, *kept, *changes))
+    assert partitions.list_partitions(spark, f"{db}.t").count() == 4
+    assert data_files(tmp_path / "db/t/year=2022") == untouched
+
+
 def test_compaction_of_a_flat_table(spark, db, tmp_path):
     save_table(employees(spark, *[(1, 2024, 1)] * 20).repartition(5), f"{db}.t")
     assert [compact(spark, f"{db}.t") for _ in range(2)] == [1, 0]
