@@ -37,8 +37,8 @@ def clean_people(people: DataFrame, tiers: Bands = SALARY_TIERS) -> DataFrame:
 
 def incomplete_people(people: DataFrame) -> DataFrame:
     """The records that ``clean_people`` leaves out, unchanged, with the ``reason``."""
-    reason = F.when(F.isnull("country"), "no_country").otherwise("no_salary")
-    return people.where(~is_complete()).withColumn("reason", reason)
+    reason = F.when(F.isnull("country"), "no_country").when(F.col("salary").try_cast("double").isNull(), "no_salary")
+    return people.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def with_finite_salary(people: DataFrame) -> DataFrame:

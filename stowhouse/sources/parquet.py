@@ -18,7 +18,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     """
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    # Partition keys are read last.
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_all_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,21 +36,22 @@ def read_footers(files: DataFrame) -> DataFrame:
 
     # Nested, with its own imports, so that executors do not need this package installed.
     def describe(batches):
+        from functools import cache
+
         import pyarrow as pa
         import pyarrow.fs
         import pyarrow.parquet
         from pyspark.sql.pandas.types import from_arrow_schema
 
+        @cache
+        def connect(scheme, host):
+            return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+
         def footer(path):
             scheme, _, rest = path.partition(":")
-            if scheme == "file":
-                storage, name = pyarrow.fs.LocalFileSystem(), rest
-            else:
-                scheme = "s3" if scheme == "s3a" else scheme
-                host, _, name = rest.lstrip("/").partition("/")
-                storage, root = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{host}/")
-                name = f"{root.rstrip('/')}/{name}"
-            found = pyarrow.parquet.read_metadata(name, filesystem=storage)
+            host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+            storage, root = connect(scheme, host)
+            found = pyarrow.parquet.read_metadata(f"{root.rstrip('/')}/{name}", filesystem=storage)
             groups = map(found.row_group, range(found.num_row_groups))
             chunks = (group.column(i) for group in groups for i in range(group.num_columns))
             schema = from_arrow_schema(found.schema.to_arrow_schema(), prefer_timestamp_ntz=True)

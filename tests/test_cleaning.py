@@ -37,6 +37,7 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
 def test_a_text_salary_that_is_no_number_is_dropped_not_banded(spark):
     rows = frame(spark, TEXT_PEOPLE, [{"country": "A", "salary": text} for text in ("12.345", "n/a")])
     assert bag(clean_people(rows).select("salary", "salary_tier")) == bag([(12.35, "Low")])
+    assert bag(incomplete_people(rows).select("salary", "reason")) == bag([("n/a", "no_salary")])
 
 
 def test_known_summary_rows(spark):
