@@ -35,7 +35,7 @@ def headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the distinct employees and how many of them stayed on, joined or were last seen."""
-    return headcounts.staff_turnover(_employees(spark, data_dir))
+    return headcounts.staff_turnover(_employees(spark, data_dir)).orderBy(*MONTH_KEYS)
 
 
 def city_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:

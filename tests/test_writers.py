@@ -17,7 +17,7 @@ from stowhouse.warehouse.catalog import (
     read_table,
     table_exists,
 )
-from stowhouse.warehouse.partitions import list_partitions
+from stowhouse.warehouse.partitions import list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import replace_table, rewrite_table
 from stowhouse.warehouse.writers import (
     append,
@@ -135,6 +135,18 @@ def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path, monkeypatc
     assert read_table(spark, f"{db}.t").count() == 90_000
 
 
+def test_a_retried_task_that_sees_its_rows_in_another_order_salts_them_alike(spark, monkeypatch):
+    monkeypatch.setattr(inserts, "UNSPLIT_ROWS", 10)
+    rows = spark.range(0, 3000, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, 0, id % 20) AS k")
+    sizes = partition_sizes(rows, ["k"])
+    first, retried = (
+        bag(inserts.spread(attempt, ["k"], sizes).withColumn("task", F.spark_partition_id()))
+        for attempt in (rows, rows.sortWithinPartitions(F.desc("id")))
+    )
+    assert first == retried
+    assert len({task for _, key, task in first if key == 0}) > 1
+
+
 @pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 1), ("move", 2)])
 def test_a_stopped_load_is_completed_not_doubled(spark, table, step, call):
     load = [(5, 2024, 1), (6, 2025, 1), (7, None, 3)]
