@@ -65,6 +65,12 @@ def has_metastore(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
+def default_folder(spark: SparkSession, table: str) -> str:
+    """Where the warehouse keeps the files of a managed table of this name."""
+    database, _, name = table.lower().rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+
+
 def _declare_at(spark: SparkSession, statement: str, location: str) -> None:
     # SQL would look for a relative location inside the warehouse, unlike every reader and writer.
     spark.sql(f"{statement} LOCATION :location", args={"location": Storage(spark, location).qualified(location)})
@@ -137,10 +143,8 @@ def create_table(
     except PySparkException as error:
         if error.getCondition() != "LOCATION_ALREADY_EXISTS" or has_metastore(spark):
             raise
-        database, _, name = table.lower().rpartition(".")
-        folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
         log.info("%s is not in the catalog; attaching the folder that it left behind", table)
-        attach_table(spark, table, f"{folder}/{name}", schema, partition_by, compression)
+        attach_table(spark, table, default_folder(spark, table), schema, partition_by, compression)
         return False
     return True
 

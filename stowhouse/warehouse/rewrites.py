@@ -12,11 +12,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition
-from stowhouse.warehouse.catalog import Table, create_table, describe, has_metastore, read_table, table_exists
+from stowhouse.sources.storage import Storage
+from stowhouse.warehouse.catalog import (
+    Table,
+    attach_table,
+    create_table,
+    default_folder,
+    describe,
+    has_metastore,
+    read_table,
+    table_exists,
+)
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 
 _NEXT = "__next"
@@ -32,6 +43,14 @@ def open_table(spark: SparkSession, table: str) -> Table:
     return describe(spark, table)
 
 
+def create_empty_table(
+    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str], compression: str
+) -> bool:
+    """Declare a table unless it exists. Returns whether it is new, with no rows from an interrupted rewrite."""
+    is_new = create_table(spark, table, schema, partition_by, compression)
+    return not finish_rewrite(spark, table) and is_new
+
+
 def replace_table(
     df: DataFrame,
     table: str,
@@ -52,7 +71,7 @@ def replace_table(
     def fill(empty_table: str) -> None:
         insert(conform(rows, read_table(spark, empty_table).schema, table), empty_table)
 
-    if create_table(spark, table, df.schema, partition_by, compression):
+    if create_empty_table(spark, table, df.schema, partition_by, compression):
         fill(table)
         return
     _require_replaceable(describe(spark, table), df, partition_by)
@@ -86,12 +105,26 @@ def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
     return list(covered)
 
 
-def finish_rewrite(spark: SparkSession, table: str) -> None:
-    """Put a committed change in place. Does nothing if there is none."""
-    if table_exists(spark, table + _NEXT):
-        _install_version(spark, table)
-    if table_exists(spark, table + _PATCH):
-        _install_patch(spark, table)
+def finish_rewrite(spark: SparkSession, table: str) -> bool:
+    """Put a committed change in place, and return whether there was one."""
+    if not has_metastore(spark) and table_exists(spark, table):
+        _attach_forgotten_change(spark, table)
+    installers = {_NEXT: _install_version, _PATCH: _install_patch}
+    pending = [install for suffix, install in installers.items() if table_exists(spark, table + suffix)]
+    for install in pending:
+        install(spark, table)
+    return bool(pending)
+
+
+def _attach_forgotten_change(spark: SparkSession, table: str) -> None:
+    """Without a metastore, all that a killed application leaves of a committed change is its folder."""
+    folder = default_folder(spark, table)
+    storage = Storage(spark, folder)
+    if storage.exists(folder + _NEXT) and not table_exists(spark, table + _NEXT):
+        found = describe(spark, table)
+        attach_table(spark, table + _NEXT, folder + _NEXT, found.schema, found.partition_by)
+    if storage.exists(folder + _PATCH) and not table_exists(spark, table + _PATCH):
+        attach_table(spark, table + _PATCH, folder + _PATCH, spark.read.parquet(folder + _PATCH).schema)
 
 
 def _require_replaceable(table: Table, df: DataFrame, partition_by: Sequence[str]) -> None:
@@ -103,9 +136,13 @@ def _require_replaceable(table: Table, df: DataFrame, partition_by: Sequence[str
             raise SchemaMismatch(f"{table.name} is partitioned by {table.partition_by}")
 
 
+def _draft_suffix() -> str:
+    return f"__draft_{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
 def _draft(spark: SparkSession, table: str, suffix: str) -> Iterator[str]:
-    draft = f"{table}__draft_{uuid.uuid4().hex[:8]}"
+    draft = table + _draft_suffix()
     try:
         yield draft
         _rename(spark, draft, table + suffix)
@@ -116,13 +153,13 @@ def _draft(spark: SparkSession, table: str, suffix: str) -> Iterator[str]:
 
 def _install_version(spark: SparkSession, table: str) -> None:
     version = describe(spark, table + _NEXT)
-    if table_exists(spark, table) and describe(spark, table).kind != "MANAGED":
-        # An external table stays where it is, so the rows are copied to it.
+    if table_exists(spark, table) and {version.kind, describe(spark, table).kind} != {"MANAGED"}:
+        # An external table stays where it is, so the rows are copied.
         _sync_partitions(spark, version.name, version.partition_by)
         rows = conform(read_table(spark, version.name), read_table(spark, table).schema, table)
         sizes = plan_write(rows, version.partition_by, MAX_PARTITIONS)
         insert(spread(rows, version.partition_by, sizes), table, overwrite="table")
-        _drop(spark, version.name)
+        _retire(spark, version.name)
     else:
         _drop(spark, table)
         _rename(spark, version.name, table)
@@ -138,7 +175,19 @@ def _install_patch(spark: SparkSession, table: str) -> None:
     else:
         rows = spread(patch, found.partition_by, plan_write(patch, found.partition_by, MAX_PARTITIONS))
     insert(conform(rows, found.schema, table), table, overwrite="partitions")
-    _drop(spark, table + _PATCH)
+    _retire(spark, table + _PATCH)
+
+
+def _retire(spark: SparkSession, change: str) -> None:
+    """Do away with an installed change. It loses its name first, so that no remnant is ever installed again."""
+    found, suffix = describe(spark, change), _draft_suffix()
+    if found.kind == "MANAGED":
+        _rename(spark, change, change + suffix)
+        _drop(spark, change + suffix)
+    else:
+        # These files are an earlier application's, so they are set aside and not removed.
+        Storage(spark, found.location).move(found.location, found.location + suffix)
+        _drop(spark, change)
 
 
 def _sync_partitions(spark: SparkSession, table: str, partition_by: Sequence[str]) -> None:

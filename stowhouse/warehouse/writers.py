@@ -19,10 +19,10 @@ from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, has_values, in_partitions
 from stowhouse.sources.storage import Storage
-from stowhouse.warehouse.catalog import Table, create_table, read_table
+from stowhouse.warehouse.catalog import Table, read_table
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
-from stowhouse.warehouse.rewrites import open_table
+from stowhouse.warehouse.rewrites import create_empty_table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def save_table(
     """Store ``df`` as a new table that takes its columns from the rows. The name must be free."""
     spark = df.sparkSession
     sizes = plan_write(df, partition_by, max_partitions)
-    if not create_table(spark, table, df.schema, partition_by, compression):
+    if not create_empty_table(spark, table, df.schema, partition_by, compression):
         raise WarehouseError(f"{table} already exists")
     rows = conform(df, read_table(spark, table).schema, table)
     insert(spread(rows, partition_by, sizes), table)

@@ -17,6 +17,7 @@ from stowhouse.warehouse.catalog import (
     read_table,
     table_exists,
 )
+from stowhouse.warehouse.maintenance import remove_copies
 from stowhouse.warehouse.partitions import list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import replace_table, rewrite_table
 from stowhouse.warehouse.writers import (
@@ -225,3 +226,35 @@ def test_tables_are_found_again_after_the_catalog_has_forgotten_them(spark, db,
     replace_table(employees(spark, (9, 2030, 1)), f"{db}_last.t", MONTH_KEYS)
     assert stored(spark, f"{db}_last.t") == bag([(9, 2030, 1)])
     assert len(data_files(tmp_path)) == 1
+
+
+@pytest.mark.parametrize(
+    ("rewrite", "step", "call"),
+    [
+        (remove_copies, "_drop", 1),
+        (remove_copies, "_rename", 2),
+        (lambda spark, table: rewrites.rewrite_partitions(read_table(spark, table).distinct(), table), "insert", 2),
+    ],
+)
+def test_the_next_application_completes_a_rewrite_without_a_metastore(spark, db, table, tmp_path, rewrite, step, call):
+    append(employees(spark, *ROWS), table)
+    with stop_at(rewrites, step, call), pytest.raises(Stop):
+        rewrite(spark, table)
+
+    create_database(spark, f"{db}_later", str(tmp_path / "db"))
+    later = f"{db}_later.t"
+    create_table(spark, later, EMPLOYEES, MONTH_KEYS)
+    for _ in range(2):
+        append(employees(spark, (5, 2024, 1)), later)
+    assert stored(spark, later) == bag(ROWS + [(5, 2024, 1)] * 2)
+    rewrite(spark, later)
+    assert stored(spark, later) == bag([*ROWS, (5, 2024, 1)])
+
+
+def test_publishing_again_after_a_kill_without_a_metastore(spark, db, table, tmp_path):
+    with stop_at(rewrites, "_rename", 2), pytest.raises(Stop):
+        replace_table(employees(spark, (8, 2029, 1)), table, MONTH_KEYS)
+    create_database(spark, f"{db}_later", str(tmp_path / "db"))
+    replace_table(employees(spark, (9, 2030, 1)), f"{db}_later.t", MONTH_KEYS)
+    append(employees(spark, (9, 2030, 2)), f"{db}_later.t")
+    assert stored(spark, f"{db}_later.t") == bag([(9, 2030, 1), (9, 2030, 2)])
