@@ -88,5 +88,5 @@ class Workspace:
 
     def line_arrivals(self) -> Iterator[DataFrame]:
         """The same for the files of ``employees_raw``."""
-        for _ in replay(self.dataset("employees_raw"), self.path("raw"), DELIVERIES, position="line_no"):
+        for _ in replay(self.dataset("employees_raw"), self.path("raw"), DELIVERIES):
             yield stream_files(self.spark, self.path("raw"), RAW_LINES)

@@ -1,15 +1,15 @@
 """The landing folder, where Parquet files wait to be loaded.
 
 Every landed row has a provenance: ``file_name``, ``row_no`` and ``file_time``. A file may carry these
-columns itself; where it does not, they are taken from the stored file.
+columns itself; where it does not, they are taken from the stored file, whose name is its path below the folder.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
-from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,18 +18,26 @@ from stowhouse.schemas import PROVENANCE
 from stowhouse.sources.parquet import read_all_files
 from stowhouse.sources.storage import Storage, list_files
 
-# A replayed file with more rows than this is cut into parts, so that no task writes a huge file alone.
-ROWS_PER_PART = 250_000
-
 # A backlog is worked off in batches of this size, so that a restart repeats a bounded amount of work.
 BYTES_PER_BATCH = 512 * 1024**3
 
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+
+
+def _name_within(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's path below ``folder``, so that equal names in two subfolders stay two files."""
+    depth = len(re.sub(_SCHEME_AND_HOST, "", Storage(spark, folder).qualified(folder)).rstrip("/").split("/"))
+    steps = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
+    return F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps)), "/")
 
-def _with_provenance(files: DataFrame, schema: StructType) -> DataFrame:
+
+def with_provenance(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """The provenance and the ``schema`` columns of rows that were read from files below ``folder``."""
+    stored_name = unescape_path(_name_within(files.sparkSession, folder, F.col("_metadata.file_path")))
     micros = "unix_micros(_metadata.file_modification_time)"
     written = F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')")
     return files.select(
-        F.coalesce("file_name", unescape_path("_metadata.file_name")).alias("file_name"),
+        F.coalesce("file_name", stored_name).alias("file_name"),
         F.coalesce("row_no", F.col("_metadata.row_index") + 1).alias("row_no"),
         F.coalesce("file_time", written).alias("file_time"),
         *schema.names,
@@ -39,7 +47,7 @@ def _with_provenance(files: DataFrame, schema: StructType) -> DataFrame:
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The provenance and the ``schema`` columns of every row that lies in the folder now."""
     files = read_all_files(spark, folder, StructType(PROVENANCE.fields + schema.fields))
-    return _with_provenance(files, schema)
+    return with_provenance(files, folder, schema)
 
 
 def stream_files(
@@ -60,55 +68,44 @@ def stream_landing(
 ) -> DataFrame:
     """``read_landing`` as a stream."""
     files = stream_files(spark, folder, StructType(PROVENANCE.fields + schema.fields), "parquet", bytes_per_batch)
-    return _with_provenance(files, schema)
+    return with_provenance(files, folder, schema)
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """``row_count`` and stored ``size_bytes`` per ``file_name``, including files without rows."""
+    """``file_name``, ``row_count`` and ``size_bytes`` of each stored file, including files without rows."""
     rows = read_landing(spark, folder, StructType()).select("file_name", "_metadata.file_path")
-    files = list_files(spark, folder).select("*", "_metadata.file_path")
-    parts = files.join(rows.groupBy("file_name", "file_path").count(), "file_path", "left")
-    return parts.groupBy(F.coalesce("file_name", F.substring_index("path", "/", -1)).alias("file_name")).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.sum("size_bytes").alias("size_bytes")
-    )
+    counts = rows.groupBy("file_path").agg(F.min("file_name").alias("file_name"), F.count("*").alias("row_count"))
+    files = list_files(spark, folder).select("*", "_metadata.file_path").join(counts, "file_path", "left")
+    name = F.coalesce("file_name", _name_within(spark, folder, F.col("path"))).alias("file_name")
+    return files.select(name, F.coalesce("row_count", F.lit(0)).alias("row_count"), "size_bytes")
 
 
-def replay(archive: DataFrame, folder: str, waves: int, position: str = "row_no") -> Iterator[int]:
-    """Turn archived rows back into landed files, one Parquet file per ``file_name``.
+def replay(archive: DataFrame, folder: str, waves: int, carry_name: bool = True) -> Iterator[int]:
+    """Turn archived rows back into landed files, one Parquet file per ``file_name``, whatever its size.
 
     The files arrive in ``folder`` in ``waves`` deliveries, each by an atomic move, and the generator yields
-    after each delivery. Files are dealt to the waves in turn, so later waves bring old files too.
+    after each delivery. Files are dealt to the waves in turn, so later waves bring old files too. Without
+    ``carry_name`` they have no column ``file_name``.
     """
     spark = archive.sparkSession
-    holding = f"{folder}/_holding"
+    holding = f"{folder}/_holding-{uuid.uuid4().hex}"
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (
-        archive.withColumn("delivery", F.col("file_name"))
-        .repartition(tasks, "file_name", F.ceil(F.col(position) / ROWS_PER_PART))
-        .write.partitionBy("delivery")
-        .parquet(holding)
-    )
+    rows = archive.withColumn("delivery", F.col("file_name")).repartition(tasks, "delivery")
+    rows = rows if carry_name else rows.drop("file_name")
+    rows.write.option("maxRecordsPerFile", 0).partitionBy("delivery").parquet(holding)
     storage = Storage(spark, folder)
     held = storage.find(holding, "delivery=*/part-*")
-    deliveries = [list(parts) for _, parts in groupby(held, lambda path: path.partition("/")[0])]
     for wave in range(waves):
-        storage.move_all(
-            {
-                f"{holding}/{part}": f"{folder}/{_landed_name(part, number)}"
-                for parts in deliveries[wave::waves]
-                for number, part in enumerate(parts)
-            }
-        )
+        storage.move_all({f"{holding}/{file}": f"{folder}/{_landed_name(file)}" for file in held[wave::waves]})
         yield wave
 
 
-def land(archive: DataFrame, folder: str) -> None:
+def land(archive: DataFrame, folder: str, carry_name: bool = True) -> None:
     """``replay`` in a single delivery."""
-    list(replay(archive, folder, waves=1))
+    list(replay(archive, folder, 1, carry_name))
 
 
-def _landed_name(part: str, number: int) -> str:
+def _landed_name(held: str) -> str:
     """The delivery's name, escaped where Spark would hide the file or read the name as a pattern."""
-    name = unquote(part.partition("/")[0].removeprefix("delivery="))
-    name = re.sub(r"^[._]|_$|[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", name)
-    return f"{name}+{number}" if number else name
+    name = unquote(held.partition("/")[0].removeprefix("delivery="))
+    return re.sub(r"^[._]|_$|[^\w .\-\x80-\U0010ffff]", lambda found: f"%{ord(found[0]):02X}", name)

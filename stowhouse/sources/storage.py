@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.errors import WarehouseError
-from stowhouse.session import is_local
+from stowhouse.session import is_local, session_settings
+
+_OWNER = "spark.stowhouse.results.dir"
 
 
 class Storage:
@@ -19,6 +22,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -34,6 +38,20 @@ class Storage:
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path))
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(self._streams.toByteArray(stream)).decode()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Move a file into a folder that exists, without replacing anything."""
         destination = self._path(target)
@@ -47,12 +65,16 @@ class Storage:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob ``pattern``, relative to the folder and sorted."""
-        literal_folder = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)
-        found = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every data file below a path. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -69,13 +91,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise WarehouseError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="stowhouse-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_machine()
+
+
+@cache
+def _folder_of_this_machine() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="stowhouse-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_OWNER, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -90,14 +116,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         storage._fs.delete(storage._path(folder), True)
 
 
+@contextmanager
+def owned_results(spark: SparkSession) -> Iterator[None]:
+    """Own the files behind the DataFrames that this session's jobs return inside a ``with`` block.
+
+    They are removed when the block ends, so write or collect what is needed before that.
+    """
+    with scratch_folder(spark, "results") as folder, session_settings(spark, {_OWNER: folder}):
+        yield
+
+
 def materialize(df: DataFrame, scratch: str | None = None) -> DataFrame:
     """Write an intermediate result to shared storage and read it back.
 
     The result is computed once and survives the loss of executors. The planner also learns its real
     size: a join broadcasts it only if the files are small, and otherwise shuffles both sides in the plain
     shape in which adaptive execution can split a hot key. The files go below ``scratch``, or, for a result
-    that is read after the caller returns, directly into the shared folder.
+    that is read after the caller returns, to the enclosing ``owned_results`` or else the shared folder.
     """
-    path = f"{scratch or shared_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    path = f"{scratch}/step-{uuid.uuid4().hex}" if scratch else new_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

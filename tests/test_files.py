@@ -95,14 +95,21 @@ def test_manifest_lists_every_archived_file(spark, data_dir):
     assert all(row.size_bytes > 0 for row in manifest)
 
 
-def test_replay_lands_one_file_per_name_and_cuts_only_large_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "ROWS_PER_PART", 10)
-    rows = [("large.parquet", n) for n in range(1, 201)] + [("small.parquet", n) for n in range(1, 11)]
-    landing.land(local_frame(spark, rows, "file_name string, row_no bigint"), str(tmp_path))
-    assert pq.read_metadata(tmp_path / "small.parquet").num_rows == 10
-    assert len(list(tmp_path.glob("large.parquet*"))) > 1
-    manifest = landing.landing_manifest(spark, str(tmp_path))
-    assert bag(manifest.drop("size_bytes")) == bag([("large.parquet", 200), ("small.parquet", 10)])
+def test_replay_lands_one_file_per_name_whatever_its_size(spark, tmp_path):
+    rows = spark.range(600_010, numPartitions=4).selectExpr("IF(id < 10, 'small', 'large') AS file_name", "id AS row_no")
+    landing.land(rows, str(tmp_path))
+    assert pq.read_metadata(tmp_path / "large").num_rows == 600_000
+    expected = [(name, count, (tmp_path / name).stat().st_size) for name, count in (("large", 600_000), ("small", 10))]
+    assert bag(landing.landing_manifest(spark, str(tmp_path))) == bag(expected)
+
+
+def test_equal_names_in_two_subfolders_are_two_files(spark, tmp_path):
+    for name, count in (("north/a b.parquet", 1), ("south/a b.parquet", 1), ("south/none.parquet", 0)):
+        write_file(tmp_path / name, EMPLOYEES, [{"id": 7}] * count)
+    expected = [("north/a b.parquet", 1), ("south/a b.parquet", 1)]
+    assert bag(landing.read_landing(spark, str(tmp_path), EMPLOYEES).select("file_name", "row_no")) == bag(expected)
+    manifest = landing.landing_manifest(spark, str(tmp_path)).drop("size_bytes")
+    assert bag(manifest) == bag([*expected, ("south/none.parquet", 0)])
 
 
 @pytest.mark.parametrize(
