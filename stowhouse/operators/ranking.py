@@ -16,9 +16,6 @@ from stowhouse.sources.storage import materialize
 _COARSE_GRID = 2**9
 _FINE_GRID = 2**31
 
-# A cell with at most this many rows is sorted at once, without looking at the fine grid.
-SORTABLE_ROWS = 4_000_000
-
 
 def top_rows(df: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered by ``place``. Each task keeps only its own best."""
@@ -70,7 +67,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents:
 
     ``value`` must be finite. Spark's ``percentile`` gathers a group's values in one task. Here a histogram
     tells which cell holds each wanted rank, and only that cell is then counted more finely, down to single
-    values. That takes two or three scans of the columns involved, and shuffles nothing but counts.
+    values. That takes three scans of the columns involved, and shuffles nothing but counts.
     """
     if not all(0 < percent <= 100 for percent in percents):
         raise ValueError("percents must lie in 1..100")
@@ -88,11 +85,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents:
         cells = inside.groupBy(*keys, "row_count", "percent", "rank", _cell(value, finer).alias("cell"))
         return _narrow(cells.agg(F.count("*").alias("cell_rows")), keys)
 
-    targets, grid = materialize(_narrow(histogram, keys)), _COARSE_GRID
-    if not targets.where(F.col("cell_rows") > SORTABLE_ROWS).isEmpty():
-        targets, grid = materialize(refine(targets, grid, _FINE_GRID)), _FINE_GRID
+    targets = materialize(refine(materialize(_narrow(histogram, keys)), _COARSE_GRID, _FINE_GRID))
     columns = [F.expr(f"max(IF(percent = {percent:d}, cell, NULL)) AS p{percent:d}") for percent in percents]
-    return refine(targets, grid, None).groupBy(*keys, "row_count").agg(*columns)
+    return refine(targets, _FINE_GRID, None).groupBy(*keys, "row_count").agg(*columns)
 
 
 def far_outliers(df: DataFrame, keys: Sequence[str], amount: str, ranges: int = 3) -> DataFrame:

@@ -1,7 +1,7 @@
 """Estimating the salaries that records lack, from country, title, gender and year of birth.
 
 The model is a ridge regression of the log salary on those traits, so each trait scales pay by a factor and
-an unknown trait leaves it alone. Records with the same traits are merged into one weighted example before
+a trait that was never seen leaves it alone. Records with the same traits are merged into one weighted example before
 MLlib sees them, which gives the same fit from far fewer rows.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,11 +28,8 @@ LABELLED = "salary > 0 AND salary < double('Infinity')"
 HELD_OUT = f"{LABELLED} AND id % 5 = 0"
 TRAINING = f"{LABELLED} AND (id IS NULL OR id % 5 != 0)"
 
-# The commonest traits get a coefficient; this bounds the model and the equations solved for it.
-MAX_TRAITS = 2000
-
-# A salary counts as at most this factor away from the median, so that typing errors cannot drag the fit.
-_MAX_FACTOR = 30
+# Every trait is hashed to one of this many coefficients, so the model is bounded and no trait is left out.
+N_FEATURES = 1 << 16
 
 # How many records' worth of evidence pulls each coefficient towards no effect.
 _RIDGE_RECORDS = 1.0
@@ -85,8 +82,12 @@ def _salary_histogram(training: DataFrame) -> list[Row]:
     return sorted(cells.collect(), key=lambda cell: cell.lowest)
 
 
-def fit_salary_model(training: DataFrame) -> SalaryModel | None:
-    """Fit the model to labelled records; None if there are none."""
+def fit_salary_model(training: DataFrame, max_factor: float = 30) -> SalaryModel | None:
+    """Fit the model to labelled records; None if there are none.
+
+    A salary counts as at most ``max_factor`` times above or below the median, so that typing errors cannot
+    drag the fit. Infinity takes all as they are.
+    """
     histogram = _salary_histogram(training)
     records = sum(cell.records for cell in histogram)
     if not records:
@@ -95,7 +96,7 @@ def fit_salary_model(training: DataFrame) -> SalaryModel | None:
     median = next(cell.lowest for cell, count in zip(histogram, up_to_cell) if 2 * count >= records)
     commonest = max(SALARY_TIERS.labels, key=lambda tier: sum(c.records for c in histogram if c.tier == tier))
 
-    centre, reach = math.log(median), math.log(_MAX_FACTOR)
+    centre, reach = math.log(median), math.log(max_factor)
     label = F.least(F.greatest(F.ln("salary"), F.lit(centre - reach)), F.lit(centre + reach))
     examples = (
         training.groupBy("country", "title", "gender", F.expr(_COHORT))
@@ -104,9 +105,9 @@ def fit_salary_model(training: DataFrame) -> SalaryModel | None:
         .persist()
     )
     stages = [
-        CountVectorizer(inputCol="_traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
+        HashingTF(inputCol="_traits", outputCol="features", numFeatures=N_FEATURES, binary=True),
         LinearRegression(
-            weightCol="weight", solver="normal", standardization=False, regParam=_RIDGE_RECORDS / records
+            weightCol="weight", solver="l-bfgs", tol=1e-4, standardization=False, regParam=_RIDGE_RECORDS / records
         ),
     ]
     try:

@@ -1,6 +1,5 @@
 """The steps that all table writes share: match the columns, spread the rows over tasks, insert."""
 
-import math
 import threading
 from collections.abc import Mapping, Sequence
 
@@ -9,17 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowhouse.functions.names import quote, quote_table
-from stowhouse.functions.partition_keys import Partition, partition_of
+from stowhouse.functions.partition_keys import Partition
 from stowhouse.schemas import column_types, require_columns
-from stowhouse.session import local_frame, session_settings
+from stowhouse.session import session_settings
 from stowhouse.warehouse.partitions import partition_sizes
 
-# A write of more rows than this for every core is cut into tasks by size in bytes.
-ROWS_PER_CORE = 1_000_000
-
-# A partition of up to this many rows is never split, so that small tables get few files.
-UNSPLIT_ROWS = 100_000
-
 # The scope of an overwrite is a session setting, which one thread must not change under another.
 _OVERWRITING = threading.Lock()
 
@@ -41,28 +34,10 @@ def plan_write(df: DataFrame, keys: Sequence[str], max_partitions: int) -> dict[
 def spread(df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int]) -> DataFrame:
     """Arrange rows so that a partitioned write makes few files and overloads no task.
 
-    A large write leaves it to adaptive execution to cut the shuffle into even pieces. A smaller one, which
-    that would squeeze into a task or two, uses every core: a partition goes whole to one task unless it
-    has more than a core's share of the rows, and then it is salted over tasks in pieces of half a share.
+    Adaptive execution cuts the shuffle into even pieces: small partitions share a task, and a hot one is
+    split over several.
     """
-    if len(sizes) <= 1:
-        return df
-    spark, total = df.sparkSession, sum(sizes.values())
-    cores = spark.sparkContext.defaultParallelism
-    columns = [F.col(quote(key)) for key in keys]
-    if total > cores * ROWS_PER_CORE:
-        return df.hint("rebalance", 4 * len(sizes), *columns)
-
-    share = max(total / cores, UNSPLIT_ROWS)
-    hot = [(partition, math.ceil(2 * rows / share)) for partition, rows in sizes.items() if rows > share]
-    if not hot:
-        return df.repartition(min(cores, len(sizes)), *columns)
-    pieces = F.broadcast(local_frame(spark, hot, "_partition array<string>, _pieces int"))
-    salted = df.join(pieces, partition_of(keys) == F.col("_partition"), "left")
-    # A row's values and the task that read it are the same when a lost task is run again; its position is not.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quote, df.columns)), "_pieces")
-    task = F.pmod(F.hash(*columns), cores) + F.when(F.isnotnull("_pieces"), salt).otherwise(0)
-    return salted.withColumn("_task", task).repartitionById(cores, "_task").select(*map(quote, df.columns))
+    return df.hint("rebalance", 4 * len(sizes), *(F.col(quote(key)) for key in keys)) if len(sizes) > 1 else df
 
 
 def insert(df: DataFrame, table: str, overwrite: str | None = None) -> None:

@@ -23,9 +23,7 @@ def sample_groups():
     }
 
 
-@pytest.mark.parametrize("sortable_rows", [ranking.SORTABLE_ROWS, 3], ids=["one grid", "two grids"])
-def test_percentiles_equal_those_of_a_full_sort(spark, monkeypatch, sortable_rows):
-    monkeypatch.setattr(ranking, "SORTABLE_ROWS", sortable_rows)
+def test_percentiles_equal_those_of_a_full_sort(spark):
     groups = sample_groups()
     df = local_frame(spark, [(key, x) for key, values in groups.items() for x in values], "k string, x double")
     expected = [
