@@ -2,9 +2,12 @@
 
 import json
 import logging
+import threading
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,16 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.names import quote, quote_table
 from stowhouse.session import local_frame
-from stowhouse.sources.storage import Storage
+from stowhouse.sources.storage import Storage, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The file in a managed table's folder that holds its declaration and identity. It goes when the table is dropped.
+DECLARATION_FILE = "_table.json"
+
+# Adopting a folder points the database elsewhere for a moment, during which no other table may be declared.
+_DECLARING = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,7 +77,11 @@ def has_metastore(spark: SparkSession) -> bool:
 def default_folder(spark: SparkSession, table: str) -> str:
     """Where the warehouse keeps the files of a managed table of this name."""
     database, _, name = table.lower().rpartition(".")
-    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+    return f"{_database_folder(spark, database or spark.catalog.currentDatabase())}/{name}"
+
+
+def _database_folder(spark: SparkSession, database: str) -> str:
+    return unquote(spark.catalog.getDatabase(database).locationUri)
 
 
 def _declare_at(spark: SparkSession, statement: str, location: str) -> None:
@@ -130,25 +143,83 @@ def create_table(
     schema: StructType,
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
+    identity: str | None = None,
 ) -> bool:
     """Declare a Parquet table whose files the warehouse owns, unless it exists. Returns whether it is new.
 
-    Spark's own catalog ends with the application while the files stay. The folder that an earlier
-    application left for this table is therefore attached, and counts as an existing table.
+    A table that an earlier application left in storage counts as existing; see ``find_table``. A folder of
+    its name that the warehouse did not make is attached as an external table. A new version of a table
+    is given that table's ``identity``.
     """
-    if table_exists(spark, table):
-        return False
-    try:
-        spark.sql(_declaration(table, schema, partition_by, compression))
-    except PySparkException as error:
-        if error.getCondition() != "LOCATION_ALREADY_EXISTS" or has_metastore(spark):
-            raise
-        log.info("%s is not in the catalog; attaching the folder that it left behind", table)
-        attach_table(spark, table, default_folder(spark, table), schema, partition_by, compression)
-        return False
+    with _DECLARING:
+        if table_exists(spark, table):
+            return False
+        folder = default_folder(spark, table)
+        try:
+            spark.sql(_declaration(table, schema, partition_by, compression))
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS" or has_metastore(spark):
+                raise
+            if not find_table(spark, table):
+                log.info("%s is not in the catalog; attaching the folder of its name", table)
+                attach_table(spark, table, folder, schema, partition_by, compression)
+            return False
+    declared = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "compression": compression}
+    declared["identity"] = uuid.uuid4().hex if identity is None else identity
+    Storage(spark, folder).write_text(f"{folder}/{DECLARATION_FILE}", json.dumps(declared))
     return True
 
 
+def _stored_declaration(spark: SparkSession, folder: str) -> dict:
+    storage, path = Storage(spark, folder), f"{folder}/{DECLARATION_FILE}"
+    return json.loads(storage.read_text(path) or "{}") if storage.exists(path) else {}
+
+
+def table_identity(spark: SparkSession, table: Table) -> str:
+    """A name that lasts through rewrites of a table, but not through a drop. Empty for an external table."""
+    return _stored_declaration(spark, table.location).get("identity", "")
+
+
+def find_table(spark: SparkSession, table: str) -> bool:
+    """Whether a table exists, in the catalog or as an earlier application left it in its database's folder.
+
+    Spark's own catalog ends with the application while the files stay. A table that is found only in storage
+    is declared again with its columns and partitions, as a managed table, so that what is dropped stays gone.
+    """
+    with _DECLARING:
+        if (listed := table_exists(spark, table)) or has_metastore(spark):
+            return listed
+        folder = default_folder(spark, table)
+        if not (declared := _stored_declaration(spark, folder)):
+            return False
+        schema, keys = StructType.fromJson(declared["schema"]), declared["partition_by"]
+        database = quote(table.rpartition(".")[0] or spark.catalog.currentDatabase())
+        # Spark declares a managed table only over an empty folder, but lets it move afterwards.
+        with scratch_folder(spark, "adoption") as empty:
+            _declare_at(spark, f"ALTER DATABASE {database} SET", empty)
+            try:
+                spark.sql(_declaration(table, schema, keys, declared["compression"]))
+                _declare_at(spark, f"ALTER TABLE {quote_table(table)} SET", folder)
+            finally:
+                _declare_at(spark, f"ALTER DATABASE {database} SET", folder.rpartition("/")[0])
+        if keys:
+            spark.catalog.recoverPartitions(quote_table(table))
+        return True
+
+
+def open_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database unless it exists, and find the tables that earlier applications left in its folder."""
+    create_database(spark, name, location)
+    folder = _database_folder(spark, name)
+    for declaration in Storage(spark, folder).find(folder, f"*/{DECLARATION_FILE}"):
+        find_table(spark, f"{name}.{declaration.partition('/')[0]}")
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a table if it exists. Spark removes a managed table's files too."""
+    spark.sql(f"DROP TABLE IF EXISTS {quote_table(table)}")
+
+
 def attach_table(
     spark: SparkSession,
     table: str,

@@ -93,6 +93,12 @@ def run_checks(spark: SparkSession, table: str, checks: Sequence[Check]) -> Data
         (check.name, observed, check.expected, observed >= check.expected)
         for check, observed in zip(checks, observations)
     ]
-    passed = sum(row[-1] for row in rows)
-    log.info("checks on %s: %d passed, %d failed", table, passed, len(rows) - passed)
-    return local_frame(spark, rows, "check_name string, observed bigint, expected bigint, passed boolean")
+    report = local_frame(spark, rows, "check_name string, observed bigint, expected bigint, passed boolean")
+    log.info("checks on %s: %d passed, %d failed", table, *check_totals(report))
+    return report
+
+
+def check_totals(report: DataFrame) -> tuple[int, int]:
+    """How many checks of a report passed, and how many failed."""
+    outcomes = [row.passed for row in report.collect()]
+    return outcomes.count(True), outcomes.count(False)

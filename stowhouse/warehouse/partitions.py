@@ -41,6 +41,12 @@ def read_partition(spark: SparkSession, table: str, values: Mapping[str, object]
     return read_table(spark, table).where(has_values(values))
 
 
+def look_up_partition(spark: SparkSession, table: str, values: Mapping[str, object]) -> tuple[DataFrame, int]:
+    """``read_partition`` and its number of rows."""
+    rows = read_partition(spark, table, values)
+    return rows, rows.count()
+
+
 def _key_texts(table: Table, folders: Column) -> list[Column]:
     """The key values, as text, that an array of ``key=value`` folder names ends with."""
     names = (F.element_at(folders, place) for place in range(-len(table.partition_by), 0))

@@ -24,9 +24,12 @@ from stowhouse.warehouse.catalog import (
     create_table,
     default_folder,
     describe,
+    drop_table,
+    find_table,
     has_metastore,
     read_table,
     table_exists,
+    table_identity,
 )
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 
@@ -74,9 +77,10 @@ def replace_table(
     if create_empty_table(spark, table, df.schema, partition_by, compression):
         fill(table)
         return
-    _require_replaceable(describe(spark, table), df, partition_by)
+    found = describe(spark, table)
+    _require_replaceable(found, df, partition_by)
     with _draft(spark, table, _NEXT) as draft:
-        create_table(spark, draft, df.schema, partition_by, compression)
+        create_table(spark, draft, df.schema, partition_by, compression, table_identity(spark, found))
         fill(draft)
     finish_rewrite(spark, table)
 
@@ -107,7 +111,7 @@ def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
 
 def finish_rewrite(spark: SparkSession, table: str) -> bool:
     """Put a committed change in place, and return whether there was one."""
-    if not has_metastore(spark) and table_exists(spark, table):
+    if not has_metastore(spark) and find_table(spark, table):
         _attach_forgotten_change(spark, table)
     installers = {_NEXT: _install_version, _PATCH: _install_patch}
     pending = [install for suffix, install in installers.items() if table_exists(spark, table + suffix)]
@@ -120,10 +124,10 @@ def _attach_forgotten_change(spark: SparkSession, table: str) -> None:
     """Without a metastore, all that a killed application leaves of a committed change is its folder."""
     folder = default_folder(spark, table)
     storage = Storage(spark, folder)
-    if storage.exists(folder + _NEXT) and not table_exists(spark, table + _NEXT):
+    if storage.exists(folder + _NEXT) and not find_table(spark, table + _NEXT):
         found = describe(spark, table)
         attach_table(spark, table + _NEXT, folder + _NEXT, found.schema, found.partition_by)
-    if storage.exists(folder + _PATCH) and not table_exists(spark, table + _PATCH):
+    if storage.exists(folder + _PATCH) and not find_table(spark, table + _PATCH):
         attach_table(spark, table + _PATCH, folder + _PATCH, spark.read.parquet(folder + _PATCH).schema)
 
 
@@ -201,4 +205,4 @@ def _rename(spark: SparkSession, table: str, new_name: str) -> None:
 
 
 def _drop(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {quote_table(table)}")
+    drop_table(spark, table)

@@ -72,6 +72,9 @@ def run_script(
         for number, statement in enumerate(statements, start=1):
             log.info("statement %d of %d: %s", number, len(statements), statement)
             result = client.sql(statement, args=dict(parameters or {}))
+            if number < len(statements) and result.columns:
+                # A query runs only when it is read, and it may be a guard for the statements after it.
+                result.write.format("noop").mode("append").save()
     finally:
         forget_file_listings(spark)
     if not result.columns:

@@ -19,7 +19,7 @@ from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, has_values, in_partitions
 from stowhouse.sources.storage import Storage
-from stowhouse.warehouse.catalog import Table, read_table
+from stowhouse.warehouse.catalog import Table, read_table, table_identity
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import create_empty_table, open_table
@@ -115,7 +115,8 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     The rows are written to a folder named after the load, beside the table, and a marker file records that
     they are complete. Only then are the files moved into the table. A repeated call finds the marker,
     writes nothing, and moves whatever is still waiting. Unlike Spark's streaming file sink this leaves a
-    plain table, which batch jobs can append to and other engines can read. Returns whether ``df`` was read.
+    plain table, which batch jobs can append to and other engines can read. Loads are remembered until the
+    table is dropped. Returns whether ``df`` was read.
     """
     spark = df.sparkSession
     found = open_table(spark, table)
@@ -124,7 +125,7 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     rows = conform(df, found.schema, table)
     keys = found.partition_by
     database_folder, _, table_folder = found.location.rpartition("/")
-    load = f"{database_folder}/_loads/{table_folder}/load-{escape_url(load_id, safe='')}"
+    load = f"{database_folder}/_loads/{table_folder}{table_identity(spark, found)}/load-{escape_url(load_id, safe='')}"
     storage = Storage(spark, load)
 
     complete = storage.find(load, f"attempt-*/{_COMPLETE}")

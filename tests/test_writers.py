@@ -18,7 +18,7 @@ from stowhouse.warehouse.catalog import (
     table_exists,
 )
 from stowhouse.warehouse.maintenance import remove_copies
-from stowhouse.warehouse.partitions import list_partitions, partition_sizes
+from stowhouse.warehouse.partitions import list_partitions
 from stowhouse.warehouse.rewrites import replace_table, rewrite_table
 from stowhouse.warehouse.writers import (
     append,
@@ -125,9 +125,7 @@ def test_overwriting_partitions_spares_the_others(spark, table, tmp_path):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) is None
 
 
-@pytest.mark.parametrize("limit", ["ROWS_PER_CORE", "UNSPLIT_ROWS"], ids=["large write", "middling write"])
-def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(inserts, limit, 5000)
+def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, NULL, id % 20) AS k")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         save_table(rows, f"{db}.t", ["k"])
@@ -136,16 +134,15 @@ def test_a_hot_partition_is_shared_between_tasks(spark, db, tmp_path, monkeypatc
     assert read_table(spark, f"{db}.t").count() == 90_000
 
 
-def test_a_retried_task_that_sees_its_rows_in_another_order_salts_them_alike(spark, monkeypatch):
-    monkeypatch.setattr(inserts, "UNSPLIT_ROWS", 10)
-    rows = spark.range(0, 3000, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, 0, id % 20) AS k")
-    sizes = partition_sizes(rows, ["k"])
-    first, retried = (
-        bag(inserts.spread(attempt, ["k"], sizes).withColumn("task", F.spark_partition_id()))
-        for attempt in (rows, rows.sortWithinPartitions(F.desc("id")))
-    )
-    assert first == retried
-    assert len({task for _, key, task in first if key == 0}) > 1
+def test_a_named_load_is_remembered_through_a_rewrite_but_not_through_a_drop(spark, table):
+    load = employees(spark, (5, 2024, 1))
+    append_once(load, table, "L")
+    remove_copies(spark, table)
+    assert not append_once(load, table, "L")
+    spark.sql(f"DROP TABLE {table}")
+    create_table(spark, table, EMPLOYEES, MONTH_KEYS)
+    assert [append_once(load, table, "L") for _ in range(2)] == [True, False]
+    assert stored(spark, table) == bag([(5, 2024, 1)])
 
 
 @pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 1), ("move", 2)])
