@@ -17,16 +17,18 @@ from stowhouse.plans.replicas import repair_replica
 from stowhouse.plans.stages import Retry
 from stowhouse.plans.warehouse_run import WarehouseTables, run_warehouse
 from stowhouse.queries import all_queries
-from stowhouse.schemas import PEOPLE, PROVENANCE
+from stowhouse.schemas import EMPLOYEES, LANDED_PEOPLE, MONTH_KEYS, PEOPLE, PROVENANCE
 from stowhouse.session import build_session
 from stowhouse.sources.csv import write_csv
 from stowhouse.sources.landing import landing_manifest, read_landing, stream_landing
 from stowhouse.sources.parquet import read_parquet, require_file_columns
-from stowhouse.sources.storage import scratch_folder
+from stowhouse.sources.storage import owned_results, scratch_folder
 from stowhouse.sources.text import read_lines
 from stowhouse.streaming.ingest import ingest
+from stowhouse.streaming.screening import load_conforming_files
 from stowhouse.warehouse import catalog, maintenance, partitions
-from stowhouse.warehouse.checks import run_checks
+from stowhouse.warehouse.buckets import without_buckets
+from stowhouse.warehouse.checks import check_totals, run_checks
 from stowhouse.warehouse.rewrites import open_table
 from stowhouse.warehouse.scripts import run_script
 
@@ -91,7 +93,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert the latest landed row of each id into a table; rows without an id go to TABLE_rejects."""
-    schema = open_table(spark, args.table).schema
+    schema = without_buckets(open_table(spark, args.table).schema)
     require_file_columns(spark, args.landing, schema, PROVENANCE.names)
     landed = read_landing(spark, args.landing, schema)
     loading.merge_changes(landed, args.table, f"{args.table}_rejects", args.load_id)
@@ -99,7 +101,7 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Save the country, email and gender of up to a million persons as a new table."""
-    loading.extract(spark, args.table, args.target)
+    print(loading.extract(spark, args.table, args.target))
 
 
 def _round_trip(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,8 +113,33 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
     """Run the acceptance checks on an employee table; the exit status tells whether all passed."""
     report = run_checks(spark, args.table, acceptance.EMPLOYEE_CHECKS)
     report.show(truncate=False)
-    if failed := report.where("NOT passed").count():
-        raise CheckFailed(f"{failed} of {report.count()} checks failed")
+    passed, failed = check_totals(report)
+    print(f"{passed} passed, {failed} failed")
+    if failed:
+        raise CheckFailed(f"{failed} of {passed + failed} checks failed")
+
+
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Show an employee table's partitions, rows, check totals and parallel splits."""
+    print(acceptance.table_status(spark, args.table))
+
+
+def _append_staff(spark: SparkSession, args: Arguments) -> None:
+    """Add Parquet files of staff records to a table partitioned by year and month, once per load name."""
+    catalog.create_table(spark, args.table, EMPLOYEES, MONTH_KEYS)
+    loading.load_files(spark, args.source, args.table, args.load_id)
+
+
+def _drop(spark: SparkSession, args: Arguments) -> None:
+    """Drop a table with its files and its memory of named loads."""
+    catalog.drop_table(spark, args.table)
+
+
+def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the new person files that fit the table; show the others, which TABLE_rejects records."""
+    catalog.create_table(spark, args.table, LANDED_PEOPLE)
+    load_conforming_files(spark, args.landing, args.table, f"{args.table}_rejects", args.checkpoint)
+    return catalog.read_table(spark, f"{args.table}_rejects")
 
 
 def _partitions(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -188,6 +215,10 @@ _COMMANDS = {
     "merge": (_merge, "landing table load_id"),
     "extract": (_extract, "table target"),
     "round-trip": (_round_trip, "table"),
+    "append-staff": (_append_staff, "source table load_id"),
+    "screen": (_screen, "landing table checkpoint"),
+    "status": (_status, "table"),
+    "drop": (_drop, "table"),
     "verify": (_verify, "table"),
     "partitions": (_partitions, "table"),
     "expire": (_expire, "table condition"),
@@ -215,6 +246,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _databases_named(args: Arguments) -> set[str]:
+    """The databases in which a command may look for what earlier commands have stored."""
+    given = vars(args)
+    tables = (given[name] for name in ("table", "target", "replica") if name in given)
+    return {table.rpartition(".")[0] or "default" for table in tables} | {given.get("database", "default")}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if the job refused its input or failed a check."""
     args = _parser().parse_args(argv)
@@ -223,10 +261,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = dict(setting.split("=", 1) for setting in args.conf)
     spark = build_session(args.master, hive=args.hive, settings=settings)
     try:
-        result = args.job(spark, args)
+        for database in _databases_named(args):
+            catalog.open_database(spark, database)
+        with owned_results(spark):
+            if (result := args.job(spark, args)) is not None:
+                result.show(args.show, truncate=False)
     except WarehouseError as refusal:
         print(f"stowhouse: {refusal}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(args.show, truncate=False)
     return 0

@@ -1,7 +1,7 @@
 """How rows lie in parallel splits and in files: clustering, bounded extracts and sorted output."""
 
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.hashes import storage_place
 
-log = logging.getLogger(__name__)
-
 # Spark numbers the files of a write with five digits; beyond that their names no longer sort.
 _MAX_SORTED_FILES = 100_000
 
@@ -20,15 +18,22 @@ def split_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def cluster(df: DataFrame, keys: Sequence[str], splits: int | None = None) -> DataFrame:
+class Clustering(NamedTuple):
+    """Redistributed rows, and their number of parallel splits before and after."""
+
+    rows: DataFrame
+    splits_before: int
+    splits_after: int
+
+
+def cluster(df: DataFrame, keys: Sequence[str], splits: int | None = None) -> Clustering:
     """Redistribute rows so that each key lies in exactly one of ``splits`` splits.
 
     A hot key therefore makes one split large; ``split_report`` shows by how much. The table writers do not
     use this, but let a large key span several tasks.
     """
     splits = splits or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    log.info("clustering by %s: %d splits before, %d after", ", ".join(keys), split_count(df), splits)
-    return df.repartition(splits, *keys)
+    return Clustering(df.repartition(splits, *keys), split_count(df), splits)
 
 
 def split_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:

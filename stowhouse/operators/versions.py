@@ -1,12 +1,13 @@
-"""Several versions of one record: choosing the latest, and finding those that disagree."""
+"""Several versions of one record: choosing the latest, listing them all, and finding those that disagree."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowhouse.functions.hashes import row_hash
 from stowhouse.functions.names import quote
+from stowhouse.schemas import VERSION_ORDER
 from stowhouse.sources.storage import materialize
 
 
@@ -45,3 +46,39 @@ def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("version_count"),
         F.concat_ws(",", *differing).alias("differing_columns"),
     )
+
+
+def version_history(landed: DataFrame, key: str, rows_per_stretch: int = 1 << 16) -> DataFrame:
+    """Each key's versions with ``version_no``, ``valid_from`` and ``valid_to``, which is null for the last.
+
+    Rows are ordered by ``file_time``, ``file_name`` and ``row_no``, and one that differs from the row before it
+    opens a version. A much revised key is never sorted in one task: stretches of a file are compared on their
+    own, and only their first and last values are then put in order.
+    """
+    values = [name for name in landed.columns if name not in VERSION_ORDER]
+    stretch = [key, "file_time", "file_name", "_stretch"]
+    rows = landed.where(F.isnotnull(key)).withColumn("_stretch", F.floor(F.col("row_no") / rows_per_stretch))
+    rows = rows.select(*stretch, "row_no", F.struct(*values).alias("_value"))
+    within = Window.partitionBy(*stretch).orderBy("row_no")
+    runs = rows.withColumn("_repeats", F.lag("_value").over(within).eqNullSafe(F.col("_value"))).where("NOT _repeats")
+    runs = runs.withColumn("_nth", F.row_number().over(within))
+
+    ends = {"_first": F.min_by("_value", "_nth"), "_last": F.max_by("_value", "_nth"), "_runs": F.count("*")}
+    stretches = runs.groupBy(*stretch).agg(*(end.alias(name) for name, end in ends.items()))
+    forwards, backwards = (Window.partitionBy(key).orderBy(*map(order, stretch[1:])) for order in (F.asc, F.desc))
+    continues = F.lag("_last").over(forwards).eqNullSafe(F.col("_first")).cast("int")
+    opened = F.col("_runs") - F.col("_continues")
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.withColumn("_continues", continues).select(
+        *stretch,
+        "_runs",
+        "_continues",
+        (F.sum(opened).over(forwards) - F.col("_runs")).alias("_before"),
+        F.last(F.when(opened > 0, F.col("file_time")), ignorenulls=True).over(later).alias("_next"),
+    )
+    return runs.join(stretches, stretch).where("_nth > _continues").select(
+        "_value.*",
+        (F.col("_before") + F.col("_nth")).alias("version_no"),
+        F.col("file_time").alias("valid_from"),
+        F.expr("IF(_nth < _runs, file_time, _next) AS valid_to"),
+    )

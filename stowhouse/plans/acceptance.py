@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.partition_keys import has_values
 from stowhouse.operators.headcounts import PLAUSIBLE_YEAR
+from stowhouse.operators.layout import split_count
 from stowhouse.schemas import MONTH_KEYS
 from stowhouse.session import local_frame, run_together
 from stowhouse.warehouse import checks
@@ -35,6 +37,25 @@ TEST_PARTITION = {"year": 2099, "month": 12}
 TEST_ROW = (9901, "TestUser", 30, "TestCity")
 
 
+class TableStatus(NamedTuple):
+    """The size of an employee table, the totals of its three size checks, and its parallel splits."""
+
+    partition_count: int
+    table_rows: int
+    checks_passed: int
+    checks_failed: int
+    split_count: int
+
+
+def table_status(spark: SparkSession, table: str) -> TableStatus:
+    """Measure a table and check that it has enough partitions, rows and years."""
+    sizes = [check for check in EMPLOYEE_CHECKS if check.name in ("partitions", "rows", "year_groups")]
+    report = checks.run_checks(spark, table, sizes)
+    observed = {row.check_name: row.observed for row in report.collect()}
+    splits = split_count(read_table(spark, table))
+    return TableStatus(observed["partitions"], observed["rows"], *checks.check_totals(report), splits)
+
+
 def partition_round_trip(
     spark: SparkSession, table: str, partition: Mapping[str, object] = TEST_PARTITION, row: Sequence = TEST_ROW
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Loading files into tables, and copying between tables."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,17 +14,23 @@ from stowhouse.operators.versions import latest_versions
 from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER
 from stowhouse.session import run_together
 from stowhouse.sources.parquet import read_all_files, require_file_columns
+from stowhouse.warehouse.buckets import upsert_by_key
 from stowhouse.warehouse.catalog import create_table, read_table
-from stowhouse.warehouse.maintenance import upsert
 from stowhouse.warehouse.rewrites import finish_rewrite, open_table, replace_table
 from stowhouse.warehouse.writers import append, append_once, save_table
 
-log = logging.getLogger(__name__)
-
 CONTACT_COLUMNS = ("country", "email", "gender")
 EXTRACT_ROWS = 1_000_000
 
 
+class ExtractReport(NamedTuple):
+    """The rows and parallel splits of an extract's source, and the splits in which the extract was written."""
+
+    source_rows: int
+    source_splits: int
+    written_splits: int
+
+
 def load_files(spark: SparkSession, path: str, table: str, load_id: str | None = None) -> None:
     """Append the Parquet files at ``path`` to a table, once every one of them has the table's columns.
 
@@ -93,8 +99,7 @@ def merge_changes(landed: DataFrame, table: str, quarantine: str, load_id: str,
     keyless = landed.where(landed[key].isNull())
     create_table(spark, quarantine, keyless.schema)
     append_once(keyless, quarantine, load_id)
-    columns = open_table(spark, table).schema.names
-    upsert(latest_versions(landed, key, VERSION_ORDER).select(*columns), table, [key])
+    upsert_by_key(latest_versions(landed, key, VERSION_ORDER), table, key)
 
 
 def extract(
@@ -104,11 +109,12 @@ def extract(
     columns: Sequence[str] = CONTACT_COLUMNS,
     cluster_by: Sequence[str] = COUNTRY_KEYS,
     max_rows: int = EXTRACT_ROWS,
-) -> None:
+) -> ExtractReport:
     """Save ``columns`` of up to ``max_rows`` rows of a table as a new flat table, equal keys together."""
     rows = read_table(spark, source)
-    row_count = rows.count()
-    log.info("%s has %d rows in %d splits", source, row_count, split_count(rows))
+    row_count, splits = rows.count(), split_count(rows)
     if row_count > max_rows:
         rows = take_rows(rows, max_rows)
-    save_table(cluster(rows.select(*columns), cluster_by).sortWithinPartitions(*cluster_by), target)
+    clustered = cluster(rows.select(*columns), cluster_by)
+    save_table(clustered.rows.sortWithinPartitions(*cluster_by), target)
+    return ExtractReport(row_count, splits, clustered.splits_after)

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from stowhouse.operators.cleaning import cast_text_people
 from stowhouse.operators.layout import read_sorted, write_sorted
 from stowhouse.plans import loading
+from stowhouse.plans.deliveries import load_deliveries, roll_back
+from stowhouse.plans.warehouse_run import WarehouseTables
 from stowhouse.queries.workspace import Workspace, dataset_path
 from stowhouse.schemas import COUNTRY_KEYS, PEOPLE
 from stowhouse.sources.csv import read_csv, write_csv
 from stowhouse.sources.landing import landing_manifest
+from stowhouse.warehouse.buckets import bucket_column, with_bucket
 from stowhouse.warehouse.partitions import partition_rows, read_partition
 from stowhouse.warehouse.rewrites import replace_table
-from stowhouse.warehouse.writers import append, append_to_partition, overwrite_partitions
+from stowhouse.warehouse.writers import append, append_to_partition, overwrite_partitions, save_table
 
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +42,23 @@ def append_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after the latest landed row of each id has replaced or joined its rows."""
     workspace = Workspace(spark, data_dir)
-    table = workspace.store("people")
+    table = workspace.table("people")
+    save_table(with_bucket(workspace.dataset("people"), "id"), table, [bucket_column("id")])
     changes = workspace.dataset("people_landing")
     loading.merge_changes(changes, table, workspace.table("changes_without_id"), "people_landing")
-    return workspace.read(table)
+    return workspace.read(table, PEOPLE.names)
+
+
+def roll_back_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person table after all landed files were loaded and those begun on 16 to 31 March 2025 taken back."""
+    workspace = Workspace(spark, data_dir)
+    tables, landed = WarehouseTables.of(workspace.database), workspace.dataset("people_landing")
+    save_table(workspace.dataset("people").withColumn("file_name", F.lit(None).cast("string")), tables.flat)
+    load_deliveries(landed, tables, "people_landing")
+    files = landed.groupBy("file_name").agg(F.min("file_time").alias("begun"))
+    bad = files.where("begun >= TIMESTAMP_NTZ '2025-03-16' AND begun < TIMESTAMP_NTZ '2025-04-01'")
+    roll_back(bad, tables, workspace.table("files_taken_back"), "late March")
+    return workspace.read(tables.flat, PEOPLE.names)
 
 
 def replace_published_table(spark: SparkSession, data_dir: str) -> DataFrame:

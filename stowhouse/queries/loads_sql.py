@@ -50,3 +50,10 @@ SELECT * FROM employees_batch"""
 EXTRACT_CONTACTS = "SELECT country, email, gender FROM people LIMIT 1000000"
 
 EXPORT_PEOPLE_CSV = f"SELECT {PERSON} FROM people"
+
+ROLL_BACK_LOADED_FILES = f"""
+SELECT {PERSON} FROM people
+UNION ALL
+SELECT {PERSON} FROM people_landing
+QUALIFY min(file_time) OVER (PARTITION BY file_name) < TIMESTAMP '2025-03-16'
+     OR min(file_time) OVER (PARTITION BY file_name) >= TIMESTAMP '2025-04-01'"""

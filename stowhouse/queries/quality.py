@@ -81,7 +81,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each country's rows into one split, and report how evenly the splits are then loaded."""
-    return split_report(cluster(_people(spark, data_dir), COUNTRY_KEYS), COUNTRY_KEYS)
+    return split_report(cluster(_people(spark, data_dir), COUNTRY_KEYS).rows, COUNTRY_KEYS)
 
 
 def conflicting_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,3 +24,11 @@ FROM people_landing GROUP BY intake_date"""
 
 STREAM_MONTHLY_HEADCOUNT = f"""
 SELECT year, month, count(*) AS cnt FROM {PARSED_LINES} WHERE reason IS NULL GROUP BY year, month"""
+
+BUILD_PERSON_HISTORY = f"""
+SELECT {PERSON}, row_number() OVER arrival AS version_no, file_time AS valid_from,
+       lead(file_time) OVER arrival AS valid_to
+FROM (SELECT * FROM people_landing WHERE id IS NOT NULL
+      QUALIFY lag(struct_pack({PERSON})) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no)
+              IS DISTINCT FROM struct_pack({PERSON}))
+WINDOW arrival AS (PARTITION BY id ORDER BY file_time, file_name, row_no)"""

@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from stowhouse.warehouse import catalog, partitions
 from stowhouse.warehouse.checks import run_checks
 from stowhouse.warehouse.maintenance import compact, drop_partitions, remove_copies, stored_format
 from stowhouse.warehouse.scripts import run_script
-from stowhouse.warehouse.writers import append, save_folder, save_table
+from stowhouse.warehouse.writers import append, append_once, save_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -114,8 +115,8 @@ def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee records of September 2024, read from that partition alone."""
     month = {"year": 2024, "month": 9}
-    rows = partitions.read_partition(spark, Workspace(spark, data_dir).store_employees(), month)
-    log.info("partition %s has %d rows", month, rows.count())
+    rows, row_count = partitions.look_up_partition(spark, Workspace(spark, data_dir).store_employees(), month)
+    log.info("partition %s has %d rows", month, row_count)
     return rows
 
 
@@ -126,6 +127,42 @@ def drop_expired_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.partition_rows(spark, table)
 
 
+def operate_table_across_processes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, extend, expire and rebuild the employee table, with its figures after each of these commands.
+
+    Every command and every reader opens the warehouse's folder under a new database name. Like a new process,
+    it then knows only what is in storage.
+    """
+    workspace, numbers = Workspace(spark, data_dir), count()
+
+    def afresh() -> str:
+        database = f"{workspace.database}_{next(numbers)}"
+        catalog.open_database(spark, database, workspace.path("tables"))
+        return f"{database}.employees"
+
+    def load(dataset: str, table: str) -> None:
+        catalog.create_table(spark, table, EMPLOYEES, MONTH_KEYS)
+        append_once(workspace.dataset(dataset), table, dataset)
+
+    def rebuild(table: str) -> None:
+        catalog.drop_table(spark, table)
+        load("employees", table)
+
+    commands = {
+        "load": partial(load, "employees"),
+        "append": partial(load, "employees_batch"),
+        "resume": partial(load, "employees_batch"),
+        "expire": lambda table: drop_partitions(spark, table, F.col("year") < 2023),
+        "rebuild": rebuild,
+    }
+    figures = []
+    for name, command in commands.items():
+        command(afresh())
+        figures.append((name, *acceptance.table_status(spark, afresh())))
+    sizes = "partition_count bigint, table_rows bigint"
+    return local_frame(spark, figures, f"command string, {sizes}, checks_passed int, checks_failed int, split_count int")
+
+
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the employee table in four appends and compact it: each partition's rows and files, before and after."""
     workspace = Workspace(spark, data_dir)

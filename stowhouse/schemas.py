@@ -74,14 +74,18 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def require_columns(found: Mapping[str, str], wanted: Mapping[str, str], subject: str) -> None:
-    """Raise ``SchemaMismatch`` unless both sides have the same names and types, in any order."""
-    problems = [f"{name} is missing" for name in wanted if name not in found]
-    problems += [f"{name} is not expected" for name in found if name not in wanted]
-    problems += [
-        f"{name} is {found[name]}, not {kind}"
+def column_faults(found: Mapping[str, str], wanted: Mapping[str, str], widen: bool = False) -> list[tuple[str, str]]:
+    """Each column in which two layouts differ, with the reason. With ``widen``, int may stand for bigint."""
+    faults = [(name, "is missing") for name in wanted if name not in found]
+    faults += [(name, "is not expected") for name in found if name not in wanted]
+    return faults + [
+        (name, f"is {found[name]}, not {kind}")
         for name, kind in wanted.items()
-        if name in found and found[name] != kind
+        if name in found and found[name] != kind and not (widen and (found[name], kind) == ("int", "bigint"))
     ]
-    if problems:
-        raise SchemaMismatch(f"{subject}: {'; '.join(problems)}")
+
+
+def require_columns(found: Mapping[str, str], wanted: Mapping[str, str], subject: str, widen: bool = False) -> None:
+    """Raise ``SchemaMismatch`` unless both sides have the same names and types, in any order."""
+    if faults := column_faults(found, wanted, widen):
+        raise SchemaMismatch(f"{subject}: {'; '.join(map(' '.join, faults))}")

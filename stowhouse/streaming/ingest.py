@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
+from stowhouse.functions.partition_keys import in_partitions
 from stowhouse.operators.cleaning import clean_people, incomplete_people
-from stowhouse.operators.versions import latest_versions
+from stowhouse.operators.versions import latest_versions, version_history
 from stowhouse.schemas import COUNTRY_KEYS, VERSION_ORDER
-from stowhouse.session import run_together
+from stowhouse.session import local_frame, run_together
 from stowhouse.streaming.runner import LARGE_STATE, catch_up
-from stowhouse.warehouse.catalog import create_table
-from stowhouse.warehouse.maintenance import upsert
+from stowhouse.warehouse.buckets import BUCKETS, bucket_column, upsert_by_key, with_bucket
+from stowhouse.warehouse.catalog import create_table, read_table
+from stowhouse.warehouse.partitions import partition_sizes
 from stowhouse.warehouse.writers import append_once
 
 
@@ -42,34 +44,59 @@ def ingest_cleaned(landed: DataFrame, table: str, quarantine: str, checkpoint: s
 def ingest_distinct(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Append only the rows that no earlier batch and no other row of this batch has brought.
 
-    A repeat may come however late, so no watermark applies: the state remembers every distinct row, on disk,
-    and a batch costs only as much as its own rows. ``dropDuplicates`` would send all copies of a row to one
-    task; an aggregation merges them before the shuffle. A row is new if it was first seen in the batch in
-    which it was last seen.
+    A repeat may come however late, so no watermark applies: the state remembers a digest of every distinct row,
+    on disk, and a batch costs only as much as its own rows. A first, salted pass thins out the copies of a
+    much repeated row, so that they do not all meet in one task.
     """
-    columns = [quote(name) for name in stream.columns]
-    sightings = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    )
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    values = (F.expr(quote(name) + " + 0" * (kind in ("float", "double"))) for name, kind in stream.dtypes)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
+    marked = stream.withColumns({"_digest": digest, "_salt": F.spark_partition_id() % 64})
+    unseen = marked.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop("_digest", "_salt")
 
     def write(batch: DataFrame, load_id: str) -> None:
-        if not append_once(batch.where("_is_new").select(*columns), table, load_id):
+        if not append_once(batch, table, load_id):
             # The rows were stored before a stop, but the state advances only if the batch is read.
             batch.write.format("noop").mode("append").save()
 
     create_table(stream.sparkSession, table, stream.schema)
-    catch_up(sightings, checkpoint, write, "update", LARGE_STATE)
+    catch_up(unseen, checkpoint, write, "append", LARGE_STATE)
 
 
-def ingest_latest(landed: DataFrame, table: str, checkpoint: str, key: str = "id") -> None:
+def ingest_latest(landed: DataFrame, table: str, checkpoint: str, key: str = "id", buckets: int = BUCKETS) -> None:
     """Keep in ``table`` the latest landed row of each key, with its ``file_name`` and ``update_count``.
 
     The state holds each key's winner so far, so a late, older row displaces nothing. A batch upserts the
-    whole new values of the keys that it touched, which makes repeating it harmless.
+    whole new values of the keys that it touched, which makes repeating it harmless, and rewrites only
+    their buckets. A new table gets ``buckets`` of them.
     """
     payload = [name for name in landed.columns if name not in VERSION_ORDER]
     current = latest_versions(landed, key, VERSION_ORDER).select(*payload, "file_name", "update_count")
-    create_table(landed.sparkSession, table, current.schema)
-    catch_up(current, checkpoint, lambda batch, _: upsert(batch, table, [key]), "update", LARGE_STATE)
+    create_table(landed.sparkSession, table, with_bucket(current, key, buckets).schema, [bucket_column(key, buckets)])
+    catch_up(current, checkpoint, lambda batch, _: upsert_by_key(batch, table, key), "update", LARGE_STATE)
+
+
+def ingest_history(
+    landed: DataFrame, table: str, quarantine: str, checkpoint: str, key: str = "id", buckets: int = BUCKETS
+) -> None:
+    """Keep in ``table`` every version of each key with its period of validity; see ``version_history``.
+
+    A late file can split a period that repeated rows had only prolonged, so all rows are kept, in
+    ``<table>_rows``. A batch works out the history of its own keys again and replaces theirs. Rows without a
+    key go to ``quarantine``.
+    """
+    spark, archive, bucket = landed.sparkSession, f"{table}_rows", [bucket_column(key, buckets)]
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        keyed = with_bucket(batch.where(F.isnotnull(key)), key, buckets)
+        append_once(batch.where(F.isnull(key)), quarantine, load_id)
+        append_once(keyed, archive, load_id)
+        known = read_table(batch.sparkSession, archive).where(in_partitions(bucket, partition_sizes(keyed, bucket)))
+        changed = known.drop(*bucket).join(keyed.select(key).distinct(), key, "left_semi")
+        upsert_by_key(version_history(changed, key), table, key)
+
+    no_rows = local_frame(spark, [], landed.schema)
+    create_table(spark, quarantine, landed.schema)
+    create_table(spark, archive, with_bucket(no_rows, key, buckets).schema, bucket)
+    create_table(spark, table, with_bucket(version_history(no_rows, key), key, buckets).schema, bucket)
+    catch_up(landed, checkpoint, write)

@@ -1,0 +1,46 @@
+"""Loading a landing folder whose files differ in schema."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stowhouse.schemas import PROVENANCE, column_faults, column_types
+from stowhouse.session import local_frame
+from stowhouse.sources.landing import stream_files, with_provenance
+from stowhouse.sources.parquet import read_footers
+from stowhouse.sources.storage import literal_path
+from stowhouse.streaming.runner import catch_up
+from stowhouse.warehouse.catalog import create_table
+from stowhouse.warehouse.rewrites import open_table
+from stowhouse.warehouse.writers import append_once
+
+REFUSALS = "path string, column_name string, reason string"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def load_conforming_files(spark: SparkSession, landing: str, table: str, refusals: str, checkpoint: str) -> None:
+    """Load each new file whose stored schema fits ``table``, and record the others in ``refusals``.
+
+    Columns match by name, and 32-bit integers are widened. A file with a missing, extra or otherwise
+    retyped column is refused whole, with a row per column at fault, and stays where it is. Provenance columns
+    are filled in where the table has them. A file is judged once, by its footer, however often the job runs.
+    """
+    columns = open_table(spark, table).schema
+    payload = StructType([field for field in columns if field.name not in PROVENANCE.names])
+    readable = StructType(PROVENANCE.fields + payload.fields)
+
+    def load(files: DataFrame, load_id: str) -> None:
+        accepted, refused = [], []
+        for layout in read_footers(files).groupBy("columns").agg(F.collect_list("path").alias("paths")).collect():
+            found = dict(layout.columns)
+            wanted = {n: kind for n, kind in column_types(readable).items() if n in found or n in payload.names}
+            faults = column_faults(found, wanted, widen=True)
+            refused += [(path, *fault) for path in layout.paths for fault in faults]
+            accepted += [] if faults else map(literal_path, layout.paths)
+        append_once(local_frame(files.sparkSession, refused, REFUSALS), refusals, load_id)
+        if accepted:
+            rows = with_provenance(files.sparkSession.read.schema(readable).parquet(*accepted), landing, payload)
+            append_once(rows.select(*columns.names), table, load_id)
+
+    create_table(spark, refusals, StructType.fromDDL(REFUSALS))
+    catch_up(stream_files(spark, landing, _LISTING, "binaryFile").select("path"), checkpoint, load)

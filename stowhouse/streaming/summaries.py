@@ -1,30 +1,26 @@
-"""Streams that keep a small summary table current.
-
-The running totals live in the stream's state, which has one row per group. No watermark applies, so a row
-counts however late it comes. After each batch the table is replaced by the totals so far.
-"""
-
-from collections.abc import Callable
+"""Streams that keep a small summary table current. No watermark applies, so a row counts however late it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowhouse.functions.partition_keys import in_partitions
 from stowhouse.operators.cleaning import is_complete
 from stowhouse.operators.headcounts import count_by
 from stowhouse.operators.lines import good_employees
 from stowhouse.operators.salaries import salary_stats
 from stowhouse.schemas import MONTH_KEYS
+from stowhouse.sources.storage import materialize, scratch_folder
 from stowhouse.streaming.runner import SMALL_STATE, catch_up
-from stowhouse.warehouse.catalog import create_table
+from stowhouse.warehouse.catalog import create_table, read_table
+from stowhouse.warehouse.partitions import partition_sizes
 from stowhouse.warehouse.rewrites import replace_table
+from stowhouse.warehouse.writers import append_once, overwrite_partitions
 
 
-def keep_current(
-    totals: DataFrame, table: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
-) -> None:
-    """Store ``finish(totals)`` in ``table`` after every batch of a streaming aggregation."""
-    create_table(totals.sparkSession, table, finish(totals).schema)
-    catch_up(totals, checkpoint, lambda batch, _: replace_table(finish(batch), table), "complete", SMALL_STATE)
+def keep_current(totals: DataFrame, table: str, checkpoint: str) -> None:
+    """Replace ``table`` by the totals so far after every batch of a streaming aggregation with few groups."""
+    create_table(totals.sparkSession, table, totals.schema)
+    catch_up(totals, checkpoint, lambda batch, _: replace_table(batch, table), "complete", SMALL_STATE)
 
 
 def update_salary_stats(landed: DataFrame, table: str, checkpoint: str) -> None:
@@ -35,19 +31,32 @@ def update_salary_stats(landed: DataFrame, table: str, checkpoint: str) -> None:
 def update_daily_intake(landed: DataFrame, table: str, checkpoint: str) -> None:
     """Keep the files, rows and usable rows per day on which the source wrote them.
 
-    A stream cannot count distinct files, so its state has a row per day and file, and the days are summed
-    from those.
+    The stream has no state. Each batch adds its counts per day and file to ``<table>_files``, and the days
+    that it touched are summed again from there. Both tables are partitioned by day.
     """
-    files = landed.groupBy(F.to_date("file_time").alias("intake_date"), "file_name").agg(
-        F.count("*").alias("rows"), F.count_if(is_complete()).alias("usable")
-    )
+    days, ledger = ("intake_date",), f"{table}_files"
 
-    def per_day(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("intake_date").agg(
-            F.count("*").alias("file_count"), F.sum("rows").alias("row_count"), F.sum("usable").alias("usable_rows")
+    def per_file(rows: DataFrame) -> DataFrame:
+        files = rows.groupBy(F.to_date("file_time").alias("intake_date"), "file_name")
+        return files.agg(F.count("*").alias("rows"), F.count_if(is_complete()).alias("usable"))
+
+    def per_day(files: DataFrame) -> DataFrame:
+        return files.groupBy(*days).agg(
+            F.countDistinct("file_name").alias("file_count"),
+            F.sum("rows").alias("row_count"),
+            F.sum("usable").alias("usable_rows"),
         )
 
-    keep_current(files, table, checkpoint, per_day)
+    def write(batch: DataFrame, load_id: str) -> None:
+        with scratch_folder(batch.sparkSession, "intake") as scratch:
+            files = materialize(per_file(batch), scratch)
+            append_once(files, ledger, load_id)
+            touched = in_partitions(days, partition_sizes(files, days))
+        overwrite_partitions(per_day(read_table(batch.sparkSession, ledger).where(touched)), table)
+
+    create_table(landed.sparkSession, ledger, per_file(landed).schema, days)
+    create_table(landed.sparkSession, table, per_day(per_file(landed)).schema, days)
+    catch_up(landed, checkpoint, write)
 
 
 def update_monthly_headcount(lines: DataFrame, table: str, checkpoint: str) -> None:

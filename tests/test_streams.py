@@ -23,6 +23,7 @@ UNPAID = {"id": 2, "country": "A"}
 
 # In order of arrival; the second file is the oldest and repeats a row of the first.
 FILES = [("new", 20, [ONE, REVISED]), ("late", 1, [ONE, ONE, UNPAID]), ("last", 20, [{"country": "", "salary": 1.0}])]
+EARLY, LATE = datetime(2025, 3, 1), datetime(2025, 3, 20)
 
 
 def deliver(folder, name, day, records):
@@ -52,10 +53,16 @@ JOBS = {
     ),
     "latest": SimpleNamespace(
         run=ingest.ingest_latest,
-        stops=[(rewrites, "_drop")],
+        stops=[(rewrites, "_rename"), (rewrites, "_retire")],
         columns=("id", "country", "file_name", "update_count"),
         rows=[(1, "B", "new", 4), (2, "A", "late", 1)],
     ),
+    "history": SimpleNamespace(
+        run=lambda stream, table, checkpoint: ingest.ingest_history(stream, table, f"{table}_bad", checkpoint),
+        stops=[(Storage, "move"), (rewrites, "_retire")],
+        columns=("id", "country", "version_no", "valid_from", "valid_to"),
+        rows=[(1, "A", 1, EARLY, LATE), (1, "B", 2, LATE, None), (2, "A", 1, EARLY, None)],
+    ),
     "salary stats": SimpleNamespace(
         run=summaries.update_salary_stats,
         stops=[(rewrites, "insert"), (rewrites, "_drop")],
@@ -64,7 +71,7 @@ JOBS = {
     ),
     "daily intake": SimpleNamespace(
         run=summaries.update_daily_intake,
-        stops=[(rewrites, "_rename")],
+        stops=[(Storage, "move"), (summaries, "overwrite_partitions")],
         columns=("file_count", "row_count", "usable_rows"),
         rows=[(2, 3, 3), (1, 3, 2)],
     ),
@@ -138,3 +145,13 @@ def test_monthly_headcount_follows_a_folder_of_text_files(spark, db, tmp_path):
         summaries.update_monthly_headcount(lines, f"{db}.t", str(tmp_path / "checkpoint"))
     assert bag(read_table(spark, f"{db}.t")) == bag([(2024, 2, 2), (2022, 1, 1)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", ["latest", "daily intake"])
+def test_a_batch_rewrites_only_the_partitions_that_it_touches(run, tmp_path, name):
+    deliver(tmp_path / "landing", "many", 1, [{"id": n} for n in range(100)])
+    run(JOBS[name])
+    before = data_files(tmp_path / "db/t")
+    deliver(tmp_path / "landing", "one", 2, [ONE])
+    run(JOBS[name])
+    assert len(before.items() - data_files(tmp_path / "db/t").items()) == (name == "latest")
