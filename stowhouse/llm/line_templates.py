@@ -49,9 +49,10 @@ def remove_template_lines(
     with scratch_folder(docs.sparkSession, "line-templates") as scratch:
         lines = materialize(_parse(id_and_text(docs), leading_tokens), scratch)
         busy = summarise(lines, "leaf", n_lines=F.count("*")).where(F.col("n_lines") >= min_texts)
-        lines = materialize(lines.join(busy, "leaf", "left_semi"), scratch)
-        templates = _templates(lines, min_texts, leading_tokens, similarity, scratch)
-        typed = lines.join(templates, "variant").select("template", "doc_id", "text_key", "line_no")
+        lines = materialize(join_wide(lines, materialize(busy.select("leaf"), scratch), "leaf"), scratch)
+        templates = materialize(_templates(lines, min_texts, leading_tokens, similarity, scratch), scratch)
+        template = F.coalesce("template", "variant").alias("template")
+        typed = lines.join(templates, "variant", "left").select(template, "doc_id", "text_key", "line_no")
         typed = materialize(typed, scratch)
 
         holders = typed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
@@ -107,7 +108,7 @@ def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
 
 
 def _templates(lines: DataFrame, min_texts: int, leading_tokens: int, similarity: float, scratch: str) -> DataFrame:
-    """The ``template`` of each ``variant``. A leaf is never gathered: its fields are counted and joined back."""
+    """The ``template`` of each ``variant`` that has one. A leaf is never gathered: its fields are only counted."""
     variants = lines.groupBy("variant", "leaf", "n_tokens", "fields").agg(F.countDistinct("text_key").alias("n_texts"))
     variants = materialize(variants, scratch)
     fields = variants.select("variant", "leaf", "n_texts", F.posexplode("fields").alias("place", "field"))
@@ -116,12 +117,11 @@ def _templates(lines: DataFrame, min_texts: int, leading_tokens: int, similarity
     supported = fields.join(frequent, "cell").groupBy("variant")
     supported = supported.agg(F.sort_array(F.collect_list(F.struct("support", "place", "cell")), False).alias("cells"))
 
-    n_fields = F.size("fields")
-    median = F.get("cells", F.floor(n_fields / 2).cast("int"))["support"]
+    median = F.get("cells", F.floor(F.col("n_fields") / 2).cast("int"))["support"]
     constants = F.filter("cells", lambda cell: 2 * cell["support"] >= median)
-    rows = variants.join(supported, "variant", "left").withColumn("constants", constants["cell"])
-    tokens_per_field = F.try_divide(F.col("n_tokens") - leading_tokens, n_fields)
+    rows = variants.select("variant", "n_tokens", F.size("fields").alias("n_fields")).join(supported, "variant")
+    rows = rows.withColumn("constants", constants["cell"])
+    tokens_per_field = F.try_divide(F.col("n_tokens") - leading_tokens, "n_fields")
     n_constant = leading_tokens + tokens_per_field * F.array_size("constants")
     general = (n_constant >= similarity * F.col("n_tokens")) & (n_constant >= MIN_CONSTANT_TOKENS)
-    template = F.when(general, F.xxhash64(F.sort_array("constants"))).otherwise(F.col("variant"))
-    return rows.select("variant", template.alias("template"))
+    return rows.where(general).select("variant", F.xxhash64(F.sort_array("constants")).alias("template"))
