@@ -35,9 +35,10 @@ def join_wide(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -
 
     A bitmap of fixed size tells which rows cannot match. It fills up as the keys grow into tens of
     millions, and the join then shuffles every row once; the result is the same. ``facts`` is read
-    more than once, so it should be stored.
+    more than once, so it should be stored. It is never broadcast: it grows with the corpus, and the
+    size of its compressed files, by which Spark would decide, does not bound the lists in it.
     """
-    joined = _screen(rows, facts, key, "left_semi").join(facts, key, how)
+    joined = _screen(rows, facts, key, "left_semi").join(facts.hint("merge"), key, how)
     if how == "inner":
         return joined
     return joined.unionByName(_screen(rows, facts, key, "left_anti"), allowMissingColumns=True)
