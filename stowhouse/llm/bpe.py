@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding that encodes text shared between documents only once."""
 
+import hashlib
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -98,6 +99,9 @@ class ByteBpe:
         known = ids[(ids >= 0) & (ids < len(self._lengths))]
         return self._spellings.take(known).buffers()[2][: self._lengths[known].sum()].to_pybytes()
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.spell(ids).decode(errors="replace")
+
     def encode_reusing(self, text: bytes, chunks: Iterable[tuple[int, np.ndarray]]) -> tuple[np.ndarray, int]:
         """The ids of ``text`` and how many of them came from ``chunks``: ``(start, ids)`` in order of start.
 
@@ -137,33 +141,60 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe, chunk_bytes: int = 51
 
     A null or empty text has no ids. Repeated rows and rows without id are encoded like any other.
     """
+
+    def encode(block):
+        ids, reused = _encode_block(block, vocabulary)
+        lists = pa.ListArray.from_arrays(bounds_of([len(one) for one in ids]), np.concatenate(ids).astype(np.int32))
+        return block["doc_id"], lists, reused
+
+    rows = _with_shared_chunks(docs, vocabulary, chunk_bytes)
+    return map_blocks(rows, encode, "doc_id long, ids array<int>, n_reused long")
+
+
+def round_trip_digests(docs: DataFrame, vocabulary: ByteBpe, chunk_bytes: int = 512) -> DataFrame:
+    """Encode as ``encode_documents`` does and decode again, within one task, to audit a tokenizer on a corpus.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers),
+    ``decoded_sha256`` (of the decoded text in UTF-8) and ``n_reused``.
+    """
+
+    def digest(block):
+        ids, reused = _encode_block(block, vocabulary)
+        of_ids = [hashlib.sha256(one.astype("<u4")).hexdigest() for one in ids]
+        of_texts = [hashlib.sha256(vocabulary.decode(one).encode()).hexdigest() for one in ids]
+        return block["doc_id"], [len(one) for one in ids], of_ids, of_texts, reused
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_reused long"
+    return map_blocks(_with_shared_chunks(docs, vocabulary, chunk_bytes), digest, schema)
+
+
+def _with_shared_chunks(docs: DataFrame, vocabulary: ByteBpe, chunk_bytes: int) -> DataFrame:
+    """Each document with the starts and ids of the ``chunks`` that it shares with another."""
     texts = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     with scratch_folder(docs.sparkSession, "bpe") as scratch:
         chunks = materialize(_cut(texts.where("doc_id IS NOT NULL"), chunk_bytes), scratch)
         holders = summarise(chunks, "digest", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
-        uses = chunks.join(holders, "digest").groupBy("text_key", "start", "end", "digest")
-        uses = materialize(uses.agg(F.min(F.when(F.expr("doc_id = first"), F.col("first"))).alias("doc_id")), scratch)
+        uses = chunks.join(holders, "digest").groupBy("text_key", "start")
+        measures = {"end": "end", "digest": "digest", "doc_id": "IF(doc_id = first, first, NULL)"}
+        uses = materialize(uses.agg(*(F.min(F.expr(value)).alias(name) for name, value in measures.items())), scratch)
 
         wanted = uses.where("doc_id IS NOT NULL").dropDuplicates(["digest"])
         wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "digest")).alias("chunks"))
         originals = join_wide(id_and_text(docs), materialize(wanted, scratch), "doc_id")
         known = uses.join(_encode_chunks(originals, vocabulary), "digest")
         known = known.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "ids"))).alias("chunks"))
-        known = materialize(known)
-
-    def assemble(block):
-        encoded, last = [], None
-        for text, chunks in zip(_as_bytes(block["text"]), block["chunks"].to_pylist()):
-            if text != last:
-                reusable = ((c["start"], np.frombuffer(c["ids"], vocabulary.id_type)) for c in chunks or ())
-                last, result = text, vocabulary.encode_reusing(text, reusable)
-            encoded.append(result)
-        ids, reused = zip(*encoded)
-        lists = pa.ListArray.from_arrays(bounds_of([len(one) for one in ids]), np.concatenate(ids).astype(np.int32))
-        return block["doc_id"], lists, reused
+        return join_wide(texts, materialize(known), "text_key", "left")
+
 
-    rows = join_wide(texts, known, "text_key", "left")
-    return map_blocks(rows, assemble, "doc_id long, ids array<int>, n_reused long")
+def _encode_block(block: pa.RecordBatch, vocabulary: ByteBpe) -> tuple[Sequence[np.ndarray], Sequence[int]]:
+    """Per row its ids and how many were reused. A text that repeats the row before is not encoded again."""
+    encoded, last = [], None
+    for text, chunks in zip(_as_bytes(block["text"]), block["chunks"].to_pylist()):
+        if text != last:
+            reusable = ((chunk["start"], np.frombuffer(chunk["ids"], vocabulary.id_type)) for chunk in chunks or ())
+            last, result = text, vocabulary.encode_reusing(text, reusable)
+        encoded.append(result)
+    return tuple(zip(*encoded))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -175,7 +206,7 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     def decode(ids: pa.Array) -> pa.Array:
         rows = (np.zeros(0, np.int32) if row.values is None else row.values.drop_null().to_numpy() for row in ids)
-        return pa.array((vocabulary.spell(row).decode(errors="replace") for row in rows), pa.string())
+        return pa.array((vocabulary.decode(row) for row in rows), pa.string())
 
     return encoded.withColumn("text", F.arrow_udf(decode, "string")("ids"))
 

@@ -166,7 +166,7 @@ def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _measure_window(points: DataFrame, places: DataFrame, sample: pa.Table, k: int, length: int, recall: float) -> int:
-    """How far from the ``sample`` queries, on the most favourable curve, a share ``recall`` of their neighbours lies."""
+    """How far from the ``sample`` queries, on their best curve, a share ``recall`` of the true neighbours lies."""
     if not len(sample):
         return k
     probes, queries = sample["probe"].combine_chunks(), _unit(_matrix(sample["embedding"], length))

@@ -4,15 +4,13 @@
 ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.llm.boosting import BoostedTrees
-from stowhouse.llm.bpe import ByteBpe, decode_documents, encode_documents
+from stowhouse.llm.bpe import ByteBpe, round_trip_digests
 from stowhouse.llm.frames import join_wide, with_positions
 from stowhouse.llm.line_templates import remove_template_lines
 from stowhouse.llm.mixing import mix_sources
@@ -113,19 +111,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
-
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
-    vocabulary = default_vocabulary()
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-        "n_reused",
-    )
+    return round_trip_digests(read_table(spark, data_dir, "documents"), default_vocabulary())
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
