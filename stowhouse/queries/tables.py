@@ -159,8 +159,8 @@ def operate_table_across_processes(spark: SparkSession, data_dir: str) -> DataFr
     for name, command in commands.items():
         command(afresh())
         figures.append((name, *acceptance.table_status(spark, afresh())))
-    sizes = "partition_count bigint, table_rows bigint"
-    return local_frame(spark, figures, f"command string, {sizes}, checks_passed int, checks_failed int, split_count int")
+    sizes, totals = "partition_count bigint, table_rows bigint", "checks_passed int, checks_failed int"
+    return local_frame(spark, figures, f"command string, {sizes}, {totals}, split_count int")
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
