@@ -1,0 +1,80 @@
+"""The exact search behind seed chaining: repeated runs of words, looked for only where shared seeds allow one."""
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stowhouse.llm.frames import join_wide, summarise
+from stowhouse.llm.textblocks import TextBlock, map_blocks, places_in
+from stowhouse.sources.storage import materialize
+
+
+def exact_repeats(
+    texts: DataFrame, hits: DataFrame, passages: DataFrame, seed_words: int, window: int, min_words: int, scratch: str
+) -> DataFrame:
+    """The runs of ``min_words`` or more that an earlier text holds word for word, where ``passages`` has none.
+
+    ``hits`` has the ``seed``, ``doc_id``, ``start`` and ``first`` holder of every shared minimiser. Two copies of
+    a run share one minimiser in each ``window`` of it. So only stretches with shared seeds that dense are read
+    again, and with them the stretches of all other texts that are as dense in the same seeds. Their runs meet
+    by hash, each with its first holder. The result has the columns of ``passages``, from the side of either text.
+    """
+
+    def in_stretches(seeds: DataFrame) -> DataFrame:
+        """The seeds that can belong to a repeat, with ``low`` and ``high``, the places at which it can begin."""
+        along = Window.partitionBy("doc_id").orderBy("start")
+        gaps = seeds.withColumn("gap", F.col("start") - F.lag("start").over(along))
+        numbered = gaps.withColumn("stretch", F.count_if(F.col("gap") > window).over(along))
+        stretch = Window.partitionBy("doc_id", "stretch")
+        low = F.greatest(F.min("start").over(stretch) - window + 1, F.lit(0))
+        high = F.max("start").over(stretch) + window + seed_words - 1 - min_words
+        return numbered.select("doc_id", "seed", low.alias("low"), high.alias("high")).where("low <= high")
+
+    suspects = materialize(in_stretches(_unexplained(hits, passages)), scratch)
+    suspect_seeds = materialize(suspects.select("seed").distinct(), scratch)
+    witnesses = in_stretches(join_wide(hits.select("seed", "doc_id", "start"), suspect_seeds, "seed"))
+    stretches = suspects.withColumn("suspect", F.lit(True)).union(witnesses.withColumn("suspect", F.lit(False)))
+    stretches = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high", "suspect")).alias("stretches"))
+    runs = materialize(_runs(join_wide(texts, materialize(stretches, scratch), "doc_id"), min_words), scratch)
+
+    firsts = summarise(runs, "run", other=F.min(F.struct("doc_id", "start")))
+    repeats = runs.where("suspect").join(firsts, "run").where("other.doc_id < doc_id")
+    repeats = repeats.selectExpr("doc_id", "start", "other.doc_id AS other_id", "other.start - start AS shift")
+    return _as_passages(repeats, min_words)
+
+
+def _unexplained(hits: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds that an earlier text holds too, but that lie in no passage shared with an earlier text."""
+    seeds = hits.where("first < doc_id").select("doc_id", "start", "seed")
+    held = passages.where("other_id < doc_id").select("doc_id", "start", "end")
+    reached = F.max("end").over(Window.partitionBy("doc_id").orderBy("start"))
+    events = seeds.unionByName(held, allowMissingColumns=True).withColumn("reached", reached)
+    return events.where("seed IS NOT NULL AND coalesce(reached, 0) <= start").select(*seeds.columns)
+
+
+def _runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """A hash of the ``min_words`` from each place of the ``stretches`` on, and whether its stretch is suspect."""
+
+    def hash_runs(rows):
+        words = TextBlock(rows["text"], lower=True).words()
+        hashes, _ = words.windows(min_words)
+        low, high, suspect = (part.to_numpy(zero_copy_only=False) for part in rows["stretches"].flatten().flatten())
+        row = np.repeat(np.arange(len(rows)), rows["stretches"].value_lengths().to_numpy())
+        counts = np.maximum(np.minimum(high, words.counts[row] - min_words) - low + 1, 0)
+        covered = np.repeat(words.bounds[row] + low, counts) + places_in(counts)
+        places = np.unique(covered)
+        text, is_suspect = words.text[places], np.isin(places, covered[np.repeat(suspect, counts)])
+        return hashes[places].view(np.int64), rows["doc_id"].take(text), places - words.bounds[text], is_suspect
+
+    return map_blocks(texts, hash_runs, "run long, doc_id long, start int, suspect boolean")
+
+
+def _as_passages(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Merge the runs that follow each other in both texts."""
+    diagonal = ("doc_id", "other_id", "shift")
+    island = F.col("start") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("start"))
+    merged = repeats.withColumn("island", island).groupBy(*diagonal, "island")
+    merged = merged.agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
+    own = "struct(doc_id, start, end, other_id)"
+    other = "struct(other_id AS doc_id, start + shift AS start, end + shift AS end, doc_id AS other_id)"
+    return merged.selectExpr(f"inline(array({own}, {other}))").withColumn("identity", F.lit(1.0))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.llm.chaining import align_chain, chain_matches, merge_seeds
+from stowhouse.llm.exact_repeats import exact_repeats
 from stowhouse.llm.frames import join_wide, summarise
 from stowhouse.llm.textblocks import Spans, TextBlock, at_place, batch_builder, id_and_text, map_blocks, mix, places_in
 from stowhouse.sources.storage import materialize, scratch_folder
@@ -24,6 +25,10 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
     has two. A seed is joined to its first and its last holder rather than to all, so a passage in a million
     documents costs two million alignments.
 
+    Those two may hold only fragments of a passage. So wherever shared seeds lie densely outside all alignments,
+    whole runs of ``min_words`` are compared exactly, among all holders. Every such run that a document of smaller
+    id holds thus overlaps a returned passage, unless the text there repeats itself within 16 words.
+
     Null and short texts, and rows without id, share nothing. Repeats within one document and repeated
     rows do not count as sharing.
     """
@@ -38,8 +43,9 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
         hits = materialize(seeds.join(materialize(holders, scratch), "seed"), scratch)
         chains = materialize(_chain(_anchors(hits), window), scratch)
         aligned = _align(_with_words(chains, texts, scratch), min_words, min_identity)
-        passages = aligned.groupBy("doc_id", "start", "end")
-        return materialize(passages.agg(F.min("other_id").alias("other_id"), F.max("identity").alias("identity")))
+        aligned = materialize(_once_each(aligned), scratch)
+        overlooked = exact_repeats(texts, hits, aligned, SEED_WORDS, window, min_words, scratch)
+        return materialize(_once_each(aligned.unionByName(overlooked)))
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -76,6 +82,11 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: f
     return map_blocks(rows, cut, f"doc_id long, {counts}, passages {passages_type}, text string")
 
 
+def _once_each(passages: DataFrame) -> DataFrame:
+    places = passages.groupBy("doc_id", "start", "end")
+    return places.agg(F.min("other_id").alias("other_id"), F.max("identity").alias("identity"))
+
+
 def _minimisers(words: Spans, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and hashes of the runs of ``SEED_WORDS`` words that are least among ``window`` runs in a row."""
     hashes, whole = words.windows(SEED_WORDS)

@@ -72,6 +72,26 @@ def test_a_passage_whose_parts_come_earlier_apart(spark):
     assert [found[n].n_removed_words for n in (1, 2, 3, 4)] == [0, 0, 0, 70]
 
 
+def test_a_passage_whose_seeds_begin_and_end_with_fragments(spark):
+    passage = prose("passage", 70)
+    fragments = [joined(passage[:45]), joined(passage[20:65]), joined(passage[25:])]
+    holders = [joined(fenced(n, 11 * n), passage, fenced(-n - 1, 20)) for n in range(4)]
+    found = by_id(remove_shared_passages(documents(spark, list(enumerate(fragments + holders + fragments)))))
+    assert [found[n].n_removed_words for n in range(10)] == [0, 0, 0, 0, 70, 70, 70, 0, 0, 0]
+    assert [(p.start, p.end, p.other_id) for n in (3, 5) for p in found[n].passages] == [(0, 70, 4), (22, 92, 3)]
+
+
+def test_no_repeat_survives_among_texts_made_of_common_sentences(spark):
+    rng, sentences = random.Random(0), [fenced(n, 18) for n in range(6)]
+    texts = {n: joined(*rng.sample(sentences, 3), [f"end{n}"]).split() for n in range(150)}
+    found = by_id(remove_shared_passages(documents(spark, [(n, joined(words)) for n, words in texts.items()])))
+    seen = set()
+    for n, words in texts.items():
+        runs = {tuple(words[start : start + 50]) for start in range(len(words) - 49)}
+        assert found[n].n_removed_words >= 50 or not runs & seen
+        seen |= runs
+
+
 def test_the_sample_against_all_windows_of_fifty_words(spark, sample_dir):
     holders = defaultdict(set)
     for row in read_table(spark, sample_dir, "documents").collect():
