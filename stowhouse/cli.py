@@ -50,10 +50,10 @@ def _publish_checked(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Load newly landed files, rebuild the partitioned copy and publish the salary summary."""
+    """Load newly landed files, and bring the partitioned copy and the salary summary up to date."""
     tables, retry = WarehouseTables.of(args.database), Retry(args.retries, args.retry_delay)
-    rebuilt = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, _layout(args))
-    print(f"rebuilt {', '.join(rebuilt) or 'nothing'}")
+    updated = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, _layout(args))
+    print(f"updated {', '.join(updated) or 'nothing'}")
 
 
 def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -122,6 +122,15 @@ def refresh_summary(people: DataFrame, load_id: str, table: str, totals_table: s
     append_once(totals, totals_table, load_id)
 
     all_loads = read_table(spark, totals_table)
-    changed = partition_sizes(all_loads.where(F.col("load_id") == load_id), COUNTRY_KEYS)
-    merged = merge_totals(all_loads).where(in_partitions(COUNTRY_KEYS, changed))
+    return republish_countries(all_loads, all_loads.where(F.col("load_id") == load_id), table)
+
+
+def publish_totals(totals: DataFrame, table: str) -> None:
+    """Make the summary of some loads' ``totals`` the whole content of ``table``."""
+    _store_summary(stats_from_totals(merge_totals(totals)), table)
+
+
+def republish_countries(totals: DataFrame, added: DataFrame, table: str) -> list[Partition]:
+    """Rewrite from all loads' ``totals`` the countries that ``added`` has rows for, and return them."""
+    merged = merge_totals(totals).where(in_partitions(COUNTRY_KEYS, partition_sizes(added, COUNTRY_KEYS)))
     return overwrite_partitions(stats_from_totals(merged), table)

@@ -1,39 +1,30 @@
 """The whole warehouse in one run: landing folder, flat table, partitioned copy, salary summary."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowhouse.functions.partition_keys import as_stored
-from stowhouse.operators.reconcile import fingerprints, require_same_rows
-from stowhouse.plans.loading import copy_partitioned
-from stowhouse.plans.publishing import publish_summary
+from stowhouse.operators.cleaning import clean_people
+from stowhouse.operators.reconcile import require_same_rows
+from stowhouse.operators.salaries import salary_totals
+from stowhouse.plans.publishing import publish_totals, republish_countries
 from stowhouse.plans.stages import Retry
 from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE
 from stowhouse.sources.landing import stream_files
-from stowhouse.sources.parquet import require_file_columns
-from stowhouse.sources.storage import list_files
+from stowhouse.sources.parquet import require_footer_columns
+from stowhouse.sources.storage import list_files, materialize, scratch_folder
 from stowhouse.streaming.ingest import ingest
-from stowhouse.warehouse.catalog import (
-    create_database_of,
-    create_table,
-    describe,
-    read_table,
-    set_property,
-    table_exists,
-)
-from stowhouse.warehouse.rewrites import open_table
-
-log = logging.getLogger(__name__)
-
-_BUILT_FROM = "stowhouse.built_from"
+from stowhouse.warehouse.catalog import create_database_of, create_table, read_table
+from stowhouse.warehouse.increments import FileLedger, follow
+from stowhouse.warehouse.rewrites import open_table, replace_table
+from stowhouse.warehouse.writers import append_once
 
 
 @dataclass(frozen=True)
 class WarehouseTables:
-    """The names of the three tables that a run maintains."""
+    """The names of the tables that a run maintains."""
 
     flat: str
     partitioned: str
@@ -44,11 +35,10 @@ class WarehouseTables:
         """The usual names within a database."""
         return cls(f"{database}.people", f"{database}.people_by_country", f"{database}.salary_stats_by_country")
 
-
-def _version_of(spark: SparkSession, table: str) -> str:
-    """A name for the present content of a table, from the names and sizes of its files."""
-    files = list_files(spark, open_table(spark, table).location)
-    return "-".join(map(str, fingerprints(files, (), files.columns).collect()[0].fingerprint))
+    @property
+    def totals(self) -> str:
+        """The table of each load's mergeable totals, from which the summary is made."""
+        return f"{self.summary}_totals"
 
 
 def run_warehouse(
@@ -59,33 +49,54 @@ def run_warehouse(
     retry: Retry = Retry(),
     layout: StructType = PEOPLE,
 ) -> list[str]:
-    """Load the files that are new in ``landing``, then rebuild the partitioned copy and the summary.
+    """Load the files that are new in ``landing``, then bring the partitioned copy and the summary up to date.
 
-    ``checkpoint`` remembers which files are loaded, and each derived table remembers which version of the
-    flat table it was completed from. So a run that stopped anywhere is resumed by running it again, and a
-    run without new files rebuilds nothing. An absent flat table is declared with ``layout``. Returns the
-    tables that were rebuilt.
+    The first run builds both from the whole flat table, and so does a run after that table was rewritten.
+    Any other run checks, copies, verifies and sums only the new rows, and rewrites only their countries of
+    the summary. A run that stopped anywhere is resumed by running it again. An absent flat table is declared
+    with ``layout``. Returns those of the copy and the summary that changed.
     """
     create_database_of(spark, tables.flat)
     create_table(spark, tables.flat, layout)
-    schema = open_table(spark, tables.flat).schema
-    retry.run("check the files", lambda: require_file_columns(spark, landing, schema, PROVENANCE.names))
-    retry.run("load", lambda: ingest(stream_files(spark, landing, schema), tables.flat, checkpoint))
-
-    def partition() -> None:
-        copy_partitioned(spark, tables.flat, tables.partitioned)
-        expected = as_stored(read_table(spark, tables.flat), COUNTRY_KEYS)
-        require_same_rows(expected, read_table(spark, tables.partitioned), tables.partitioned)
-
-    def publish() -> None:
-        publish_summary(read_table(spark, tables.flat), tables.summary)
-
-    version, rebuilt = _version_of(spark, tables.flat), []
-    for table, stage in ((tables.partitioned, partition), (tables.summary, publish)):
-        if table_exists(spark, table) and describe(spark, table).properties.get(_BUILT_FROM) == version:
-            log.info("%s is up to date", table)
-            continue
-        retry.run(stage.__name__, stage)
-        set_property(spark, table, _BUILT_FROM, version)
-        rebuilt.append(table)
-    return rebuilt
+    retry.run("load", lambda: _load_new_files(spark, landing, tables.flat, checkpoint))
+    stages = {tables.partitioned: _update_copy, tables.summary: _update_summary}
+    return [table for table, stage in stages.items() if retry.run(f"update {table}", lambda: stage(spark, tables))]
+
+
+def _load_new_files(spark: SparkSession, landing: str, flat: str, checkpoint: str) -> None:
+    """Load nothing unless every new file has the table's columns. The footer of a loaded file is not opened again."""
+    schema, loaded = open_table(spark, flat).schema, FileLedger(spark, f"{checkpoint}/loaded")
+    with scratch_folder(spark, "landed") as scratch:
+        waiting = materialize(loaded.unknown(list_files(spark, landing)), scratch)
+        require_footer_columns(waiting, schema, PROVENANCE.names)
+        ingest(stream_files(spark, landing, schema), flat, checkpoint)
+        if not waiting.isEmpty():
+            loaded.record(waiting, applied=True)
+
+
+def _update_copy(spark: SparkSession, tables: WarehouseTables) -> bool:
+    def rebuild(people: DataFrame) -> None:
+        replace_table(people, tables.partitioned, COUNTRY_KEYS)
+        require_same_rows(as_stored(people, COUNTRY_KEYS), read_table(spark, tables.partitioned), tables.partitioned)
+
+    def extend(people: DataFrame, load_id: str) -> None:
+        append_once(people, tables.partitioned, load_id, verify=True)
+
+    return follow(spark, tables.flat, tables.partitioned, rebuild, extend)
+
+
+def _update_summary(spark: SparkSession, tables: WarehouseTables) -> bool:
+    follow(
+        spark,
+        tables.flat,
+        tables.totals,
+        lambda people: replace_table(salary_totals(clean_people(people)), tables.totals),
+        lambda people, load_id: append_once(salary_totals(clean_people(people)), tables.totals, load_id),
+    )
+    return follow(
+        spark,
+        tables.totals,
+        tables.summary,
+        lambda totals: publish_totals(totals, tables.summary),
+        lambda added, _: republish_countries(read_table(spark, tables.totals), added, tables.summary),
+    )

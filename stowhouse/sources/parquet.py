@@ -77,8 +77,13 @@ def require_file_columns(
     Spark itself looks at one footer, and reads a column that another file lacks as null. Columns named
     in ``ignore`` may be present or not, and 32-bit integers are read where 64-bit ones are wanted.
     """
+    require_footer_columns(list_files(spark, path), schema, ignore)
+
+
+def require_footer_columns(files: DataFrame, schema: StructType, ignore: Collection[str] = ()) -> None:
+    """``require_file_columns`` for each ``path`` in ``files``."""
     wanted = {name: kind for name, kind in column_types(schema).items() if name not in ignore}
-    layouts = read_footers(list_files(spark, path)).groupBy("columns").agg(F.min("path").alias("path"))
+    layouts = read_footers(files).groupBy("columns").agg(F.min("path").alias("path"))
     for layout in layouts.collect():
         found = {name: kind for name, kind in layout.columns if name not in ignore}
         require_columns(found, wanted, layout.path, widen=True)

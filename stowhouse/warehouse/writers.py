@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.functions.names import quote_table
-from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, has_values, in_partitions
-from stowhouse.sources.storage import Storage
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, as_stored, has_values, in_partitions
+from stowhouse.operators.reconcile import require_same_rows
+from stowhouse.sources.parquet import read_parquet
+from stowhouse.sources.storage import Storage, literal_path
 from stowhouse.warehouse.catalog import Table, read_table, table_identity
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
@@ -109,7 +111,9 @@ def overwrite_partitions(df: DataFrame, table: str, max_partitions: int = MAX_PA
     return list(sizes)
 
 
-def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = MAX_PARTITIONS) -> bool:
+def append_once(
+    df: DataFrame, table: str, load_id: str, max_partitions: int = MAX_PARTITIONS, *, verify: bool = False
+) -> bool:
     """Append the rows of a load exactly once, however often the call is stopped and repeated.
 
     The rows are written to a folder named after the load, beside the table, and a marker file records that
@@ -117,6 +121,8 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
     writes nothing, and moves whatever is still waiting. Unlike Spark's streaming file sink this leaves a
     plain table, which batch jobs can append to and other engines can read. Loads are remembered until the
     table is dropped. Returns whether ``df`` was read.
+
+    With ``verify``, raise ``CheckFailed`` before the table changes unless the written files hold exactly the rows.
     """
     spark = df.sparkSession
     found = open_table(spark, table)
@@ -136,6 +142,9 @@ def append_once(df: DataFrame, table: str, load_id: str, max_partitions: int = M
         attempt = f"{load}/attempt-{uuid.uuid4().hex}"
         sizes = plan_write(rows, keys, max_partitions)
         spread(rows, keys, sizes).write.parquet(attempt, partitionBy=list(keys), compression=found.compression)
+        if verify:
+            written = read_parquet(spark, literal_path(attempt), found.schema)
+            require_same_rows(as_stored(rows, keys), written, f"load {load_id} of {table}")
         add_partitions(spark, found, sizes)
         storage.touch(f"{attempt}/{_COMPLETE}")
 

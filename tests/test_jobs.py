@@ -94,7 +94,7 @@ def test_a_refresh_rewrites_only_its_countries_and_counts_a_load_once(spark, db,
     assert list_partitions(spark, table).count() == 3
 
 
-@pytest.mark.parametrize("stage", ["ingest", "copy_partitioned", "require_same_rows", "publish_summary"])
+@pytest.mark.parametrize("stage", ["ingest", "replace_table", "require_same_rows", "publish_totals"])
 def test_the_warehouse_run_resumes_after_a_stop_in_any_stage(spark, db, source, tmp_path, stage):
     tables, checkpoint = WarehouseTables.of(db), str(tmp_path / "checkpoint")
     with stop_at(warehouse_run, stage), pytest.raises(Stop):
@@ -109,7 +109,7 @@ def test_the_warehouse_run_resumes_after_a_stop_in_any_stage(spark, db, source,
 
 def test_the_warehouse_run_rebuilds_only_what_is_out_of_date(spark, db, source, tmp_path):
     tables, checkpoint = WarehouseTables.of(db), str(tmp_path / "checkpoint")
-    with stop_at(warehouse_run, "publish_summary"), pytest.raises(Stop):
+    with stop_at(warehouse_run, "publish_totals"), pytest.raises(Stop):
         run_warehouse(spark, source, tables, checkpoint)
     assert run_warehouse(spark, source, tables, checkpoint) == [tables.summary]
     assert run_warehouse(spark, source, tables, checkpoint) == []
