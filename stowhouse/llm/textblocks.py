@@ -159,6 +159,8 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, length in block_ranges(batch["text"]):
             yield batch.slice(start, length)
+    # A worker is kept for later tasks, and would hold on to the memory of the largest batch that it has seen.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_builder(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
