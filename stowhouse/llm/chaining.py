@@ -1,6 +1,6 @@
 """Chaining of matches between two texts, and their alignment into fuzzy passages."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,11 @@ class MaxFenwick:
         return best
 
 
+def allowed_edits(length: int, min_identity: float) -> int:
+    """How many edits a passage of ``length`` words may have."""
+    return int((1 - min_identity) * length + 1e-9)
+
+
 def merge_seeds(starts: np.ndarray, other_starts: np.ndarray, width: int, reach: int) -> list[Match]:
     """Join the seeds that follow each other on one diagonal within ``reach`` words."""
     diagonals = other_starts - starts
@@ -90,14 +95,15 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
 
 def align_chain(
     words: np.ndarray, other: np.ndarray, anchors: Sequence[tuple[int, int]], min_words: int, min_identity: float
-) -> Iterator[Match]:
+) -> list[Match]:
     """The passages through a chain's ``anchors``: places at which both sequences of words agree.
 
     An alignment grows from an anchor in both directions, crossing each difference by the shortest skip
     after which the texts agree again; a skip costs as many edits as its longer side. If the whole is
-    less than ``min_identity`` unedited, its exact stretches stand for themselves.
+    less than ``min_identity`` unedited, its exact stretches stand for themselves. Skips overrate edits that lie
+    close together and stop short of those near an end, so an anchor left without a passage is tried by edit distance.
     """
-    reached = (0, 0)
+    reached, found = (0, 0), []
     for start, other_start in anchors:
         if start < reached[0] and other_start < reached[1]:
             continue
@@ -109,7 +115,54 @@ def align_chain(
         reached = (whole.end, whole.other_end)
         fits = whole.length - edits >= min_identity * whole.length
         passages = [whole] if fits else [run._replace(edits=0) for run in runs]
-        yield from (passage for passage in passages if passage.length >= min_words)
+        found += (passage for passage in passages if passage.length >= min_words)
+    for start, other_start in anchors:
+        if not any(m.start <= start < m.end and m.other_start <= other_start < m.other_end for m in found):
+            found += _by_edit_distance(words, other, start, other_start, min_words, min_identity)
+    return found
+
+
+def _by_edit_distance(
+    words: np.ndarray, other: np.ndarray, start: int, other_start: int, min_words: int, min_identity: float
+) -> list[Match]:
+    """The best passage, if any, that has equal words at both ends and lies within twice ``min_words`` of an anchor."""
+    reach = 2 * min_words
+    behind, other_behind = words[:start][::-1][:reach], other[:other_start][::-1][:reach]
+    ahead, other_ahead = words[start : start + reach], other[other_start : other_start + reach]
+    same = behind[:, None] == other_behind, ahead[:, None] == other_ahead
+
+    # A word that the other side lacks altogether is an edit for certain, which rules out most anchors cheaply.
+    back, forth = (np.append(0, np.cumsum(side.any(axis=1) - min_identity)) for side in same)
+    needed = min_words - allowed_edits(min_words, min_identity)
+    hopeful = [np.flatnonzero(side + rest.max() > -1e-9)[-1] for side, rest in ((back, forth), (forth, back))]
+    if sum(side[:n].any(axis=1).sum() for side, n in zip(same, hopeful)) < needed:
+        return []
+
+    back, forth = (_ends(side[:n], allowed_edits(reach, min_identity)) for side, n in zip(same, hopeful))
+    size, other_size, edits = back[:, :, None] + forth[:, None, :]
+    length = np.maximum(size, other_size)
+    fits = (length >= min_words) & (edits <= (1 - min_identity) * length + 1e-9)
+    if not fits.any():
+        return []
+    b, f = np.unravel_index(np.argmax(np.where(fits, length - 2 * edits, -2 * reach)), fits.shape)
+    bounds = start - back[0, b], start + forth[0, f], other_start - back[1, b], other_start + forth[1, f]
+    return [Match(*map(int, bounds), int(edits[b, f]))]
+
+
+def _ends(same: np.ndarray, max_edits: int) -> np.ndarray:
+    """Where an alignment can end on equal words: the words taken of either text, and their edit distance."""
+    steps = np.arange(same.shape[1] + 1)
+    # Each distance is kept less its column, which turns the insertions of a row into a running minimum.
+    table = np.zeros((len(same) + 1, len(steps)), np.int64)
+    for n, equal in enumerate(same):
+        table[n + 1, 0] = n + 1
+        np.minimum(table[n, :-1] - equal, table[n, 1:] + 1, out=table[n + 1, 1:])
+        np.minimum.accumulate(table[n + 1], out=table[n + 1])
+    # An end that an insertion reaches as cheaply gains no word: it only stretches a shorter alignment.
+    gains = same & (table[1:, 1:] < table[1:, :-1]) & (table[1:, 1:] <= table[:-1, 1:])
+    size, other_size = (side + 1 for side in np.nonzero(gains))
+    ends = np.stack([size, other_size, table[size, other_size] + other_size])
+    return np.hstack([np.zeros((3, 1), np.int64), ends[:, ends[2] <= max_edits]])
 
 
 def _extend(words: np.ndarray, other: np.ndarray, start: int, other_start: int) -> list[Match]:

@@ -1,0 +1,97 @@
+"""The dense search behind seed chaining: anchors for copies whose edits leave no long seed whole."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stowhouse.llm.chaining import allowed_edits
+from stowhouse.llm.exact_repeats import unexplained
+from stowhouse.llm.frames import join_wide, summarise
+from stowhouse.llm.textblocks import TextBlock, batch_builder, map_blocks, mix
+from stowhouse.sources.storage import materialize
+
+# Seeds are paired in slices of about this many, which bounds a task's memory. A text with more is a slice alone.
+SLICE_SEEDS = 1 << 15
+
+
+def surviving_seeds(min_words: int, min_identity: float, longest: int) -> tuple[int, int]:
+    """The longest seed, in words, of which two or more survive the edits of any passage, and how many at least do.
+
+    An edit spoils only the seeds that cover it. A passage of twice ``min_words`` or more has a half that is
+    a passage too, so that many seeds lie within that length.
+    """
+    for width in range(longest, 0, -1):
+        least = min(n - width + 1 - width * allowed_edits(n, min_identity) for n in range(min_words, 2 * min_words))
+        if least > 1:
+            return width, least
+    raise ValueError("min_identity must leave two words of a passage unedited")
+
+
+def dense_anchors(
+    texts: DataFrame, passages: DataFrame, width: int, least: int, min_words: int, scratch: str
+) -> DataFrame:
+    """Per ``doc_id`` and earlier ``other_id``, the ``anchors`` to align from where ``passages`` has none.
+
+    Every run of ``width`` words is a seed. Seeds that short are often shared by chance, so texts meet by pairs
+    of them. Seeds fall by hash into one class less than the ``least`` that two copies share, so the copies
+    share a pair of one class. Each such pair meets its first holder.
+    """
+    seeds = _seeds(texts, width)
+    holders = summarise(seeds, "seed", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
+    hits = materialize(join_wide(seeds, materialize(holders.drop("last"), scratch), "seed"), scratch)
+    loose = materialize(unexplained(hits, passages), scratch)
+    suspects = materialize(_pairs(loose, width, least, min_words), scratch)
+
+    alike = join_wide(hits.drop("first"), materialize(loose.select("seed").distinct(), scratch), "seed")
+    witnesses = _pairs(alike, width, least, min_words)
+    firsts = summarise(witnesses, "pair", other=F.min(F.struct("doc_id", "start")), last=F.max("doc_id"))
+    firsts = materialize(firsts.where("other.doc_id < last").drop("last"), scratch)
+    met = join_wide(suspects, firsts, "pair").where("other.doc_id < doc_id")
+
+    anchor = F.struct("start", F.col("other.start").alias("other_start"))
+    return met.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors"))
+
+
+def _seeds(texts: DataFrame, width: int) -> DataFrame:
+    """``seed``, ``doc_id`` and ``start`` of every run of ``width`` words."""
+
+    def hash_runs(rows):
+        words = TextBlock(rows["text"], lower=True).words()
+        hashes, whole = words.windows(width)
+        places = np.flatnonzero(whole)
+        row = words.text[places]
+        return hashes[places].view(np.int64), rows["doc_id"].take(row), places - words.bounds[row]
+
+    return map_blocks(texts, hash_runs, "seed long, doc_id long, start int")
+
+
+def _pairs(hits: DataFrame, width: int, least: int, min_words: int) -> DataFrame:
+    """A hash of each ``pair`` of seeds that one passage can hold, with the ``start`` of its earlier seed."""
+    schema = "pair long, doc_id long, start int"
+    build, reach = batch_builder(schema), 2 * min_words - width
+
+    def pair_up(rows):
+        starts, seeds = (part.to_numpy() for part in rows["hits"].flatten().flatten())
+        row = np.repeat(np.arange(len(rows)), rows["hits"].value_lengths().to_numpy())
+        seeds, places = seeds.view(np.uint64), (row << 32) + starts
+        crowds = places[least - 1 :] - places[: 1 - least] <= reach
+        crowded = np.flatnonzero(np.convolve(crowds, np.ones(least)))
+        lanes = (seeds % np.uint64(least - 1)).astype(np.int64) * (len(rows) << 32) + places
+        order = crowded[np.argsort(lanes[crowded])]
+        lanes = lanes[order]
+        for step in range(1, reach + 1):
+            close = np.flatnonzero(lanes[step:] - lanes[:-step] <= reach)
+            if not len(close):
+                break
+            left, right = order[close], order[close + step]
+            yield (mix(seeds[left]) + seeds[right]).view(np.int64), rows["doc_id"].take(row[left]), starts[left]
+
+    def in_slices(batches):
+        for batch in batches:
+            before = batch["hits"].offsets.to_numpy()[:-1]
+            cuts = [*np.flatnonzero(np.diff(before // SLICE_SEEDS, prepend=-1)).tolist(), len(batch)]
+            for low, high in zip(cuts, cuts[1:]):
+                yield from map(build, pair_up(batch.slice(low, high - low)))
+
+    listed = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "seed"))).alias("hits"))
+    return listed.where(F.size("hits") >= least).mapInArrow(in_slices, schema)

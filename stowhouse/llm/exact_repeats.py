@@ -30,7 +30,7 @@ def exact_repeats(
         high = F.max("start").over(stretch) + window + seed_words - 1 - min_words
         return numbered.select("doc_id", "seed", low.alias("low"), high.alias("high")).where("low <= high")
 
-    suspects = materialize(in_stretches(_unexplained(hits, passages)), scratch)
+    suspects = materialize(in_stretches(unexplained(hits, passages)), scratch)
     suspect_seeds = materialize(suspects.select("seed").distinct(), scratch)
     witnesses = in_stretches(join_wide(hits.select("seed", "doc_id", "start"), suspect_seeds, "seed"))
     stretches = suspects.withColumn("suspect", F.lit(True)).union(witnesses.withColumn("suspect", F.lit(False)))
@@ -43,7 +43,7 @@ def exact_repeats(
     return _as_passages(repeats, min_words)
 
 
-def _unexplained(hits: DataFrame, passages: DataFrame) -> DataFrame:
+def unexplained(hits: DataFrame, passages: DataFrame) -> DataFrame:
     """The seeds that an earlier text holds too, but that lie in no passage shared with an earlier text."""
     seeds = hits.where("first < doc_id").select("doc_id", "start", "seed")
     held = passages.where("other_id < doc_id").select("doc_id", "start", "end")

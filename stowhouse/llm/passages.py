@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.llm.chaining import align_chain, chain_matches, merge_seeds
+from stowhouse.llm.edited_repeats import dense_anchors, surviving_seeds
 from stowhouse.llm.exact_repeats import exact_repeats
 from stowhouse.llm.frames import join_wide, summarise
 from stowhouse.llm.textblocks import Spans, TextBlock, at_place, batch_builder, id_and_text, map_blocks, mix, places_in
 from stowhouse.sources.storage import materialize, scratch_folder
 
 SEED_WORDS = 8
-# Words are fetched for alignment in pages, up to MARGIN_WORDS beyond a chain's outer seeds.
+# Words are fetched for alignment in pages, up to a margin beyond a chain's outer seeds.
 PAGE_WORDS, MARGIN_WORDS = 128, 64
 
 
@@ -29,23 +30,32 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
     whole runs of ``min_words`` are compared exactly, among all holders. Every such run that a document of smaller
     id holds thus overlaps a returned passage, unless the text there repeats itself within 16 words.
 
+    Edits can spoil every such seed. What is still outside all passages is therefore searched with seeds at every
+    word, so short that some survive any edits that ``min_identity`` allows; see ``dense_anchors``.
+
     Null and short texts, and rows without id, share nothing. Repeats within one document and repeated
     rows do not count as sharing.
     """
     if min_words < 2 * SEED_WORDS:
         raise ValueError(f"passages must have at least {2 * SEED_WORDS} words")
     window = min(16, (min_words - SEED_WORDS + 1) // 2)
+    width, least = surviving_seeds(min_words, min_identity, SEED_WORDS)
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     with scratch_folder(docs.sparkSession, "passages") as scratch:
         seeds = _seeds(texts, window)
         holders = summarise(seeds, "seed", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
         # Computing the seeds again is cheaper than storing them.
         hits = materialize(seeds.join(materialize(holders, scratch), "seed"), scratch)
-        chains = materialize(_chain(_anchors(hits), window), scratch)
+        chains = materialize(_chain(_anchors(hits), SEED_WORDS, 2 * window, SEED_WORDS + 1, MARGIN_WORDS), scratch)
         aligned = _align(_with_words(chains, texts, scratch), min_words, min_identity)
         aligned = materialize(_once_each(aligned), scratch)
         overlooked = exact_repeats(texts, hits, aligned, SEED_WORDS, window, min_words, scratch)
-        return materialize(_once_each(aligned.unionByName(overlooked)))
+        found = materialize(aligned.unionByName(overlooked), scratch)
+
+        anchors = dense_anchors(texts, found, width, least, min_words, scratch)
+        chains = materialize(_chain(anchors, width, width, width, 2 * min_words), scratch)
+        edited = _align(_with_words(chains, texts, scratch), min_words, min_identity)
+        return materialize(_once_each(found.unionByName(edited)))
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -136,23 +146,23 @@ def _anchors(hits: DataFrame) -> DataFrame:
     return anchors.where(F.size("anchors") > 1)
 
 
-def _chain(anchors: DataFrame, window: int) -> DataFrame:
-    """One row per chain of two or more seeds: where its matches begin, and the pages that it needs of both texts."""
+def _chain(anchors: DataFrame, width: int, reach: int, min_matched: int, margin: int) -> DataFrame:
+    """One row per chain of ``min_matched`` words: where its matches begin, and the pages it needs of both texts."""
     lists = ", ".join(f"{name} array<int>" for name in ("starts", "other_starts", "pages", "other_pages"))
     schema = f"doc_id long, other_id long, {lists}"
     build = batch_builder(schema)
 
     def pages(start, end):
-        return range(max(start - MARGIN_WORDS, 0) // PAGE_WORDS, (end + MARGIN_WORDS) // PAGE_WORDS + 1)
+        return range(max(start - margin, 0) // PAGE_WORDS, (end + margin) // PAGE_WORDS + 1)
 
     def chain(batches):
         for batch in batches:
             starts, other_starts = (side.to_numpy().astype(np.int64) for side in batch["anchors"].values.flatten())
             bounds, rows = batch["anchors"].offsets.to_numpy(), []
             for *ids, low, high in zip(batch["doc_id"].tolist(), batch["other_id"].tolist(), bounds, bounds[1:]):
-                matches = merge_seeds(starts[low:high], other_starts[low:high], SEED_WORDS, 2 * window)
+                matches = merge_seeds(starts[low:high], other_starts[low:high], width, reach)
                 for found in chain_matches(matches):
-                    if sum(match.length for match in found) > SEED_WORDS:
+                    if sum(match.length for match in found) >= min_matched:
                         places = [match.start for match in found], [match.other_start for match in found]
                         needed = pages(found[0].start, found[-1].end), pages(found[0].other_start, found[-1].other_end)
                         rows.append((*ids, *places, *map(list, needed)))

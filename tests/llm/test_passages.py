@@ -58,6 +58,23 @@ def test_fuzzy_and_swapped_passages(spark):
     assert len(found) == 2 and found[1].end - found[1].start >= 290 and 0.9 < found[1].identity < 0.96
 
 
+def test_short_edited_copies_against_a_word_by_word_comparison(spark):
+    rng, rows, expected = random.Random(0), [], {}
+    for n in range(300):
+        size = rng.randint(50, 100)
+        passage, n_edits = fenced(f"passage{n}", size), rng.choice([4, 6, size // 5, size // 5, size // 2])
+        # Made-up damage, evenly spread or at random, that leaves the first and the last word alone.
+        even = [(k + 1) * size // (n_edits + 1) for k in range(n_edits)]
+        changed = even if n % 2 or n_edits > size // 5 else rng.sample(range(1, size - 1), n_edits)
+        copy = [f"edit{n}x{place}" if place in changed else word for place, word in enumerate(passage)]
+        rows += [(2 * n, joined(fenced(n, n % 40), passage)), (2 * n + 1, joined(copy, fenced(-n - 1, 30)))]
+        expected[2 * n + 1] = 5 * sum(a == b for a, b in zip(passage, copy)) >= 4 * size
+    found = by_id(remove_shared_passages(documents(spark, rows)))
+    assert [n for n, fits in expected.items() if (found[n].n_removed_words >= 50) != fits] == []
+    assert not any(found[n - 1].n_removed_words for n in expected)
+    assert all(p.identity > 0.7999 for row in found.values() for p in row.passages)
+
+
 def test_repetitive_copies_and_a_passage_held_twice(spark):
     passage = prose("passage", 60)
     rows = [(1, "la " * 3000), (2, "la " * 3000), (3, joined(passage)), (4, joined(passage, fenced(4, 300), passage))]
