@@ -1,5 +1,8 @@
 """The dense search behind seed chaining: anchors for copies whose edits leave no long seed whole."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,9 @@ from stowhouse.sources.storage import materialize
 # Seeds are paired in slices of about this many, which bounds a task's memory. A text with more is a slice alone.
 SLICE_SEEDS = 1 << 15
 
+# Batches of pairs, as the indices of their earlier and of their later seeds.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def surviving_seeds(min_words: int, min_identity: float, longest: int) -> tuple[int, int]:
     """The longest seed, in words, of which two or more survive the edits of any passage, and how many at least do.
@@ -27,27 +33,54 @@ def surviving_seeds(min_words: int, min_identity: float, longest: int) -> tuple[
     raise ValueError("min_identity must leave two words of a passage unedited")
 
 
+def shared_seeds(texts: DataFrame, width: int, scratch: str) -> DataFrame:
+    """``seed``, ``doc_id``, ``start`` and ``first`` holder of every run of ``width`` words that two texts hold."""
+    seeds = _seeds(texts, width)
+    holders = summarise(seeds, "seed", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
+    return materialize(join_wide(seeds, materialize(holders.drop("last"), scratch), "seed"), scratch)
+
+
 def dense_anchors(
-    texts: DataFrame, passages: DataFrame, width: int, least: int, min_words: int, scratch: str
+    hits: DataFrame, passages: DataFrame, width: int, least: int, min_words: int, scratch: str
 ) -> DataFrame:
     """Per ``doc_id`` and earlier ``other_id``, the ``anchors`` to align from where ``passages`` has none.
 
-    Every run of ``width`` words is a seed. Seeds that short are often shared by chance, so texts meet by pairs
-    of them. Seeds fall by hash into one class less than the ``least`` that two copies share, so the copies
-    share a pair of one class. Each such pair meets its first holder.
+    Seeds that short are often shared by chance, so texts meet by pairs of them. Seeds fall by hash into one class
+    less than the ``least`` that two copies share, so the copies share a pair of one class. Each such pair meets
+    its first holder.
     """
-    seeds = _seeds(texts, width)
-    holders = summarise(seeds, "seed", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
-    hits = materialize(join_wide(seeds, materialize(holders.drop("last"), scratch), "seed"), scratch)
+    choose = partial(_of_one_class, least=least, reach=2 * min_words - width)
     loose = materialize(unexplained(hits, passages), scratch)
-    suspects = materialize(_pairs(loose, width, least, min_words), scratch)
-
-    alike = join_wide(hits.drop("first"), materialize(loose.select("seed").distinct(), scratch), "seed")
-    witnesses = _pairs(alike, width, least, min_words)
+    suspects = materialize(_pairs(loose, choose), scratch)
+    witnesses = _pairs(_holding(hits, loose, scratch), choose)
     firsts = summarise(witnesses, "pair", other=F.min(F.struct("doc_id", "start")), last=F.max("doc_id"))
-    firsts = materialize(firsts.where("other.doc_id < last").drop("last"), scratch)
-    met = join_wide(suspects, firsts, "pair").where("other.doc_id < doc_id")
+    return _meet(suspects, materialize(firsts.where("other.doc_id < last").drop("last"), scratch))
+
+
+def spanning_anchors(
+    hits: DataFrame, passages: DataFrame, width: int, min_words: int, min_identity: float, scratch: str
+) -> DataFrame:
+    """Like ``dense_anchors``, for passages of common sentences, whose first holders have only fragments of them.
+
+    Two seeds span a stretch if it has ``min_words`` and shared seeds cover ``min_identity`` of it. No fragment
+    holds such a pair, and few are left outside ``passages``, so each meets all of its earlier holders.
+    """
+    choose = partial(_spanning, width=width, min_words=min_words, min_identity=min_identity)
+    loose = materialize(unexplained(hits, passages), scratch)
+    suspects = materialize(_pairs(loose, choose), scratch)
+    loose = join_wide(loose, materialize(suspects.select("doc_id").distinct(), scratch), "doc_id")
+    witnesses = _pairs(_holding(hits, loose, scratch), choose)
+    witnesses = join_wide(witnesses, materialize(suspects.select("pair").distinct(), scratch), "pair")
+    holders = witnesses.groupBy("pair", "doc_id").agg(F.min("start").alias("start"))
+    return _meet(suspects, materialize(holders.select("pair", F.struct("doc_id", "start").alias("other")), scratch))
+
+
+def _holding(hits: DataFrame, wanted: DataFrame, scratch: str) -> DataFrame:
+    return join_wide(hits.drop("first"), materialize(wanted.select("seed").distinct(), scratch), "seed")
+
 
+def _meet(suspects: DataFrame, holders: DataFrame) -> DataFrame:
+    met = join_wide(suspects, holders, "pair").where("other.doc_id < doc_id")
     anchor = F.struct("start", F.col("other.start").alias("other_start"))
     return met.groupBy("doc_id", F.col("other.doc_id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors"))
 
@@ -65,25 +98,41 @@ def _seeds(texts: DataFrame, width: int) -> DataFrame:
     return map_blocks(texts, hash_runs, "seed long, doc_id long, start int")
 
 
-def _pairs(hits: DataFrame, width: int, least: int, min_words: int) -> DataFrame:
-    """A hash of each ``pair`` of seeds that one passage can hold, with the ``start`` of its earlier seed."""
+def _of_one_class(places: np.ndarray, seeds: np.ndarray, least: int, reach: int) -> Pairs:
+    """The pairs of one class within ``reach``, among seeds of which ``least`` lie that close together."""
+    if len(places) < least:
+        return
+    crowded = np.flatnonzero(np.convolve(places[least - 1 :] - places[: 1 - least] <= reach, np.ones(least)))
+    lanes = (seeds % np.uint64(least - 1)).astype(np.int64) * (places[-1] + reach + 1) + places
+    order = crowded[np.argsort(lanes[crowded])]
+    lanes = lanes[order]
+    for step in range(1, reach + 1):
+        close = np.flatnonzero(lanes[step:] - lanes[:-step] <= reach)
+        if not len(close):
+            return
+        yield order[close], order[close + step]
+
+
+def _spanning(places: np.ndarray, seeds: np.ndarray, width: int, min_words: int, min_identity: float) -> Pairs:
+    """The pairs that span ``min_words``, or up to the allowed edits more, with no more words uncovered than that."""
+    uncovered = np.cumsum(np.maximum(np.diff(places, prepend=places[0]) - width, 0))
+    for length in range(min_words, min_words + allowed_edits(min_words, min_identity) + 1):
+        ends = np.minimum(np.searchsorted(places, places + length - width), len(places) - 1)
+        covered = uncovered[ends] - uncovered <= allowed_edits(length, min_identity)
+        starts = np.flatnonzero(covered & (places[ends] - places == length - width))
+        yield starts, ends[starts]
+
+
+def _pairs(hits: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Pairs]) -> DataFrame:
+    """A hash of each ``pair`` of a text's seeds that ``choose`` picks, with the ``start`` of its earlier seed."""
     schema = "pair long, doc_id long, start int"
-    build, reach = batch_builder(schema), 2 * min_words - width
+    build = batch_builder(schema)
 
     def pair_up(rows):
         starts, seeds = (part.to_numpy() for part in rows["hits"].flatten().flatten())
         row = np.repeat(np.arange(len(rows)), rows["hits"].value_lengths().to_numpy())
-        seeds, places = seeds.view(np.uint64), (row << 32) + starts
-        crowds = places[least - 1 :] - places[: 1 - least] <= reach
-        crowded = np.flatnonzero(np.convolve(crowds, np.ones(least)))
-        lanes = (seeds % np.uint64(least - 1)).astype(np.int64) * (len(rows) << 32) + places
-        order = crowded[np.argsort(lanes[crowded])]
-        lanes = lanes[order]
-        for step in range(1, reach + 1):
-            close = np.flatnonzero(lanes[step:] - lanes[:-step] <= reach)
-            if not len(close):
-                break
-            left, right = order[close], order[close + step]
+        seeds = seeds.view(np.uint64)
+        for left, right in choose((row << 32) + starts, seeds):
             yield (mix(seeds[left]) + seeds[right]).view(np.int64), rows["doc_id"].take(row[left]), starts[left]
 
     def in_slices(batches):
@@ -94,4 +143,4 @@ def _pairs(hits: DataFrame, width: int, least: int, min_words: int) -> DataFrame
                 yield from map(build, pair_up(batch.slice(low, high - low)))
 
     listed = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "seed"))).alias("hits"))
-    return listed.where(F.size("hits") >= least).mapInArrow(in_slices, schema)
+    return listed.mapInArrow(in_slices, schema)

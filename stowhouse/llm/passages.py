@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.llm.chaining import align_chain, chain_matches, merge_seeds
-from stowhouse.llm.edited_repeats import dense_anchors, surviving_seeds
+from stowhouse.llm.edited_repeats import dense_anchors, shared_seeds, spanning_anchors, surviving_seeds
 from stowhouse.llm.exact_repeats import exact_repeats
 from stowhouse.llm.frames import join_wide, summarise
 from stowhouse.llm.textblocks import Spans, TextBlock, at_place, batch_builder, id_and_text, map_blocks, mix, places_in
@@ -31,7 +31,8 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
     id holds thus overlaps a returned passage, unless the text there repeats itself within 16 words.
 
     Edits can spoil every such seed. What is still outside all passages is therefore searched with seeds at every
-    word, so short that some survive any edits that ``min_identity`` allows; see ``dense_anchors``.
+    word, so short that some survive any edits that ``min_identity`` allows; see ``dense_anchors``. Stretches
+    that such seeds cover and that remain even then are aligned with all earlier holders; see ``spanning_anchors``.
 
     Null and short texts, and rows without id, share nothing. Repeats within one document and repeated
     rows do not count as sharing.
@@ -52,10 +53,15 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
         overlooked = exact_repeats(texts, hits, aligned, SEED_WORDS, window, min_words, scratch)
         found = materialize(aligned.unionByName(overlooked), scratch)
 
-        anchors = dense_anchors(texts, found, width, least, min_words, scratch)
-        chains = materialize(_chain(anchors, width, width, width, 2 * min_words), scratch)
-        edited = _align(_with_words(chains, texts, scratch), min_words, min_identity)
-        return materialize(_once_each(found.unionByName(edited)))
+        def passages_at(anchors: DataFrame) -> DataFrame:
+            chains = materialize(_chain(anchors, width, width, width, 2 * min_words), scratch)
+            return _align(_with_words(chains, texts, scratch), min_words, min_identity)
+
+        hits = shared_seeds(texts, width, scratch)
+        edited = passages_at(dense_anchors(hits, found, width, least, min_words, scratch))
+        found = materialize(found.unionByName(edited), scratch)
+        hidden = passages_at(spanning_anchors(hits, found, width, min_words, min_identity, scratch))
+        return materialize(_once_each(found.unionByName(hidden)))
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:

@@ -98,6 +98,21 @@ def test_a_passage_whose_seeds_begin_and_end_with_fragments(spark):
     assert [(p.start, p.end, p.other_id) for n in (3, 5) for p in found[n].passages] == [(0, 70, 4), (22, 92, 3)]
 
 
+def test_edited_copies_whose_seeds_and_pairs_of_seeds_begin_and_end_with_fragments(spark):
+    texts, copies = [], []
+    for n in range(12):
+        passage = fenced(f"passage{n}", 70)
+        # Made-up damage: one word is changed or lost, and a decoy holds both ends of the passage but not its middle.
+        copy = [*passage[:35], *[f"changed{n}"] * (n % 2), *passage[36:]]
+        decoy = joined(passage[:23], fenced(f"gap{n}", 24), passage[47:])
+        fragments = [decoy, *(joined(passage[start : start + 49]) for start in range(22))]
+        copies.append(len(texts) + len(fragments) + 1)
+        texts += [*fragments, joined(fenced(n, 11), passage), joined(copy, fenced(-n - 1, 20)), *fragments[1:]]
+    found = by_id(remove_shared_passages(documents(spark, list(enumerate(texts)))))
+    removed = {n: row.n_removed_words for n, row in found.items() if row.n_removed_words}
+    assert removed == dict(zip(copies, [69, 70] * 6))
+
+
 def test_no_repeat_survives_among_texts_made_of_common_sentences(spark):
     rng, sentences = random.Random(0), [fenced(n, 18) for n in range(6)]
     texts = {n: joined(*rng.sample(sentences, 3), [f"end{n}"]).split() for n in range(150)}
