@@ -21,8 +21,6 @@ from stowhouse.llm.textblocks import (
 )
 from stowhouse.sources.storage import materialize, scratch_folder
 
-# The tokens after the leading ones form at most this many fields: single tokens, or equal runs in a long line.
-MAX_FIELDS = 12
 # A template needs this many constant tokens, so that short sentences of common words stay apart.
 MIN_CONSTANT_TOKENS = 5
 
@@ -35,9 +33,9 @@ def remove_template_lines(
     """The columns of ``docs``, with recurring lines taken out of ``text``, and ``n_removed_lines``.
 
     Tokens with a digit are variables, unless they are most of their line. A line's token count and
-    ``leading_tokens`` then lead to a leaf of the tree. Within a leaf, a field is constant if it is about
-    as common as the line's other fields, and a wildcard otherwise. That is the line's template, provided
-    that a share ``similarity`` of its tokens stays constant; else the line is a template of its own.
+    ``leading_tokens`` then lead to a leaf of the tree. Every further token is a field, which is constant if it
+    is about as common in the leaf as the line's other fields, and a wildcard otherwise. That is the line's template,
+    provided that a share ``similarity`` of its tokens stays constant; else the line is a template of its own.
 
     A template recurs if ``min_texts`` different texts hold it. Its lines then stay only in the text of the
     smallest ``doc_id``, so that no content vanishes altogether. Equal texts count once and get equal
@@ -82,14 +80,13 @@ def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
         numeric[np.searchsorted(words.starts, np.flatnonzero(_DIGIT[block.data]), "right") - 1] = True
         variable = numeric & np.repeat(2 * run_sums(numeric, bounds) <= counts, counts)
         places = places_in(counts)
-        tokens = at_place(np.where(variable, np.uint64(0), words.hashes), places)
+        hashes = np.where(variable, np.uint64(0), words.hashes)
+        tokens = at_place(hashes, places)
 
         leaves = run_sums(tokens * (places < leading_tokens), bounds) + mix(counts.astype(np.uint64))
-        trailing = np.maximum(counts - leading_tokens, 0)
-        n_fields = np.minimum(trailing, MAX_FIELDS)
-        line = np.repeat(np.arange(len(counts)), n_fields)
-        cuts = bounds_of(trailing)[line] + places_in(n_fields) * trailing[line] // n_fields[line]
-        fields = run_sums(tokens[places >= leading_tokens], np.append(cuts, trailing.sum())).astype(np.int32)
+        n_fields = np.maximum(counts - leading_tokens, 0)
+        # A field is hashed without its place, so that stored fields compress as words do.
+        fields = hashes[places >= leading_tokens].astype(np.int32)
 
         worded = np.flatnonzero(counts)
         row = lines.text[worded]
@@ -121,7 +118,6 @@ def _templates(lines: DataFrame, min_texts: int, leading_tokens: int, similarity
     constants = F.filter("cells", lambda cell: 2 * cell["support"] >= median)
     rows = variants.select("variant", "n_tokens", F.size("fields").alias("n_fields")).join(supported, "variant")
     rows = rows.withColumn("constants", constants["cell"])
-    tokens_per_field = F.try_divide(F.col("n_tokens") - leading_tokens, "n_fields")
-    n_constant = leading_tokens + tokens_per_field * F.array_size("constants")
+    n_constant = leading_tokens + F.array_size("constants")
     general = (n_constant >= similarity * F.col("n_tokens")) & (n_constant >= MIN_CONSTANT_TOKENS)
     return rows.where(general).select("variant", F.xxhash64(F.sort_array("constants")).alias("template"))

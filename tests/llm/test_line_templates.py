@@ -33,6 +33,19 @@ def test_long_template_lines_are_generalised_too(spark):
     assert sorted(row.text for row in remove_template_lines(documents(spark, rows)).collect()) == [""] * 6 + [rows[0][1]]
 
 
+def test_long_templates_are_judged_token_by_token(spark):
+    def notice(n, n_tokens, n_variable):
+        words = prose(f"notice{n_tokens}-{n_variable}", n_tokens)
+        for k in range(n_variable):
+            words[2 + k * (n_tokens - 2) // n_variable] = "abcdefg"[n] * (k + 3)
+        return " ".join(words)
+
+    shapes = [(40, 4), (100, 4), (100, 30), (100, 31)]
+    rows = [(n, "\n".join(notice(n, *shape) for shape in shapes)) for n in range(7)]
+    found = by_id(remove_template_lines(documents(spark, rows)))
+    assert [found[n].text for n in range(7)] == [rows[0][1]] + [notice(n, 100, 31) for n in range(1, 7)]
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = documents(spark, odd_rows())
     assert bag(remove_template_lines(docs).drop("n_removed_lines")) == bag(docs)
