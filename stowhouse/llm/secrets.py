@@ -58,16 +58,19 @@ def train_randomness_model(samples: DataFrame, max_samples: int = 200_000, smoot
     return RandomnessModel(tuple(round(ratio, 4) for ratio in ratios))
 
 
-def weakly_labelled_samples(docs: DataFrame, max_documents: int = 2000) -> DataFrame:
+def weakly_labelled_samples(docs: DataFrame, max_documents: int = 2000, phrases_per_document: int = 12) -> DataFrame:
     """Training samples for a corpus that has no labels, from at most ``max_documents`` documents chosen by hash.
 
-    Ordinary are its words and numbers, and the identifiers that neighbouring words form in snake, kebab,
+    Each gives at most ``phrases_per_document`` different three-word phrases, chosen by hash from its whole text.
+    Ordinary are their words and numbers, and the identifiers that neighbouring words form in snake, kebab,
     camel, constant and path style. Random are digests of those words, written as keys usually are.
     """
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     phrases = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40} [A-Za-z]{2,40} [A-Za-z]{2,40}\b"), 0)
-    rows = texts.select(F.explode(F.slice(phrases, 1, 12)).alias("phrase"))
+    # The id is hashed too, so that a phrase which many documents hold is not chosen in all of them or in none.
+    ranked = F.transform(F.array_distinct(phrases), lambda p: F.struct(F.xxhash64("doc_id", p), p.alias("phrase")))
+    rows = texts.select(F.explode(F.slice(F.sort_array(ranked), 1, phrases_per_document)["phrase"]).alias("phrase"))
     phrase, number = F.col("phrase"), F.crc32("phrase").cast("string")
     snake = F.translate(F.lower(phrase), " ", "_")
     ordinary = [

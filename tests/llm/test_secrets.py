@@ -55,6 +55,19 @@ def test_held_out_keys_are_found_and_identifiers_are_not(spark, model):
     assert sum(bool(found[n].secrets) for n in range(200, 400)) <= 2
 
 
+def test_training_phrases_come_from_the_whole_text(spark):
+    phrases = [f"word {a}{b} here" for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    docs = documents(spark, [(1, ". ".join(phrases))])
+
+    def places(**bounds):
+        values = {row.value for row in weakly_labelled_samples(docs, **bounds).collect()}
+        return [n for n, phrase in enumerate(phrases) if phrase.replace(" ", "_") in values]
+
+    chosen = places()
+    assert len(chosen) == 12 and chosen[0] < len(phrases) / 2 < chosen[-1]
+    assert len(places(phrases_per_document=100)) == 100
+
+
 def test_scan_runs_no_python_and_no_shuffle(spark, model, sample_dir):
     scan = find_secrets(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)
     assert not re.search("Python|Arrow|Exchange", scan._jdf.queryExecution().executedPlan().toString())
