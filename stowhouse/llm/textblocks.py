@@ -50,6 +50,11 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether any of the stretches, which may overlap, holds it."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the bytes ``data``, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -134,6 +139,14 @@ class TextBlock:
         """Per text, the number of bytes that ``marked`` marks."""
         return run_sums(marked, self.offsets)
 
+    def without(self, starts: np.ndarray, ends: np.ndarray, valid: pa.Array) -> pa.Array:
+        """The texts with some spans of bytes cut out, which are in order and apart; null unless ``valid``."""
+        edges = np.column_stack([starts, ends]).ravel()
+        staying = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(self.data)))
+        staying[self.offsets[1:] - 1] = False
+        buffers = pa.py_buffer(bounds_of(self.count(staying))), pa.py_buffer(self.data[staying])
+        return pc.if_else(valid, pa.LargeStringArray.from_buffers(len(self), *buffers), None)
+
 
 def occurrences(spans: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For one hash per span: how often it occurs in the span's text, and whether this is the first time."""
