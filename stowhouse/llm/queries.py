@@ -1,7 +1,7 @@
 """Ready-made corpus jobs. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality) for some of them, and
-``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+``data_dir`` holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality) for some of them,
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
 import os
@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from stowhouse.llm.boosting import BoostedTrees
 from stowhouse.llm.bpe import ByteBpe, round_trip_digests
+from stowhouse.llm.clustering import cluster_vectors, hashed_seeds, quantize
 from stowhouse.llm.frames import join_wide, with_positions
 from stowhouse.llm.line_templates import remove_template_lines
+from stowhouse.llm.main_text import extract_main_text
 from stowhouse.llm.mixing import mix_sources
 from stowhouse.llm.near_duplicates import near_duplicate_classes
 from stowhouse.llm.neighbours import nearest_neighbours
 from stowhouse.llm.passages import remove_shared_passages
+from stowhouse.llm.periodic_runs import collapse_periodic_runs
 from stowhouse.llm.quality_classifier import quality_score, train_quality_classifier
 from stowhouse.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from stowhouse.llm.secrets import PATTERNS, find_secrets, train_randomness_model, weakly_labelled_samples
 from stowhouse.llm.textblocks import id_and_text
+from stowhouse.session import local_frame
 from stowhouse.sources.storage import materialize, scratch_folder
 
 # A document is of good quality from this score on.
@@ -125,3 +129,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shared passages of 50 words or more, and its text without the later copies."""
     return remove_shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, its squared distance, the inertias and a centroid digest."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=1024)
+    assignments, centroids, _ = cluster_vectors(vectors, hashed_seeds(vectors, k=8, seed=3), rounds=10)
+    inertias = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38)"))).collect())
+    clusters = [(n, inertia, sum(inertias.values()), ",".join(map(str, centroids[n]))) for n, inertia in inertias.items()]
+    clusters = local_frame(spark, clusters, "cluster int, own decimal(38), total decimal(38), centroid string").select(
+        "cluster",
+        F.col("own").try_cast("long").alias("cluster_inertia"),
+        F.col("total").try_cast("long").alias("inertia"),
+        F.sha2("centroid", 256).alias("centroid_sha256"),
+    )
+    return assignments.join(F.broadcast(clusters), "cluster").select(*assignments.columns, *clusters.columns[1:])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its number of characters."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that repeats most often, and digests of all runs and the words left."""
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = collapse_periodic_runs(docs, min_words=6, min_repeats=4)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " ")), 256).alias("collapsed_sha256"),
+        "n_dropped_words",
+    )
+
+
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs, and its text with each of them cut down to one period."""
+    return collapse_periodic_runs(read_table(spark, data_dir, "documents"))
