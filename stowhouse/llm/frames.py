@@ -1,18 +1,28 @@
 """Joins, summaries and orderings that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
-from stowhouse.session import local_frame
-from stowhouse.sources.storage import materialize
+from stowhouse.session import local_frame, session_settings
+from stowhouse.sources.storage import materialize, scratch_folder
 
 # The bitmap that screens rows before a join. However many keys it holds, it is at most 2^20 rows of 64 bits.
 SCREEN_BITS = 1 << 26
 
 
+@contextmanager
+def stored_steps(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch folder for work whose every step is stored, so that a step's shuffle files can go when it ends."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(spark, cleanup), scratch_folder(spark, purpose) as scratch:
+        yield scratch
+
+
 def summarise(rows: DataFrame, key: str, **measures: Column) -> DataFrame:
     """Aggregate by a numeric ``key``, for joining the result back to the rows.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowhouse.llm.frames import join_wide, packed, summarise, unpacked
+from stowhouse.llm.frames import join_wide, packed, stored_steps, summarise, unpacked
 from stowhouse.llm.textblocks import (
     TextBlock,
     at_place,
@@ -41,31 +41,60 @@ def remove_template_lines(
     smallest ``doc_id``, so that no content vanishes altogether. Equal texts count once and get equal
     results, so repeated rows and whole copies never erase each other.
 
-    Blank lines stay, and so do null and empty texts. A row without id counts, but comes last. A given
-    column ``n_removed_lines`` is replaced.
+    Blank lines stay, and so do null and empty texts. A row without id counts, but comes last. Texts and lines
+    of any length are judged whole. Other columns pass through, but a given ``n_removed_lines`` is replaced.
     """
-    with scratch_folder(docs.sparkSession, "line-templates") as scratch:
-        lines = materialize(_parse(id_and_text(docs), leading_tokens), scratch)
-        busy = summarise(lines, "leaf", n_lines=F.count("*")).where(F.col("n_lines") >= min_texts)
-        lines = materialize(join_wide(lines, materialize(busy.select("leaf"), scratch), "leaf"), scratch)
-        templates = materialize(_templates(lines, min_texts, leading_tokens, similarity, scratch), scratch)
+    rows = _without_templates(docs.drop("n_removed_lines"), min_texts, leading_tokens, similarity)
+    return unpacked(rows, text=F.col("text"), n_removed_lines=F.col("n_removed_lines"))
+
+
+def drop_boilerplate(
+    docs: DataFrame, min_texts: int = 5, leading_tokens: int = 2, similarity: float = 0.7, min_own_share: float = 0.1
+) -> DataFrame:
+    """``remove_template_lines`` as a filter: just the columns of ``docs``, and no rows that have become stubs.
+
+    A document that loses lines goes if only white space, or less than ``min_own_share`` of its characters, is
+    left. It is a near copy of the texts that keep those lines, which its remains would no longer show.
+    ``n_chars`` is corrected where there is such a column.
+    """
+    rows, whole = _without_templates(docs, min_texts, leading_tokens, similarity), F.col("n_removed_lines") == 0
+    says_more = F.col("text").rlike(r"\S") & (F.length("text") >= min_own_share * F.length("row.text"))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(whole, F.col("row.n_chars")).otherwise(length)
+    return unpacked(rows.where(whole | says_more), **changed)
+
+
+def _without_templates(docs: DataFrame, min_texts: int, leading_tokens: int, similarity: float) -> DataFrame:
+    """Each given ``row``, with its remaining ``text`` and ``n_removed_lines``."""
+    with stored_steps(docs.sparkSession, "line-templates") as scratch:
+        parsed = _parse(id_and_text(docs), leading_tokens)
+        lines = materialize(parsed.drop("fields", "n_tokens"), scratch)
+        busy = summarise(lines, "leaf", n_lines=F.count("*"), varied=F.min("variant") < F.max("variant"))
+        busy = materialize(busy.where(F.col("n_lines") >= min_texts).drop("n_lines"), scratch)
+        lines = materialize(join_wide(lines, busy, "leaf"), scratch)
+        with scratch_folder(docs.sparkSession, "line-fields") as brief:
+            variants = _variants(lines.where("varied"), parsed, brief)
+            templates = materialize(_templates(variants, min_texts, leading_tokens, similarity, brief), scratch)
         template = F.coalesce("template", "variant").alias("template")
-        typed = lines.join(templates, "variant", "left").select(template, "doc_id", "text_key", "line_no")
+        typed = join_wide(lines, templates, "variant", "left").select(template, "doc_id", "text_key", "line_no")
         typed = materialize(typed, scratch)
 
         holders = typed.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"))
         order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
         recurring = summarise(holders, "template", n_texts=F.count("*"), keeper=F.min_by("text_key", order))
-        dropped = typed.join(recurring.where(F.col("n_texts") >= min_texts), "template").where("text_key != keeper")
+        recurring = materialize(recurring.where(F.col("n_texts") >= min_texts), scratch)
+        dropped = join_wide(typed, recurring, "template").where("text_key != keeper")
         dropped = materialize(dropped.groupBy("text_key").agg(F.collect_set("line_no").alias("dropped")))
 
-    rows = join_wide(packed(docs.drop("n_removed_lines"), text_key=F.xxhash64("text")), dropped, "text_key", "left")
+    rows = join_wide(packed(docs, text_key=F.xxhash64("text")), dropped, "text_key", "left")
     # Sets of numbers, where a test per line would take quadratic time on a text of very many lines.
     kept = "array_except(sequence(0, size(parts) - 1), dropped)"
     shortened = F.expr(f"transform(array(split(row.text, '\\n')), parts -> transform({kept}, n -> parts[n]))[0]")
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(shortened, "\n"))
     removed = F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long")
-    return unpacked(rows, text=text, n_removed_lines=removed)
+    return rows.select("row", text.alias("text"), removed.alias("n_removed_lines"))
 
 
 def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
@@ -104,14 +133,26 @@ def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
     return map_blocks(docs.withColumn("text_key", F.xxhash64("text")), parse, schema)
 
 
-def _templates(lines: DataFrame, min_texts: int, leading_tokens: int, similarity: float, scratch: str) -> DataFrame:
+def _variants(lines: DataFrame, parsed: DataFrame, scratch: str) -> DataFrame:
+    """Each ``variant`` of ``lines`` once, with its ``leaf``, ``n_tokens``, ``fields`` and ``n_texts``.
+
+    Fields are as bulky as the corpus, so they are not kept from the first reading. The texts are parsed
+    again, and only one line of each wanted variant leaves its task.
+    """
+    line = F.xxhash64("text_key", "line_no")
+    wanted = lines.groupBy("variant").agg(F.countDistinct("text_key").alias("n_texts"), F.min(line).alias("line"))
+    examples = parsed.select(line.alias("line"), "leaf", "n_tokens", "fields")
+    variants = join_wide(examples, materialize(wanted, scratch), "line").drop("line")
+    # Whole copies of a text bring the same line.
+    return materialize(variants.distinct(), scratch)
+
+
+def _templates(variants: DataFrame, min_texts: int, leading_tokens: int, similarity: float, scratch: str) -> DataFrame:
     """The ``template`` of each ``variant`` that has one. A leaf is never gathered: its fields are only counted."""
-    variants = lines.groupBy("variant", "leaf", "n_tokens", "fields").agg(F.countDistinct("text_key").alias("n_texts"))
-    variants = materialize(variants, scratch)
     fields = variants.select("variant", "leaf", "n_texts", F.posexplode("fields").alias("place", "field"))
     fields = fields.select("variant", "n_texts", "place", F.xxhash64("leaf", "place", "field").alias("cell"))
-    frequent = summarise(fields, "cell", support=F.sum("n_texts")).where(F.col("support") >= min_texts)
-    supported = fields.join(frequent, "cell").groupBy("variant")
+    frequent = fields.groupBy("cell").agg(F.sum("n_texts").alias("support")).where(F.col("support") >= min_texts)
+    supported = join_wide(fields, materialize(frequent, scratch), "cell").groupBy("variant")
     supported = supported.agg(F.sort_array(F.collect_list(F.struct("support", "place", "cell")), False).alias("cells"))
 
     median = F.get("cells", F.floor(F.col("n_fields") / 2).cast("int"))["support"]
