@@ -2,13 +2,16 @@
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is written as Parquet and read back as the next
 one's ``docs``, so no stage is computed twice and a lost executor costs only the tasks that it was running.
+
+In every stage a text of any length is read whole, an empty table gives an empty table, and further columns,
+whatever their names, pass through unchanged up to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.llm.bpe import encode_documents
-from stowhouse.llm.line_templates import remove_template_lines
+from stowhouse.llm.line_templates import drop_boilerplate
 from stowhouse.llm.mixing import apply_mix, mix_sources
 from stowhouse.llm.near_duplicates import drop_near_duplicates
 from stowhouse.llm.quality_classifier import quality_score
@@ -17,7 +20,10 @@ from stowhouse.sources.storage import materialize, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as the empty one; without labels all stay."""
+    """Drop what the quality classifier rejects. Without labels of both kinds to learn from, all rows stay.
+
+    A null text is judged as the empty one. Repeated rows and rows without id are judged by their texts too.
+    """
     model = fit_quality_model(docs, data_dir)
     if not model.leaves.any():
         return docs
@@ -25,26 +31,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take recurring lines out and correct ``n_chars``. A document goes only if they were all that it said."""
-    changed = F.col("n_removed_lines") > 0
-    cleaned = remove_template_lines(docs).where(~changed | F.col("text").rlike(r"\S"))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned if "n_removed_lines" in docs.columns else cleaned.drop("n_removed_lines")
+    """Take recurring lines out and correct ``n_chars``. A document goes if they were over nine tenths of it.
+
+    Null, empty and blank texts stay as they are. Repeated rows count once and all stay.
+    """
+    return drop_boilerplate(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that a similarity of 0.8 on five-word shingles connects."""
+    """Keep the first document of each group that a similarity of 0.8 on five-word shingles connects.
+
+    Null, empty and blank texts are copies of nothing, and stay. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat each document 0 to 3 times so that the sources reach their weights. Wordless documents go."""
+    """Repeat each document 0 to 3 times so that the sources reach their weights.
+
+    Null, empty and blank texts add no words, and go. A null source is a source of its own, the last in order.
+    """
     return apply_mix(docs, mix_sources(docs, cycled_weights(docs), share=1.0, max_repeats=3))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` for every row, repeats included."""
+    """``doc_id``, ``n_tokens`` and ``ids`` for every row, repeats included. A null or empty text has no ids."""
     encoded = encode_documents(docs, default_vocabulary())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
