@@ -1,5 +1,6 @@
 """Chaining of matches between two texts, and their alignment into fuzzy passages."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -50,36 +51,25 @@ def allowed_edits(length: int, min_identity: float) -> int:
     return int((1 - min_identity) * length + 1e-9)
 
 
-def merge_seeds(starts: np.ndarray, other_starts: np.ndarray, width: int, reach: int) -> list[Match]:
-    """Join the seeds that follow each other on one diagonal within ``reach`` words."""
-    diagonals = other_starts - starts
-    order = np.lexsort((starts, diagonals))
-    starts, diagonals = starts[order], diagonals[order]
-    breaks = (np.diff(diagonals) != 0) | (np.diff(starts) > reach)
-    heads, tails = np.append(True, breaks), np.append(breaks, True)
-    runs = zip(starts[heads].tolist(), (starts[tails] + width).tolist(), diagonals[heads].tolist())
-    return [Match(start, end, start + diagonal, end + diagonal) for start, end, diagonal in runs]
-
-
 def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
     """Divide matches into chains that advance in both texts, best chain first.
 
     A chain scores its matched words less ``GAP_COST`` per word skipped. That cost is linear, so the best
     predecessor of a match is a prefix maximum over the matches that ended before it, kept in a Fenwick tree.
     """
-    other_ends = np.unique([match.other_end for match in matches])
+    other_ends = sorted({match.other_end for match in matches})
     tree = MaxFenwick(len(other_ends), (float("-inf"), -1))
     scores, previous = [0.0] * len(matches), [-1] * len(matches)
     events = [(m.end, False, n) for n, m in enumerate(matches)] + [(m.start, True, n) for n, m in enumerate(matches)]
     for _, begins, n in sorted(events):
         match = matches[n]
         if begins:
-            best, before = tree.best_below(int(other_ends.searchsorted(match.other_start, "right")))
+            best, before = tree.best_below(bisect_right(other_ends, match.other_start))
             gain = best - GAP_COST * (match.start + match.other_start)
             scores[n], previous[n] = match.length + max(gain, 0), before if gain > 0 else -1
         else:
             offer = scores[n] + GAP_COST * (match.end + match.other_end)
-            tree.raise_to(int(other_ends.searchsorted(match.other_end)), (offer, n))
+            tree.raise_to(bisect_left(other_ends, match.other_end), (offer, n))
 
     chains, free = [], set(range(len(matches)))
     for n in sorted(free, key=lambda n: (-scores[n], matches[n])):
@@ -94,18 +84,31 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
 
 
 def align_chain(
-    words: np.ndarray, other: np.ndarray, anchors: Sequence[tuple[int, int]], min_words: int, min_identity: float
+    words: np.ndarray, other: np.ndarray, chain: Sequence[Match], explained: np.ndarray, min_words: int, min_identity: float
 ) -> list[Match]:
-    """The passages through a chain's ``anchors``: places at which both sequences of words agree.
+    """The passages through the matches of a chain. They are marked in ``explained``, and matches there need none.
 
-    An alignment grows from an anchor in both directions, crossing each difference by the shortest skip
+    An alignment grows from a match in both directions, crossing each difference by the shortest skip
     after which the texts agree again; a skip costs as many edits as its longer side. If the whole is
     less than ``min_identity`` unedited, its exact stretches stand for themselves. Skips overrate edits that lie
-    close together and stop short of those near an end, so an anchor left without a passage is tried by edit distance.
+    close together and stop short of those near an end, so a match left without a passage is tried by edit distance.
     """
     reached, found = (0, 0), []
-    for start, other_start in anchors:
-        if start < reached[0] and other_start < reached[1]:
+
+    def is_open(match: Match) -> bool:
+        # Seeds meet by their hashes, so a match is believed only when its words are seen.
+        own = slice(match.start, match.end)
+        return not explained[own].all() and np.array_equal(words[own], other[match.other_start : match.other_end])
+
+    def accept(passages: list[Match]) -> None:
+        for passage in passages:
+            if passage.length >= min_words:
+                found.append(passage)
+                explained[passage.start : passage.end] = True
+
+    for match in filter(is_open, chain):
+        start, other_start = match.start, match.other_start
+        if match.length < min_words and start < reached[0] and other_start < reached[1]:
             continue
         back = _extend(words[:start][::-1], other[:other_start][::-1], 0, 0)
         behind = [Match(start - b, start - a, other_start - d, other_start - c) for a, b, c, d, _ in back]
@@ -113,12 +116,9 @@ def align_chain(
         runs, edits = [*behind[:0:-1], *ahead], sum(run.edits for run in back + ahead)
         whole = Match(runs[0].start, runs[-1].end, runs[0].other_start, runs[-1].other_end, edits)
         reached = (whole.end, whole.other_end)
-        fits = whole.length - edits >= min_identity * whole.length
-        passages = [whole] if fits else [run._replace(edits=0) for run in runs]
-        found += (passage for passage in passages if passage.length >= min_words)
-    for start, other_start in anchors:
-        if not any(m.start <= start < m.end and m.other_start <= other_start < m.other_end for m in found):
-            found += _by_edit_distance(words, other, start, other_start, min_words, min_identity)
+        accept([whole] if edits <= allowed_edits(whole.length, min_identity) else [run._replace(edits=0) for run in runs])
+    for match in filter(is_open, chain):
+        accept(_by_edit_distance(words, other, match.start, match.other_start, min_words, min_identity))
     return found
 
 

@@ -1,67 +1,63 @@
 """Substring deduplication: passages that documents share, word for word or nearly, found by seed chaining."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowhouse.llm.chaining import align_chain, chain_matches, merge_seeds
-from stowhouse.llm.edited_repeats import dense_anchors, shared_seeds, spanning_anchors, surviving_seeds
-from stowhouse.llm.exact_repeats import exact_repeats
-from stowhouse.llm.frames import join_wide, summarise
-from stowhouse.llm.textblocks import Spans, TextBlock, at_place, batch_builder, id_and_text, map_blocks, mix, places_in
+from stowhouse.llm.chaining import MAX_SKIP, RESUME_WORDS, Match, align_chain, chain_matches
+from stowhouse.llm.frames import join_wide, stored_steps
+from stowhouse.llm.seed_join import WORD_BYTES, Bundle, Hits, SeedJoin, Seeds, bundled, pack, unpack, word_codes
+from stowhouse.llm.seeds import Matches, Seeding
+from stowhouse.llm.textblocks import TextBlock, covered, id_and_text, map_blocks
 from stowhouse.sources.storage import materialize, scratch_folder
 
-SEED_WORDS = 8
-# Words are fetched for alignment in pages, up to a margin beyond a chain's outer seeds.
-PAGE_WORDS, MARGIN_WORDS = 128, 64
+# The words of the earlier document are fetched for alignment in pages of this size.
+PAGE_WORDS = 64
+
+# How far an alignment looks beyond its end.
+_LOOKAHEAD = MAX_SKIP + RESUME_WORDS
+_MATCHES = "matches array<struct<start int, length int, other_start int>>"
+_CHAINS = f"doc_id long, chains array<struct<other_id long, first_page int, last_page int, {_MATCHES}>>"
+_ALIGNED = "aligned array<struct<start int, end int, other_id long, other_start int, other_end int, identity double>>"
 
 
 def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
     """The passages of ``min_words`` or more that a document shares with another, apart from a few edits.
 
     One row per ``doc_id``, ``start`` and ``end`` (words from 0, end exclusive), with ``other_id``, the smallest
-    document found to hold it too, and ``identity``, the best share of unedited words. A-Z is compared in
-    lower case. Seeds are minimisers among runs of ``SEED_WORDS`` words, dense enough that every exact passage
-    has two. A seed is joined to its first and its last holder rather than to all, so a passage in a million
-    documents costs two million alignments.
-
-    Those two may hold only fragments of a passage. So wherever shared seeds lie densely outside all alignments,
-    whole runs of ``min_words`` are compared exactly, among all holders. Every such run that a document of smaller
-    id holds thus overlaps a returned passage, unless the text there repeats itself within 16 words.
-
-    Edits can spoil every such seed. What is still outside all passages is therefore searched with seeds at every
-    word, so short that some survive any edits that ``min_identity`` allows; see ``dense_anchors``. Stretches
-    that such seeds cover and that remain even then are aligned with all earlier holders; see ``spanning_anchors``.
-
-    Null and short texts, and rows without id, share nothing. Repeats within one document and repeated
-    rows do not count as sharing.
+    document found to hold it too, and ``identity``, the best share of unedited words. A passage begins and ends
+    with equal words, and A-Z is compared in lower case.
+
+    There is a seed at every word, so short that some survive any edits that ``min_identity`` allows, and longer
+    ones where those are common; see ``seeds.Seeding``. Each seed is joined to its first holder rather than to all,
+    so the work stays linear however many documents share a sentence. The matches with each such document
+    are chained, and the chains aligned as far as the texts agree. Every exact repeat of an earlier document's
+    words is found. An edited copy is missed only if unrelated earlier texts hold all the seeds that it kept.
+
+    Null and short texts, and rows without id, share nothing. Repeats within one document and repeated rows
+    do not count as sharing. A text of any length is searched whole, in memory proportional to its length.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    if min_words < 2 * SEED_WORDS:
-        raise ValueError(f"passages must have at least {2 * SEED_WORDS} words")
-    window = min(16, (min_words - SEED_WORDS + 1) // 2)
-    width, least = surviving_seeds(min_words, min_identity, SEED_WORDS)
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    with scratch_folder(docs.sparkSession, "passages") as scratch:
-        seeds = _seeds(texts, window)
-        holders = summarise(seeds, "seed", first=F.min("doc_id"), last=F.max("doc_id")).where("first < last")
-        # Computing the seeds again is cheaper than storing them.
-        hits = materialize(seeds.join(materialize(holders, scratch), "seed"), scratch)
-        chains = materialize(_chain(_anchors(hits), SEED_WORDS, 2 * window, SEED_WORDS + 1, MARGIN_WORDS), scratch)
-        aligned = _align(_with_words(chains, texts, scratch), min_words, min_identity)
-        aligned = materialize(_once_each(aligned), scratch)
-        overlooked = exact_repeats(texts, hits, aligned, SEED_WORDS, window, min_words, scratch)
-        found = materialize(aligned.unionByName(overlooked), scratch)
-
-        def passages_at(anchors: DataFrame) -> DataFrame:
-            chains = materialize(_chain(anchors, width, width, width, 2 * min_words), scratch)
-            return _align(_with_words(chains, texts, scratch), min_words, min_identity)
-
-        hits = shared_seeds(texts, width, scratch)
-        edited = passages_at(dense_anchors(hits, found, width, least, min_words, scratch))
-        found = materialize(found.unionByName(edited), scratch)
-        hidden = passages_at(spanning_anchors(hits, found, width, min_words, min_identity, scratch))
-        return materialize(_once_each(found.unionByName(hidden)))
+    texts, found = id_and_text(docs).where("doc_id IS NOT NULL"), []
+    with stored_steps(docs.sparkSession, "passages") as scratch:
+        waiting = seed_chains(texts, Seeding(min_words, min_identity), scratch)
+        # A document whose alignment runs off the fetched pages is aligned again with many more.
+        while not (found and waiting.isEmpty()):
+            tried = materialize(_align(_with_texts(waiting, texts, scratch), min_words, min_identity), scratch)
+            found.append(tried.where("chains IS NULL").select("doc_id", F.inline("aligned")))
+            waiting = tried.where("chains IS NOT NULL").drop("aligned")
+
+        later = "struct(doc_id, start, end, other_id, identity)"
+        earlier = "struct(other_id AS doc_id, other_start AS start, other_end AS end, doc_id AS other_id, identity)"
+        sides = reduce(DataFrame.unionByName, found).selectExpr(f"inline(array({later}, {earlier}))")
+        places = sides.groupBy("doc_id", "start", "end")
+        return materialize(places.agg(F.min("other_id").alias("other_id"), F.max("identity").alias("identity")))
 
 
 def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -78,18 +74,13 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: f
 
     def cut(rows):
         block = TextBlock(rows["text"])
-        words, texts = block.words(), rows["text"].to_pylist()
-        shared, removed = np.zeros((2, len(words.starts)), bool)
-        for row, (doc_id, passages) in enumerate(zip(rows["doc_id"].tolist(), rows["passages"].tolist())):
-            own = slice(*words.bounds[row : row + 2])
-            for found in passages:
-                shared[own][found["start"] : found["end"]] = True
-                removed[own][found["start"] : found["end"]] |= found["other_id"] < doc_id
-            if passages and removed[own].any():
-                begin, end = block.offsets[row], block.offsets[row + 1] - 1
-                widths = np.diff(words.starts[own], prepend=begin, append=end)
-                staying = np.repeat(np.append(True, ~removed[own]), widths)
-                texts[row] = block.data[begin:end][staying].tobytes().decode(errors="replace")
+        words, row = block.words(), rows["passages"].value_parent_indices().to_numpy()
+        starts, ends, other_ids, _ = (field.to_numpy() for field in rows["passages"].flatten().flatten())
+        starts, ends = (words.bounds[row] + np.minimum(place, words.counts[row]) for place in (starts, ends))
+        copied = other_ids < rows["doc_id"].take(row).to_numpy()
+        shared, removed = covered(starts, ends, len(words.text)), covered(starts[copied], ends[copied], len(words.text))
+        following = np.minimum(np.append(words.starts, len(block.data))[1:], block.offsets[words.text + 1] - 1)
+        texts = block.without(words.starts[removed], following[removed], rows["text"].is_valid())
         return rows["doc_id"], words.counts, words.per_text(shared), words.per_text(removed), rows["passages"], texts
 
     rows = join_wide(id_and_text(docs), found, "doc_id", "left")
@@ -98,132 +89,83 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: f
     return map_blocks(rows, cut, f"doc_id long, {counts}, passages {passages_type}, text string")
 
 
-def _once_each(passages: DataFrame) -> DataFrame:
-    places = passages.groupBy("doc_id", "start", "end")
-    return places.agg(F.min("other_id").alias("other_id"), F.max("identity").alias("identity"))
-
-
-def _minimisers(words: Spans, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the runs of ``SEED_WORDS`` words that are least among ``window`` runs in a row."""
-    hashes, whole = words.windows(SEED_WORDS)
-    least = np.where(whole, hashes | np.uint64(1), np.uint64(0))
-    for _ in range(window - 1):
-        least = np.minimum(least[:-1], least[1:])
-    # A run is chosen if it is the minimum of any window around it. Windows that leave a text have minimum 0.
-    chosen = np.pad(least, (window - 1, len(hashes) - len(least)))
-    for _ in range(window - 1):
-        chosen = np.maximum(chosen[:-1], chosen[1:])
-    places = np.flatnonzero(whole & (chosen == hashes | np.uint64(1)))
-
-    # Where the text goes round in circles one seed is least again and again. One of them per window is enough.
-    fresh = np.diff(hashes[places] + words.text[places].astype(np.uint64), prepend=np.uint64(0)) != 0
-    laps = (places - np.maximum.accumulate(np.where(fresh, places, 0))) // window
-    places = places[fresh | (np.diff(laps, prepend=0) != 0)]
-    return places, hashes[places]
-
-
-def _seeds(texts: DataFrame, window: int) -> DataFrame:
-    """``seed``, ``doc_id`` and ``start``. A seed that recurs in a text is also listed under its repeat's number."""
-
-    def pick(rows):
-        words = TextBlock(rows["text"], lower=True).words()
-        places, seeds = _minimisers(words, window)
-        in_text = seeds + mix(words.text[places].astype(np.uint64))
-        _, alike, times = np.unique(in_text, return_inverse=True, return_counts=True)
-        nth = np.empty(len(seeds), np.int64)
-        nth[np.argsort(alike, kind="stable")] = places_in(times)
-        again = nth > 0
-        places, seeds = np.append(places, places[again]), np.append(seeds, at_place(seeds[again], nth[again]))
-        row = words.text[places]
-        return seeds.view(np.int64), rows["doc_id"].take(row), places - words.bounds[row]
-
-    return map_blocks(texts, pick, "seed long, doc_id long, start int")
-
-
-def _anchors(hits: DataFrame) -> DataFrame:
-    """Per pair of documents, the places of their shared seeds. The list is bounded by the document's length."""
-    outer = {end: F.min(F.when(F.col("doc_id") == F.col(end), F.col("start"))) for end in ("first", "last")}
-    places = summarise(hits, "seed", first_start=outer["first"], last_start=outer["last"])
-    partners = (F.struct(F.col(end).alias("other_id"), F.col(f"{end}_start").alias("other_start")) for end in outer)
-    pairs = hits.join(places, "seed").select("doc_id", "start", "first", "last", F.inline(F.array(*partners)))
-    # The last holder meets the first one, so the first need not meet the last.
-    pairs = pairs.where("doc_id != other_id AND NOT (doc_id = first AND other_id = last)")
-    anchors = pairs.groupBy("doc_id", "other_id").agg(F.collect_set(F.struct("start", "other_start")).alias("anchors"))
-    return anchors.where(F.size("anchors") > 1)
-
-
-def _chain(anchors: DataFrame, width: int, reach: int, min_matched: int, margin: int) -> DataFrame:
-    """One row per chain of ``min_matched`` words: where its matches begin, and the pages it needs of both texts."""
-    lists = ", ".join(f"{name} array<int>" for name in ("starts", "other_starts", "pages", "other_pages"))
-    schema = f"doc_id long, other_id long, {lists}"
-    build = batch_builder(schema)
-
-    def pages(start, end):
-        return range(max(start - margin, 0) // PAGE_WORDS, (end + margin) // PAGE_WORDS + 1)
-
-    def chain(batches):
-        for batch in batches:
-            starts, other_starts = (side.to_numpy().astype(np.int64) for side in batch["anchors"].values.flatten())
-            bounds, rows = batch["anchors"].offsets.to_numpy(), []
-            for *ids, low, high in zip(batch["doc_id"].tolist(), batch["other_id"].tolist(), bounds, bounds[1:]):
-                matches = merge_seeds(starts[low:high], other_starts[low:high], width, reach)
-                for found in chain_matches(matches):
-                    if sum(match.length for match in found) >= min_matched:
-                        places = [match.start for match in found], [match.other_start for match in found]
-                        needed = pages(found[0].start, found[-1].end), pages(found[0].other_start, found[-1].other_end)
-                        rows.append((*ids, *places, *map(list, needed)))
-            if rows:
-                yield build(list(zip(*rows)))
-
-    return anchors.mapInArrow(chain, schema)
-
-
-def _with_words(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
-    """Add ``fetched``, the chain's pages of word hashes. Only pages that some chain needs leave their text."""
-    chains = chains.withColumn("chain", F.xxhash64("doc_id", "other_id", "starts", "other_starts"))
-    sides = [
-        chains.select("chain", F.lit(side).alias("side"), F.col(holder).alias("doc_id"), F.explode(pages).alias("page"))
-        for side, (holder, pages) in enumerate([("doc_id", "pages"), ("other_id", "other_pages")])
-    ]
-    needs = sides[0].union(sides[1])
-    wanted = materialize(needs.groupBy("doc_id").agg(F.collect_set("page").alias("pages")), scratch)
+def seed_chains(texts: DataFrame, seeding: Seeding, scratch: str) -> DataFrame:
+    """Per ``doc_id`` its ``chains`` of matches with earlier documents. Their number is bounded by its length."""
+
+    def note_short_hits(bundle: Bundle, hits: Hits) -> list:
+        shared = np.packbits(covered(hits.places, hits.places + 1, len(bundle.words)))
+        return [[bundle.row["bundle"]], [shared.tobytes()], [seeding.matches(bundle, hits).to_bytes()]]
+
+    def long_seeds(bundle: Bundle) -> Seeds:
+        shared = np.unpackbits(np.frombuffer(bundle.row["shared"], np.uint8), count=len(bundle.words)).view(bool)
+        return seeding.long(bundle, shared, Matches.from_bytes(bundle.row["matches"]))
+
+    def chain_all_hits(bundle: Bundle, hits: Hits) -> list:
+        chains, matches = defaultdict(list), seeding.matches(bundle, hits, Matches.from_bytes(bundle.row["matches"]))
+        for text, chain in _chains(bundle, matches, seeding):
+            chains[text].append(chain)
+        return [bundle.doc_ids[list(chains)], list(chains.values())]
+
+    with scratch_folder(texts.sparkSession, "bundles") as brief:
+        bundles = bundled(texts, brief)
+        join = SeedJoin(bundles)
+        noted = join.meet(bundles, seeding.short, note_short_hits, "bundle long, shared binary, matches binary", brief)
+        chains = join.meet(bundles.join(noted.hint("merge"), "bundle"), long_seeds, chain_all_hits, _CHAINS, brief)
+        return materialize(chains.distinct(), scratch)
+
+
+def _chains(bundle: Bundle, matches: Matches, seeding: Seeding) -> Iterator[tuple[int, tuple]]:
+    """The number of a text with each of its chains, which names the pages that a passage through it could need."""
+    columns = bundle.text[matches.places], matches.other_ids, bundle.start[matches.places], *matches[3:], matches.lengths
+    for (text, other_id), rows in groupby(sorted(zip(*(column.tolist() for column in columns))), itemgetter(0, 1)):
+        support = {Match(a, a + length, b, b + length): words for _, _, a, b, words, length in rows}
+        for chain in chain_matches(list(support)):
+            if sum(map(support.get, chain)) >= seeding.min_support:
+                low, high = chain[0].other_start, chain[-1].other_end
+                margin = max(seeding.min_words - (high - low), 0) + seeding.edits + _LOOKAHEAD
+                pages = max(low - margin, 0) // PAGE_WORDS, (high + margin) // PAGE_WORDS
+                yield text, (other_id, *pages, [(match.start, match.length, match.other_start) for match in chain])
+
+
+def _with_texts(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    """Add a document's own ``text``, and the ``pages`` of earlier ones. Only pages that a chain needs leave their text."""
+    of_chain = "transform(sequence(chain.first_page, chain.last_page), page -> struct(chain.other_id AS other_id, page))"
+    needs = chains.selectExpr("doc_id", f"inline(array_distinct(flatten(transform(chains, chain -> {of_chain}))))")
+    wanted = needs.groupBy(F.col("other_id").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
 
     def read(rows):
-        words = TextBlock(rows["text"], lower=True).words()
-        hashes, pages = words.hashes.astype(np.uint32), rows["pages"].flatten()
-        row = np.repeat(np.arange(len(rows)), rows["pages"].value_lengths().to_numpy())
-        starts = words.bounds[row] + pages.to_numpy() * PAGE_WORDS
-        ends = np.minimum(starts + PAGE_WORDS, words.bounds[row + 1])
-        return rows["doc_id"].take(row), pages, [hashes[start:end].tobytes() for start, end in zip(starts, ends)]
-
-    pages = map_blocks(join_wide(texts, wanted, "doc_id"), read, "doc_id long, page int, words binary")
-    fetched = needs.join(pages, ["doc_id", "page"]).groupBy("chain")
-    fetched = fetched.agg(F.sort_array(F.collect_set(F.struct("side", "page", "words"))).alias("fetched"))
-    return chains.join(fetched, "chain")
-
-
-def _align(chains: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Each aligned passage, once from the side of either document."""
-    schema = "doc_id long, start int, end int, other_id long, identity double"
-    build = batch_builder(schema)
-
-    def passages(chain):
-        words, other = (
-            np.frombuffer(b"".join(page["words"] for page in chain["fetched"] if page["side"] == side), np.uint32)
-            for side in (0, 1)
-        )
-        origin, other_origin = chain["pages"][0] * PAGE_WORDS, chain["other_pages"][0] * PAGE_WORDS
-        anchors = [(a - origin, b - other_origin) for a, b in zip(chain["starts"], chain["other_starts"])]
-        doc_id, other_id = chain["doc_id"], chain["other_id"]
-        for found in align_chain(words, other, anchors, min_words, min_identity):
-            identity = 1 - found.edits / found.length
-            yield doc_id, origin + found.start, origin + found.end, other_id, identity
-            yield other_id, other_origin + found.other_start, other_origin + found.other_end, doc_id, identity
-
-    def align(batches):
-        for batch in batches:
-            parts = pa.Table.from_batches([batch]).to_batches(256)
-            if rows := [passage for part in parts for chain in part.to_pylist() for passage in passages(chain)]:
-                yield build(list(zip(*rows)))
-
-    return chains.mapInArrow(align, schema)
+        codes, row, pages = word_codes(rows["text"]), rows["pages"].value_parent_indices(), rows["pages"].flatten()
+        packed = [pack([words], [WORD_BYTES]) for words in codes]
+        words = [packed[n][page * PAGE_WORDS :][:PAGE_WORDS].tobytes() for n, page in zip(row.tolist(), pages.tolist())]
+        return rows["doc_id"].take(row), pages, words
+
+    sources = join_wide(texts, materialize(wanted, scratch), "doc_id")
+    fetched = needs.join(map_blocks(sources, read, "other_id long, page int, words binary").hint("merge"), ["other_id", "page"])
+    fetched = fetched.groupBy("doc_id").agg(F.collect_list(F.struct("other_id", "page", "words")).alias("pages"))
+    return join_wide(texts, chains, "doc_id").join(fetched.hint("merge"), "doc_id")
+
+
+def _align(rows: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Per document what was ``aligned``, and its ``chains`` again, with more pages, if some alignment needs them."""
+
+    def align_text(words: np.ndarray, chains: list[dict], fetched: list[dict]) -> tuple[list | None, list]:
+        pages = dict(sorted(((page["other_id"], page["page"]), page["words"]) for page in fetched))
+        explained, aligned, complete = np.zeros(len(words), bool), [], True
+        for chain in sorted(chains, key=lambda chain: -sum(match["length"] for match in chain["matches"])):
+            other_id, first, last, matches = chain.values()
+            (other,) = unpack(b"".join(pages[other_id, page] for page in range(first, last + 1)), [WORD_BYTES])
+            origin, n_pages = first * PAGE_WORDS, last + 1 - first
+            matches = [Match(a, a + n, b - origin, b - origin + n) for a, n, b in map(dict.values, matches)]
+            for found in align_chain(words, other, matches, explained, min_words, min_identity):
+                there = origin + found.other_start, origin + found.other_end
+                aligned.append((found.start, found.end, other_id, *there, 1 - found.edits / found.length))
+                if first and found.other_start < _LOOKAHEAD or found.other_end > n_pages * PAGE_WORDS - _LOOKAHEAD:
+                    chain.update(first_page=max(first - 16 * n_pages, 0), last_page=last + 16 * n_pages)
+                    complete = False
+        return None if complete else chains, aligned
+
+    def align(block):
+        results = map(align_text, word_codes(block["text"]), block["chains"].to_pylist(), block["pages"].to_pylist())
+        return block["doc_id"], *zip(*results)
+
+    return map_blocks(rows, align, f"{_CHAINS}, {_ALIGNED}")

@@ -1,11 +1,14 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from stowhouse.llm import seed_join
 from stowhouse.llm.chaining import GAP_COST, Match, chain_matches
-from stowhouse.llm.passages import find_shared_passages, remove_shared_passages
+from stowhouse.llm.passages import find_shared_passages, remove_shared_passages, seed_chains
 from stowhouse.llm.queries import documents_without_repeated_passages, read_table
+from stowhouse.llm.seeds import Seeding
 from tests.llm.support import by_id, documents, edited, odd_rows, prose, words_of
 from tests.support import bag
 
@@ -124,6 +127,74 @@ def test_no_repeat_survives_among_texts_made_of_common_sentences(spark):
         seen |= runs
 
 
+def copied_windows(texts, size=50, max_edits=10):
+    """Text and start of every window of ``size`` words that lies within ``max_edits`` of a stretch of an earlier text.
+
+    Every window is aligned with every text, by the bit-parallel edit distance of Myers.
+    """
+    places = [(n, start) for n, words in enumerate(texts) for start in range(len(words) - size + 1)]
+    windows, owners = np.array([texts[n][start : start + size] for n, start in places]), np.array(places)[:, 0]
+    masks = {word: (windows == word) @ (1 << np.arange(size)) for word in {word for words in texts for word in words}}
+    copied = np.zeros(len(places), bool)
+    for n, words in enumerate(texts):
+        rises, falls, distances = np.full(len(places), -1), np.zeros(len(places), int), np.full(len(places), size)
+        for word in words:
+            level = (((masks[word] & rises) + rises) ^ rises) | masks[word] | falls
+            up, down = falls | ~(level | rises), rises & level
+            distances += (up >> size - 1 & 1) - (down >> size - 1 & 1)
+            rises, falls = down << 1 | ~(level | up << 1), up << 1 & level
+            copied |= (distances <= max_edits) & (owners > n)
+    return [place for place, found in zip(places, copied) if found]
+
+
+@pytest.mark.parametrize("n_distinct", [7, 10, 500])
+def test_recall_against_the_alignment_of_all_pairs(spark, n_distinct):
+    # Among so few distinct words nearly every short seed has an earlier holder by chance, as in a huge corpus.
+    rng, vocabulary = random.Random(n_distinct), range(n_distinct)
+    texts = [rng.choices(vocabulary, k=100) for _ in range(100)]
+    for source in rng.sample(texts, 80):
+        # Made-up damage: words are replaced, lost and inserted.
+        copy = source[rng.randint(0, 20) : rng.randint(78, 100)]
+        for _ in range(rng.randint(len(copy) // 10, len(copy) // 5)):
+            place = rng.randrange(1, len(copy) - 1)
+            copy[place : place + 1] = rng.choice([[], rng.choices(vocabulary), [*rng.choices(vocabulary), copy[place]]])
+        texts.append([*rng.choices(vocabulary, k=10), *copy, *rng.choices(vocabulary, k=10)])
+    found = by_id(remove_shared_passages(documents(spark, [(n, joined(map(str, words))) for n, words in enumerate(texts)])))
+    expected = copied_windows(texts)
+    caught = [(n, start) for n, start in expected if any(p.start <= start + 25 < p.end for p in found[n].passages)]
+    assert len(caught) >= 0.95 * len(expected) and len(dict(caught)) >= 0.95 * len(dict(expected)) > 70
+    assert {n for n, row in found.items() if row.n_removed_words} <= set(dict(expected))
+
+
+def test_chains_grow_linearly_among_texts_of_stock_sentences(spark, tmp_path):
+    rng, stock = random.Random(0), [fenced(n, 12) for n in range(40)]
+    rows = [(n, joined(fenced("opening", 9), *rng.sample(stock, 3), fenced("closing", 9))) for n in range(1600)]
+
+    def chains_per_text(n_texts):
+        chains = seed_chains(documents(spark, rows[:n_texts]).select("doc_id", "text"), Seeding(50, 0.8), str(tmp_path))
+        return chains.selectExpr("sum(size(chains))").first()[0] / n_texts
+
+    assert chains_per_text(1600) < 1.5 * chains_per_text(400) < 20
+
+
+def test_an_alignment_follows_a_passage_far_beyond_its_seeds(spark):
+    passage = fenced("passage", 1000)
+    # Made-up damage that leaves no seed whole in the first and the last 300 words.
+    copy = [f"edit{n}" if n % 4 == 3 and not 300 <= n < 700 else word for n, word in enumerate(passage[:-1])]
+    found = find_shared_passages(documents(spark, [(1, joined(passage)), (2, joined(copy))]))
+    assert bag(found.select("doc_id", "start", "end")) == bag([(1, 0, 999), (2, 0, 999)])
+
+
+def test_bundles_ranges_and_extreme_ids_do_not_show(spark, monkeypatch):
+    monkeypatch.setattr("stowhouse.llm.textblocks.BLOCK_BYTES", 2000)
+    monkeypatch.setattr(seed_join, "BUNDLE_WORDS", 300)
+    monkeypatch.setattr(seed_join, "RANGE_SEEDS", 100)
+    ids = [-(2**63), *range(-9, 9), 2**63 - 1]
+    rows = [(doc_id, joined(fenced(doc_id, 70), prose(f"passage{n % 2}", 60))) for n, doc_id in enumerate(ids)]
+    found = by_id(remove_shared_passages(documents(spark, rows[::-1])))
+    assert [found[doc_id].n_removed_words for doc_id in ids] == [0, 0] + [60] * 18
+
+
 def test_the_sample_against_all_windows_of_fifty_words(spark, sample_dir):
     holders = defaultdict(set)
     for row in read_table(spark, sample_dir, "documents").collect():
