@@ -1,6 +1,6 @@
-"""Joins on keys in which null is a value."""
+"""Helpers for joins."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     other = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quote(key)} <=> {quote(name)}" for key, name in other.items())
     return left.join(right.withColumnsRenamed(other), F.expr(condition), how).drop(*other.values())
+
+
+def require_distinct_names(ours: Collection[str], theirs: Collection[str]) -> None:
+    """Raise ``ValueError`` if the two sides of a join would bring a column of the same name."""
+    if clashing := {name.lower() for name in ours} & {name.lower() for name in theirs}:
+        raise ValueError(f"both sides have the columns {sorted(clashing)}; rename them on one side")
