@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, count, takewhile
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -22,11 +24,20 @@ log = logging.getLogger(__name__)
 
 # The file in a managed table's folder that holds its declaration and identity. It goes when the table is dropped.
 DECLARATION_FILE = "_table.json"
+# A changed declaration is a further file, so that a stop can never leave half of one. The last in order holds.
+_LATER_DECLARATION = "_table_{:06}.json"
 
 # Adopting a folder points the database elsewhere for a moment, during which no other table may be declared.
 _DECLARING = threading.RLock()
 
 
+class Bucketing(NamedTuple):
+    """Rows are kept in so many ``buckets`` by a hash of ``key``, and sorted by it within each file."""
+
+    key: str
+    buckets: int
+
+
 @dataclass(frozen=True)
 class Table:
     """What the catalog knows about a table. ``kind`` is MANAGED, EXTERNAL or VIEW."""
@@ -38,11 +49,13 @@ class Table:
     partition_by: tuple[str, ...]
     is_parquet: bool
     compression: str
+    bucketing: Bucketing | None
 
 
 def describe(spark: SparkSession, table: str) -> Table:
     """Look a table up in the catalog."""
     found = json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_table(table)} AS JSON").collect()[0][0])
+    by_one_key = len(found.get("bucket_columns", ())) == 1
     return Table(
         name=table,
         kind=found["type"],
@@ -51,6 +64,7 @@ def describe(spark: SparkSession, table: str) -> Table:
         partition_by=tuple(found.get("partition_columns", ())),
         is_parquet="parquet" in f"{found.get('provider')} {found.get('serde_library')}".lower(),
         compression=found.get("storage_properties", {}).get("compression", "snappy"),
+        bucketing=Bucketing(*found["bucket_columns"], int(found["num_buckets"])) if by_one_key else None,
     )
 
 
@@ -120,11 +134,16 @@ def using_database(spark: SparkSession, name: str) -> Iterator[None]:
         spark.catalog.setCurrentDatabase(earlier)
 
 
-def _declaration(table: str, schema: StructType, partition_by: Sequence[str], compression: str) -> str:
+def _declaration(
+    table: str, schema: StructType, partition_by: Sequence[str], compression: str, bucketing: Sequence | None = None
+) -> str:
     if not compression.replace("_", "").isalnum():
         raise ValueError(f"not a compression codec: {compression!r}")
     columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+    if bucketing:
+        key, buckets = quote(bucketing[0]), int(bucketing[1])
+        layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
     return (
         f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({columns}) "
         f"USING PARQUET OPTIONS (compression '{compression}') {layout}"
@@ -138,6 +157,7 @@ def create_table(
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
     identity: str | None = None,
+    bucketing: Bucketing | None = None,
 ) -> bool:
     """Declare a Parquet table whose files the warehouse owns, unless it exists. Returns whether it is new.
 
@@ -150,7 +170,7 @@ def create_table(
             return False
         folder = default_folder(spark, table)
         try:
-            spark.sql(_declaration(table, schema, partition_by, compression))
+            spark.sql(_declaration(table, schema, partition_by, compression, bucketing))
         except PySparkException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS" or has_metastore(spark):
                 raise
@@ -159,14 +179,34 @@ def create_table(
                 attach_table(spark, table, folder, schema, partition_by, compression)
             return False
     declared = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "compression": compression}
-    declared["identity"] = uuid.uuid4().hex if identity is None else identity
+    declared |= {"bucketing": bucketing, "identity": uuid.uuid4().hex if identity is None else identity}
     Storage(spark, folder).write_text(f"{folder}/{DECLARATION_FILE}", json.dumps(declared))
     return True
 
 
 def _stored_declaration(spark: SparkSession, folder: str) -> dict:
-    storage, path = Storage(spark, folder), f"{folder}/{DECLARATION_FILE}"
-    return json.loads(storage.read_text(path) or "{}") if storage.exists(path) else {}
+    storage = Storage(spark, folder)
+    paths = _declaration_files(storage, folder)
+    return json.loads(storage.read_text(paths[-1]) or "{}") if paths else {}
+
+
+def _declaration_files(storage: Storage, folder: str) -> list[str]:
+    names = chain([DECLARATION_FILE], map(_LATER_DECLARATION.format, count(1)))
+    return list(takewhile(storage.exists, (f"{folder}/{name}" for name in names)))
+
+
+def redeclare(spark: SparkSession, table: Table, schema: StructType) -> None:
+    """Give a table another ``schema``, first in its stored declaration and then in the catalog. No data file changes."""
+    if declared := _stored_declaration(spark, table.location):
+        storage, draft = Storage(spark, table.location), f"{table.location}/_draft-{uuid.uuid4().hex}.json"
+        storage.write_text(draft, json.dumps(declared | {"schema": schema.jsonValue()}))
+        number = len(_declaration_files(storage, table.location))
+        storage.move(draft, f"{table.location}/{_LATER_DECLARATION.format(number)}")
+    # SQL can add a column to a Parquet table, but has no statement that changes the type of one.
+    session = spark._jsparkSession
+    identifier = session.sessionState().sqlParser().parseTableIdentifier(quote_table(table.name))
+    session.sessionState().catalog().alterTableSchema(identifier, session.parseDataType(schema.json()))
+    spark.catalog.refreshTable(quote_table(table.name))
 
 
 def table_identity(spark: SparkSession, table: Table) -> str:
@@ -192,7 +232,7 @@ def find_table(spark: SparkSession, table: str) -> bool:
         with scratch_folder(spark, "adoption") as empty:
             _declare_at(spark, f"ALTER DATABASE {database} SET", empty)
             try:
-                spark.sql(_declaration(table, schema, keys, declared["compression"]))
+                spark.sql(_declaration(table, schema, keys, declared["compression"], declared.get("bucketing")))
                 _declare_at(spark, f"ALTER TABLE {quote_table(table)} SET", folder)
             finally:
                 _declare_at(spark, f"ALTER DATABASE {database} SET", folder.rpartition("/")[0])

@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from stowhouse.functions.names import quote, quote_table
 from stowhouse.functions.partition_keys import Partition
+from stowhouse.operators.skew import crowded_keys, is_among
 from stowhouse.schemas import column_types, require_columns
 from stowhouse.session import session_settings
+from stowhouse.warehouse.catalog import Bucketing
 from stowhouse.warehouse.partitions import partition_sizes
 
 # The scope of an overwrite is a session setting, which one thread must not change under another.
@@ -31,12 +33,19 @@ def plan_write(df: DataFrame, keys: Sequence[str], max_partitions: int) -> dict[
     return partition_sizes(df, keys, max_partitions) if keys else {}
 
 
-def spread(df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int]) -> DataFrame:
+def spread(
+    df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int], bucketing: Bucketing | None = None
+) -> DataFrame:
     """Arrange rows so that a partitioned write makes few files and overloads no task.
 
     Adaptive execution cuts the shuffle into even pieces: small partitions share a task, and a hot one is
-    split over several.
+    split over several. With ``bucketing`` each task writes one bucket, and all share the rows of a crowded key.
     """
+    if bucketing:
+        key, crowded = F.col(quote(bucketing.key)), crowded_keys(df, *bucketing)
+        shared = is_among(key, crowded) | (key.isNull() & F.lit(None in crowded))
+        task = F.when(shared, F.spark_partition_id()).otherwise(F.hash(key))
+        return df.repartitionById(bucketing.buckets, F.pmod(task, F.lit(bucketing.buckets)))
     return df.hint("rebalance", 4 * len(sizes), *(F.col(quote(key)) for key in keys)) if len(sizes) > 1 else df
 
 

@@ -19,6 +19,7 @@ from stowhouse.functions.names import quote_table
 from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition
 from stowhouse.sources.storage import Storage
 from stowhouse.warehouse.catalog import (
+    Bucketing,
     Table,
     attach_table,
     create_table,
@@ -47,10 +48,15 @@ def open_table(spark: SparkSession, table: str) -> Table:
 
 
 def create_empty_table(
-    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str], compression: str
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    compression: str,
+    bucketing: Bucketing | None = None,
 ) -> bool:
     """Declare a table unless it exists. Returns whether it is new, with no rows from an interrupted rewrite."""
-    is_new = create_table(spark, table, schema, partition_by, compression)
+    is_new = create_table(spark, table, schema, partition_by, compression, bucketing=bucketing)
     return not finish_rewrite(spark, table) and is_new
 
 
@@ -60,6 +66,7 @@ def replace_table(
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
     max_partitions: int = MAX_PARTITIONS,
+    bucketing: Bucketing | None = None,
 ) -> None:
     """Make ``df`` the whole content of ``table``, which is created if absent.
 
@@ -69,27 +76,27 @@ def replace_table(
     spark = df.sparkSession
     finish_rewrite(spark, table)
     sizes = plan_write(df, partition_by, max_partitions)
-    rows = spread(df, partition_by, sizes)
+    rows = spread(df, partition_by, sizes, bucketing)
 
     def fill(empty_table: str) -> None:
         insert(conform(rows, read_table(spark, empty_table).schema, table), empty_table)
 
-    if create_empty_table(spark, table, df.schema, partition_by, compression):
+    if create_empty_table(spark, table, df.schema, partition_by, compression, bucketing):
         fill(table)
         return
     found = describe(spark, table)
-    _require_replaceable(found, df, partition_by)
+    _require_replaceable(found, df, partition_by, bucketing)
     with _draft(spark, table, _NEXT) as draft:
-        create_table(spark, draft, df.schema, partition_by, compression, table_identity(spark, found))
+        create_table(spark, draft, df.schema, partition_by, compression, table_identity(spark, found), bucketing)
         fill(draft)
     finish_rewrite(spark, table)
 
 
 def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a table's rows by ``change(rows)``, keeping its columns, partitioning and compression."""
+    """Replace a table's rows by ``change(rows)``, keeping its columns, partitions, buckets and compression."""
     found = open_table(spark, table)
     rows = conform(change(read_table(spark, table)), found.schema, table)
-    replace_table(rows, table, found.partition_by, found.compression)
+    replace_table(rows, table, found.partition_by, found.compression, bucketing=found.bucketing)
 
 
 def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
@@ -131,13 +138,15 @@ def _attach_forgotten_change(spark: SparkSession, table: str) -> None:
         attach_table(spark, table + _PATCH, folder + _PATCH, spark.read.parquet(folder + _PATCH).schema)
 
 
-def _require_replaceable(table: Table, df: DataFrame, partition_by: Sequence[str]) -> None:
+def _require_replaceable(table: Table, df: DataFrame, partition_by: Sequence[str], bucketing: Bucketing | None) -> None:
     if table.kind == "VIEW":
         raise WarehouseError(f"{table.name} is a view")
     if table.kind != "MANAGED":
         conform(df, table.schema, table.name)
         if tuple(partition_by) != table.partition_by:
             raise SchemaMismatch(f"{table.name} is partitioned by {table.partition_by}")
+        if bucketing != table.bucketing:
+            raise SchemaMismatch(f"{table.name} is external and keeps its arrangement ({table.bucketing})")
 
 
 def _draft_suffix() -> str:

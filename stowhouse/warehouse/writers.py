@@ -21,7 +21,7 @@ from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, as_sto
 from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import Storage, literal_path
-from stowhouse.warehouse.catalog import Table, read_table, table_identity
+from stowhouse.warehouse.catalog import Bucketing, Table, drop_table, read_table, table_identity
 from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import create_empty_table, open_table
@@ -37,14 +37,15 @@ def save_table(
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
     max_partitions: int = MAX_PARTITIONS,
+    bucketing: Bucketing | None = None,
 ) -> None:
     """Store ``df`` as a new table that takes its columns from the rows. The name must be free."""
     spark = df.sparkSession
     sizes = plan_write(df, partition_by, max_partitions)
-    if not create_empty_table(spark, table, df.schema, partition_by, compression):
+    if not create_empty_table(spark, table, df.schema, partition_by, compression, bucketing):
         raise WarehouseError(f"{table} already exists")
     rows = conform(df, read_table(spark, table).schema, table)
-    insert(spread(rows, partition_by, sizes), table)
+    insert(spread(rows, partition_by, sizes, bucketing), table)
 
 
 def save_folder(
@@ -66,7 +67,7 @@ def append(df: DataFrame, table: str, *, verify: bool = False, max_partitions: i
     keys = found.partition_by
     sent = partition_sizes(rows, keys, max_partitions) if keys or verify else {}
     before = _stored_sizes(spark, found, sent) if verify else None
-    insert(spread(rows, keys, sent), table)
+    insert(spread(rows, keys, sent, found.bucketing), table)
     if verify:
         grown = _stored_sizes(spark, found, sent)
         grown.subtract(before)
@@ -107,7 +108,7 @@ def overwrite_partitions(df: DataFrame, table: str, max_partitions: int = MAX_PA
     rows = conform(df, found.schema, table)
     sizes = partition_sizes(rows, found.partition_by, max_partitions)
     if sizes:
-        insert(spread(rows, found.partition_by, sizes), table, overwrite="partitions")
+        insert(spread(rows, found.partition_by, sizes, found.bucketing), table, overwrite="partitions")
     return list(sizes)
 
 
@@ -130,8 +131,7 @@ def append_once(
         raise WarehouseError(f"{table} is not stored as Parquet")
     rows = conform(df, found.schema, table)
     keys = found.partition_by
-    database_folder, _, table_folder = found.location.rpartition("/")
-    load = f"{database_folder}/_loads/{table_folder}{table_identity(spark, found)}/load-{escape_url(load_id, safe='')}"
+    load = _load_folder(spark, found, load_id)
     storage = Storage(spark, load)
 
     complete = storage.find(load, f"attempt-*/{_COMPLETE}")
@@ -141,7 +141,7 @@ def append_once(
     else:
         attempt = f"{load}/attempt-{uuid.uuid4().hex}"
         sizes = plan_write(rows, keys, max_partitions)
-        spread(rows, keys, sizes).write.parquet(attempt, partitionBy=list(keys), compression=found.compression)
+        _write_like(spread(rows, keys, sizes, found.bucketing), found, attempt)
         if verify:
             written = read_parquet(spark, literal_path(attempt), found.schema)
             require_same_rows(as_stored(rows, keys), written, f"load {load_id} of {table}")
@@ -154,3 +154,26 @@ def append_once(
     storage.move_all({f"{attempt}/{file}": f"{found.location}/{file}" for file in waiting})
     spark.catalog.refreshTable(quote_table(table))
     return not complete
+
+
+def is_committed(spark: SparkSession, table: str, load_id: str) -> bool:
+    """Whether ``append_once`` has written a load in full, so that repeating it needs none of its rows."""
+    load = _load_folder(spark, open_table(spark, table), load_id)
+    return bool(Storage(spark, load).find(load, f"attempt-*/{_COMPLETE}"))
+
+
+def _load_folder(spark: SparkSession, table: Table, load_id: str) -> str:
+    database_folder, _, table_folder = table.location.rpartition("/")
+    return f"{database_folder}/_loads/{table_folder}{table_identity(spark, table)}/load-{escape_url(load_id, safe='')}"
+
+
+def _write_like(rows: DataFrame, table: Table, folder: str) -> None:
+    """Write files to a new folder that are fit to be moved into ``table``."""
+    writer = rows.write.format("parquet").partitionBy(*table.partition_by).option("compression", table.compression)
+    if table.bucketing is None:
+        writer.save(folder)
+        return
+    # Spark writes buckets only for a table. An external one leaves its files when it is dropped.
+    (key, buckets), stand_in = table.bucketing, f"{table.name}__draft_{uuid.uuid4().hex[:8]}"
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(quote_table(stand_in), path=folder)
+    drop_table(rows.sparkSession, stand_in)
