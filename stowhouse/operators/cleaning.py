@@ -60,3 +60,8 @@ def flag_text_people(text: DataFrame) -> DataFrame:
 def cast_text_people(text: DataFrame) -> DataFrame:
     """Give all-text records the warehouse's types; a blank or bad id or salary becomes null."""
     return text.withColumns(_typed_values())
+
+
+def lacks_contact() -> Column:
+    """Whether a person's first name, last name or email is null or empty; never null itself."""
+    return F.least(*(F.coalesce(F.length(name), F.lit(0)) for name in ("first_name", "last_name", "email"))) == 0

@@ -11,14 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowhouse.queries import loads, quality, salary, staff, streams, tables
+from stowhouse.queries import history, loads, quality, salary, staff, streams, tables
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's query modules, by name."""
     return {
         name: function
-        for module in (salary, staff, loads, tables, quality, streams)
+        for module in (salary, staff, loads, tables, quality, history, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowhouse.functions.text import unescape_path
 from stowhouse.operators.cleaning import cast_text_people
 from stowhouse.operators.layout import read_sorted, write_sorted
 from stowhouse.plans import loading
@@ -20,7 +21,9 @@ from stowhouse.warehouse.writers import append, append_to_partition, overwrite_p
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes of every file in the landing folder."""
-    return landing_manifest(spark, Workspace(spark, data_dir).land_people())
+    manifest = landing_manifest(spark, Workspace(spark, data_dir).land_people())
+    # Landing escapes the characters that a file's name cannot have.
+    return manifest.withColumn("file_name", unescape_path("file_name"))
 
 
 def load_and_partition_people(spark: SparkSession, data_dir: str) -> DataFrame:

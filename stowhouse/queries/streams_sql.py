@@ -32,3 +32,27 @@ FROM (SELECT * FROM people_landing WHERE id IS NOT NULL
       QUALIFY lag(struct_pack({PERSON})) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no)
               IS DISTINCT FROM struct_pack({PERSON}))
 WINDOW arrival AS (PARTITION BY id ORDER BY file_time, file_name, row_no)"""
+
+STREAM_DELIVERY_BURSTS = """
+WITH moments AS (
+    SELECT file_time, coalesce(file_time > lag(file_time) OVER (ORDER BY file_time) + INTERVAL 12 HOUR, true) AS opens
+    FROM (SELECT DISTINCT file_time FROM people_landing))
+SELECT min(file_time) AS burst_start, max(file_time) AS burst_end, count(DISTINCT file_name) AS file_count,
+       count(*) AS row_count
+FROM people_landing JOIN (SELECT file_time, sum(opens::INT) OVER (ORDER BY file_time) AS burst FROM moments) USING (file_time)
+GROUP BY burst"""
+
+STREAM_SILENT_FEEDS = """
+SELECT country, file_time AS last_seen, lead(file_time) OVER (PARTITION BY country ORDER BY file_time) AS resumed_at
+FROM (SELECT DISTINCT country, file_time FROM people_landing WHERE country IS NOT NULL)
+QUALIFY coalesce(resumed_at, (SELECT max(file_time) FROM people_landing)) > last_seen + INTERVAL 24 HOUR"""
+
+STREAM_MATCH_CORRECTIONS = """
+WITH feeds AS (
+    SELECT *, coalesce(first_name <> '' AND last_name <> '' AND email <> '', false) AS is_complete FROM people_landing)
+SELECT early.file_name, early.row_no, early.id, count(later.id) AS correction_count,
+       first(later.file_name ORDER BY later.file_time, later.file_name, later.row_no) AS correction_file,
+       first(later.row_no ORDER BY later.file_time, later.file_name, later.row_no) AS correction_row_no
+FROM (FROM feeds WHERE NOT is_complete) early LEFT JOIN (FROM feeds WHERE is_complete) later
+  ON early.id = later.id AND later.file_time BETWEEN early.file_time AND early.file_time + INTERVAL 168 HOUR
+GROUP BY early.file_name, early.row_no, early.id"""

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stowhouse.schemas import EMPLOYEES, LANDED_PEOPLE, MONTH_KEYS, PEOPLE, RAW_LINES, TEXT_PEOPLE
-from stowhouse.sources.landing import land, replay, stream_files, stream_landing
+from stowhouse.sources.landing import AT_ONCE, deliver, in_order_of_time, land, replay, stream_files, stream_landing
 from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import new_folder
 from stowhouse.warehouse.catalog import attach_table, create_database, read_table
@@ -86,7 +86,12 @@ class Workspace:
         for _ in replay(self.dataset("people_landing"), self.path("landing"), DELIVERIES):
             yield stream_landing(self.spark, self.path("landing"), PEOPLE)
 
+    def timely_arrivals(self, landed: DataFrame, folder: str) -> Iterator[DataFrame]:
+        """Deliver landed person rows to a folder in order of their time, yielding its stream after each delivery."""
+        for _ in deliver(landed, self.path(folder), in_order_of_time(landed, DELIVERIES), DELIVERIES):
+            yield stream_landing(self.spark, self.path(folder), PEOPLE, AT_ONCE)
+
     def line_arrivals(self) -> Iterator[DataFrame]:
-        """The same for the files of ``employees_raw``."""
+        """``people_arrivals`` for the files of ``employees_raw``."""
         for _ in replay(self.dataset("employees_raw"), self.path("raw"), DELIVERIES):
             yield stream_files(self.spark, self.path("raw"), RAW_LINES)

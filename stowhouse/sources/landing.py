@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowhouse.functions.text import unescape_path
+from stowhouse.functions.times import local_time, micros
 from stowhouse.schemas import PROVENANCE
 from stowhouse.sources.parquet import read_all_files
 from stowhouse.sources.storage import Storage, list_files
 
 # A backlog is worked off in batches of this size, so that a restart repeats a bounded amount of work.
 BYTES_PER_BATCH = 512 * 1024**3
+# In its place: all that has arrived is one batch, for jobs that depend on the order of deliveries.
+AT_ONCE = 2**62
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 
-def _name_within(spark: SparkSession, folder: str, path: Column) -> Column:
+def name_within(spark: SparkSession, folder: str, path: Column) -> Column:
     """A file's path below ``folder``, so that equal names in two subfolders stay two files."""
     depth = len(re.sub(_SCHEME_AND_HOST, "", Storage(spark, folder).qualified(folder)).rstrip("/").split("/"))
     steps = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
@@ -33,9 +36,8 @@ def _name_within(spark: SparkSession, folder: str, path: Column) -> Column:
 
 def with_provenance(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """The provenance and the ``schema`` columns of rows that were read from files below ``folder``."""
-    stored_name = unescape_path(_name_within(files.sparkSession, folder, F.col("_metadata.file_path")))
-    micros = "unix_micros(_metadata.file_modification_time)"
-    written = F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')")
+    stored_name = unescape_path(name_within(files.sparkSession, folder, F.col("_metadata.file_path")))
+    written = local_time(F.unix_micros("_metadata.file_modification_time"))
     return files.select(
         F.coalesce("file_name", stored_name).alias("file_name"),
         F.coalesce("row_no", F.col("_metadata.row_index") + 1).alias("row_no"),
@@ -72,11 +74,11 @@ def stream_landing(
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``row_count`` and ``size_bytes`` of each stored file, including files without rows."""
-    rows = read_landing(spark, folder, StructType()).select("file_name", "_metadata.file_path")
-    counts = rows.groupBy("file_path").agg(F.min("file_name").alias("file_name"), F.count("*").alias("row_count"))
+    """``file_name``, ``row_count`` and ``size_bytes`` of each file, by its stored name and also if it has no rows."""
+    rows = read_landing(spark, folder, StructType()).select("_metadata.file_path")
+    counts = rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
     files = list_files(spark, folder).select("*", "_metadata.file_path").join(counts, "file_path", "left")
-    name = F.coalesce("file_name", _name_within(spark, folder, F.col("path"))).alias("file_name")
+    name = name_within(spark, folder, F.col("path")).alias("file_name")
     return files.select(name, F.coalesce("row_count", F.lit(0)).alias("row_count"), "size_bytes")
 
 
@@ -105,6 +107,27 @@ def land(archive: DataFrame, folder: str, carry_name: bool = True) -> None:
     list(replay(archive, folder, 1, carry_name))
 
 
+def deliver(archive: DataFrame, folder: str, delivery: Column, deliveries: int) -> Iterator[int]:
+    """Let archived rows arrive in ``folder`` by the number of their ``delivery``, from 0, and yield after each.
+
+    A delivery is a subfolder that appears at once. Its rows carry their provenance, so they need not be
+    brought together by file, and nothing is shuffled.
+    """
+    holding, storage = f"{folder}/_holding-{uuid.uuid4().hex}", Storage(archive.sparkSession, folder)
+    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(holding)
+    for number in range(deliveries):
+        if storage.exists(f"{holding}/delivery={number}"):
+            storage.move(f"{holding}/delivery={number}", f"{folder}/delivery-{number}")
+        yield number
+
+
+def in_order_of_time(archive: DataFrame, deliveries: int) -> Column:
+    """A ``delivery`` for each row, such that they follow each other in ``file_time`` and are about equally large."""
+    shares = F.lit([n / deliveries for n in range(1, deliveries)])
+    cuts = archive.agg(F.percentile_approx(micros("file_time"), shares)).first()[0] or []
+    return sum(((micros("file_time") > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def _landed_name(held: str) -> str:
     """The delivery's name, escaped where Spark would hide the file or read the name as a pattern."""
     name = unquote(held.partition("/")[0].removeprefix("delivery="))

@@ -1,11 +1,13 @@
 """Running a stream up to the present, with a checkpoint that lets the next run carry on."""
 
+import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stowhouse.session import forget_file_listings, session_settings, unset_only
+from stowhouse.sources.storage import Storage
 
 # For state that grows with the data: keep it on disk, and upload only its changes after each batch.
 LARGE_STATE = {
@@ -18,6 +20,13 @@ LARGE_STATE = {
 # For state of a few thousand groups: every state partition writes a file per batch, so have few of them.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
+# For a stream with a watermark. One watermark decides both what is late and what is closed, where Spark would
+# let the first lag a batch behind, and a run ends with an empty batch that acts on the last rows' times.
+EVENT_TIME = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
+
 type BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -53,3 +62,20 @@ def catch_up(
     finally:
         query.stop()
         forget_file_listings(spark)
+
+
+def batch_number(load_id: str) -> int:
+    """The number, from 0, of the batch that ``catch_up`` has given this name."""
+    return int(load_id.rpartition("-")[2])
+
+
+def batch_watermark(spark: SparkSession, checkpoint: str, load_id: str) -> int:
+    """The watermark under which a batch runs, in microseconds. Spark fixes it in the checkpoint beforehand."""
+    entry = Storage(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch_number(load_id)}")
+    return 1000 * json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+
+
+def last_batch(spark: SparkSession, checkpoint: str, finished: bool = True) -> int | None:
+    """The number of the last batch that a stream has ``finished``, or else begun; None if there is none."""
+    entries = Storage(spark, checkpoint).find(f"{checkpoint}/{'commits' if finished else 'offsets'}", "[0-9]*")
+    return max(map(int, filter(str.isdigit, entries)), default=None)

@@ -7,6 +7,7 @@ import pytest
 from stowhouse.errors import EmptySource
 from stowhouse.queries import (
     all_queries,
+    history_sql,
     loads_sql,
     quality_sql,
     salary_sql,
@@ -20,7 +21,7 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = all_queries()
 STATEMENTS = {
     name.lower(): statement
-    for module in (salary_sql, staff_sql, loads_sql, tables_sql, quality_sql, streams_sql)
+    for module in (salary_sql, staff_sql, loads_sql, tables_sql, quality_sql, history_sql, streams_sql)
     for name, statement in vars(module).items()
     if name.lower() in QUERIES
 }
@@ -28,6 +29,7 @@ STATEMENTS = {
 # Unrounded quotients and logarithms, in which two engines may differ in the last bits.
 INEXACT = {
     "gender_pay_gap": ("female_avg", "male_avg", "pay_ratio"),
+    "payroll_by_period": ("person_days", "avg_salary"),
     "landing_drift": ("distance",),
     "fit_salary_bands": ("lower_bound", "upper_bound", "centre"),
 }
