@@ -1,5 +1,8 @@
 """The standard wording by which common licences are declared, by SPDX identifier."""
 
+# What a text declares that reserves all rights and grants none.
+RESERVED = "LicenseRef-Proprietary"
+
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
     "as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
@@ -59,7 +62,7 @@ _NOTICES = [
         "was not distributed with this file, You can obtain one at",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
     *((spdx, _GNU.format(name=name, version=version)) for spdx, (name, version) in _GNU_NAMES.items()),
 ]
 

@@ -1,23 +1,31 @@
 """Licence scans: TF-IDF cosine to templates, then inheritance from the nearest folder with a licence file."""
 
+import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.llm.frames import summarise
-from stowhouse.llm.license_templates import TEMPLATES
+from stowhouse.llm.license_templates import RESERVED, TEMPLATES
 from stowhouse.llm.textblocks import Spans, TextBlock, byte_class, map_blocks, places_in, run_sums
 from stowhouse.sources.storage import materialize
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([.-][^/]*)?$"
-# A line belongs to a header if at least this share of its words occurs in the templates.
+# Neighbouring lines are also compared together if at least this share of their words occurs in the templates.
 HEADER_SHARE = 0.6
+# The cosine that an SPDX identifier must reach. One that merely resembles another names another licence.
+TAG_COSINE = 0.99
 
 _IN_TERM = byte_class(string.ascii_letters + string.digits, beyond_ascii=True)
+_SENTENCE_END = byte_class(".!?:")
+_TAG = r"(?i)SPDX-License-Identifier:([^\n]*)"
+# The identifiers of an SPDX expression, without the exception or the range of versions that may follow each.
+_IDENTIFIER = re.compile(r"(?i)([a-z0-9][\w.-]*?)(?:-only|-or-later)?(?![\w.-])\+?(?:\s+WITH\s+[\w.-]+)?")
 
 
 class TemplateIndex:
@@ -25,8 +33,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        block = TextBlock(pa.array([text for _, text in templates], pa.string()), lower=True)
-        words = block.words(_IN_TERM[block.data])
+        words = _words(pa.array([text for _, text in templates], pa.string()))[1]
         template, terms, frequencies = _term_frequencies(words, words.bounds[:-1], words.bounds[1:])
         self._words = np.unique(words.hashes)
         self._terms, term, self._n_postings = np.unique(terms, return_inverse=True, return_counts=True)
@@ -37,36 +44,65 @@ class TemplateIndex:
         order = np.argsort(term, kind="stable")
         self._first_posting = np.cumsum(self._n_postings) - self._n_postings
         self._template, self._weight = template[order], (weights / self._norms[template])[order]
-
-    def match(self, texts: pa.Array, whole: np.ndarray, threshold: float) -> tuple[list, list]:
-        """Per text the licence and its cosine, or None. The texts marked ``whole`` are also compared in full."""
-        block = TextBlock(texts, lower=True)
-        words = block.words(_IN_TERM[block.data])
-        starts, ends = self._headers(block, words)
-        whole = whole & (words.counts > 0)
-        starts, ends = np.append(starts, words.bounds[:-1][whole]), np.append(ends, words.bounds[1:][whole])
-        names, scores, strength = [None] * len(block), [None] * len(block), np.zeros(len(block))
-        for first in range(0, len(starts), 4096):
-            cosines = self._cosines(words, starts[first : first + 4096], ends[first : first + 4096])
-            for unit in np.flatnonzero(cosines.max(axis=1) >= threshold):
-                template, text = cosines[unit].argmax(), words.text[starts[first + unit]]
-                cosine = min(float(cosines[unit, template]), 1.0)
-                # Of a text's matches the weightiest counts: a licence's own words outweigh a stock phrase above them.
-                if (weight := cosine**4 * self._norms[template]) > strength[text]:
-                    names[text], scores[text], strength[text] = self.names[template], cosine, weight
-        return names, scores
-
-    def _headers(self, block: TextBlock, words: Spans) -> tuple[np.ndarray, np.ndarray]:
-        """The word ranges of the lines in legal wording, of their paragraphs, and of their unbroken runs."""
+        self._most_mass = np.maximum.reduceat(self._weight**2, self._first_posting)
+
+    def match(self, texts: pa.Array, whole: np.ndarray, threshold: float) -> list[dict[str, float]]:
+        """Per text its licences and their cosines, the weightiest first. Texts marked ``whole`` are also compared in full."""
+        texts, found = texts.fill_null(""), [[] for _ in texts]
+        tagged = np.flatnonzero(pc.match_substring_regex(texts, _TAG).to_numpy(zero_copy_only=False))
+        tags = [(n, name) for n in tagged for tag in re.findall(_TAG, texts[n].as_py()) for name in _IDENTIFIER.findall(tag)]
+        if tags:
+            words = _words(pa.array([f"SPDX-License-Identifier: {name}" for _, name in tags]))[1]
+            for *match, start, _ in self._matches(words, words.bounds[:-1], words.bounds[1:], TAG_COSINE):
+                found[tags[words.text[start]][0]].append(match)
+
+        block, words = _words(pc.replace_substring_regex(texts, _TAG, "") if tags else texts)
+        starts, ends = np.hstack([self._passages(block, words), [words.bounds[:-1][whole], words.bounds[1:][whole]]])
+        # Words declare one licence only: a notice outweighs the names that it mentions.
+        taken = np.zeros(len(words.starts), bool)
+        for *match, start, end in sorted(self._matches(words, starts, ends, threshold), key=lambda match: -match[0]):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found[words.text[start]].append(match)
+        return list(map(_by_weight, found))
+
+    def _passages(self, block: TextBlock, words: Spans) -> np.ndarray:
+        """The word ranges of all lines, sentences and paragraphs, and of the runs of lines in legal wording."""
         bounds = np.searchsorted(words.starts, np.append(block.lines().starts, len(block.data)))
         counts, known = np.diff(bounds), run_sums(_find(self._words, words.hashes) >= 0, bounds)
+        stops = np.searchsorted(words.starts, np.flatnonzero(_SENTENCE_END[block.data[:-1]] & ~block.in_word()[1:]))
+        paragraphs = np.union1d(bounds[:-1][counts == 0], words.bounds)
+        divisions = bounds, paragraphs, np.union1d(stops, paragraphs), np.union1d(stops, bounds)
+        ranges = [np.stack([cuts[:-1], cuts[1:]]) for cuts in divisions]
+
         lines = np.flatnonzero((counts > 0) & (known >= HEADER_SHARE * counts))
         starts, ends = bounds[lines], bounds[lines + 1]
         run_ends = (ends[:-1] != starts[1:]) | (np.diff(words.text[starts]) != 0)
-        ranges = [np.stack([starts, ends])]
         for breaks in (run_ends, run_ends | (np.diff(lines) > 1)) if len(lines) else ():
             ranges.append(np.stack([starts[np.append(True, breaks)], ends[np.append(breaks, True)]]))
-        return tuple(np.unique(np.concatenate(ranges, axis=1), axis=1))
+        starts, ends = np.hstack(ranges)
+        return np.stack(np.divmod(np.unique(starts << 32 | ends), 1 << 32))
+
+    def _matches(self, words: Spans, starts: np.ndarray, ends: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Weight, licence, cosine, start and end of the ranges whose best template reaches ``threshold``.
+
+        A squared cosine is at most the template's squared weights on the range's terms. Ranges that fall short
+        of the threshold even with each term's greatest weight in any template need no vector.
+        """
+        single = _find(self._terms, words.hashes)
+        paired = np.flatnonzero((single[:-1] >= 0) & (single[1:] >= 0))
+        pair = _find(self._terms, _pair_hashes(words, paired))
+        masses = np.where(single >= 0, self._most_mass[single], 0)
+        masses[paired] += np.where(pair >= 0, self._most_mass[pair], 0)
+        reach = np.append(0, np.cumsum(masses))
+        hopeful = (starts < ends) & (reach[ends] - reach[starts] >= threshold**2 - 1e-6)
+        starts, ends = starts[hopeful], ends[hopeful]
+        for first in range(0, len(starts), 4096):
+            cosines = self._cosines(words, starts[first : first + 4096], ends[first : first + 4096])
+            for unit in np.flatnonzero(cosines.max(axis=1) >= threshold):
+                template = cosines[unit].argmax()
+                cosine, place = min(float(cosines[unit, template]), 1.0), (starts[first + unit], ends[first + unit])
+                yield round(cosine**4 * self._norms[template], 9), self.names[template], cosine, *place
 
     def _cosines(self, words: Spans, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         unit, terms, frequencies = _term_frequencies(words, starts, ends)
@@ -80,6 +116,23 @@ class TemplateIndex:
         return np.bincount(cells, products, len(starts) * len(self.names)).reshape(len(starts), -1)
 
 
+def _words(texts: pa.Array) -> tuple[TextBlock, Spans]:
+    block = TextBlock(texts, lower=True)
+    return block, block.words(_IN_TERM[block.data])
+
+
+def _by_weight(matches: list) -> dict[str, float]:
+    """Each licence once, with the cosine of its weightiest match. Reserving all rights counts only on its own."""
+    cosines = {}
+    for _, name, cosine in sorted(matches, key=lambda match: -match[0]):
+        cosines.setdefault(name, cosine)
+    return {name: cosine for name, cosine in cosines.items() if name != RESERVED} or cosines
+
+
+def _pair_hashes(words: Spans, firsts: np.ndarray) -> np.ndarray:
+    return words.hashes[firsts] * np.uint64(3) + words.hashes[firsts + 1]
+
+
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in the sorted ``known``, or -1."""
     places = np.minimum(np.searchsorted(known, values), len(known) - 1)
@@ -92,8 +145,7 @@ def _term_frequencies(words: Spans, starts: np.ndarray, ends: np.ndarray) -> tup
     unit = np.repeat(np.arange(len(counts)), counts)
     word = starts[unit] + places_in(counts)
     paired = word + 1 < ends[unit]
-    pairs = words.hashes[word[paired]] * np.uint64(3) + words.hashes[word[paired] + 1]
-    units, terms = np.append(unit, unit[paired]), np.append(words.hashes[word], pairs)
+    units, terms = np.append(unit, unit[paired]), np.append(words.hashes[word], _pair_hashes(words, word[paired]))
     _, first, times = np.unique(terms + units.astype(np.uint64), return_index=True, return_counts=True)
     return units[first], terms[first], 1 + np.log(times)
 
@@ -101,14 +153,14 @@ def _term_frequencies(words: Spans, starts: np.ndarray, ends: np.ndarray) -> tup
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7
 ) -> DataFrame:
-    """``doc_id``, ``path``, ``license``, ``score``, ``origin`` and ``declared_in`` for every row of ``files``.
+    """``doc_id``, ``path``, ``license``, ``score``, ``origin``, ``declared_in`` and ``licenses`` for every row of ``files``.
 
     ``files`` has a ``path`` with folders divided by ``/``, and ``templates`` pairs licence names with texts.
-    A header is a line, paragraph or run of lines in the templates' wording, wherever in the text it stands.
-    A file whose header reaches a cosine of ``threshold`` has that licence, with ``origin`` 'own'. Licence
-    files (``LICENSE``, ``COPYING`` and the like) are also compared as a whole. Any other file has the licence
-    of the nearest folder above it with a recognised licence file, as 'inherited'; of several in one folder
-    the best score counts, then the first path. Otherwise the four columns are null.
+    Every line, sentence and paragraph of a text, however long, is compared with them, as is every part of an SPDX
+    expression. Licence files (``LICENSE``, ``COPYING`` and the like) are also compared as a whole. ``licenses`` lists
+    all that reach a cosine of ``threshold``, ``license`` is the weightiest of them, and ``origin`` is then 'own'.
+    Any other file has the licences of the nearest folder above it with a recognised licence file, as 'inherited';
+    of several such files the best score leads, then the first path. Otherwise the five columns are null.
 
     A null or empty text declares nothing but may inherit. A file without a path neither inherits nor
     passes on. Repeated rows and rows without id are scanned like any other.
@@ -117,17 +169,22 @@ def scan_licenses(
 
     def scan(rows):
         whole = rows["is_license_file"].to_numpy(zero_copy_only=False)
-        return rows["doc_id"], rows["path"], whole, *index.match(rows["text"], whole, threshold)
+        found = index.match(rows["text"], whole, threshold)
+        leading = zip(*(next(iter(cosines.items()), (None, None)) for cosines in found))
+        return rows["doc_id"], rows["path"], whole, *leading, [sorted(cosines) or None for cosines in found]
 
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file")
     texts = files.select(F.col("doc_id").cast("long"), "path", "text", is_license_file)
-    scanned = map_blocks(texts, scan, "doc_id long, path string, is_license_file boolean, license string, score double")
+    findings = "license string, score double, licenses array<string>"
+    scanned = map_blocks(texts, scan, f"doc_id long, path string, is_license_file boolean, {findings}")
     folder = F.regexp_replace("path", r"[^/]*\z", "")
     scanned = materialize(scanned.withColumn("folder", folder)).withColumn("folder_key", F.xxhash64("folder"))
 
-    finding = F.struct((-F.col("score")).alias("rank"), "path", "license", "score")
+    finding = F.struct((-F.col("score")).alias("rank"), "path", "license", "score", "licenses")
     declared = scanned.where("is_license_file AND license IS NOT NULL")
-    declared = summarise(declared, "folder_key", finding=F.min(finding)).withColumnRenamed("folder_key", "ancestor_key")
+    together = F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses"))))
+    declared = summarise(declared, "folder_key", finding=F.min(finding).withField("licenses", together))
+    declared = declared.withColumnRenamed("folder_key", "ancestor_key")
     # Folders, which are far fewer than files, look up their ancestors. Depth 0 is the top folder.
     folders = scanned.select("folder_key", "folder").dropna().distinct()
     depths = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/")) - 1)).alias("depth")
@@ -144,4 +201,5 @@ def scan_licenses(
         best["score"].alias("score"),
         F.when(own, "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
         best["path"].alias("declared_in"),
+        best["licenses"].alias("licenses"),
     )

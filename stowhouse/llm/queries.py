@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Ready-made corpus jobs. Each returns a DataFrame; the reports take one, the others ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality) for some of them,
 ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
@@ -9,10 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowhouse.functions.text import unescape_path
 from stowhouse.llm.boosting import BoostedTrees
 from stowhouse.llm.bpe import ByteBpe, round_trip_digests
 from stowhouse.llm.clustering import cluster_vectors, hashed_seeds, quantize
 from stowhouse.llm.frames import join_wide, with_positions
+from stowhouse.llm.licenses import scan_licenses
 from stowhouse.llm.line_templates import remove_template_lines
 from stowhouse.llm.main_text import extract_main_text
 from stowhouse.llm.mixing import mix_sources
@@ -31,6 +33,15 @@ from stowhouse.sources.storage import materialize, scratch_folder
 GOOD_SCORE = 0.7
 # The weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The SPDX identifiers of licences whose terms pass on to derived works.
+COPYLEFT = r"GPL-|^MPL-|-SA-"
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``path`` and ``text`` of the files below a folder. Spark skips names that begin with . or _."""
+    path = unescape_path("_metadata.file_path")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.xxhash64(path).alias("doc_id"), path.alias("path"), F.make_valid_utf8("value").alias("text"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,6 +137,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def license_report(files: DataFrame) -> DataFrame:
+    """The own or inherited licences of every file (doc_id, path, text), and whether any of them ``is_copyleft``."""
+    return scan_licenses(files).withColumn("is_copyleft", F.exists("licenses", lambda name: name.rlike(COPYLEFT)))
+
+
+def licenses_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``license_report`` of a tree of source files."""
+    return license_report(read_files(spark, folder))
+
+
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shared passages of 50 words or more, and its text without the later copies."""
     return remove_shared_passages(read_table(spark, data_dir, "documents"))

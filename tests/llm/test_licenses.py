@@ -1,10 +1,17 @@
+import math
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stowhouse.llm.license_templates import TEMPLATES
 from stowhouse.llm.licenses import scan_licenses
-from tests.llm.support import by_id, documents, odd_rows, text
+from stowhouse.llm.queries import licenses_below
+from tests.llm.support import by_id, documents, edited, odd_rows, text
 
 NOTICE = dict(reversed(TEMPLATES))
 
@@ -53,3 +60,52 @@ def test_odd_rows_inherit_from_the_top_unless_they_have_no_path(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(files(spark, [])).collect() == []
+
+
+def test_every_declaration_is_returned(spark):
+    mit = "\n".join(textwrap.wrap(NOTICE["MIT"]))
+    cases = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Made-up-note) AND LGPL-2.1+ */": ["GPL-2.0", "LGPL-2.1"],
+        "SPDX-License-Identifier: GPL-1.0": None,
+        f"{mit}\nSPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0", "MIT"],
+        f"{mit}\n{commented('MPL-2.0')}": ["MIT", "MPL-2.0"],
+        f"{text(1, 40)}. Released under the MIT License. {text(2, 40)}.": ["MIT"],
+        f"{text(1, 40)}. This gadget is released under the\nApache License, Version 2.0. {text(2, 9)}": ["Apache-2.0"],
+        "Copyright 2020 Gadget Ltd. All rights reserved.": ["LicenseRef-Proprietary"],
+        commented("BSD-3-Clause"): ["BSD-3-Clause"],
+        commented("AGPL-3.0"): ["AGPL-3.0"],
+    }
+    found = by_id(scan_licenses(files(spark, [(n, content, "a.py") for n, content in enumerate(cases)])))
+    assert [found[n].licenses for n in range(len(cases))] == list(cases.values())
+
+
+def test_cosines_of_reworded_notices_equal_a_dense_computation(spark):
+    def terms(content):
+        words = re.findall(r"[^\W_]+", content.lower())
+        return Counter([*words, *pairwise(words)])
+
+    holders = Counter(term for _, template in TEMPLATES for term in terms(template))
+
+    def vector(content):
+        rarity = {term: 1 + math.log((1 + len(TEMPLATES)) / (1 + holders[term])) for term in terms(content)}
+        weights = {term: (1 + math.log(times)) * rarity[term] for term, times in terms(content).items()}
+        return np.array([weights.get(term, 0) for term in holders]) / math.hypot(*weights.values())
+
+    notices = [re.findall(r"\w+", template) for _, template in TEMPLATES if "SPDX" not in template]
+    reworded = [" ".join(edited(words, n, len(words) // share)) for n, words in enumerate(notices) for share in (4, 7, 15)]
+    cosines = np.array(list(map(vector, reworded))) @ np.array([vector(template) for _, template in TEMPLATES]).T
+    found = by_id(scan_licenses(files(spark, [(n, content, "a.py") for n, content in enumerate(reworded)])))
+    for n, row in enumerate(cosines):
+        assert found[n].score == (pytest.approx(row.max()) if row.max() >= 0.7 else None)
+        assert found[n].license in {None, *(TEMPLATES[best][0] for best in np.flatnonzero(row > row.max() - 1e-9))}
+    assert 30 < sum(0.7 <= row.max() < 0.99 for row in cosines)
+
+
+def test_a_tree_of_real_files_with_two_licence_files(spark, tmp_path):
+    tree = {"LICENSE-MIT": NOTICE["MIT"], "LICENSE-GPL": NOTICE["GPL-2.0"], "src/a b.py": "code", "src/own.py": NOTICE["ISC"]}
+    (tmp_path / "src").mkdir()
+    for name, content in tree.items():
+        (tmp_path / name).write_text(content)
+    found = {row.path.rpartition("/")[2]: row[-2:] for row in licenses_below(spark, str(tmp_path)).collect()}
+    assert (found["a b.py"], found["own.py"]) == ((["GPL-2.0", "MIT"], True), (["ISC"], False))
