@@ -1,23 +1,29 @@
 """Approximate nearest neighbours by cosine, along shifted Hilbert curves (Liao, Lopez and Leutenegger, 2001)."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowhouse.llm.frames import with_positions
+from stowhouse.llm.frames import join_wide, stored_steps, with_positions
 from stowhouse.llm.textblocks import batch_builder
 from stowhouse.session import local_frame
-from stowhouse.sources.storage import materialize, scratch_folder
+from stowhouse.sources.storage import materialize
 
 # A curve runs through a grid of this many projected dimensions, with this many bits along each.
 CURVE_DIMENSIONS, CURVE_BITS = 12, 5
 # A curve is cut into blocks of this many rows. Queries meet a block in batches of QUERY_BATCH.
 BLOCK_ROWS, QUERY_BATCH = 512, 1024
 
-_SCORES = "probe binary, vec_id long, score double"
+# So many curves are sorted, and so many searched, at a time, which bounds the disk that the shuffles need.
+SORTED_CURVES, SEARCHED_CURVES = 16, 4
+
+_SCORES = "query long, point long, vec_id long, score double"
+_BOUNDS = "query long, point long, least double, most double"
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,9 @@ class Curves:
         cells = np.minimum((0.9 * evened + self.shifts) * 2**CURVE_BITS, 2**CURVE_BITS - 1).astype(np.uint8)
         return hilbert_keys(cells.reshape(-1, CURVE_DIMENSIONS), CURVE_BITS).reshape(len(cells), len(vectors)).T
 
+    def some(self, numbers: list[int]) -> "Curves":
+        return Curves(*(part[numbers] for part in astuple(self)))
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place of each grid cell (one per row) on the Hilbert curve, by Skilling's transform."""
@@ -69,36 +78,45 @@ def nearest_neighbours(
 
     ``vectors`` has ``vec_id`` and ``embedding``, and ``query_ids`` names the rows (``vec_id``) to search for.
     Every row is placed on ``n_curves`` curves. A query is compared with the rows in a window around its
-    place on each, and the windows' best are merged by exact cosine, ties to the smaller id.
+    place on each. Only codes of one byte per dimension travel along the curves. Their known errors tell which
+    rows could be among a query's best, and those are fetched once and ranked by exact cosine, ties to the smaller id.
 
-    ``window`` tells how many rows the windows reach to either side. It is measured, not guessed: up to
+    ``window`` tells how many rows the windows reach to either side, before
+    they are widened to whole blocks. It is measured, not guessed: up to
     ``sample_rows`` queries are searched exactly, and it is the least that finds a share ``recall`` of their
     true neighbours. Clustered data needs narrow windows; data without any structure needs wide ones.
 
     Rows without id, and vectors that are null, zero or hold a null or non-finite value, take no part.
     Vectors are compared as if filled up with zeros to one length. Repeated rows count once.
     """
-    spark = vectors.sparkSession
-    with scratch_folder(spark, "neighbours") as scratch:
-        rows = materialize(_distinct_rows(vectors, query_ids), scratch)
+    with stored_steps(vectors.sparkSession, "neighbours") as scratch:
+        rows = materialize(_distinct_rows(vectors, query_ids).withColumn("point", F.monotonically_increasing_id()), scratch)
+        length = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
         # Equal vectors tie, so only the first k + 1 of them can be in any answer. The first asks for them all.
         among_equals = F.row_number().over(Window.partitionBy("probe").orderBy("vec_id"))
-        points = rows.withColumn("nth", among_equals).where(F.col("nth") <= k + 1)
+        points = _with_codes(rows, length).withColumn("nth", among_equals).where(F.col("nth") <= k + 1)
         asking = rows.where("is_query").select("probe", F.lit(1).alias("nth"), F.lit(True).alias("asks")).distinct()
-        points = points.join(asking, ["probe", "nth"], "left")
-        points = points.select("vec_id", "probe", "embedding", F.col("asks").isNotNull().alias("asks"))
-        points = materialize(points, scratch)
-
-        length = points.agg(F.max(F.size("embedding"))).first()[0] or 1
-        by_hash = points.orderBy(F.xxhash64("probe"), "vec_id")
-        curves = _fit_curves(_matrix(by_hash.limit(sample_rows).toArrow()["embedding"], length), n_curves, seed)
-        places = materialize(_places(points, curves, length, scratch), scratch)
-        sample = by_hash.where("asks").limit(sample_rows).toArrow()
-        window = _measure_window(points, places, sample, k + 1, length, recall)
-        best = _best(_search(places.join(points, ["vec_id", "probe"]), window, k + 1, length), "probe", k + 1)
+        points = materialize(points.join(asking, ["probe", "nth"], "left").drop("nth"), scratch)
+
+        def drawn(some: DataFrame) -> pa.Table:
+            chosen = some.orderBy(F.xxhash64("probe"), "vec_id").limit(sample_rows).select("point")
+            sample = rows.join(F.broadcast(chosen), "point").toArrow()
+            return sample.sort_by([("probe", "ascending"), ("vec_id", "ascending")])
+
+        curves = _fit_curves(_matrix(drawn(points)["embedding"], length), n_curves, seed)
+        sweeps = batched(range(n_curves), SORTED_CURVES)
+        places = reduce(DataFrame.union, (_places(points, curves, list(some), scratch) for some in sweeps))
+        window = _measure_window(rows, places, drawn(points.where("asks")), k + 1, length, recall)
+
+        shortlist = local_frame(vectors.sparkSession, [], _BOUNDS)
+        for some in batched(range(n_curves), SEARCHED_CURVES):
+            placed = places.where(F.col("curve").isin(*some)).join(points.hint("merge"), "point")
+            shortlist = materialize(_contenders(shortlist.union(_search(placed, window, k + 1)), k + 1), scratch)
+        best = _best(_rerank(shortlist, rows, length, scratch), "query", k + 1).drop("rank", "point")
 
+        askers = points.where("asks").select("probe", F.col("point").alias("query"))
         queries = rows.where("is_query").select("probe", F.col("vec_id").alias("query_id"))
-        found = queries.join(best.drop("rank"), "probe").where("query_id != vec_id")
+        found = queries.join(best.join(askers, "query"), "probe").where("query_id != vec_id")
         ranked = _best(found, "query_id", k).select("query_id", "rank", "vec_id", "score")
         return materialize(ranked.withColumn("window", F.lit(window)))
 
@@ -135,81 +153,118 @@ def _fit_curves(sample: np.ndarray, n_curves: int, seed: int) -> Curves:
     return Curves(projections, centres, spreads, random.uniform(0, 0.1, centres.shape))
 
 
-def _places(points: DataFrame, curves: Curves, length: int, scratch: str) -> DataFrame:
-    """Each point's ``position`` on each ``curve``. Only keys and ids are sorted; the curves lie end to end."""
+def _with_codes(rows: DataFrame, length: int) -> DataFrame:
+    """The rows with a ``code`` in place of the vector, and the ``error``: how far apart their directions lie."""
+    schema = "point long, vec_id long, probe binary, code binary, error float"
+    build = batch_builder(schema)
 
-    def keys(embeddings: pa.Array) -> pa.Array:
-        slices = (embeddings.slice(start, QUERY_BATCH) for start in range(0, len(embeddings), QUERY_BATCH))
-        return pa.array([row for part in slices for row in curves.keys(_matrix(part, length))], pa.list_(pa.int64()))
+    def encode(batch):
+        unit = _unit(_matrix(batch["embedding"], length))
+        codes = np.rint(127 * unit / np.abs(unit).max(axis=1, keepdims=True)).astype(np.int8)
+        errors = np.linalg.norm(unit - _unit(codes), axis=1) + 1e-6
+        return build([batch["point"], batch["vec_id"], batch["probe"], [code.tobytes() for code in codes], errors])
 
-    keyed = points.select("vec_id", "probe", F.arrow_udf(keys, "array<long>")("embedding").alias("keys"))
-    keyed = materialize(keyed, scratch).select("vec_id", "probe", F.posexplode("keys").alias("curve", "key"))
-    return with_positions(keyed, [F.col(name) for name in ("curve", "key", "vec_id", "probe")], scratch).drop("key")
+    return rows.select("point", "vec_id", "probe", "embedding").mapInArrow(lambda batches: map(encode, batches), schema)
 
 
-def _nearest(probes: pa.Array, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> list:
-    """The columns of ``_SCORES`` for each query's ``k`` nearest candidates. Both hold unit vectors."""
-    rough = queries @ candidates.T
-    floor = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
-    query, candidate = np.nonzero(rough >= floor - 1e-12)
-    # A matrix product rounds by the place in the matrix. This sum gives a pair one score wherever it meets.
-    scores = (queries[query] * candidates[candidate]).sum(axis=1)
-    order = np.lexsort((ids[candidate], -scores, query))
-    order = order[np.arange(len(order)) - np.searchsorted(query, query[order]) < k]
-    return [probes.take(query[order]), ids[candidate[order]], scores[order]]
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _unit(np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1))
+
+
+def _places(points: DataFrame, curves: Curves, numbers: list[int], scratch: str) -> DataFrame:
+    """Each point's ``position`` on some curves. Only keys and ids are sorted; the curves lie end to end."""
+    schema, curves = "point long, vec_id long, curve int, key long", curves.some(numbers)
+    build = batch_builder(schema)
+
+    def keyed(batches):
+        for rows in (batch.slice(start, QUERY_BATCH) for batch in batches for start in range(0, len(batch), QUERY_BATCH)):
+            ids = (np.repeat(rows[name].to_numpy(), len(numbers)) for name in ("point", "vec_id"))
+            yield build([*ids, np.tile(numbers, len(rows)), curves.keys(_decoded(rows["code"])).ravel()])
+
+    keys = points.select("point", "vec_id", "code").mapInArrow(keyed, schema)
+    return with_positions(keys, [F.col(name) for name in ("curve", "key", "vec_id")], scratch).drop("key", "vec_id")
 
 
 def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
-    merged = scores.groupBy(key, "vec_id").agg(F.max("score").alias("score"))
+    others = (F.max_by(name, "score").alias(name) for name in scores.columns if name not in (key, "vec_id"))
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "vec_id"))
-    return merged.withColumn("rank", rank).where(F.col("rank") <= k)
+    return scores.groupBy(key, "vec_id").agg(*others).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _measure_window(points: DataFrame, places: DataFrame, sample: pa.Table, k: int, length: int, recall: float) -> int:
-    """How far from the ``sample`` queries, on their best curve, a share ``recall`` of the true neighbours lies."""
+def _measure_window(rows: DataFrame, places: DataFrame, sample: pa.Table, k: int, length: int, recall: float) -> int:
+    """How far the ``sample`` queries must reach, on their best curve, for the blocks of ``recall`` of their neighbours."""
     if not len(sample):
         return k
-    probes, queries = sample["probe"].combine_chunks(), _unit(_matrix(sample["embedding"], length))
+    askers, queries = sample["point"].to_numpy(), _unit(_matrix(sample["embedding"], length))
     build = batch_builder(_SCORES)
 
-    def scan(batches):
-        for batch in batches:
-            candidates = _unit(_matrix(batch["embedding"], length))
-            yield build(_nearest(probes, queries, batch["vec_id"].to_numpy(), candidates, k))
+    def scan(batch):
+        ids, candidates = batch["vec_id"].to_numpy(), _unit(_matrix(batch["embedding"], length))
+        rough, last = queries @ candidates.T, -min(k, len(ids))
+        query, found = np.nonzero(rough >= np.partition(rough, last, axis=1)[:, last, None] - 1e-12)
+        # A matrix product rounds by the place in the matrix. This sum gives equal vectors equal scores.
+        scores = (queries[query] * candidates[found]).sum(axis=1)
+        order = np.lexsort((ids[found], -scores, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query[order]) < k]
+        return build([askers[query[order]], batch["point"].take(found[order]), ids[found[order]], scores[order]])
+
+    scanned = rows.select("point", "vec_id", "embedding").mapInArrow(lambda batches: map(scan, batches), _SCORES)
+    pairs = _best(scanned, "query", k).where("query != point").select("query", "point").collect()
+    wanted = local_frame(rows.sparkSession, ([point] for point in {point for pair in pairs for point in pair}), "point long")
+    known = places.join(F.broadcast(wanted), "point").groupBy("point")
+    at = dict(known.agg(F.sort_array(F.collect_list(F.struct("curve", "position")))["position"]).collect())
 
-    truth = _best(points.select("vec_id", "embedding").mapInArrow(scan, _SCORES), "probe", k).toArrow()
-    pairs = list(zip(truth["probe"].to_pylist(), truth["vec_id"].to_pylist()))
-    asker = dict(zip(probes.to_pylist(), sample["vec_id"].to_pylist()))
-    wanted = {neighbour for _, neighbour in pairs} | set(asker.values())
-    wanted = local_frame(points.sparkSession, ([vec_id] for vec_id in wanted), "vec_id long")
-    known = places.join(F.broadcast(wanted), "vec_id").groupBy("vec_id", "curve")
-    known = known.agg(F.min("position").alias("position")).toArrow()
-    known = known.sort_by([("vec_id", "ascending"), ("curve", "ascending")])
-    ids = np.unique(known["vec_id"].to_numpy())
-    at = dict(zip(ids.tolist(), known["position"].to_numpy().reshape(len(ids), -1)))
-    gaps = [np.abs(at[asker[probe]] - at[neighbour]).min() for probe, neighbour in pairs if neighbour != asker[probe]]
-    return max(k, int(np.quantile(gaps or [0], recall, method="higher")))
+    def gap(query: int, point: int) -> int:
+        offsets = np.array(at[query]) - np.array(at[point]) // BLOCK_ROWS * BLOCK_ROWS
+        return np.maximum(-offsets, offsets - BLOCK_ROWS + 1).min()
 
+    return max(k, int(np.quantile([gap(*pair) for pair in pairs] or [0], recall, method="higher")))
 
-def _search(placed: DataFrame, window: int, k: int, length: int) -> DataFrame:
-    """Send each query to the blocks that its windows touch, and score it against their rows."""
+
+def _search(placed: DataFrame, window: int, k: int) -> DataFrame:
+    """Send each query to the blocks that its windows touch, and bound its distance to their ``k`` nearest rows."""
 
     def block(offset: int):
         return F.floor((F.col("position") + offset) / BLOCK_ROWS)
 
-    candidates = placed.select("curve", block(0).alias("block"), "vec_id", "embedding")
+    candidates = placed.select("curve", block(0).alias("block"), "point", "code", "error")
     visits = F.explode(F.sequence(block(-window), block(window))).alias("block")
-    queries = placed.where("asks").select("curve", visits, "probe", "embedding")
-    queries = queries.toDF("on_curve", "at_block", "probe", "query")
-    build = batch_builder(_SCORES)
+    queries = placed.where("asks").select("curve", visits, "point", "code", "error")
+    queries = queries.toDF("on_curve", "at_block", "query", "query_code", "query_error")
+    build = batch_builder(_BOUNDS)
 
-    def score(asking: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [build([[], [], []])]
+    def compare(asking: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [build([[], [], [], []])]
         if len(rows) and len(asking):
-            ids, matrix = rows["vec_id"].to_numpy(), _unit(_matrix(rows["embedding"], length))
+            points, codes, last = rows["point"].to_numpy(), _decoded(rows["code"]), min(k, len(rows)) - 1
             for part in asking.combine_chunks().to_batches(QUERY_BATCH):
-                found.append(build(_nearest(part["probe"], _unit(_matrix(part["query"], length)), ids, matrix, k)))
+                distances = np.sqrt(np.maximum(2 - 2 * _decoded(part["query_code"]) @ codes.T, 0))
+                errors = part["query_error"].to_numpy()[:, None] + rows["error"].to_numpy()
+                least, most = distances - errors, distances + errors
+                near = np.nonzero(least <= np.partition(most, last, axis=1)[:, last, None])
+                found.append(build([part["query"].take(near[0]), points[near[1]], least[near], most[near]]))
         return pa.Table.from_batches(found)
 
     meetings = queries.groupBy("on_curve", "at_block").cogroup(candidates.groupBy("curve", "block"))
-    return meetings.applyInArrow(score, _SCORES)
+    return meetings.applyInArrow(compare, _BOUNDS)
+
+
+def _contenders(bounds: DataFrame, k: int) -> DataFrame:
+    """Per query each point once, unless ``k`` others are nearer for certain."""
+    met = bounds.repartition("query").groupBy("query", "point").agg(F.max("least").alias("least"), F.min("most").alias("most"))
+    limit = F.nth_value("most", k).over(Window.partitionBy("query").orderBy("most"))
+    return met.withColumn("limit", limit).where("limit IS NULL OR least <= limit").drop("limit")
+
+
+def _rerank(pairs: DataFrame, rows: DataFrame, length: int, scratch: str) -> DataFrame:
+    """The exact cosine of each pair of a query and a point."""
+    build = batch_builder(_SCORES)
+
+    def score(batch):
+        ours, theirs = (_unit(_matrix(batch[name], length)) for name in ("asked", "embedding"))
+        return build([batch["query"], batch["point"], batch["vec_id"], (ours * theirs).sum(axis=1)])
+
+    asked = rows.select(F.col("point").alias("query"), F.col("embedding").alias("asked"))
+    asked = join_wide(asked, materialize(pairs.select("query").distinct(), scratch), "query")
+    fetched = join_wide(rows.select("point", "vec_id", "embedding"), pairs.select("query", "point"), "point")
+    return fetched.join(asked.hint("merge"), "query").mapInArrow(lambda batches: map(score, batches), _SCORES)
