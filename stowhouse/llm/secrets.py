@@ -1,5 +1,6 @@
 """Secrets in text: known patterns, and strings that a character Markov model finds random. Tasks run no Python."""
 
+import logging
 import math
 import string
 from collections.abc import Callable
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Per kind of secret: its pattern, the group that is the secret and ends the match, and that group's least length.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -16,10 +19,23 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-# The strings that the models judge: runs of these characters, of at least this length.
+# The strings that the models judge: runs of these characters.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-SHORTEST = 20
-_CANDIDATE = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
+
+# Words that are common in identifiers. They stand in for those of a document that has no Latin ones.
+STOCK_WORDS = """
+    access account action address application archive array backup base buffer build cache category change channel
+    check client code column comment component config connection content context control count create current
+    database date default delete description directory document download element engine error event export factory
+    field file filter folder format function group handler header history image import index input instance item
+    language length library limit list load local manager maximum media message method model module name network
+    news number object option order output package page parameter parser path policy position process product
+    profile project property provider public query queue reader record release remote report request resource
+    response result review schema search security server service session settings source start state static status
+    storage stream string system table target task template test text thread time type update upload user value
+    version view window worker writer""".split()
+# Where the words of an identifier in snake, kebab, path or camel style meet.
+_WORD_JOINT = r"(?<=[A-Za-z])[_/-](?=[A-Za-z])|(?<=[a-z]{3})(?=[A-Z][a-z]{2})"
 
 
 @dataclass(frozen=True)
@@ -40,12 +56,15 @@ def train_randomness_model(samples: DataFrame, max_samples: int = 200_000, smoot
     """Fit two first-order Markov chains on ``samples`` (``value``, ``is_random``) and compare them.
 
     At most ``max_samples`` distinct rows are used, chosen by hash. Rows with a null or with characters
-    outside ``ALPHABET`` are skipped. Without samples every score is 0, and only the patterns find anything.
+    outside ``ALPHABET`` are skipped. Without samples of both kinds every score is 0, and a warning is logged.
     """
     usable = samples.select("value", "is_random").dropna().where(F.col("value").rlike(r"\A[A-Za-z0-9+/_-]{2,}\z"))
     chosen = usable.distinct().orderBy(F.xxhash64("value"), "value", "is_random").limit(max_samples)
     steps = chosen.select("is_random", F.explode(_transitions(F.col("value"))).alias("cell"))
     counts = {(row.is_random, row.cell): row["count"] for row in steps.groupBy("is_random", "cell").count().collect()}
+    if len({is_random for is_random, _ in counts}) < 2:
+        log.warning("there are no samples of random or of ordinary strings; only the patterns will find secrets")
+        counts = {}
 
     ratios = [0.0] * len(ALPHABET) ** 2
     for first in range(0, len(ratios), len(ALPHABET)):
@@ -62,12 +81,21 @@ def weakly_labelled_samples(docs: DataFrame, max_documents: int = 2000, phrases_
     """Training samples for a corpus that has no labels, from at most ``max_documents`` documents chosen by hash.
 
     Each gives at most ``phrases_per_document`` different three-word phrases, chosen by hash from its whole text.
+    The identifiers in a text count as phrases too, and a text without any gives phrases of ``STOCK_WORDS``.
     Ordinary are their words and numbers, and the identifiers that neighbouring words form in snake, kebab,
     camel, constant and path style. Random are digests of those words, written as keys usually are.
     """
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    phrases = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40} [A-Za-z]{2,40} [A-Za-z]{2,40}\b"), 0)
+    spaced = F.regexp_replace("text", _WORD_JOINT, " ")
+    texts = texts.withColumn("own", F.regexp_extract_all(spaced, F.lit(r"\b[A-Za-z]{2,40}( [A-Za-z]{2,40}){2}\b"), 0))
+
+    def stock_phrase(n: Column) -> Column:
+        draws = (F.pmod(F.hash("doc_id", n, F.lit(place)), len(STOCK_WORDS)) for place in range(3))
+        return F.concat_ws(" ", *(F.get(F.split(F.lit(" ".join(STOCK_WORDS)), " "), draw) for draw in draws))
+
+    stock = F.transform(F.sequence(F.lit(1), F.lit(phrases_per_document)), stock_phrase)
+    phrases = F.when(F.array_size("own") > 0, F.col("own")).otherwise(stock)
     # The id is hashed too, so that a phrase which many documents hold is not chosen in all of them or in none.
     ranked = F.transform(F.array_distinct(phrases), lambda p: F.struct(F.xxhash64("doc_id", p), p.alias("phrase")))
     rows = texts.select(F.explode(F.slice(F.sort_array(ranked), 1, phrases_per_document)["phrase"]).alias("phrase"))
@@ -97,21 +125,24 @@ def weakly_labelled_samples(docs: DataFrame, max_documents: int = 2000, phrases_
     return rows.select(F.inline(F.array(*labelled)))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, threshold: float = 0.5, shortest: int = 20) -> DataFrame:
     """``doc_id`` and ``secrets``, a list of (``kind``, ``start``, ``end``), for every row of ``docs``.
 
-    Each of ``PATTERNS`` is matched leftmost and without overlap. A run of ``SHORTEST`` or more ``ALPHABET``
+    Each of ``PATTERNS`` is matched leftmost and without overlap. A run of ``shortest`` or more ``ALPHABET``
     characters that scores above ``threshold`` is of kind ``random``, unless a pattern found just that span.
     Positions count code points from 0, the end is exclusive, and the order is by start, then by ``KINDS``.
 
-    A null or empty text has no secrets. Repeated rows and rows without id are scanned like any other.
+    A null or empty text has no secrets, and one of any length is scanned whole. Repeated rows and rows without id
+    are scanned like any other. A smaller ``shortest`` finds shorter keys too, and takes more words for random.
     """
+    if shortest < 2:
+        raise ValueError("a string needs two characters to be scored")
     text = F.col("text")
     patterned = [
         _spans(text, pattern, group, lambda value, least=least: F.length(value) >= least)
         for pattern, group, least in PATTERNS.values()
     ]
-    random = _spans(text, _CANDIDATE, 0, lambda value: model.score(value) > threshold)
+    random = _spans(text, f"[A-Za-z0-9+/_-]{{{shortest},}}", 0, lambda value: model.score(value) > threshold)
     found = docs.select("doc_id", *(spans.alias(kind) for kind, spans in zip(KINDS, [*patterned, random])))
     found = found.withColumn("random", F.array_except("random", F.concat(*PATTERNS)))
 

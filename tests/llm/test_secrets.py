@@ -1,12 +1,19 @@
 """Every credential in this file is made up for the tests."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
+from hashlib import sha256
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from stowhouse.llm.secrets import KINDS, find_secrets, train_randomness_model, weakly_labelled_samples
+from stowhouse.llm.queries import read_table, secret_spans
+from stowhouse.llm.secrets import ALPHABET, KINDS, find_secrets, train_randomness_model, weakly_labelled_samples
+from stowhouse.session import local_frame
 from tests.llm.support import by_id, documents, odd_rows, prose, text
 from tests.support import bag
 
@@ -73,8 +80,43 @@ def test_scan_runs_no_python_and_no_shuffle(spark, model, sample_dir):
     assert not re.search("Python|Arrow|Exchange", scan._jdf.queryExecution().executedPlan().toString())
 
 
-def test_empty_table_trains_a_neutral_model(spark):
+def test_empty_table_trains_a_neutral_model(spark, caplog):
     empty = documents(spark, [])
     neutral = train_randomness_model(weakly_labelled_samples(empty))
-    assert not any(neutral.log_ratios)
+    assert not any(neutral.log_ratios) and "no samples" in caplog.text
     assert find_secrets(empty, neutral).collect() == []
+
+
+def test_scores_equal_those_of_two_plain_markov_chains(spark):
+    rng = random.Random(0)
+    samples = {("".join(rng.choices(ALPHABET[: 66 if n % 2 else 9], k=20)), bool(n % 2)) for n in range(200)}
+    steps = Counter((is_random, *pair) for value, is_random in samples for pair in pairwise(value))
+
+    def log_chance(is_random, first, second):
+        return math.log((steps[is_random, first, second] + 0.5) / sum(steps[is_random, first, c] + 0.5 for c in ALPHABET))
+
+    model = train_randomness_model(local_frame(spark, samples, "value string, is_random boolean"))
+    values = local_frame(spark, [["ab"], ["abcabc_hig"], ["Zx9+/-Qa"]], "value string")
+    for value, score in values.select("value", model.score(F.col("value"))).collect():
+        ratios = [log_chance(True, *pair) - log_chance(False, *pair) for pair in pairwise(value)]
+        assert score == pytest.approx(sum(ratios) / len(ratios), abs=1e-4)
+
+
+def test_keys_are_found_in_a_corpus_without_latin_words_and_short_ones_on_request(spark):
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=12 if n % 2 else 32)) for n in range(100)]
+    docs = documents(spark, [(n, f"это ключ {key} для примера") for n, key in enumerate(keys)])
+    model = train_randomness_model(weakly_labelled_samples(docs))
+    assert 49 <= find_secrets(docs, model).where("size(secrets) = 1").count() <= 50
+    assert find_secrets(docs, model, shortest=12).where("size(secrets) = 1").count() >= 95
+    names = ["calculate_monthly_interest", "AbstractConnectionPoolFactory", "docs/getting-started/installation"]
+    assert find_secrets(documents(spark, list(enumerate(names))), model).where("size(secrets) > 0").isEmpty()
+
+
+def test_the_report_on_the_sample_equals_a_plain_scan(spark, sample_dir):
+    found = by_id(secret_spans(spark, sample_dir))
+    for doc_id, content in read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
+        spans = [":".join(map(str, span)) for span in by_pattern(content)]
+        counts = [sum(span.startswith(kind) for span in spans) for kind in KINDS[:3]]
+        assert found[doc_id][1:5] == (*counts, sha256(",".join(spans).encode()).hexdigest())
+        assert re.findall(r"(?:assign|access|hex)[^,]*", found[doc_id].spans) == spans
