@@ -63,14 +63,14 @@ class ByteBpe:
         self._spellings = pa.array([spelling.get(n, b"") for n in range(max(spelling) + 1)], pa.large_binary())
         self._lengths = np.array([len(token) for token in self._spellings.to_pylist()])
         self.id_type = np.dtype("<u2" if len(self._spellings) <= 1 << 16 else "<u4")
-        self._merger = None
+        self._merger = self._patient = None
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def __getstate__(self):
-        return self.__dict__ | {"_merger": None}
+        return self.__dict__ | {"_merger": None, "_patient": None}
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of UTF-8 ``text``. Special tokens in it are recognised, and none is added."""
@@ -84,10 +84,11 @@ class ByteBpe:
         text = piece.decode(errors="replace")
         if len(piece) > _LONGEST_PIECE:
             # The faster merger's pattern matching runs out of stack on very long unbroken runs.
-            tokenizer = Tokenizer.from_str(self._definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            if self._patient is None:
+                self._patient = Tokenizer.from_str(self._definition)
+                self._patient.no_truncation()
+                self._patient.no_padding()
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.uint32)
         if self._merger is None:
             self._merger = tiktoken.Encoding(
                 "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special
