@@ -3,6 +3,8 @@
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. Other columns are ignored or passed
 through, whatever their names. Unless an operator says otherwise, a word is a run of characters other than
 space, tab, line feed, vertical tab, form feed and carriage return, and a null text has no words.
+Texts are never cut short: a task reads them in small blocks, and a very long one is a block by itself.
+An empty table gives an empty result.
 """
 
 import sys

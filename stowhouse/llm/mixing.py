@@ -26,7 +26,8 @@ def mix_sources(
     target stops at ``max_repeats`` times its source's size, and the excess goes to the others by weight.
     Each document is taken ``target / source_size`` times, rounded up or down so that its source's totals
     of words and of documents both stay on target. Only a last few documents per source cannot be
-    balanced; they are rounded so that the words come nearest. Documents are taken whole, and reruns agree.
+    balanced; they are rounded so that the words come nearest. Reruns agree. Documents are taken whole, however
+    long, so a source can miss its target by up to half of its longest document, plus ``LANDING_UNITS`` words.
 
     A null source is a source. One without a positive weight gets nothing, and repeated weights add up.
     A null or wordless text has size 0 and is never taken. A repeated row, or one without id, is one more document.

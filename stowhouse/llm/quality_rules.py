@@ -52,7 +52,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
     is kept if ``log_ratio``, the mean over its n-grams, is at least ``threshold``.
 
     A null or wordless text has zeros throughout and fails. Repeated rows and rows without id are judged
-    like any other.
+    like any other, and a text of any length is judged whole.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
@@ -78,6 +78,19 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
     return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
+def calibrate_threshold(held_out: DataFrame, log_ratios: np.ndarray, keep: float = 0.99) -> float:
+    """The strictest threshold that keeps a share ``keep`` of some trusted texts which the ratios were not fitted on.
+
+    The default threshold rejects only text whose n-grams are common in the raw corpus and rare in trusted text.
+    Gibberish, all of whose n-grams are rare, scores barely below zero and needs a threshold as close as this one.
+    """
+    scored = apply_quality_rules(held_out, log_ratios).where("NOT base_failed")
+    threshold = scored.agg(F.percentile_approx("log_ratio", 1 - keep)).first()[0]
+    if threshold is None:
+        raise ValueError("no held-out text passes the base rules")
+    return threshold
+
+
 def duplicate_lines(block: TextBlock, words: Spans) -> np.ndarray:
     """Per text, the lines with a word that equal an earlier line."""
     lines = block.lines()

@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter, defaultdict
+
 from stowhouse.llm.line_templates import remove_template_lines
 from tests.llm.support import by_id, documents, odd_rows, prose, text
 from tests.support import bag
@@ -59,3 +63,48 @@ def test_a_text_of_very_many_lines_and_a_holder_without_id(spark):
 
 def test_empty_table(spark):
     assert remove_template_lines(documents(spark, [])).collect() == []
+
+
+def plain_line_dedup(texts):
+    """The texts without recurring lines, by dictionaries over all lines."""
+
+    def masked(line):
+        numeric = [bool(re.search("[0-9]", token)) for token in line.split()]
+        return tuple(None if digit and 2 * sum(numeric) <= len(numeric) else token for token, digit in zip(line.split(), numeric))
+
+    def cells(variant):
+        return [(len(variant), variant[:2], place, token) for place, token in enumerate(variant[2:])]
+
+    variants = {(masked(line), content) for content in texts for line in content.split("\n") if line.split()}
+    support = Counter(cell for variant, _ in variants for cell in cells(variant))
+
+    def template(variant):
+        counts = sorted((support[cell] for cell in cells(variant)), reverse=True)
+        median = counts[len(counts) // 2] if counts else 0
+        constants = [cell for cell in cells(variant) if median >= 5 and support[cell] >= max(5, median / 2)]
+        return frozenset(constants) if 2 + len(constants) >= max(5, 0.7 * len(variant)) else variant
+
+    holders = defaultdict(set)
+    for variant, content in variants:
+        holders[template(variant)].add(texts.index(content))
+
+    def stays(line, content):
+        held_by = holders[template(masked(line))]
+        return len(held_by) < 5 or min(held_by) == texts.index(content)
+
+    return ["\n".join(line for line in content.split("\n") if stays(line, content)) for content in texts]
+
+
+def test_random_notices_against_a_plain_version(spark):
+    rng = random.Random(0)
+    notices = [["Please", rng.choice(["note", "see"]), *prose(n, rng.randint(0, 10))] for n in range(40)]
+
+    def line():
+        varied = rng.choice([0, 0.1, 0.4])
+        tokens = (rng.choice([f"no{rng.randrange(50)}", *"xyz"]) if rng.random() < varied else word for word in rng.choice(notices))
+        return rng.choice([" ".join(tokens)] * 3 + ["", text(rng.random(), 6)])
+
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 6))) for _ in range(150)]
+    texts += rng.choices(texts, k=30)
+    found = by_id(remove_template_lines(documents(spark, list(enumerate(texts)))))
+    assert [found[n].text for n in range(180)] == plain_line_dedup(texts) != texts

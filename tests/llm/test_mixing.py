@@ -65,3 +65,26 @@ def test_a_row_repeated_more_often_than_a_flight_holds(spark, monkeypatch):
 def test_empty_table(spark):
     empty = documents(spark, [])
     assert mix_sources(empty, cycled_weights(empty)).collect() == []
+
+
+def test_targets_equal_a_plain_resharing_and_long_documents_keep_the_stated_bound(spark):
+    rng = np.random.default_rng(3)
+    sizes = {f"s{n}": rng.integers(1, 10 ** rng.integers(1, 4), rng.integers(1, 40)).tolist() for n in range(12)}
+    sizes["one"] = [20_000]
+    shares = {source: float(rng.integers(1, 6)) for source in sizes}
+    targets, left, sharing = {}, sum(map(sum, sizes.values())), dict(shares)
+    while True:
+        targets |= {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
+        if not (full := [source for source in sharing if targets[source] > 3 * sum(sizes[source])]):
+            break
+        for source in full:
+            targets[source] = 3 * sum(sizes[source])
+            left -= targets[source]
+            del sharing[source]
+
+    rows = [("w " * size, source) for source, own in sizes.items() for size in own]
+    found = mix_sources(documents(spark, [(n, *row) for n, row in enumerate(rows)]), weights(spark, **shares)).collect()
+    for source, target in targets.items():
+        own = [row for row in found if rows[row.doc_id][1] == source]
+        assert [row.target for row in own] == pytest.approx([target] * len(sizes[source]))
+        assert abs(sum(row.taken for row in own) - target) <= max(sizes[source]) / 2 + LANDING_UNITS

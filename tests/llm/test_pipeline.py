@@ -1,5 +1,7 @@
 """The junk texts in this file are corrupted on purpose for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +43,32 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_run_without_labels(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, []))
     assert result.where("n_tokens > 0").count() == result.count() >= min(len(rows), 1)
+
+
+def test_a_large_family_of_near_copies_leaves_one_document(spark):
+    shared = [text(n, 30) for n in range(20)]
+    docs = documents(spark, [(n, "\n".join([*shared, text(f"own{n}", 8)])) for n in range(12)])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, ""))
+    assert [(row.doc_id, len(row.text.split())) for row in docs.collect()] == [(0, 608)]
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, tmp_path):
+    taught = [(n, text(n, 40 + n) if n < 60 else "$$$ " * (n % 4), "a") for n in range(120)]
+    folder = data_folder(spark, tmp_path, taught, [(n, int(n < 60)) for n in range(120)])
+    odd = documents(spark, odd_rows()).withColumn("n_removed_lines", F.lit("the caller's"))
+    stages = dict(corpus_pipeline.STAGES)
+
+    def ids(rows):
+        assert rows.dtypes == odd.dtypes
+        return Counter(row.doc_id for row in rows.select("doc_id").collect())
+
+    labelled = odd.union(documents(spark, taught).withColumn("n_removed_lines", F.lit("")))
+    good = ids(stages["quality_classifier"](spark, labelled, folder))
+    assert [good[doc_id] for doc_id in (9000, 9001, 9002, 9050, 9051, None)] == [0, 0, 0, 2, 1, 1]
+    assert bag(stages["line_dedup"](spark, odd, folder)) == bag(odd)
+    assert ids(stages["near_dedup"](spark, odd, folder)) == ids(odd)
+    mixed = ids(stages["source_mixing"](spark, odd, folder))
+    assert [mixed[doc_id] for doc_id in (9000, 9001, 9002, 9004, 9005, 9050, 9051)] == [0, 0, 0, 3, 1, 6, 3]
+    decoded = decode_documents(stages["bpe_encoding"](spark, odd, folder), default_vocabulary())
+    assert bag(decoded.select("doc_id", "text")) == bag((doc_id, content or "") for doc_id, content, _ in odd_rows())

@@ -1,7 +1,9 @@
 """The junk texts in this file are corrupted on purpose for the tests."""
 
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowhouse.llm.boosting import fit_boosted_trees
 from stowhouse.llm.quality_classifier import quality_score, train_quality_classifier
-from stowhouse.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from stowhouse.llm.quality_rules import apply_quality_rules, calibrate_threshold, fit_log_ratios
 from stowhouse.llm.queries import quality_scores, quality_verdicts, read_table
 from stowhouse.session import local_frame
 from tests.llm.support import documents, odd_rows, prose, text, words_of
@@ -80,3 +82,59 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert scores.select(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] >= 0.97
     verdicts = quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
     assert verdicts.select(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] >= 0.98
+
+
+def test_the_ratio_equals_that_of_two_plain_multinomials(spark):
+    shapes = {"ab": "lll", "cde": "lll", "Fg.": "ul.", "HI!": "uu!", "42": "ddd", "#": "###"}
+
+    def ngrams(content):
+        words = content.split()
+        return [*words, *pairwise(words), *(("shape", shapes[word], None) for word in words)]
+
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices(list(shapes)[: 3 if n < 20 else 6], k=5 + n)) for n in range(50)]
+    trusted, raw = (Counter(gram for content in some for gram in ngrams(content)) for some in (texts[:20], texts))
+    docs = documents(spark, list(enumerate(texts)))
+    for row in apply_quality_rules(docs, fit_log_ratios(docs.where("doc_id < 20"), docs)).collect():
+        expected = (raw[gram] * trusted.total() / raw.total() for gram in ngrams(texts[row.doc_id]))
+        ratios = [math.log((trusted[gram] + 5) / (n + 5)) for gram, n in zip(ngrams(texts[row.doc_id]), expected)]
+        assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios))
+
+
+def test_a_calibrated_threshold_rejects_gibberish_and_keeps_unseen_clean_texts(spark):
+    rng = random.Random(0)
+    gibberish = [" ".join("".join(rng.choices("bcdfghjkqxz", k=6)) for _ in range(80)) for _ in range(50)]
+    docs = documents(spark, list(enumerate([text(n, 200) for n in range(900)] + gibberish)))
+    log_ratios = fit_log_ratios(docs.where("doc_id < 600"), docs, smoothing=0.5)
+    judged = apply_quality_rules(docs, log_ratios, calibrate_threshold(docs.where("doc_id BETWEEN 600 AND 799"), log_ratios))
+    assert judged.where("kept AND doc_id BETWEEN 800 AND 899").count() >= 95
+    assert judged.where("kept AND doc_id >= 900").isEmpty()
+
+
+def test_the_rules_on_labels_that_they_were_not_fitted_on(spark, sample_dir):
+    docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
+    trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
+    judged = apply_quality_rules(docs, fit_log_ratios(trusted, docs)).where("NOT base_failed AND doc_id % 2 = 1")
+    assert judged.join(labels, "doc_id").selectExpr("avg(int(int(kept) = quality))").first()[0] >= 0.97
+
+
+def test_flat_trees_predict_as_a_walk_down_each_and_split_where_a_search_of_all_cuts_does():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(8, size=(600, 4)).astype(float)
+    labels = (rows[:, 2] + rng.normal(0, 2, 600) > rows[:, 0] / 2 + 2).astype(int)
+    model = fit_boosted_trees(rows, labels, n_trees=10, depth=3)
+
+    def walk(row, tree, node=0):
+        if node >= 7:
+            return model.leaves[tree, node - 7]
+        return walk(row, tree, 2 * node + (2 if row[model.features[tree, node]] > model.thresholds[tree, node] else 1))
+
+    margins = [model.bias + sum(walk(row, tree) for tree in range(10)) for row in rows]
+    assert model.predict(rows) == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+    def gain(split):
+        prior, right = 1 / (1 + math.exp(-model.bias)), rows[:, split[0]] > split[1]
+        return sum((labels[side] - prior).sum() ** 2 / (side.sum() * prior * (1 - prior) + 1) for side in (right, ~right))
+
+    best = max(((feature, cut + 0.5) for feature in range(4) for cut in range(7)), key=gain)
+    assert (model.features[0, 0], model.thresholds[0, 0]) == best
