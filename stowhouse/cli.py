@@ -12,24 +12,31 @@ from pyspark.sql.types import StructType
 
 from stowhouse.errors import CheckFailed, WarehouseError
 from stowhouse.operators.layout import split_count
-from stowhouse.plans import acceptance, loading, publishing
+from stowhouse.plans import acceptance, deliveries, intake, loading, previews, publishing
+from stowhouse.plans.json_people import load_json_people
 from stowhouse.plans.replicas import repair_replica
 from stowhouse.plans.stages import Retry
 from stowhouse.plans.warehouse_run import WarehouseTables, run_warehouse
 from stowhouse.queries import all_queries
-from stowhouse.schemas import EMPLOYEES, LANDED_PEOPLE, MONTH_KEYS, PEOPLE, PROVENANCE
-from stowhouse.session import build_session
+from stowhouse.schemas import EMPLOYEES, LANDED_PEOPLE, MONTH_KEYS, PEOPLE, PROVENANCE, payload_of, traceable
+from stowhouse.session import build_session, local_frame
 from stowhouse.sources.csv import write_csv
-from stowhouse.sources.landing import landing_manifest, read_landing, stream_landing
+from stowhouse.sources.landing import AT_ONCE, landing_manifest, read_landing, stream_landing
 from stowhouse.sources.parquet import read_parquet, require_file_columns
 from stowhouse.sources.storage import owned_results, scratch_folder
 from stowhouse.sources.text import read_lines
+from stowhouse.streaming import closing
+from stowhouse.streaming.bursts import update_bursts
+from stowhouse.streaming.corrections import CorrectionJoin
 from stowhouse.streaming.ingest import ingest
-from stowhouse.streaming.screening import load_conforming_files
+from stowhouse.streaming.silence import watch_feeds
 from stowhouse.warehouse import catalog, maintenance, partitions
 from stowhouse.warehouse.buckets import without_buckets
 from stowhouse.warehouse.checks import check_totals, run_checks
-from stowhouse.warehouse.rewrites import open_table
+from stowhouse.warehouse.colocation import bucketing_for
+from stowhouse.warehouse.evolution import evolve_table
+from stowhouse.warehouse.releases import open_releases
+from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.scripts import run_script
 
 Arguments = argparse.Namespace
@@ -52,7 +59,7 @@ def _publish_checked(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load newly landed files, and bring the partitioned copy and the salary summary up to date."""
     tables, retry = WarehouseTables.of(args.database), Retry(args.retries, args.retry_delay)
-    updated = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, _layout(args))
+    updated = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, traceable(_layout(args)))
     print(f"updated {', '.join(updated) or 'nothing'}")
 
 
@@ -72,8 +79,8 @@ def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load person files into a flat table and rebuild its copy partitioned by country."""
     catalog.create_database(spark, args.database)
-    tables = WarehouseTables.of(args.database)
-    loading.load_and_partition(spark, args.source, tables.flat, tables.partitioned, _layout(args), load_id=args.load_id)
+    tables, layout = WarehouseTables.of(args.database), traceable(_layout(args))
+    loading.load_and_partition(spark, args.source, tables.flat, tables.partitioned, layout, load_id=args.load_id)
 
 
 def _load_staff(spark: SparkSession, args: Arguments) -> None:
@@ -93,7 +100,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert the latest landed row of each id into a table; rows without an id go to TABLE_rejects."""
-    schema = without_buckets(open_table(spark, args.table).schema)
+    schema = payload_of(without_buckets(open_table(spark, args.table).schema))
     require_file_columns(spark, args.landing, schema, PROVENANCE.names)
     landed = read_landing(spark, args.landing, schema)
     loading.merge_changes(landed, args.table, f"{args.table}_rejects", args.load_id)
@@ -136,10 +143,75 @@ def _drop(spark: SparkSession, args: Arguments) -> None:
 
 
 def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the new person files that fit the table; show the others, which TABLE_rejects records."""
+    """Load the new person files that are sound and fit the table; show the others, which TABLE_files records."""
     catalog.create_table(spark, args.table, LANDED_PEOPLE)
-    load_conforming_files(spark, args.landing, args.table, f"{args.table}_rejects", args.checkpoint)
-    return catalog.read_table(spark, f"{args.table}_rejects")
+    print(intake.load_sound_files(spark, args.landing, args.table, f"{args.table}_files"))
+    return intake.open_refusals(spark, f"{args.table}_files")
+
+
+def _load_json(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of person records in nested JSON lines; unusable lines go to TABLE_rejects."""
+    print(load_json_people(spark, args.source, args.table, f"{args.table}_rejects", args.load_id))
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take files that run or load has loaded back out of the warehouse, and show the rows of each."""
+    files = local_frame(spark, ([name] for name in args.file_names), "file_name string")
+    record = f"{args.database}.files_taken_back"
+    return deliveries.roll_back(files, WarehouseTables.of(args.database), record, args.request_id)
+
+
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Publish the salary summary of a Parquet source so that readers of TABLE always find one whole version."""
+    print(f"released version {publishing.release_summary(publishing.require_rows(spark, args.source), args.table)}")
+
+
+def _evolve(spark: SparkSession, args: Arguments) -> None:
+    """Add and widen columns of a table without rewriting its files."""
+    print("; ".join(evolve_table(spark, args.table, StructType.fromDDL(args.columns))) or "nothing to change")
+
+
+def _bucket(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table bucketed and sorted by a key, so that matching by it needs no shuffle."""
+    found, rows = open_table(spark, args.table), catalog.read_table(spark, args.table)
+    replace_table(rows, args.table, found.partition_by, found.compression, bucketing=bucketing_for(rows, args.key))
+
+
+def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage a landing folder as TABLE_staged beside a bucketed table; count each file's new, resent and revised rows."""
+    schema, staging = payload_of(open_table(spark, args.table).schema), f"{args.table}_staged"
+    require_file_columns(spark, args.landing, schema, PROVENANCE.names)
+    previews.stage_beside(read_landing(spark, args.landing, schema), staging, args.table)
+    classified = previews.classify_staged(spark, staging, args.table, ["file_name"])
+    return classified.groupBy("file_name", "status").count().orderBy("file_name", "status")
+
+
+def _close_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count new landed rows per day and close days after three days' grace; later rows go to TABLE_late."""
+    stores = args.table, f"{args.table}_late", args.checkpoint
+    closing.close_intake_days(stream_landing(spark, args.landing, PEOPLE, AT_ONCE), *stores)
+    return closing.intake_account(spark, *stores).orderBy(F.desc("intake_date"))
+
+
+def _bursts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the bursts of a landing folder's deliveries up to date, and show the latest."""
+    update_bursts(stream_landing(spark, args.landing, PEOPLE), args.table, args.checkpoint)
+    return catalog.read_table(spark, args.table).orderBy(F.desc("burst_start"))
+
+
+def _watch_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Record an alert for each country that sends nothing for over a day, and show those still silent."""
+    watch_feeds(stream_landing(spark, args.landing, PEOPLE, AT_ONCE), args.table, args.checkpoint)
+    return catalog.read_table(spark, args.table).where("resumed_at IS NULL").orderBy("last_seen")
+
+
+def _match_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Match incomplete person records with the complete ones of the next week, and show those left uncorrected."""
+    join = CorrectionJoin(spark, args.table, args.checkpoint)
+    join.advance(*(stream_landing(spark, folder, PEOPLE, AT_ONCE) for folder in (args.landing, args.corrections)))
+    if args.ended:
+        join.finish()
+    return catalog.read_table(spark, args.table).where("correction_count = 0")
 
 
 def _partitions(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -197,6 +269,12 @@ _ARGUMENTS = {
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder with a snapshot of the warehouse's inputs"},
     "load_id": {"help": "name of this delivery; a load of the same name is not applied twice"},
+    "request_id": {"help": "name of this request; repeating it completes it and removes nothing more"},
+    "file_names": {"help": "names of the files below their landing folder", "nargs": "+"},
+    "columns": {"help": "all columns that the table should have, such as 'id BIGINT, city STRING, ...'"},
+    "key": {"help": "column by which the table is matched"},
+    "corrections": {"help": "folder in which the complete records land"},
+    "--ended": {"help": "both feeds have ended: report all rows that still wait", "action": "store_true"},
     "--schema": {"help": "columns of the person files, such as 'id INT, email STRING, ...', if not the usual"},
     "--load-id": {"help": "name of this load; a load of the same name is not applied twice"},
     "--retries": {"help": "further tries of a failed stage", "type": int, "default": 1},
@@ -216,7 +294,17 @@ _COMMANDS = {
     "extract": (_extract, "table target"),
     "round-trip": (_round_trip, "table"),
     "append-staff": (_append_staff, "source table load_id"),
-    "screen": (_screen, "landing table checkpoint"),
+    "screen": (_screen, "landing table"),
+    "load-json": (_load_json, "source table load_id"),
+    "roll-back": (_roll_back, "database request_id file_names"),
+    "release": (_release, "source table"),
+    "evolve": (_evolve, "table columns"),
+    "bucket": (_bucket, "table key"),
+    "classify": (_classify, "landing table"),
+    "close-days": (_close_days, "landing table checkpoint"),
+    "bursts": (_bursts, "landing table checkpoint"),
+    "watch-feeds": (_watch_feeds, "landing table checkpoint"),
+    "match-corrections": (_match_corrections, "landing corrections table checkpoint --ended"),
     "status": (_status, "table"),
     "drop": (_drop, "table"),
     "verify": (_verify, "table"),
@@ -263,6 +351,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for database in _databases_named(args):
             catalog.open_database(spark, database)
+            open_releases(spark, database)
         with owned_results(spark):
             if (result := args.job(spark, args)) is not None:
                 result.show(args.show, truncate=False)

@@ -6,17 +6,19 @@ The flat table and its partitioned copy keep each row's ``file_name``, which is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.partition_keys import in_partitions
 from stowhouse.operators.salaries import salary_stats
 from stowhouse.plans.loading import copy_partitioned
 from stowhouse.plans.publishing import publish_summary
 from stowhouse.plans.warehouse_run import WarehouseTables
 from stowhouse.schemas import COUNTRY_KEYS
-from stowhouse.warehouse.catalog import create_table, read_table
+from stowhouse.sources.storage import materialize, scratch_folder
+from stowhouse.warehouse.catalog import create_table, find_table, read_table
 from stowhouse.warehouse.maintenance import restate_partitions
 from stowhouse.warehouse.partitions import partition_sizes
-from stowhouse.warehouse.rewrites import open_table, rewrite_table
-from stowhouse.warehouse.writers import append_once
+from stowhouse.warehouse.rewrites import finish_rewrite, open_table, rewrite_table
+from stowhouse.warehouse.writers import append_once, is_committed
 
 
 def load_deliveries(landed: DataFrame, tables: WarehouseTables, load_id: str) -> None:
@@ -36,27 +38,48 @@ def roll_back(files: DataFrame, tables: WarehouseTables, record: str, request_id
     """Remove the rows of the named files (``file_name``), and return each one's ``row_count``.
 
     What is to go is first written to the table ``record``, per file and country, and every later step follows
-    that record. So a request that stopped is completed by repeating it. The flat table is rewritten; of the
-    copy and the summary only the countries that lose rows. A file that is not loaded is passed over.
+    that record. ``<record>_requests`` notes the names asked for and the steps done. So a request that stopped is
+    completed by repeating it, and a finished one removes nothing more, even if its files were loaded again since.
+    Using its id for other files is refused. The flat table is rewritten; of the copy and the summary, where they
+    exist, only the countries that lose rows. A file that is not loaded is passed over.
     """
-    spark = files.sparkSession
-    open_table(spark, tables.flat)
-    doomed = read_table(spark, tables.flat).join(files.select("file_name").distinct(), "file_name", "left_semi")
+    spark, requests, this_request = files.sparkSession, f"{record}_requests", F.col("request_id") == request_id
+    if "file_name" not in open_table(spark, tables.flat).schema.names:
+        raise SchemaMismatch(f"{tables.flat} does not say from which file its rows come")
+    names = files.select("file_name").dropna().distinct()
+
+    def note(state: str) -> None:
+        noted = names.withColumns({"request_id": F.lit(request_id), "state": F.lit(state)})
+        create_table(spark, requests, noted.schema)
+        append_once(noted, requests, f"{state} {request_id}")
+
+    note("asked")
+    asked = read_table(spark, requests).where(this_request & (F.col("state") == "asked")).select("file_name")
+    if not asked.subtract(names).union(names.subtract(asked)).isEmpty():
+        raise WarehouseError(f"request {request_id} has named other files")
+
+    doomed = read_table(spark, tables.flat).join(asked, "file_name", "left_semi")
     counts = doomed.groupBy("file_name", *COUNTRY_KEYS).agg(F.count("*").alias("row_count"))
     counts = counts.withColumn("request_id", F.lit(request_id))
     create_table(spark, record, counts.schema)
     append_once(counts, record, request_id)
-    taken = read_table(spark, record).where(F.col("request_id") == request_id)
-
-    def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(taken.select("file_name").distinct(), "file_name", "left_anti")
-
-    if countries := partition_sizes(taken, COUNTRY_KEYS):
-        touched = in_partitions(COUNTRY_KEYS, countries)
-        rewrite_table(spark, tables.flat, remaining)
-        for table in (tables.partitioned, tables.summary):
-            open_table(spark, table)
-        kept = read_table(spark, tables.flat).where(touched)
-        restate_partitions(kept, tables.partitioned, countries)
-        restate_partitions(salary_stats(kept), tables.summary, countries)
+    taken = read_table(spark, record).where(this_request)
+    for state, step in (("removed", _remove_files), ("finished", _restate_countries)):
+        if not is_committed(spark, requests, f"{state} {request_id}") and not taken.isEmpty():
+            step(taken, tables)
+        note(state)
     return taken.groupBy("file_name").agg(F.sum("row_count").alias("row_count"))
+
+
+def _remove_files(taken: DataFrame, tables: WarehouseTables) -> None:
+    with scratch_folder(taken.sparkSession, "roll-back") as scratch:
+        names = materialize(taken.select("file_name").distinct(), scratch)
+        rewrite_table(taken.sparkSession, tables.flat, lambda rows: rows.join(names, "file_name", "left_anti"))
+
+
+def _restate_countries(taken: DataFrame, tables: WarehouseTables) -> None:
+    spark, countries = taken.sparkSession, partition_sizes(taken, COUNTRY_KEYS)
+    kept = read_table(spark, tables.flat).where(in_partitions(COUNTRY_KEYS, countries))
+    for table, rows in ((tables.partitioned, kept), (tables.summary, salary_stats(kept))):
+        if finish_rewrite(spark, table) or find_table(spark, table):
+            restate_partitions(rows, table, countries)

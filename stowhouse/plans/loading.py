@@ -11,9 +11,10 @@ from stowhouse.operators.cleaning import cast_text_people, flag_text_people
 from stowhouse.operators.layout import cluster, split_count, take_rows
 from stowhouse.operators.lines import good_employees, rejected_lines
 from stowhouse.operators.versions import latest_versions
-from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER
+from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER, payload_of
 from stowhouse.session import run_together
-from stowhouse.sources.parquet import read_all_files, require_file_columns
+from stowhouse.sources.landing import read_landing
+from stowhouse.sources.parquet import require_file_columns
 from stowhouse.warehouse.buckets import upsert_by_key
 from stowhouse.warehouse.catalog import create_table, read_table
 from stowhouse.warehouse.rewrites import finish_rewrite, open_table, replace_table
@@ -34,12 +35,12 @@ class ExtractReport(NamedTuple):
 def load_files(spark: SparkSession, path: str, table: str, load_id: str | None = None) -> None:
     """Append the Parquet files at ``path`` to a table, once every one of them has the table's columns.
 
-    Provenance columns are not loaded, and the files stay where they are. Loading them again adds their
-    rows again, unless both loads have the same ``load_id``.
+    Provenance columns are filled in where the table has them, and the files stay where they are. Loading them
+    again adds their rows again, unless both loads have the same ``load_id``.
     """
     schema = open_table(spark, table).schema
-    require_file_columns(spark, path, schema, ignore=set(PROVENANCE.names) - set(schema.names))
-    rows = read_all_files(spark, path, schema)
+    require_file_columns(spark, path, schema, ignore=PROVENANCE.names)
+    rows = read_landing(spark, path, payload_of(schema)).select(*schema.names)
     if load_id is None:
         append(rows, table)
     else:
@@ -67,7 +68,8 @@ def load_and_partition(
     copy_partitioned(spark, flat, partitioned, keys)
 
 
-def _load_with_quarantine(good: DataFrame, table: str, bad: DataFrame, quarantine: str, load_id: str) -> None:
+def load_with_quarantine(good: DataFrame, table: str, bad: DataFrame, quarantine: str, load_id: str) -> None:
+    """Append ``good`` rows to a table and ``bad`` ones to ``quarantine``, declared if absent, once per ``load_id``."""
     create_table(bad.sparkSession, quarantine, bad.schema)
     appends = [partial(append_once, good, table, load_id), partial(append_once, bad, quarantine, load_id)]
     run_together(good.sparkSession, appends)
@@ -79,7 +81,7 @@ def load_employee_lines(lines: DataFrame, table: str, quarantine: str, load_id:
     Repeating a ``load_id``, after a stop or after success, loads no line twice.
     """
     create_table(lines.sparkSession, table, EMPLOYEES, MONTH_KEYS)
-    _load_with_quarantine(good_employees(lines), table, rejected_lines(lines), quarantine, load_id)
+    load_with_quarantine(good_employees(lines), table, rejected_lines(lines), quarantine, load_id)
 
 
 def load_text_people(text: DataFrame, table: str, quarantine: str, load_id: str) -> None:
@@ -90,7 +92,7 @@ def load_text_people(text: DataFrame, table: str, quarantine: str, load_id: str)
     flagged = flag_text_people(text)
     good = cast_text_people(flagged.where("NOT (bad_id OR bad_salary)")).select(*PEOPLE.names)
     create_table(text.sparkSession, table, PEOPLE)
-    _load_with_quarantine(good, table, flagged.where("bad_id OR bad_salary"), quarantine, load_id)
+    load_with_quarantine(good, table, flagged.where("bad_id OR bad_salary"), quarantine, load_id)
 
 
 def merge_changes(landed: DataFrame, table: str, quarantine: str, load_id: str, key: str = "id") -> None:

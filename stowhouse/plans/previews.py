@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowhouse.errors import SchemaMismatch
 from stowhouse.operators.arrivals import classify_rows
+from stowhouse.schemas import PROVENANCE
 from stowhouse.sources.storage import materialize
 from stowhouse.warehouse.colocation import side_by_side
 from stowhouse.warehouse.rewrites import open_table, replace_table
@@ -22,8 +23,9 @@ def stage_beside(landed: DataFrame, staging: str, table: str) -> None:
 def classify_staged(spark: SparkSession, staging: str, table: str, columns: Sequence[str]) -> DataFrame:
     """``columns``, ``stored_rows`` and ``status`` of every staged row; see ``arrivals.classify_rows``.
 
-    The two tables are matched bucket by bucket, and only the result is written.
+    The two tables are matched bucket by bucket, and only the result is written. Provenance is not compared.
     """
     with side_by_side(spark, staging, table) as opened:
-        classified = classify_rows(*opened.tables, opened.key, opened.crowded)
+        staged, stored = opened.tables
+        classified = classify_rows(staged, stored.drop(*PROVENANCE.names), opened.key, opened.crowded)
         return materialize(classified.select(*columns, "stored_rows", "status"))

@@ -1,6 +1,7 @@
 """Publishing the salary summary as a table partitioned by country, and keeping it up to date."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import materialize, scratch_folder
 from stowhouse.warehouse.catalog import create_database_of, create_table, read_table
 from stowhouse.warehouse.partitions import partition_sizes
+from stowhouse.warehouse.releases import release
 from stowhouse.warehouse.rewrites import replace_table
 from stowhouse.warehouse.writers import append_once, overwrite_partitions
 
@@ -107,6 +109,23 @@ def publish_checked(spark: SparkSession, source: str, table: str, retry: Retry =
     return top_salary_groups(read_summary(spark, table))
 
 
+def release_summary(people: DataFrame, name: str, check: Callable[[DataFrame], object] | None = None) -> int:
+    """Publish the summary under a name that others are reading, and return its version; see ``releases.release``.
+
+    Readers see it only after the stored rows have proved equal to the computed ones and have passed ``check``.
+    """
+    create_database_of(people.sparkSession, name)
+    with scratch_folder(people.sparkSession, "summary") as scratch:
+        stats = materialize(salary_stats(people), scratch)
+
+        def verify(stored: DataFrame) -> None:
+            require_same_rows(as_stored(stats, COUNTRY_KEYS), stored.select(*stats.columns), name)
+            if check:
+                check(stored)
+
+        return release(stats, name, COUNTRY_KEYS, verify)
+
+
 def refresh_summary(people: DataFrame, load_id: str, table: str, totals_table: str) -> list[Partition]:
     """Bring ``table`` up to date with one more load of records, and return the countries rewritten.
 

@@ -11,8 +11,8 @@ from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.operators.salaries import salary_totals
 from stowhouse.plans.publishing import publish_totals, republish_countries
 from stowhouse.plans.stages import Retry
-from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE
-from stowhouse.sources.landing import stream_files
+from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE, payload_of
+from stowhouse.sources.landing import stream_landing
 from stowhouse.sources.parquet import require_footer_columns
 from stowhouse.sources.storage import list_files, materialize, scratch_folder
 from stowhouse.streaming.ingest import ingest
@@ -69,7 +69,7 @@ def _load_new_files(spark: SparkSession, landing: str, flat: str, checkpoint: st
     with scratch_folder(spark, "landed") as scratch:
         waiting = materialize(loaded.unknown(list_files(spark, landing)), scratch)
         require_footer_columns(waiting, schema, PROVENANCE.names)
-        ingest(stream_files(spark, landing, schema), flat, checkpoint)
+        ingest(stream_landing(spark, landing, payload_of(schema)).select(*schema.names), flat, checkpoint)
         if not waiting.isEmpty():
             loaded.record(waiting, applied=True)
 

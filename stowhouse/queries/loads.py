@@ -13,7 +13,7 @@ from stowhouse.queries.workspace import Workspace, dataset_path
 from stowhouse.schemas import COUNTRY_KEYS, PEOPLE
 from stowhouse.sources.csv import read_csv, write_csv
 from stowhouse.sources.landing import landing_manifest
-from stowhouse.warehouse.buckets import bucket_column, with_bucket
+from stowhouse.warehouse.buckets import bucket_column, buckets_for, with_bucket
 from stowhouse.warehouse.partitions import partition_rows, read_partition
 from stowhouse.warehouse.rewrites import replace_table
 from stowhouse.warehouse.writers import append, append_to_partition, overwrite_partitions, save_table
@@ -45,8 +45,8 @@ def append_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after the latest landed row of each id has replaced or joined its rows."""
     workspace = Workspace(spark, data_dir)
-    table = workspace.table("people")
-    save_table(with_bucket(workspace.dataset("people"), "id"), table, [bucket_column("id")])
+    table, buckets = workspace.table("people"), buckets_for(workspace.dataset("people").count())
+    save_table(with_bucket(workspace.dataset("people"), "id", buckets), table, [bucket_column("id", buckets)])
     changes = workspace.dataset("people_landing")
     loading.merge_changes(changes, table, workspace.table("changes_without_id"), "people_landing")
     return workspace.read(table, PEOPLE.names)

@@ -69,6 +69,16 @@ MONTH_KEYS = ("year", "month")
 VERSION_ORDER = ("file_time", "file_name", "row_no")
 
 
+def payload_of(schema: StructType, *also_without: str) -> StructType:
+    """The columns of a table that its files must bring themselves: all but the provenance and those named."""
+    return StructType([field for field in schema if field.name not in (*PROVENANCE.names, *also_without)])
+
+
+def traceable(schema: StructType) -> StructType:
+    """A layout with ``file_name``, by which a loaded file can be taken back."""
+    return schema if "file_name" in schema.names else StructType([*schema, PROVENANCE["file_name"]])
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     """Map each column name to its type, spelled as in SQL."""
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -51,6 +51,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that is heavy although its rows are few, such as a list of files to open."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def unset_only(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session's owner has not chosen a value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from stowhouse.functions.text import unescape_path
 from stowhouse.functions.times import local_time, micros
 from stowhouse.schemas import PROVENANCE
+from stowhouse.session import local_frame, task_count
 from stowhouse.sources.parquet import read_all_files
 from stowhouse.sources.storage import Storage, list_files
 
@@ -27,7 +28,7 @@ AT_ONCE = 2**62
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 
-def name_within(spark: SparkSession, folder: str, path: Column) -> Column:
+def _name_within(spark: SparkSession, folder: str, path: Column) -> Column:
     """A file's path below ``folder``, so that equal names in two subfolders stay two files."""
     depth = len(re.sub(_SCHEME_AND_HOST, "", Storage(spark, folder).qualified(folder)).rstrip("/").split("/"))
     steps = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
@@ -36,7 +37,7 @@ def name_within(spark: SparkSession, folder: str, path: Column) -> Column:
 
 def with_provenance(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """The provenance and the ``schema`` columns of rows that were read from files below ``folder``."""
-    stored_name = unescape_path(name_within(files.sparkSession, folder, F.col("_metadata.file_path")))
+    stored_name = unescape_path(_name_within(files.sparkSession, folder, F.col("_metadata.file_path")))
     written = local_time(F.unix_micros("_metadata.file_modification_time"))
     return files.select(
         F.coalesce("file_name", stored_name).alias("file_name"),
@@ -73,12 +74,26 @@ def stream_landing(
     return with_provenance(files, folder, schema)
 
 
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``size_bytes``, ``modified`` (in microseconds) and ``path`` of every file. No file is opened.
+
+    Spark lists a file without any bytes but never scans it. Such a file has the size and the time 0 here.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = local_frame(spark, ([uri] for uri in listing.inputFiles()), "uri string")
+    files = listing.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+    files = files.union(listed.select(unescape_path("uri"), F.lit(0), F.lit(0)))
+    return files.groupBy(_name_within(spark, folder, F.col("path")).alias("file_name")).agg(
+        F.max("length").alias("size_bytes"), F.max("modified").alias("modified"), F.max_by("path", "length").alias("path")
+    )
+
+
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``row_count`` and ``size_bytes`` of each file, by its stored name and also if it has no rows."""
     rows = read_landing(spark, folder, StructType()).select("_metadata.file_path")
     counts = rows.groupBy("file_path").agg(F.count("*").alias("row_count"))
     files = list_files(spark, folder).select("*", "_metadata.file_path").join(counts, "file_path", "left")
-    name = name_within(spark, folder, F.col("path")).alias("file_name")
+    name = _name_within(spark, folder, F.col("path")).alias("file_name")
     return files.select(name, F.coalesce("row_count", F.lit(0)).alias("row_count"), "size_bytes")
 
 
@@ -91,8 +106,7 @@ def replay(archive: DataFrame, folder: str, waves: int, carry_name: bool = True)
     """
     spark = archive.sparkSession
     holding = f"{folder}/_holding-{uuid.uuid4().hex}"
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = archive.withColumn("delivery", F.col("file_name")).repartition(tasks, "delivery")
+    rows = archive.withColumn("delivery", F.col("file_name")).repartition(task_count(spark), "delivery")
     rows = rows if carry_name else rows.drop("file_name")
     rows.write.option("maxRecordsPerFile", 0).partitionBy("delivery").parquet(holding)
     storage = Storage(spark, folder)

@@ -1,13 +1,16 @@
 """Parquet files: reading them by path, and inspecting their footers."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stowhouse.errors import SchemaMismatch
 from stowhouse.schemas import column_types, require_columns
-from stowhouse.sources.storage import list_files
+from stowhouse.session import task_count
+from stowhouse.sources.storage import file_locator, list_files
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -29,44 +32,73 @@ def read_all_files(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_footers(files: DataFrame) -> DataFrame:
-    """For each ``path`` in ``files``, what its footer says: its ``codecs`` and its ``columns``.
+    """For each ``path`` in ``files``, its footer's ``codecs``, ``columns`` and ``row_groups``, or else a ``fault``.
 
     The executors open the footers, and no row is read.
     """
 
-    # Nested, with its own imports, so that executors do not need this package installed.
-    def describe(batches):
-        from functools import cache
+    def describe(file, _):
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        def spelled(kind):
+            try:
+                return from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
+            except TypeError:
+                return str(kind)
+
+        groups = map(file.metadata.row_group, range(file.num_row_groups))
+        codecs = {group.column(n).compression.lower() for group in groups for n in range(group.num_columns)}
+        columns = [[field.name, spelled(field.type)] for field in file.schema_arrow]
+        return {"codecs": sorted(codecs), "columns": columns, "row_groups": file.num_row_groups}
+
+    return _inspect(files.select("path"), describe, ", codecs array<string>, columns array<array<string>>, row_groups int")
+
+
+def find_damage(footers: DataFrame) -> DataFrame:
+    """``path`` and ``fault`` of those files from ``read_footers`` whose rows cannot all be decoded.
+
+    Every page is read, and checked against its checksum if it has one. The row groups of a large file are
+    shared between tasks.
+    """
 
+    def decode(file, asked):
+        found = sum(map(len, file.iter_batches(4096, [asked["row_group"]], use_threads=False)))
+        declared = file.metadata.row_group(asked["row_group"]).num_rows
+        return {} if found == declared else {"fault": f"is damaged: {found} of {declared} rows in a row group are there"}
+
+    groups = footers.where("row_groups > 0").selectExpr("path", "explode(sequence(0, row_groups - 1)) AS row_group")
+    groups = groups.repartition(task_count(footers.sparkSession), *groups.columns)
+    return _inspect(groups, decode).dropna().groupBy("path").agg(F.min("fault").alias("fault"))
+
+
+def _inspect(files: DataFrame, look: Callable, more_columns: str = "") -> DataFrame:
+    """Let the executors ``look`` at the Parquet file of each row. One that its own bytes make unreadable has a ``fault``."""
+    schema = StructType.fromDDL(f"path string, fault string{more_columns}")
+    layout, locate = to_arrow_schema(schema), file_locator()
+
+    # Nested, with its own imports, so that executors do not need this package installed.
+    def inspect(batches):
         import pyarrow as pa
-        import pyarrow.fs
         import pyarrow.parquet
-        from pyspark.sql.pandas.types import from_arrow_schema
-
-        @cache
-        def connect(scheme, host):
-            return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-
-        def footer(path):
-            scheme, _, rest = path.partition(":")
-            host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
-            storage, root = connect(scheme, host)
-            found = pyarrow.parquet.read_metadata(f"{root.rstrip('/')}/{name}", filesystem=storage)
-            groups = map(found.row_group, range(found.num_row_groups))
-            chunks = (group.column(i) for group in groups for i in range(group.num_columns))
-            schema = from_arrow_schema(found.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
-            return {
-                "path": path,
-                "codecs": sorted({chunk.compression.lower() for chunk in chunks}),
-                "columns": [[field.name, field.dataType.simpleString()] for field in schema],
-            }
-
-        words = pa.list_(pa.string())
-        layout = pa.schema({"path": pa.string(), "codecs": words, "columns": pa.list_(words)})
+
+        def examine(asked):
+            storage, name = locate(asked["path"])
+            with storage.open_input_file(name) as stream:
+                try:
+                    return look(pyarrow.parquet.ParquetFile(stream, page_checksum_verification=True), asked)
+                except MemoryError:
+                    raise
+                except (pa.ArrowException, OSError, ValueError) as error:
+                    # If the storage is at fault, plain reading fails too, and the task is tried again.
+                    stream.seek(0)
+                    while stream.read(1 << 24):
+                        pass
+                    return {"fault": f"is damaged: {str(error).splitlines()[0]}" if stream.size() else "is empty"}
+
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([footer(path) for path in batch["path"].to_pylist()], layout)
+            yield pa.RecordBatch.from_pylist([examine(asked) | {"path": asked["path"]} for asked in batch.to_pylist()], layout)
 
-    return files.select("path").mapInArrow(describe, "path string, codecs array<string>, columns array<array<string>>")
+    return files.mapInArrow(inspect, schema)
 
 
 def require_file_columns(
@@ -83,7 +115,9 @@ def require_file_columns(
 def require_footer_columns(files: DataFrame, schema: StructType, ignore: Collection[str] = ()) -> None:
     """``require_file_columns`` for each ``path`` in ``files``."""
     wanted = {name: kind for name, kind in column_types(schema).items() if name not in ignore}
-    layouts = read_footers(files).groupBy("columns").agg(F.min("path").alias("path"))
+    layouts = read_footers(files).groupBy("columns").agg(F.min("path").alias("path"), F.min_by("fault", "path").alias("fault"))
     for layout in layouts.collect():
+        if layout.fault:
+            raise SchemaMismatch(f"{layout.path} {layout.fault}")
         found = {name: kind for name, kind in layout.columns if name not in ignore}
         require_columns(found, wanted, layout.path, widen=True)

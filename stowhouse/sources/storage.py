@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -75,6 +75,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
+def file_locator() -> Callable[[str], tuple]:
+    """A function for use in tasks, which gives the Arrow file system of a path as Spark spells it, and the name in it."""
+    connections = {}
+
+    # Nested, with its own import, so that executors do not need this package installed.
+    def locate(path):
+        import pyarrow.fs
+
+        scheme, _, rest = path.partition(":")
+        host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+        if (scheme, host) not in connections:
+            connections[scheme, host] = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+        storage, root = connections[scheme, host]
+        return storage, f"{root.rstrip('/')}/{name}"
+
+    return locate
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every data file below a path. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -65,8 +65,6 @@ class CorrectionJoin:
 
     def advance(self, incomplete: DataFrame, complete: DataFrame) -> None:
         """Take in what two streams of landed rows have brought since the last run."""
-        if self._storage.exists(self._end_marker):
-            raise WarehouseError(f"the feeds of {self.table} have ended")
         columns = "file_name", "row_no", F.col("id").cast("long").alias("id"), micros("file_time").alias("time")
         feeds = [feed.select(*columns, F.lit(bool(n)).alias("is_complete")) for n, feed in enumerate((incomplete, complete))]
         catch_up(feeds[0].union(feeds[1]), self._checkpoint, self._take_in)
@@ -85,6 +83,8 @@ class CorrectionJoin:
         return read_table(self._spark, self.table).union(self._report(self._spark, horizon, _FOREVER))
 
     def _take_in(self, batch: DataFrame, load_id: str) -> None:
+        if self._storage.exists(self._end_marker):
+            raise WarehouseError(f"the feeds of {self.table} have ended, but more rows have arrived")
         spark, number = batch.sparkSession, batch_number(load_id)
         before, is_complete = self._clocks(number - 1 if number else None), F.col("is_complete")
         is_late = F.col("time") < F.when(is_complete, before.complete).otherwise(before.incomplete)

@@ -13,9 +13,10 @@ from stowhouse.operators.versions import latest_versions, version_history
 from stowhouse.schemas import COUNTRY_KEYS, VERSION_ORDER
 from stowhouse.session import local_frame, run_together
 from stowhouse.streaming.runner import LARGE_STATE, catch_up
-from stowhouse.warehouse.buckets import BUCKETS, bucket_column, upsert_by_key, with_bucket
+from stowhouse.warehouse.buckets import BUCKETS, bucket_column, bucket_count, grow_buckets, upsert_by_key, with_bucket
 from stowhouse.warehouse.catalog import create_table, read_table
 from stowhouse.warehouse.partitions import partition_sizes
+from stowhouse.warehouse.rewrites import open_table
 from stowhouse.warehouse.writers import append_once
 
 
@@ -68,7 +69,7 @@ def ingest_latest(landed: DataFrame, table: str, checkpoint: str, key: str = "id
 
     The state holds each key's winner so far, so a late, older row displaces nothing. A batch upserts the
     whole new values of the keys that it touched, which makes repeating it harmless, and rewrites only
-    their buckets. A new table gets ``buckets`` of them.
+    their buckets. A new table gets ``buckets`` of them, and more as it grows.
     """
     payload = [name for name in landed.columns if name not in VERSION_ORDER]
     current = latest_versions(landed, key, VERSION_ORDER).select(*payload, "file_name", "update_count")
@@ -88,12 +89,14 @@ def ingest_history(
     spark, archive, bucket = landed.sparkSession, f"{table}_rows", [bucket_column(key, buckets)]
 
     def write(batch: DataFrame, load_id: str) -> None:
-        keyed = with_bucket(batch.where(F.isnotnull(key)), key, buckets)
+        count = bucket_count(open_table(batch.sparkSession, archive), key)
+        keyed, stored_by = with_bucket(batch.where(F.isnotnull(key)), key, count), [bucket_column(key, count)]
         append_once(batch.where(F.isnull(key)), quarantine, load_id)
         append_once(keyed, archive, load_id)
-        known = read_table(batch.sparkSession, archive).where(in_partitions(bucket, partition_sizes(keyed, bucket)))
-        changed = known.drop(*bucket).join(keyed.select(key).distinct(), key, "left_semi")
+        known = read_table(batch.sparkSession, archive).where(in_partitions(stored_by, partition_sizes(keyed, stored_by)))
+        changed = known.drop(*stored_by).join(keyed.select(key).distinct(), key, "left_semi")
         upsert_by_key(version_history(changed, key), table, key)
+        grow_buckets(batch.sparkSession, archive, key)
 
     no_rows = local_frame(spark, [], landed.schema)
     create_table(spark, quarantine, landed.schema)

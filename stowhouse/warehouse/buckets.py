@@ -5,15 +5,25 @@ The partition column is named ``<key>_bucket_of_<count>``. A table's schema thus
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowhouse.functions.partition_keys import MAX_PARTITIONS
+from stowhouse.warehouse.catalog import Table, read_table
 from stowhouse.warehouse.maintenance import upsert
-from stowhouse.warehouse.rewrites import open_table
+from stowhouse.warehouse.partitions import partition_sizes
+from stowhouse.warehouse.rewrites import open_table, replace_table
 
-# Enough for a small table. A large one should have about a bucket per ten gigabytes, up to the partition limit.
-BUCKETS = 8
+# The buckets of a small table, and the rows per bucket that a larger one aims at. A changed key costs one bucket.
+BUCKETS, ROWS_PER_BUCKET = 8, 250_000
+# A table gets more buckets when it has outgrown them by this factor, so that is done a few times in its life.
+GROWTH = 4
+
+
+def buckets_for(n_rows: int) -> int:
+    """The buckets that a table of so many rows should have, up to the limit on partitions."""
+    return min(max(n_rows // ROWS_PER_BUCKET, BUCKETS), MAX_PARTITIONS)
 
 
 def bucket_column(key: str, buckets: int = BUCKETS) -> str:
@@ -30,10 +40,27 @@ def without_buckets(schema: StructType) -> StructType:
     return StructType([field for field in schema if not re.search(r"_bucket_of_\d+$", field.name)])
 
 
+def bucket_count(table: Table, key: str) -> int | None:
+    """How many buckets of ``key`` a table has, if any."""
+    matches = (re.fullmatch(rf"{re.escape(key)}_bucket_of_(\d+)", column) for column in table.partition_by)
+    return next((int(found[1]) for found in matches if found), None)
+
+
 def upsert_by_key(changes: DataFrame, table: str, key: str) -> None:
-    """``upsert`` that works out the rows' buckets if the table has any, and then reads only those."""
+    """``upsert`` that works out the rows' buckets if the table has any, reads only those, and keeps them small."""
     found, keys = open_table(changes.sparkSession, table), [key]
-    for column in found.partition_by:
-        if bucketed := re.fullmatch(rf"{re.escape(key)}_bucket_of_(\d+)", column):
-            changes, keys = with_bucket(changes, key, int(bucketed[1])), [key, column]
+    if buckets := bucket_count(found, key):
+        changes, keys = with_bucket(changes, key, buckets), [key, bucket_column(key, buckets)]
     upsert(changes.select(*found.schema.names), table, keys)
+    grow_buckets(changes.sparkSession, table, key)
+
+
+def grow_buckets(spark: SparkSession, table: str, key: str) -> None:
+    """Rewrite a table that is partitioned by buckets alone in more of them, if its first two have grown too large."""
+    found = open_table(spark, table)
+    if not (buckets := bucket_count(found, key)) or buckets >= MAX_PARTITIONS or len(found.partition_by) > 1:
+        return
+    rows, column = read_table(spark, table), bucket_column(key, buckets)
+    needed = buckets_for(buckets * min(partition_sizes(rows.where(F.col(column) < 2), [column]).values(), default=0))
+    if needed > BUCKETS and needed >= min(GROWTH * buckets, MAX_PARTITIONS):
+        replace_table(with_bucket(rows.drop(column), key, needed), table, [bucket_column(key, needed)], found.compression)

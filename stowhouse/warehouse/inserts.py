@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,8 @@ from stowhouse.functions.partition_keys import Partition
 from stowhouse.operators.skew import crowded_keys, is_among
 from stowhouse.schemas import column_types, require_columns
 from stowhouse.session import session_settings
-from stowhouse.warehouse.catalog import Bucketing
+from stowhouse.sources.storage import Storage
+from stowhouse.warehouse.catalog import Bucketing, Table
 from stowhouse.warehouse.partitions import partition_sizes
 
 # The scope of an overwrite is a session setting, which one thread must not change under another.
@@ -58,3 +59,13 @@ def insert(df: DataFrame, table: str, overwrite: str | None = None) -> None:
     scope = {"table": "static", "partitions": "dynamic"}[overwrite]
     with _OVERWRITING, session_settings(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": scope}):
         df.write.insertInto(quote_table(table), overwrite=True)
+
+
+def move_files(spark: SparkSession, folder: str, table: Table) -> None:
+    """Move the data files that wait in ``folder``, which is laid out like ``table``, into that table."""
+    storage = Storage(spark, folder)
+    waiting = storage.find(folder, "*=*/" * len(table.partition_by) + "part-*")
+    for partition in {file.rpartition("/")[0] for file in waiting}:
+        storage.make_folder(f"{table.location}/{partition}")
+    storage.move_all({f"{folder}/{file}": f"{table.location}/{file}" for file in waiting})
+    spark.catalog.refreshTable(quote_table(table.name))

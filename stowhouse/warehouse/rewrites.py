@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.names import quote_table
-from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, in_partitions
 from stowhouse.sources.storage import Storage
 from stowhouse.warehouse.catalog import (
     Bucketing,
@@ -32,10 +32,19 @@ from stowhouse.warehouse.catalog import (
     table_exists,
     table_identity,
 )
-from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
+from stowhouse.warehouse.inserts import conform, insert, move_files, plan_write, spread
+from stowhouse.warehouse.partitions import (
+    add_partitions,
+    find_partitions,
+    list_partitions,
+    partition_sizes,
+    remove_partitions,
+)
 
 _NEXT = "__next"
 _PATCH = "__patch"
+# The marker in a patch whose partitions the table has given up. From then on they hold only the patch's files.
+_CLEARED = "_CLEARED"
 
 # The column of a patch that numbers, from 0, the file that a row is meant for.
 FILE_NUMBER = "file_number"
@@ -106,12 +115,14 @@ def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
     """
     spark = rows.sparkSession
     found = describe(spark, table)
-    conform(rows.drop(FILE_NUMBER), found.schema, table)
+    keys, covered = found.partition_by, plan_write(rows, found.partition_by, MAX_PARTITIONS)
+    if FILE_NUMBER in rows.columns and not found.bucketing:
+        rows = rows.repartitionById(1 + (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0), FILE_NUMBER)
+    else:
+        rows = spread(rows, keys, covered, found.bucketing)
     with _draft(spark, table, _PATCH) as draft:
-        create_table(spark, draft, rows.schema)
-        insert(rows, draft)
-        # Counting before the commit refuses an excessive fan-out while the change can still be abandoned.
-        covered = plan_write(read_table(spark, draft), found.partition_by, MAX_PARTITIONS)
+        create_table(spark, draft, found.schema, keys, found.compression, bucketing=found.bucketing)
+        insert(conform(rows.drop(FILE_NUMBER), found.schema, table), draft)
     finish_rewrite(spark, table)
     return list(covered)
 
@@ -131,11 +142,10 @@ def _attach_forgotten_change(spark: SparkSession, table: str) -> None:
     """Without a metastore, all that a killed application leaves of a committed change is its folder."""
     folder = default_folder(spark, table)
     storage = Storage(spark, folder)
-    if storage.exists(folder + _NEXT) and not find_table(spark, table + _NEXT):
-        found = describe(spark, table)
-        attach_table(spark, table + _NEXT, folder + _NEXT, found.schema, found.partition_by)
-    if storage.exists(folder + _PATCH) and not find_table(spark, table + _PATCH):
-        attach_table(spark, table + _PATCH, folder + _PATCH, spark.read.parquet(folder + _PATCH).schema)
+    for suffix in (_NEXT, _PATCH):
+        if storage.exists(folder + suffix) and not find_table(spark, table + suffix):
+            found = describe(spark, table)
+            attach_table(spark, table + suffix, folder + suffix, found.schema, found.partition_by)
 
 
 def _require_replaceable(table: Table, df: DataFrame, partition_by: Sequence[str], bucketing: Bucketing | None) -> None:
@@ -180,15 +190,21 @@ def _install_version(spark: SparkSession, table: str) -> None:
 
 
 def _install_patch(spark: SparkSession, table: str) -> None:
-    found = describe(spark, table)
-    patch = read_table(spark, table + _PATCH)
-    if FILE_NUMBER in patch.columns:
-        files = 1 + (patch.agg(F.max(FILE_NUMBER)).collect()[0][0] or 0)
-        rows = patch.repartitionById(files, FILE_NUMBER).drop(FILE_NUMBER)
+    """Drop the partitions that the patch has and move its files in, so that no row is written twice."""
+    found, patch = describe(spark, table), describe(spark, table + _PATCH)
+    keys, covered = found.partition_by, partition_sizes(list_partitions(spark, patch.name), found.partition_by)
+    if {found.kind, patch.kind} == {"MANAGED"} and found.is_parquet:
+        storage, marker = Storage(spark, patch.location), f"{patch.location}/{_CLEARED}"
+        if not storage.exists(marker):
+            remove_partitions(spark, found, find_partitions(spark, found, in_partitions(keys, covered)))
+            storage.touch(marker)
+        add_partitions(spark, found, covered)
+        move_files(spark, patch.location, found)
     else:
-        rows = spread(patch, found.partition_by, plan_write(patch, found.partition_by, MAX_PARTITIONS))
-    insert(conform(rows, found.schema, table), table, overwrite="partitions")
-    _retire(spark, table + _PATCH)
+        # The catalog would leave the old files of such a table where they are, so the rows are copied over them.
+        _sync_partitions(spark, patch.name, keys)
+        insert(spread(read_table(spark, patch.name), keys, covered, found.bucketing), table, overwrite="partitions")
+    _retire(spark, patch.name)
 
 
 def _retire(spark: SparkSession, change: str) -> None:

@@ -22,7 +22,7 @@ from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import Storage, literal_path
 from stowhouse.warehouse.catalog import Bucketing, Table, drop_table, read_table, table_identity
-from stowhouse.warehouse.inserts import conform, insert, plan_write, spread
+from stowhouse.warehouse.inserts import conform, insert, move_files, plan_write, spread
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import create_empty_table, open_table
 
@@ -148,11 +148,7 @@ def append_once(
         add_partitions(spark, found, sizes)
         storage.touch(f"{attempt}/{_COMPLETE}")
 
-    waiting = storage.find(attempt, "*=*/" * len(keys) + "part-*")
-    for folder in {file.rpartition("/")[0] for file in waiting}:
-        storage.make_folder(f"{found.location}/{folder}")
-    storage.move_all({f"{attempt}/{file}": f"{found.location}/{file}" for file in waiting})
-    spark.catalog.refreshTable(quote_table(table))
+    move_files(spark, attempt, found)
     return not complete
 
 

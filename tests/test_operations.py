@@ -11,13 +11,12 @@ from pyspark.sql.types import StructType
 from stowhouse.errors import WarehouseError
 from stowhouse.operators.layout import cluster
 from stowhouse.operators.salary_model import fit_salary_model
-from stowhouse.plans import deliveries, loading
+from stowhouse.plans import deliveries, intake, loading
 from stowhouse.plans.publishing import read_summary
 from stowhouse.plans.warehouse_run import WarehouseTables
 from stowhouse.queries import quality, staff, tables
 from stowhouse.schemas import EMPLOYEES, LANDED_PEOPLE, MONTH_KEYS, PEOPLE
 from stowhouse.sources.storage import materialize, owned_results
-from stowhouse.streaming.screening import load_conforming_files
 from stowhouse.warehouse import checks
 from stowhouse.warehouse.catalog import create_table, read_table
 from stowhouse.warehouse.maintenance import drop_partitions
@@ -65,9 +64,9 @@ def test_files_that_do_not_fit_are_recorded_and_the_others_loaded_once(spark, db
         write_file(tmp_path / "landing" / name, StructType.fromDDL(layout), [{"id": None if name == "d" else 7}])
     create_table(spark, f"{db}.t", StructType.fromDDL("file_name string, id bigint, name string"))
     for _ in range(2):
-        load_conforming_files(spark, str(tmp_path / "landing"), f"{db}.t", f"{db}.bad", str(tmp_path / "checkpoint"))
+        intake.load_sound_files(spark, str(tmp_path / "landing"), f"{db}.t", f"{db}.files")
     assert bag(read_table(spark, f"{db}.t")) == bag([("a[1]", 7, None)])
-    refused = read_table(spark, f"{db}.bad").withColumn("path", F.substring("path", -1, 1))
+    refused = intake.open_refusals(spark, f"{db}.files")
     assert bag(refused) == bag([("b", "name", "is missing"), ("c", "x", "is not expected"), ("d", "id", "is string, not bigint")])
 
 

@@ -160,7 +160,7 @@ def fragmented(spark, db):
     return f"{db}.t"
 
 
-@pytest.mark.parametrize(("step", "call"), [("insert", 1), ("insert", 2), ("_drop", 1)])
+@pytest.mark.parametrize(("step", "call"), [("insert", 1), ("remove_partitions", 1), ("move_files", 1), ("_rename", 2), ("_drop", 1)])
 def test_a_stopped_compaction_loses_no_rows_and_skips_tidy_partitions(spark, fragmented, tmp_path, step, call):
     rows, tidy = bag(catalog.read_table(spark, fragmented)), data_files(tmp_path / "db/t/year=2023")
     with stop_at(rewrites, step, call), pytest.raises(Stop):
@@ -173,7 +173,7 @@ def test_a_stopped_compaction_loses_no_rows_and_skips_tidy_partitions(spark, fra
 
 
 def test_a_stopped_compaction_does_not_bring_a_dropped_partition_back(spark, fragmented):
-    with stop_at(rewrites, "insert", 2), pytest.raises(Stop):
+    with stop_at(rewrites, "move_files"), pytest.raises(Stop):
         compact(spark, fragmented)
     drop_partitions(spark, fragmented, F.col("year") == 2024)
     compact(spark, fragmented)

@@ -230,7 +230,7 @@ def test_tables_are_found_again_after_the_catalog_has_forgotten_them(spark, db,
     [
         (remove_copies, "_drop", 1),
         (remove_copies, "_rename", 2),
-        (lambda spark, table: rewrites.rewrite_partitions(read_table(spark, table).distinct(), table), "insert", 2),
+        (lambda spark, table: rewrites.rewrite_partitions(read_table(spark, table).distinct(), table), "move_files", 1),
     ],
 )
 def test_the_next_application_completes_a_rewrite_without_a_metastore(spark, db, table, tmp_path, rewrite, step, call):
