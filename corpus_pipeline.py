@@ -41,7 +41,7 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that a similarity of 0.8 on five-word shingles connects.
 
-    Null, empty and blank texts are copies of nothing, and stay. Of repeated rows one stays.
+    Null, empty and blank texts and rows without id are copies of nothing, and stay. Repeated rows stay or go together.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
