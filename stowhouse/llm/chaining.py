@@ -84,7 +84,7 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
 
 
 def align_chain(
-    words: np.ndarray, other: np.ndarray, chain: Sequence[Match], explained: np.ndarray, min_words: int, min_identity: float
+    words: np.ndarray, other: np.ndarray, chain: Sequence[Match], explained: bytearray, min_words: int, min_identity: float
 ) -> list[Match]:
     """The passages through the matches of a chain. They are marked in ``explained``, and matches there need none.
 
@@ -97,15 +97,18 @@ def align_chain(
 
     def is_open(match: Match) -> bool:
         # Seeds meet by their hashes, so a match is believed only when its words are seen.
-        own = slice(match.start, match.end)
-        return not explained[own].all() and np.array_equal(words[own], other[match.other_start : match.other_end])
+        start, end, other_start, other_end, _ = match
+        return explained.find(0, start, end) >= 0 and words[start:end].tobytes() == other[other_start:other_end].tobytes()
 
     def accept(passages: list[Match]) -> None:
         for passage in passages:
             if passage.length >= min_words:
                 found.append(passage)
-                explained[passage.start : passage.end] = True
+                explained[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
 
+    nearby = words[max(chain[0].start - len(other), 0) : chain[-1].end + len(other)]
+    if not any(map(is_open, chain)) or not _has_enough_of(nearby, other, min_words, min_identity):
+        return []
     for match in filter(is_open, chain):
         start, other_start = match.start, match.other_start
         if match.length < min_words and start < reached[0] and other_start < reached[1]:
@@ -122,6 +125,14 @@ def align_chain(
     return found
 
 
+def _has_enough_of(words: np.ndarray, other: np.ndarray, min_words: int, min_identity: float) -> bool:
+    """Whether some stretch has as many words that ``other`` holds anywhere as a passage needs. Most chains end here."""
+    held, needed = np.zeros(1 << 16, bool), min_words - allowed_edits(min_words, min_identity)
+    held[other.astype(np.uint16)] = True
+    surplus = np.append(0, np.cumsum(held[words.astype(np.uint16)] - min_identity))
+    return bool((surplus[needed:] > np.minimum.accumulate(surplus[:-needed]) - 1e-6).any())
+
+
 def _by_edit_distance(
     words: np.ndarray, other: np.ndarray, start: int, other_start: int, min_words: int, min_identity: float
 ) -> list[Match]:

@@ -14,12 +14,17 @@ from stowhouse.sources.storage import materialize, scratch_folder
 # The bitmap that screens rows before a join. However many keys it holds, it is at most 2^20 rows of 64 bits.
 SCREEN_BITS = 1 << 26
 
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a batch or two of wide rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 @contextmanager
 def stored_steps(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A scratch folder for work whose every step is stored, so that a step's shuffle files can go when it ends."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(spark, cleanup), scratch_folder(spark, purpose) as scratch:
+    with session_settings(spark, _FRUGAL), scratch_folder(spark, purpose) as scratch:
         yield scratch
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stowhouse.llm.chaining import MAX_SKIP, RESUME_WORDS, Match, align_chain, chain_matches
 from stowhouse.llm.frames import join_wide, stored_steps
 from stowhouse.llm.seed_join import WORD_BYTES, Bundle, Hits, SeedJoin, Seeds, bundled, pack, unpack, word_codes
-from stowhouse.llm.seeds import Matches, Seeding
-from stowhouse.llm.textblocks import TextBlock, covered, id_and_text, map_blocks
+from stowhouse.llm.seeds import Matches, Seeding, Thickets, from_bytes, to_bytes
+from stowhouse.llm.textblocks import Spans, TextBlock, covered, id_and_text, map_blocks
 from stowhouse.sources.storage import materialize, scratch_folder
 
 # The words of the earlier document are fetched for alignment in pages of this size.
@@ -22,6 +22,9 @@ PAGE_WORDS = 64
 
 # How far an alignment looks beyond its end.
 _LOOKAHEAD = MAX_SKIP + RESUME_WORDS
+# A chain that runs off its pages gets enough for the rest of its own text, or so many times as many as it had.
+_WIDENING = 256
+_NOTED = "bundle long, doc_ids array<long>, counts array<int>, matches binary, thickets binary"
 _MATCHES = "matches array<struct<start int, length int, other_start int>>"
 _CHAINS = f"doc_id long, chains array<struct<other_id long, first_page int, last_page int, {_MATCHES}>>"
 _ALIGNED = "aligned array<struct<start int, end int, other_id long, other_start int, other_end int, identity double>>"
@@ -74,7 +77,8 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: f
 
     def cut(rows):
         block = TextBlock(rows["text"])
-        words, row = block.words(), rows["passages"].value_parent_indices().to_numpy()
+        edges, row = np.flatnonzero(np.diff(block.in_word(), prepend=False)), rows["passages"].value_parent_indices().to_numpy()
+        words = Spans(edges[::2], edges[1::2], None, np.searchsorted(edges[::2], block.offsets))
         starts, ends, other_ids, _ = (field.to_numpy() for field in rows["passages"].flatten().flatten())
         starts, ends = (words.bounds[row] + np.minimum(place, words.counts[row]) for place in (starts, ends))
         copied = other_ids < rows["doc_id"].take(row).to_numpy()
@@ -93,25 +97,25 @@ def seed_chains(texts: DataFrame, seeding: Seeding, scratch: str) -> DataFrame:
     """Per ``doc_id`` its ``chains`` of matches with earlier documents. Their number is bounded by its length."""
 
     def note_short_hits(bundle: Bundle, hits: Hits) -> list:
-        shared = np.packbits(covered(hits.places, hits.places + 1, len(bundle.words)))
-        return [[bundle.row["bundle"]], [shared.tobytes()], [seeding.matches(bundle, hits).to_bytes()]]
+        matches = seeding.matches(bundle, hits)
+        notes = to_bytes(matches), to_bytes(seeding.thickets(bundle, hits.places, matches))
+        return [[value] for value in (bundle.row["bundle"], bundle.row["doc_ids"], bundle.row["counts"], *notes)]
 
     def long_seeds(bundle: Bundle) -> Seeds:
-        shared = np.unpackbits(np.frombuffer(bundle.row["shared"], np.uint8), count=len(bundle.words)).view(bool)
-        return seeding.long(bundle, shared, Matches.from_bytes(bundle.row["matches"]))
+        return seeding.long(Thickets(*from_bytes(bundle.row["thickets"])))
 
     def chain_all_hits(bundle: Bundle, hits: Hits) -> list:
-        chains, matches = defaultdict(list), seeding.matches(bundle, hits, Matches.from_bytes(bundle.row["matches"]))
+        chains, matches = defaultdict(list), seeding.matches(bundle, hits, Matches(*from_bytes(bundle.row["matches"])))
         for text, chain in _chains(bundle, matches, seeding):
             chains[text].append(chain)
         return [bundle.doc_ids[list(chains)], list(chains.values())]
 
-    with scratch_folder(texts.sparkSession, "bundles") as brief:
-        bundles = bundled(texts, brief)
-        join = SeedJoin(bundles)
-        noted = join.meet(bundles, seeding.short, note_short_hits, "bundle long, shared binary, matches binary", brief)
-        chains = join.meet(bundles.join(noted.hint("merge"), "bundle"), long_seeds, chain_all_hits, _CHAINS, brief)
-        return materialize(chains.distinct(), scratch)
+    with scratch_folder(texts.sparkSession, "thickets") as brief:
+        with scratch_folder(texts.sparkSession, "bundles") as briefer:
+            bundles = bundled(texts, briefer)
+            join = SeedJoin(bundles)
+            noted = join.meet(bundles, seeding.short, note_short_hits, _NOTED, brief)
+        return materialize(join.meet(noted, long_seeds, chain_all_hits, _CHAINS, brief).distinct(), scratch)
 
 
 def _chains(bundle: Bundle, matches: Matches, seeding: Seeding) -> Iterator[tuple[int, tuple]]:
@@ -150,7 +154,7 @@ def _align(rows: DataFrame, min_words: int, min_identity: float) -> DataFrame:
 
     def align_text(words: np.ndarray, chains: list[dict], fetched: list[dict]) -> tuple[list | None, list]:
         pages = dict(sorted(((page["other_id"], page["page"]), page["words"]) for page in fetched))
-        explained, aligned, complete = np.zeros(len(words), bool), [], True
+        explained, aligned, complete = bytearray(len(words)), [], True
         for chain in sorted(chains, key=lambda chain: -sum(match["length"] for match in chain["matches"])):
             other_id, first, last, matches = chain.values()
             (other,) = unpack(b"".join(pages[other_id, page] for page in range(first, last + 1)), [WORD_BYTES])
@@ -159,8 +163,11 @@ def _align(rows: DataFrame, min_words: int, min_identity: float) -> DataFrame:
             for found in align_chain(words, other, matches, explained, min_words, min_identity):
                 there = origin + found.other_start, origin + found.other_end
                 aligned.append((found.start, found.end, other_id, *there, 1 - found.edits / found.length))
-                if first and found.other_start < _LOOKAHEAD or found.other_end > n_pages * PAGE_WORDS - _LOOKAHEAD:
-                    chain.update(first_page=max(first - 16 * n_pages, 0), last_page=last + 16 * n_pages)
+                behind = found.start if first and found.other_start < _LOOKAHEAD else 0
+                ahead = len(words) - found.end if found.other_end > n_pages * PAGE_WORDS - _LOOKAHEAD else 0
+                if behind or ahead:
+                    before, after = (min(-(-2 * rest // PAGE_WORDS), _WIDENING * n_pages) for rest in (behind, ahead))
+                    chain.update(first_page=max(chain["first_page"] - before, 0), last_page=chain["last_page"] + after)
                     complete = False
         return None if complete else chains, aligned
 

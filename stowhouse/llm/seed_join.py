@@ -49,17 +49,22 @@ def word_codes(texts: pa.Array) -> list[np.ndarray]:
 
 
 class Bundle:
-    """Texts in order of their ids, end to end. Per word: its code, its ``text``, ``start`` in it, and words ``left``."""
+    """A stored ``row`` of texts in order of their ids. Per word: its ``text``, its ``start`` there, and the words ``left``."""
 
     def __init__(self, row: dict):
-        self.row, self.doc_ids = row, np.array(row["doc_ids"], np.int64)
-        (self.words,), counts = unpack(row["words"], [WORD_BYTES]), np.array(row["counts"], np.int64)
+        self.row, self.doc_ids, counts = row, np.array(row["doc_ids"], np.int64), np.array(row["counts"], np.int64)
         self.text, self.start = np.repeat(np.arange(len(counts)), counts), places_in(counts)
-        self.left = counts[self.text] - self.start
+        self.left = np.repeat(counts, counts) - self.start
+
+    def words(self) -> np.ndarray:
+        return unpack(self.row["words"], [WORD_BYTES])[0]
 
 
 class Seeds(NamedTuple):
-    """Hashes, the places in a bundle at which they begin, and how many words in a row they vouch for."""
+    """Hashes, the places in a bundle at which they begin, and the words in a row that they vouch for.
+
+    Equal hashes come in order of their places.
+    """
 
     keys: np.ndarray
     places: np.ndarray
@@ -100,23 +105,36 @@ def bundled(texts: DataFrame, scratch: str) -> DataFrame:
 
 
 class _Distinct:
-    """The distinct values of an array in order, for reducing other arrays by them."""
+    """The distinct ``values`` of an array in order, and the places of their ``firsts`` and ``lasts`` in it."""
 
     def __init__(self, values: np.ndarray):
-        self._order = np.argsort(values)
-        ordered = values[self._order]
-        self._heads = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-        self.values = ordered[self._heads]
-
-    def reduce(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return how.reduceat(values[self._order], self._heads)
+        # Sorting numbers is several times as fast as sorting indices, so the index rides in the low bits.
+        # That leaves only values to be put in order that differ in no more than the bits it has displaced.
+        index_bits = len(values).bit_length()
+        displaced = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+        tagged = np.sort(values >> displaced << index_bits | np.arange(len(values), dtype=np.uint64))
+        order = tagged.view(np.int64) & (1 << index_bits) - 1
+        ordered = values[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            mended = np.argsort(ordered, kind="stable")
+            order, ordered = order[mended], ordered[mended]
+        fresh = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+        self.order, self.heads, self.values = order, np.flatnonzero(fresh), ordered[fresh]
+        self.firsts, self.lasts, self._fresh = order[fresh], order[np.roll(fresh, -1)], fresh
 
     def numbers(self) -> np.ndarray:
         """For each given value, its place among the distinct ones."""
-        numbers = np.empty(len(self._order), np.int64)
-        numbers[self._order] = np.repeat(np.arange(len(self._heads)), np.diff(self._heads, append=len(self._order)))
+        numbers = np.empty(len(self.order), np.int32)
+        numbers[self.order] = np.cumsum(self._fresh, dtype=np.int32) - 1
         return numbers
 
+    def repeated(self) -> np.ndarray:
+        """The places, in order, of the given values that occur more than once."""
+        return np.sort(self.order[~(self._fresh & np.roll(self._fresh, -1))])
+
+    def reduce(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return how.reduceat(values[self.order], self.heads)
+
 
 class SeedJoin:
     """The join for the bundles of one corpus, whose size sets the number of ranges and the width of a record."""
@@ -167,17 +185,19 @@ class SeedJoin:
             keys = seeds.keys % self._n_keys
             due = (keys >> _KEY_BITS) % SWEEPS == sweep
             distinct = _Distinct(keys[due])
-            firsts = distinct.reduce(np.minimum, seeds.places[due])
+            firsts = seeds.places[due][distinct.firsts]
             holders = bundle.doc_ids[bundle.text[firsts]] - self._least_id, bundle.start[firsts]
             ranges, records = self._cells((distinct.values >> _KEY_BITS).astype(np.int64), [distinct.values, *holders])
             yield self._build([np.full(len(ranges), row["bundle"]), ranges, records])
 
     def _answer(self, cells: pa.Table) -> pa.Table:
         """For the seeds of one range that several documents hold: the first of them, to each bundle that asked."""
-        cell, (keys, doc_ids, starts) = self._records(cells)
+        cell, columns = self._records(cells)
+        repeated = _Distinct(columns[0]).repeated()
+        cell, keys, doc_ids, starts = (column[repeated] for column in (cell, *columns))
         distinct = _Distinct(keys)
         seed, first_ids = distinct.numbers(), distinct.reduce(np.minimum, doc_ids)
-        first_starts = distinct.reduce(np.minimum, np.where(doc_ids == first_ids[seed], starts, starts.max()))
+        first_starts = distinct.reduce(np.minimum, np.where(doc_ids == first_ids[seed], starts, starts.max(initial=0)))
         shared = (first_ids < distinct.reduce(np.maximum, doc_ids))[seed]
         answered, records = self._cells(cell[shared], [keys[shared], first_ids[seed[shared]], first_starts[seed[shared]]])
         addresses = (cells[name].to_numpy()[answered] for name in ("bundle", "range"))
@@ -185,7 +205,7 @@ class SeedJoin:
 
     def _hits(self, bundle: Bundle, seeds: Seeds, answers: pa.Table) -> Hits:
         distinct = _Distinct(seeds.keys % self._n_keys)
-        firsts, lasts = (distinct.reduce(end, seeds.places) for end in (np.minimum, np.maximum))
+        firsts, lasts = seeds.places[distinct.firsts], seeds.places[distinct.lasts]
         first_ids, first_starts = bundle.doc_ids[bundle.text[firsts]], bundle.start[firsts]
         shared = first_ids < bundle.doc_ids[bundle.text[lasts]]
 

@@ -1,12 +1,14 @@
 """The seeds by which copies of a passage meet, and the matches that their hits make."""
 
+import io
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 from stowhouse.llm.chaining import allowed_edits
 from stowhouse.llm.seed_join import Bundle, Hits, Seeds
-from stowhouse.llm.textblocks import bounds_of, covered, mix
+from stowhouse.llm.textblocks import bounds_of, covered, mix, places_in
 
 # The longest seed of adjacent words, for passages that may have hardly any edits.
 MAX_SEED_WORDS = 8
@@ -24,12 +26,26 @@ class Matches(NamedTuple):
     def take(self, chosen: np.ndarray) -> "Matches":
         return Matches(*(column[chosen] for column in self))
 
-    def to_bytes(self) -> bytes:
-        return np.stack(self).tobytes()
 
-    @classmethod
-    def from_bytes(cls, stored: bytes) -> "Matches":
-        return cls(*np.frombuffer(stored, np.int64).reshape(len(cls._fields), -1))
+class Thickets(NamedTuple):
+    """The stretches of a bundle in which shared seeds lie densely, by their ``places`` and ``lengths``.
+
+    For their words end to end: the hash of the shared seed at each (``runs``), or 0, and whether it ``opens`` a window.
+    """
+
+    places: np.ndarray
+    lengths: np.ndarray
+    runs: np.ndarray
+    opens: np.ndarray
+
+
+def to_bytes(arrays: Matches | Thickets) -> bytes:
+    np.savez(stored := io.BytesIO(), *arrays)
+    return stored.getvalue()
+
+
+def from_bytes(stored: bytes) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(stored)).values())
 
 
 def surviving_seeds(min_words: int, min_identity: float) -> tuple[int, int]:
@@ -55,44 +71,57 @@ class Seeding:
         self.width, least = surviving_seeds(min_words, min_identity)
         # The words that the seeds of a chain must cover before it is aligned. Those of any passage do.
         self.min_support = min(2 * self.width, least + self.width - 1)
+        # The number of places among which a link chooses.
+        self._play = max(self.edits, 1) + 1
 
     def short(self, bundle: Bundle) -> Seeds:
         """Every run of ``width`` words."""
         places = np.flatnonzero(bundle.left >= self.width)
         return Seeds(self._runs(bundle)[places], places, np.full(len(places), self.width))
 
-    def long(self, bundle: Bundle, shared: np.ndarray, known: Matches) -> Seeds:
-        """Seeds that neither chance nor a fragment holds, wherever the ``shared`` short ones lie densely.
+    def thickets(self, bundle: Bundle, shared: np.ndarray, known: Matches) -> Thickets:
+        """The windows of ``min_words`` that the short seeds at the places ``shared`` cover about as a passage's would.
 
-        There the first holders of the short seeds may have only a phrase or a sentence each, and hide the
-        holder of the whole. One kind is all ``min_words`` in a row, which finds every exact repeat. The others
-        link a short seed to later ones that a hash picks (randstrobes; Sahlin, 2021), so that they outlast insertions
-        and deletions: to one nearby, to one at the far end of a passage, and to both its middle and its far end.
-        A window within a ``known`` match needs none, since an earlier text stands for it.
+        There the first holders of those seeds may have only a phrase or a sentence each, and hide the holder of
+        the whole. A window within a ``known`` match is left out, since an earlier text stands for it.
         """
-        size, width, span = len(shared), self.width, self.min_words
-        runs, seeds = self._runs(bundle), np.flatnonzero(shared)
-        wide = known.take(known.lengths >= span)
-        windows = np.flatnonzero((bundle.left >= span) & ~covered(wide.places, wide.places + wide.lengths - span + 1, size))
+        size, span, wide = len(bundle.text), self.min_words, known.take(known.lengths >= self.min_words)
+        bare = bounds_of(~covered(shared, shared + self.width, size))
         # Words between two close edits are in no whole seed either, hence the allowance beyond the edits.
-        bare = bounds_of(~covered(seeds, seeds + width, size))
-        windows = windows[2 * (bare[windows + span] - bare[windows]) <= 3 * self.edits]
-        inside, starts = np.flatnonzero(shared & covered(windows, windows + span, size)), windows[shared[windows]]
-
-        unshared = bounds_of(~shared)
-        exact = starts[unshared[starts + span - width + 1] == unshared[starts]]
-        keys = runs[exact + span - width]
-        for step in range(0, span - width, width):
-            keys = mix(keys) + runs[exact + step]
-        kinds = [Seeds(keys, exact, np.full(len(exact), span))]
-
-        reach = max(self.edits, 1) + 1
-        near, middle, far = (range(step, step + reach) for step in (width, (span - reach) // 2, span - width))
-        for places, links in ((inside, [near]), (starts, [far]), (starts, [middle, far])):
-            keys = runs[places]
-            for steps in links:
-                keys, places = self._linked(keys, places, steps, runs, shared, bundle.left)
-            kinds.append(Seeds(keys, places, np.full(len(places), width)))
+        windows = np.flatnonzero(2 * (bare[span:] - bare[:-span]) <= 3 * self.edits)
+        proven = covered(wide.places, wide.places + wide.lengths - span + 1, size)
+        windows = windows[(bundle.left[windows] >= span) & ~proven[windows]]
+
+        places = np.flatnonzero(covered(windows, windows + np.minimum(span + self._play, bundle.left[windows]), size))
+        heads = np.flatnonzero(_changes(places - np.arange(len(places)), bundle.text[places]))
+        runs, opens = np.zeros(size, np.uint32), np.zeros(size, bool)
+        runs[shared], opens[windows] = self._runs(bundle)[shared].astype(np.uint32) | 1, True
+        return Thickets(places[heads], np.diff(heads, append=len(places)), runs[places], opens[places])
+
+    def long(self, thickets: Thickets) -> Seeds:
+        """Seeds that neither chance nor a fragment holds.
+
+        One kind is all ``min_words`` of a window, which finds every exact repeat. The others link a short seed to
+        later ones that a hash picks (randstrobes; Sahlin, 2021), so that they outlast insertions and deletions:
+        to one nearby, to one at the far end of the window, and to both its middle and its far end.
+        """
+        width, span, gap = self.width, self.min_words, self.min_words + self._play
+        # The thickets are laid out with a gap after each that no link can cross.
+        within = places_in(thickets.lengths)
+        laid = np.repeat(bounds_of(thickets.lengths + gap)[:-1], thickets.lengths) + within
+        runs = np.zeros(len(laid) + gap * (len(thickets.lengths) + 1), np.uint32)
+        runs[laid], seeded = thickets.runs, thickets.runs > 0
+        places, at = (np.repeat(thickets.places, thickets.lengths) + within)[seeded], laid[seeded]
+        opens, unshared = thickets.opens[seeded], bounds_of(runs == 0)
+
+        exact = opens & (unshared[at + span - width + 1] == unshared[at])
+        keys = _combined(runs[at[exact] + step] for step in (*range(0, span - width, width), span - width))
+        kinds = [Seeds(keys, places[exact], np.full(len(keys), span))]
+        near, middle, far = (self._links(runs, step)[at] for step in (width, (span - self._play) // 2, span - width))
+        for wanted, links in ((True, [near]), (opens, [far, far]), (opens, [middle, far])):
+            linked = wanted & np.all(links, axis=0)
+            keys = _combined(part[linked] for part in (runs[at], *links))
+            kinds.append(Seeds(keys, places[linked], np.full(len(keys), width)))
         return Seeds(*map(np.concatenate, zip(*kinds)))
 
     def matches(self, bundle: Bundle, hits: Hits, known: Matches | None = None) -> Matches:
@@ -122,22 +151,21 @@ class Seeding:
 
     def _runs(self, bundle: Bundle) -> np.ndarray:
         """A hash of the ``width`` words from each place on. It means nothing where the text ends before."""
-        total = bundle.words.copy()
-        for step, factor in enumerate(mix(np.arange(1, self.width, dtype=np.uint64)) | np.uint64(1), 1):
-            total[:-step] += bundle.words[step:] * factor
-        return mix(total)
-
-    @staticmethod
-    def _linked(
-        keys: np.ndarray, places: np.ndarray, steps: range, runs: np.ndarray, shared: np.ndarray, left: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Extend each key by that shared seed, so many ``steps`` on, with which it hashes least; drop it if none."""
-        never, keys, room = np.iinfo(np.uint64).max, mix(keys + np.uint64(steps.start)), left[places]
-        least = np.full(len(keys), never, np.uint64)
-        for step in steps:
-            ahead = np.minimum(places + step, len(runs) - 1)
-            np.minimum(least, keys ^ runs[ahead], out=least, where=shared[ahead] & (room > step))
-        return mix(least[least < never]), places[least < never]
+        words = np.append(bundle.words(), np.zeros(self.width, np.uint64))
+        return _combined(words[step : step - self.width] for step in range(self.width))
+
+    def _links(self, runs: np.ndarray, first_step: int) -> np.ndarray:
+        """For each place the seed, ``first_step`` or a little more further on, that differs least from its own; or 0."""
+        absent = np.where(runs == 0, ~np.uint32(0), np.uint32(0))
+        least = np.full(len(runs), ~np.uint32(0))
+        for step in range(first_step, first_step + self._play):
+            np.minimum(least[:-step], runs[:-step] ^ runs[step:] | absent[step:], out=least[:-step])
+        return np.where(least & 1, 0, least ^ runs)
+
+
+def _combined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of the sequence that some arrays have at each place."""
+    return mix(sum(part * (mix(np.array([n], np.uint64)) | 1) for n, part in enumerate(parts, 1)))
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -150,7 +178,7 @@ def _joined(bundle: Bundle, found: Matches) -> Matches:
     found = found.take(np.lexsort((found.places, found.other_starts - found.places, found.other_ids)))
     diagonal = np.cumsum(_changes(found.other_ids, found.other_starts - found.places, bundle.text[found.places]))
     # The diagonals are laid end to end, so that one running maximum serves them all.
-    origins = diagonal * (len(bundle.words) + 1)
+    origins = diagonal * (len(bundle.text) + 1)
     reached = np.maximum.accumulate(origins + found.places + found.lengths)
     heads = np.flatnonzero(origins + found.places > np.append(0, reached)[:-1])
     lengths = np.maximum.reduceat(found.places + found.lengths, heads) - found.places[heads]
