@@ -1,6 +1,6 @@
 """Joins, summaries and orderings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
@@ -70,12 +70,13 @@ def unpacked(rows: DataFrame, **changed: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def with_positions(rows: DataFrame, order: list[Column], scratch: str) -> DataFrame:
+def with_positions(rows: DataFrame, order: list[Column], scratch: str, dropped: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, the place of a row from 0 in a global ``order``, without sorting in one task.
 
     The sorted ranges are stored before they are counted, so that a lost task cannot draw other ranges.
+    Columns that only serve the order can be ``dropped`` before that.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*dropped)
     stored = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()), scratch)
     # The serial number holds the range above bit 33 and the place within it below.
     part, place = F.shiftright("_serial", 33), F.col("_serial") % (1 << 33)
@@ -83,4 +84,4 @@ def with_positions(rows: DataFrame, order: list[Column], scratch: str) -> DataFr
     starts = zip((size[0] for size in sizes), accumulate((size[1] for size in sizes), initial=0))
     offsets = F.broadcast(local_frame(rows.sparkSession, starts, "_part long, _offset long"))
     placed = stored.join(offsets, part == F.col("_part"))
-    return placed.select(*rows.columns, (F.col("_offset") + place).alias("position"))
+    return placed.select(*ranges.columns, (F.col("_offset") + place).alias("position"))

@@ -18,6 +18,8 @@ from stowhouse.sources.storage import materialize
 CURVE_DIMENSIONS, CURVE_BITS = 12, 5
 # A curve is cut into blocks of this many rows. Queries meet a block in batches of QUERY_BATCH.
 BLOCK_ROWS, QUERY_BATCH = 512, 1024
+# For wide windows, up to so many blocks are searched as one, by so much smaller batches.
+MAX_JOINED_BLOCKS = 64
 
 # So many curves are sorted, and so many searched, at a time, which bounds the disk that the shuffles need.
 SORTED_CURVES, SEARCHED_CURVES = 16, 4
@@ -108,10 +110,11 @@ def nearest_neighbours(
         places = reduce(DataFrame.union, (_places(points, curves, list(some), scratch) for some in sweeps))
         window = _measure_window(rows, places, drawn(points.where("asks")), k + 1, length, recall)
 
-        shortlist = local_frame(vectors.sparkSession, [], _BOUNDS)
+        shortlist = local_frame(vectors.sparkSession, [], f"{_BOUNDS}, limit double")
         for some in batched(range(n_curves), SEARCHED_CURVES):
             placed = places.where(F.col("curve").isin(*some)).join(points.hint("merge"), "point")
-            shortlist = materialize(_contenders(shortlist.union(_search(placed, window, k + 1)), k + 1), scratch)
+            found = _search(placed, shortlist.groupBy("query").agg(F.min("limit").alias("limit")), window, k + 1)
+            shortlist = materialize(_contenders(shortlist.drop("limit").union(found), k + 1), scratch)
         best = _best(_rerank(shortlist, rows, length, scratch), "query", k + 1).drop("rank", "point")
 
         askers = points.where("asks").select("probe", F.col("point").alias("query"))
@@ -182,7 +185,7 @@ def _places(points: DataFrame, curves: Curves, numbers: list[int], scratch: str)
             yield build([*ids, np.tile(numbers, len(rows)), curves.keys(_decoded(rows["code"])).ravel()])
 
     keys = points.select("point", "vec_id", "code").mapInArrow(keyed, schema)
-    return with_positions(keys, [F.col(name) for name in ("curve", "key", "vec_id")], scratch).drop("key", "vec_id")
+    return with_positions(keys, [F.col(name) for name in ("curve", "key", "vec_id")], scratch, dropped=["key", "vec_id"])
 
 
 def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
@@ -221,27 +224,32 @@ def _measure_window(rows: DataFrame, places: DataFrame, sample: pa.Table, k: int
     return max(k, int(np.quantile([gap(*pair) for pair in pairs] or [0], recall, method="higher")))
 
 
-def _search(placed: DataFrame, window: int, k: int) -> DataFrame:
-    """Send each query to the blocks that its windows touch, and bound its distance to their ``k`` nearest rows."""
+def _search(placed: DataFrame, limits: DataFrame, window: int, k: int) -> DataFrame:
+    """Send each query to the blocks that its windows touch, and bound its distance to their ``k`` nearest rows.
+
+    Rows beyond a query's ``limit``, within which earlier curves have found ``k`` already, are not returned.
+    """
+    joined = min(-(-2 * window // BLOCK_ROWS), MAX_JOINED_BLOCKS)
 
     def block(offset: int):
-        return F.floor((F.col("position") + offset) / BLOCK_ROWS)
+        return F.floor((F.col("position") + offset) / (joined * BLOCK_ROWS))
 
     candidates = placed.select("curve", block(0).alias("block"), "point", "code", "error")
     visits = F.explode(F.sequence(block(-window), block(window))).alias("block")
     queries = placed.where("asks").select("curve", visits, "point", "code", "error")
-    queries = queries.toDF("on_curve", "at_block", "query", "query_code", "query_error")
+    queries = queries.toDF("on_curve", "at_block", "query", "query_code", "query_error").join(limits, "query", "left")
     build = batch_builder(_BOUNDS)
 
     def compare(asking: pa.Table, rows: pa.Table) -> pa.Table:
         found = [build([[], [], [], []])]
         if len(rows) and len(asking):
             points, codes, last = rows["point"].to_numpy(), _decoded(rows["code"]), min(k, len(rows)) - 1
-            for part in asking.combine_chunks().to_batches(QUERY_BATCH):
+            for part in asking.combine_chunks().to_batches(QUERY_BATCH // joined):
                 distances = np.sqrt(np.maximum(2 - 2 * _decoded(part["query_code"]) @ codes.T, 0))
                 errors = part["query_error"].to_numpy()[:, None] + rows["error"].to_numpy()
                 least, most = distances - errors, distances + errors
-                near = np.nonzero(least <= np.partition(most, last, axis=1)[:, last, None])
+                limit = np.minimum(np.partition(most, last, axis=1)[:, last], part["limit"].fill_null(np.inf).to_numpy())
+                near = np.nonzero(least <= limit[:, None])
                 found.append(build([part["query"].take(near[0]), points[near[1]], least[near], most[near]]))
         return pa.Table.from_batches(found)
 
@@ -250,10 +258,10 @@ def _search(placed: DataFrame, window: int, k: int) -> DataFrame:
 
 
 def _contenders(bounds: DataFrame, k: int) -> DataFrame:
-    """Per query each point once, unless ``k`` others are nearer for certain."""
+    """Per query each point once, unless it is beyond the ``limit`` within which ``k`` points lie for certain."""
     met = bounds.repartition("query").groupBy("query", "point").agg(F.max("least").alias("least"), F.min("most").alias("most"))
     limit = F.nth_value("most", k).over(Window.partitionBy("query").orderBy("most"))
-    return met.withColumn("limit", limit).where("limit IS NULL OR least <= limit").drop("limit")
+    return met.withColumn("limit", limit).where("limit IS NULL OR least <= limit")
 
 
 def _rerank(pairs: DataFrame, rows: DataFrame, length: int, scratch: str) -> DataFrame:
