@@ -84,7 +84,12 @@ def chain_matches(matches: Sequence[Match]) -> list[list[Match]]:
 
 
 def align_chain(
-    words: np.ndarray, other: np.ndarray, chain: Sequence[Match], explained: bytearray, min_words: int, min_identity: float
+    words: np.ndarray,
+    other: np.ndarray,
+    chain: Sequence[Match],
+    explained: bytearray,
+    min_words: int,
+    min_identity: float,
 ) -> list[Match]:
     """The passages through the matches of a chain. They are marked in ``explained``, and matches there need none.
 
@@ -98,7 +103,8 @@ def align_chain(
     def is_open(match: Match) -> bool:
         # Seeds meet by their hashes, so a match is believed only when its words are seen.
         start, end, other_start, other_end, _ = match
-        return explained.find(0, start, end) >= 0 and words[start:end].tobytes() == other[other_start:other_end].tobytes()
+        is_new = explained.find(0, start, end) >= 0
+        return is_new and words[start:end].tobytes() == other[other_start:other_end].tobytes()
 
     def accept(passages: list[Match]) -> None:
         for passage in passages:
@@ -119,7 +125,8 @@ def align_chain(
         runs, edits = [*behind[:0:-1], *ahead], sum(run.edits for run in back + ahead)
         whole = Match(runs[0].start, runs[-1].end, runs[0].other_start, runs[-1].other_end, edits)
         reached = (whole.end, whole.other_end)
-        accept([whole] if edits <= allowed_edits(whole.length, min_identity) else [run._replace(edits=0) for run in runs])
+        fits = edits <= allowed_edits(whole.length, min_identity)
+        accept([whole] if fits else [run._replace(edits=0) for run in runs])
     for match in filter(is_open, chain):
         accept(_by_edit_distance(words, other, match.start, match.other_start, min_words, min_identity))
     return found

@@ -3,10 +3,11 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from stowhouse.llm.chaining import MAX_SKIP, RESUME_WORDS, Match, align_chain, c
 from stowhouse.llm.frames import join_wide, stored_steps
 from stowhouse.llm.seed_join import WORD_BYTES, Bundle, Hits, SeedJoin, Seeds, bundled, pack, unpack, word_codes
 from stowhouse.llm.seeds import Matches, Seeding, Thickets, from_bytes, to_bytes
-from stowhouse.llm.textblocks import Spans, TextBlock, covered, id_and_text, map_blocks
+from stowhouse.llm.textblocks import Spans, TextBlock, bounds_of, covered, id_and_text, map_blocks
 from stowhouse.sources.storage import materialize, scratch_folder
 
 # The words of the earlier document are fetched for alignment in pages of this size.
@@ -51,10 +52,14 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: flo
     with stored_steps(docs.sparkSession, "passages") as scratch:
         waiting = seed_chains(texts, Seeding(min_words, min_identity), scratch)
         # A document whose alignment runs off the fetched pages is aligned again with many more.
-        while not (found and waiting.isEmpty()):
+        while True:
             tried = materialize(_align(_with_texts(waiting, texts, scratch), min_words, min_identity), scratch)
             found.append(tried.where("chains IS NULL").select("doc_id", F.inline("aligned")))
             waiting = tried.where("chains IS NOT NULL").drop("aligned")
+            if waiting.isEmpty():
+                break
+            involved = waiting.selectExpr("explode(array_append(chains.other_id, doc_id)) AS doc_id").distinct()
+            texts = materialize(join_wide(texts, materialize(involved, scratch), "doc_id"), scratch)
 
         later = "struct(doc_id, start, end, other_id, identity)"
         earlier = "struct(other_id AS doc_id, other_start AS start, other_end AS end, doc_id AS other_id, identity)"
@@ -77,7 +82,8 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 50, min_identity: f
 
     def cut(rows):
         block = TextBlock(rows["text"])
-        edges, row = np.flatnonzero(np.diff(block.in_word(), prepend=False)), rows["passages"].value_parent_indices().to_numpy()
+        edges = np.flatnonzero(np.diff(block.in_word(), prepend=False))
+        row = rows["passages"].value_parent_indices().to_numpy()
         words = Spans(edges[::2], edges[1::2], None, np.searchsorted(edges[::2], block.offsets))
         starts, ends, other_ids, _ = (field.to_numpy() for field in rows["passages"].flatten().flatten())
         starts, ends = (words.bounds[row] + np.minimum(place, words.counts[row]) for place in (starts, ends))
@@ -120,7 +126,8 @@ def seed_chains(texts: DataFrame, seeding: Seeding, scratch: str) -> DataFrame:
 
 def _chains(bundle: Bundle, matches: Matches, seeding: Seeding) -> Iterator[tuple[int, tuple]]:
     """The number of a text with each of its chains, which names the pages that a passage through it could need."""
-    columns = bundle.text[matches.places], matches.other_ids, bundle.start[matches.places], *matches[3:], matches.lengths
+    texts, starts = bundle.text[matches.places], bundle.start[matches.places]
+    columns = texts, matches.other_ids, starts, matches.other_starts, matches.support, matches.lengths
     for (text, other_id), rows in groupby(sorted(zip(*(column.tolist() for column in columns))), itemgetter(0, 1)):
         support = {Match(a, a + length, b, b + length): words for _, _, a, b, words, length in rows}
         for chain in chain_matches(list(support)):
@@ -132,8 +139,8 @@ def _chains(bundle: Bundle, matches: Matches, seeding: Seeding) -> Iterator[tupl
 
 
 def _with_texts(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
-    """Add a document's own ``text``, and the ``pages`` of earlier ones. Only pages that a chain needs leave their text."""
-    of_chain = "transform(sequence(chain.first_page, chain.last_page), page -> struct(chain.other_id AS other_id, page))"
+    """Add a document's own ``text`` and the ``pages`` of earlier ones. Only pages that a chain needs are sent."""
+    of_chain = "transform(sequence(chain.first_page, chain.last_page), page -> struct(chain.other_id, page))"
     needs = chains.selectExpr("doc_id", f"inline(array_distinct(flatten(transform(chains, chain -> {of_chain}))))")
     wanted = needs.groupBy(F.col("other_id").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
 
@@ -144,7 +151,8 @@ def _with_texts(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
         return rows["doc_id"].take(row), pages, words
 
     sources = join_wide(texts, materialize(wanted, scratch), "doc_id")
-    fetched = needs.join(map_blocks(sources, read, "other_id long, page int, words binary").hint("merge"), ["other_id", "page"])
+    pages = map_blocks(sources, read, "other_id long, page int, words binary")
+    fetched = needs.join(pages.hint("merge"), ["other_id", "page"])
     fetched = fetched.groupBy("doc_id").agg(F.collect_list(F.struct("other_id", "page", "words")).alias("pages"))
     return join_wide(texts, chains, "doc_id").join(fetched.hint("merge"), "doc_id")
 
@@ -152,27 +160,38 @@ def _with_texts(chains: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
 def _align(rows: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """Per document what was ``aligned``, and its ``chains`` again, with more pages, if some alignment needs them."""
 
-    def align_text(words: np.ndarray, chains: list[dict], fetched: list[dict]) -> tuple[list | None, list]:
-        pages = dict(sorted(((page["other_id"], page["page"]), page["words"]) for page in fetched))
-        explained, aligned, complete = bytearray(len(words)), [], True
-        for chain in sorted(chains, key=lambda chain: -sum(match["length"] for match in chain["matches"])):
-            other_id, first, last, matches = chain.values()
-            (other,) = unpack(b"".join(pages[other_id, page] for page in range(first, last + 1)), [WORD_BYTES])
-            origin, n_pages = first * PAGE_WORDS, last + 1 - first
-            matches = [Match(a, a + n, b - origin, b - origin + n) for a, n, b in map(dict.values, matches)]
-            for found in align_chain(words, other, matches, explained, min_words, min_identity):
-                there = origin + found.other_start, origin + found.other_end
-                aligned.append((found.start, found.end, other_id, *there, 1 - found.edits / found.length))
-                behind = found.start if first and found.other_start < _LOOKAHEAD else 0
-                ahead = len(words) - found.end if found.other_end > n_pages * PAGE_WORDS - _LOOKAHEAD else 0
-                if behind or ahead:
-                    before, after = (min(-(-2 * rest // PAGE_WORDS), _WIDENING * n_pages) for rest in (behind, ahead))
-                    chain.update(first_page=max(chain["first_page"] - before, 0), last_page=chain["last_page"] + after)
-                    complete = False
-        return None if complete else chains, aligned
+    def align_text(words: np.ndarray, chains: list[tuple], fetched: list[tuple]) -> tuple[list | None, list]:
+        pages = {(other_id, page): packed for other_id, page, packed in sorted(fetched)}
+        chains.sort(key=lambda chain: -sum(length for _, length, _ in chain[-1]))
+        explained, aligned, widened = bytearray(len(words)), [], []
+        for other_id, first, last, matches in chains:
+            behind = ahead = 0
+            if any(explained.find(0, start, start + length) >= 0 for start, length, _ in matches):
+                (other,) = unpack(b"".join(pages[other_id, page] for page in range(first, last + 1)), [WORD_BYTES])
+                low, high = first * PAGE_WORDS, (last + 1) * PAGE_WORDS
+                chain = [Match(a, a + length, b - low, b - low + length) for a, length, b in matches]
+                for found in align_chain(words, other, chain, explained, min_words, min_identity):
+                    there = low + found.other_start, low + found.other_end
+                    aligned.append((found.start, found.end, other_id, *there, 1 - found.edits / found.length))
+                    behind = max(behind, found.start * (there[0] < low + _LOOKAHEAD))
+                    ahead = max(ahead, (len(words) - found.end) * (there[1] > high - _LOOKAHEAD))
+            most = _WIDENING * (last + 1 - first)
+            before, after = (min(-(-2 * rest // PAGE_WORDS), most) for rest in (behind, ahead))
+            widened.append((other_id, max(first - before, 0), last + after, matches))
+        return None if widened == chains else widened, aligned
 
     def align(block):
-        results = map(align_text, word_codes(block["text"]), block["chains"].to_pylist(), block["pages"].to_pylist())
+        results = map(align_text, word_codes(block["text"]), _as_tuples(block["chains"]), _as_tuples(block["pages"]))
         return block["doc_id"], *zip(*results)
 
     return map_blocks(rows, align, f"{_CHAINS}, {_ALIGNED}")
+
+
+def _as_tuples(values: pa.Array) -> list:
+    """Nested lists and structs without nulls as lists and tuples, many times as fast as ``to_pylist`` makes dicts."""
+    if pa.types.is_list(values.type):
+        items = _as_tuples(values.flatten())
+        return [items[start:end] for start, end in pairwise(bounds_of(values.value_lengths().to_numpy()).tolist())]
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(_as_tuples, values.flatten())))
+    return values.to_numpy(zero_copy_only=False).tolist()

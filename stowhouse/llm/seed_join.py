@@ -7,6 +7,7 @@ A bundle sends each distinct seed once, so a seed that a third of all texts hold
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowhouse.llm.textblocks import TextBlock, batch_builder, bounds_of, in_blocks, places_in
+from stowhouse.llm.textblocks import TextBlock, batch_builder, in_blocks, places_in
 from stowhouse.sources.storage import materialize, scratch_folder
 
 # A task holds one bundle or one range at a time, which bounds its memory. A longer text is a bundle alone.
@@ -38,7 +39,7 @@ def pack(columns: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
 def unpack(records: bytes, widths: Sequence[int]) -> list[np.ndarray]:
     """The columns that ``pack`` was given, as unsigned numbers."""
     padded, size = records + bytes(8 + sum(widths)), sum(widths)
-    fields = (np.ndarray(len(records) // size, "<u8", padded, offset, (size,)) for offset in bounds_of(widths)[:-1])
+    fields = (np.ndarray(len(records) // size, "<u8", padded, at, (size,)) for at in accumulate(widths, initial=0))
     return [field & np.uint64((1 << 8 * width) - 1) for field, width in zip(fields, widths)]
 
 
@@ -49,7 +50,7 @@ def word_codes(texts: pa.Array) -> list[np.ndarray]:
 
 
 class Bundle:
-    """A stored ``row`` of texts in order of their ids. Per word: its ``text``, its ``start`` there, and the words ``left``."""
+    """A stored ``row`` of texts in order of id. Per word: its ``text``, its ``start`` in it, and the words ``left``."""
 
     def __init__(self, row: dict):
         self.row, self.doc_ids, counts = row, np.array(row["doc_ids"], np.int64), np.array(row["counts"], np.int64)
@@ -155,7 +156,7 @@ class SeedJoin:
         schema: str,
         scratch: str,
     ) -> DataFrame:
-        """Find the hits among the ``seeds_of`` all bundles, and store the columns that ``use`` makes of each bundle's."""
+        """Find the hits among the ``seeds_of`` all bundles, and store the columns that ``use`` makes of each one's."""
         build = batch_builder(schema)
 
         def answers_of(sweep: int) -> DataFrame:
@@ -199,7 +200,8 @@ class SeedJoin:
         seed, first_ids = distinct.numbers(), distinct.reduce(np.minimum, doc_ids)
         first_starts = distinct.reduce(np.minimum, np.where(doc_ids == first_ids[seed], starts, starts.max(initial=0)))
         shared = (first_ids < distinct.reduce(np.maximum, doc_ids))[seed]
-        answered, records = self._cells(cell[shared], [keys[shared], first_ids[seed[shared]], first_starts[seed[shared]]])
+        answers = keys[shared], first_ids[seed[shared]], first_starts[seed[shared]]
+        answered, records = self._cells(cell[shared], answers)
         addresses = (cells[name].to_numpy()[answered] for name in ("bundle", "range"))
         return pa.Table.from_batches([self._build([*addresses, records])])
 
@@ -210,7 +212,8 @@ class SeedJoin:
         shared = first_ids < bundle.doc_ids[bundle.text[lasts]]
 
         cell, (keys, doc_ids, starts) = self._records(answers)
-        answered = np.searchsorted(distinct.values, answers["range"].to_numpy().astype(np.uint64)[cell] << _KEY_BITS | keys)
+        ranges = answers["range"].to_numpy().astype(np.uint64)
+        answered = np.searchsorted(distinct.values, ranges[cell] << _KEY_BITS | keys)
         first_ids[answered], first_starts[answered] = doc_ids.view(np.int64) + self._least_id, starts
         shared[answered] = True
         seed = distinct.numbers()

@@ -155,7 +155,7 @@ class Seeding:
         return _combined(words[step : step - self.width] for step in range(self.width))
 
     def _links(self, runs: np.ndarray, first_step: int) -> np.ndarray:
-        """For each place the seed, ``first_step`` or a little more further on, that differs least from its own; or 0."""
+        """For each place the seed, ``first_step`` or a little further on, that differs least from its own; or 0."""
         absent = np.where(runs == 0, ~np.uint32(0), np.uint32(0))
         least = np.full(len(runs), ~np.uint32(0))
         for step in range(first_step, first_step + self._play):
