@@ -1,5 +1,6 @@
 """Which slots of a wrapper hold the article, judged by what all pages of the host have put into them."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ CONTENT_WEIGHT, HEADLINE_WEIGHT, RECORD_WEIGHT = 4, 4, 0.1
 # The first field of a reader's comment, a name or a date, has at most this many characters on average.
 BYLINE_CHARS = 60
 
+# The names of furniture that has article elements of its own.
+_LISTS_OF_ARTICLES = re.compile("comment|disqus|recommended|related|repl", re.IGNORECASE)
+
 
 class _Slot(NamedTuple):
     """A slot and the nodes that enclose it, from the root on."""
@@ -28,6 +32,10 @@ class _Slot(NamedTuple):
     def within(self, node: Node) -> bool:
         return any(step is node for step in self.path)
 
+    def box_beside(self, path: tuple[Node, ...]) -> Node | None:
+        """The outermost box around the slot that is not on another ``path``."""
+        return next((step for step in self.path if step.tag in BOXES and not any(step is node for node in path)), None)
+
 
 def article_blocks(wrapper: Node, blocks: list[str]) -> list[int]:
     """The numbers of the article's blocks, in order, given the host's wrapper aligned with the page's.
@@ -42,11 +50,9 @@ def article_blocks(wrapper: Node, blocks: list[str]) -> list[int]:
     body = _body(slots)
     region = _region(body)
     own = [n for n, slot in enumerate(slots) if slot.box_path[-1] is body[-1]]
-    inside = [
-        slot
-        for n, slot in enumerate(slots)
-        if slot.within(region) and (n <= own[-1] or not _in_record(slot, body, blocks))
-    ]
+    trailing = {id(box): box for slot in slots[own[-1] + 1 :] if (box := slot.box_beside(body))}
+    comments = {key for key, box in trailing.items() if _holds_comments(box, blocks)}
+    inside = [slot for slot in slots if slot.within(region) and id(slot.box_beside(body)) not in comments]
     # Where the body itself hardly varies, the host's pages are copies of one article.
     copies = 2 * sum(_varying_chars(slots[n].node) for n in own) < sum(slots[n].node.evidence.chars for n in own)
 
@@ -76,7 +82,9 @@ def _is_furniture(node: Node, path: tuple[Node, ...]) -> bool:
     page_header = "header" in (tag, name.lower().rpartition("-")[2]) and role != CONTENT
     if role == SUSPECT or page_header and not any(step.label[2] == CONTENT for step in path):
         # Some sites put the whole page into a form, or name the article's frame after the sidebar beside it.
-        frames = any(inner.tag in ("h1", "main") or tag == "form" and inner.label[2] == CONTENT for inner in node.walk())
+        is_list = any(inner.tag == "article" and (inner.repeated or inner.label[2] == SUSPECT) for inner in node.walk())
+        marks = ("h1", "main") if is_list or _LISTS_OF_ARTICLES.search(name) else ("article", "h1", "main")
+        frames = any(inner.tag in marks or tag == "form" and inner.label[2] == CONTENT for inner in node.walk())
         return not (frames and (2 * _prose(node) > _prose(path[0]) or page_header and _only_headings(node)))
     if tag in ("div", "ol", "section", "table", "ul"):
         inner = list(node.walk())
@@ -126,14 +134,14 @@ def _is_record(node: Node) -> bool:
     return sum(1 for _ in _leaves(node)) > 1 and not any(inner.tag in ("h1", "h2", "h3") for inner in node.walk())
 
 
-def _in_record(slot: _Slot, body: tuple[Node, ...], blocks: list[str]) -> bool:
-    """Whether a slot lies in a box beside the body's paragraphs that holds records with a short first field."""
-    beside = next((step for step in slot.path if step.tag in BOXES and not any(step is node for node in body)), None)
-    for record in filter(_is_record, beside.walk() if beside else ()):
-        bylines = next((field.blocks for field in _leaves(record) if field.blocks), ())
-        if sum(len(blocks[n]) for n in bylines) <= BYLINE_CHARS * len(bylines):
-            return True
-    return False
+def _holds_comments(box: Node, blocks: list[str]) -> bool:
+    """Whether most of a box's text on this page lies in records that begin with a short field."""
+    in_comments = set()
+    for record in filter(_is_record, box.walk()):
+        fields = [slot.blocks for slot in _leaves(record) if slot.blocks]
+        if fields and sum(len(blocks[n]) for n in fields[0]) <= BYLINE_CHARS * len(fields[0]):
+            in_comments.update(*fields)
+    return sum(len(blocks[n]) * (1 if n in in_comments else -1) for slot in _leaves(box) for n in slot.blocks) > 0
 
 
 def _body(slots: list[_Slot]) -> tuple[Node, ...]:

@@ -15,7 +15,9 @@ FURNITURE, SUSPECT, CONTENT = "furniture", "suspect", "content"
 
 # HTML element names, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BOXES = frozenset("article aside center details dialog div fieldset footer form header main menu nav section td".split())
+BOXES = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section td".split()
+)
 _FLOW = "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary table th tr ul"
 _BLOCKS = BOXES | HEADINGS | frozenset(_FLOW.split())
 _BREAKS = frozenset("body br hr".split())
@@ -46,8 +48,12 @@ _CONTENT_WORDS = frozenset("article body content entry main post story".split())
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 _TOKEN = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    r"""<!--(?:-?>|.*?(?:-->|\Z))                       # a comment
+      | <[!?][^>]*+>?                                   # a declaration
+      | <(/?)([a-z][^\s/>]*+)                           # a tag,
+        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?  # whose quoted values may hold a >
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -77,7 +83,7 @@ class Page:
         self._open, self._depths = [self.root], {}
         self._pieces, self._linked, self._link_depth = [], 0, 0
         self._inline, self._muted = Counter(), None
-        html, place = (html or "").removeprefix("﻿"), 0
+        html, place = (html or "").removeprefix("\ufeff"), 0
         while token := _TOKEN.search(html, place):
             self._text(html[place : token.start()])
             place = token.end()

@@ -196,7 +196,7 @@ def _with_groups_of(model: Sequence[Node], nodes: Sequence[Node]) -> Sequence[No
 
 
 def trimmed(wrapper: Node, max_nodes: int) -> Node:
-    """The wrapper without its rarest parts, if it has over ``max_nodes`` nodes. Pages that have them bring them back."""
+    """The wrapper without its rarest parts, if it has over ``max_nodes``. Pages that have them bring them back."""
     support = sorted((node.evidence.pages for node in wrapper.walk()), reverse=True)
     if len(support) <= max_nodes:
         return wrapper
