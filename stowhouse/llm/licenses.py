@@ -47,10 +47,11 @@ class TemplateIndex:
         self._most_mass = np.maximum.reduceat(self._weight**2, self._first_posting)
 
     def match(self, texts: pa.Array, whole: np.ndarray, threshold: float) -> list[dict[str, float]]:
-        """Per text its licences and their cosines, the weightiest first. Texts marked ``whole`` are also compared in full."""
+        """Per text its licences and their cosines, weightiest first. Texts marked ``whole`` are compared so too."""
         texts, found = texts.fill_null(""), [[] for _ in texts]
         tagged = np.flatnonzero(pc.match_substring_regex(texts, _TAG).to_numpy(zero_copy_only=False))
-        tags = [(n, name) for n in tagged for tag in re.findall(_TAG, texts[n].as_py()) for name in _IDENTIFIER.findall(tag)]
+        expressions = ((n, expression) for n in tagged for expression in re.findall(_TAG, texts[n].as_py()))
+        tags = [(n, name) for n, expression in expressions for name in _IDENTIFIER.findall(expression)]
         if tags:
             words = _words(pa.array([f"SPDX-License-Identifier: {name}" for _, name in tags]))[1]
             for *match, start, _ in self._matches(words, words.bounds[:-1], words.bounds[1:], TAG_COSINE):
@@ -153,7 +154,7 @@ def _term_frequencies(words: Spans, starts: np.ndarray, ends: np.ndarray) -> tup
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.7
 ) -> DataFrame:
-    """``doc_id``, ``path``, ``license``, ``score``, ``origin``, ``declared_in`` and ``licenses`` for every row of ``files``.
+    """``doc_id``, ``path``, ``license``, ``score``, ``origin``, ``declared_in`` and ``licenses`` for each of ``files``.
 
     ``files`` has a ``path`` with folders divided by ``/``, and ``templates`` pairs licence names with texts.
     Every line, sentence and paragraph of a text, however long, is compared with them, as is every part of an SPDX

@@ -92,7 +92,8 @@ def nearest_neighbours(
     Vectors are compared as if filled up with zeros to one length. Repeated rows count once.
     """
     with stored_steps(vectors.sparkSession, "neighbours") as scratch:
-        rows = materialize(_distinct_rows(vectors, query_ids).withColumn("point", F.monotonically_increasing_id()), scratch)
+        rows = _distinct_rows(vectors, query_ids).withColumn("point", F.monotonically_increasing_id())
+        rows = materialize(rows, scratch)
         length = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
         # Equal vectors tie, so only the first k + 1 of them can be in any answer. The first asks for them all.
         among_equals = F.row_number().over(Window.partitionBy("probe").orderBy("vec_id"))
@@ -180,12 +181,12 @@ def _places(points: DataFrame, curves: Curves, numbers: list[int], scratch: str)
     build = batch_builder(schema)
 
     def keyed(batches):
-        for rows in (batch.slice(start, QUERY_BATCH) for batch in batches for start in range(0, len(batch), QUERY_BATCH)):
+        for rows in (batch.slice(n, QUERY_BATCH) for batch in batches for n in range(0, len(batch), QUERY_BATCH)):
             ids = (np.repeat(rows[name].to_numpy(), len(numbers)) for name in ("point", "vec_id"))
             yield build([*ids, np.tile(numbers, len(rows)), curves.keys(_decoded(rows["code"])).ravel()])
 
     keys = points.select("point", "vec_id", "code").mapInArrow(keyed, schema)
-    return with_positions(keys, [F.col(name) for name in ("curve", "key", "vec_id")], scratch, dropped=["key", "vec_id"])
+    return with_positions(keys, [F.col("curve"), F.col("key"), F.col("vec_id")], scratch, dropped=["key", "vec_id"])
 
 
 def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
@@ -195,7 +196,7 @@ def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _measure_window(rows: DataFrame, places: DataFrame, sample: pa.Table, k: int, length: int, recall: float) -> int:
-    """How far the ``sample`` queries must reach, on their best curve, for the blocks of ``recall`` of their neighbours."""
+    """How far the ``sample`` queries must reach, on their best curve, to find ``recall`` of their true neighbours."""
     if not len(sample):
         return k
     askers, queries = sample["point"].to_numpy(), _unit(_matrix(sample["embedding"], length))
@@ -213,7 +214,7 @@ def _measure_window(rows: DataFrame, places: DataFrame, sample: pa.Table, k: int
 
     scanned = rows.select("point", "vec_id", "embedding").mapInArrow(lambda batches: map(scan, batches), _SCORES)
     pairs = _best(scanned, "query", k).where("query != point").select("query", "point").collect()
-    wanted = local_frame(rows.sparkSession, ([point] for point in {point for pair in pairs for point in pair}), "point long")
+    wanted = local_frame(rows.sparkSession, {(point,) for pair in pairs for point in pair}, "point long")
     known = places.join(F.broadcast(wanted), "point").groupBy("point")
     at = dict(known.agg(F.sort_array(F.collect_list(F.struct("curve", "position")))["position"]).collect())
 
@@ -248,7 +249,8 @@ def _search(placed: DataFrame, limits: DataFrame, window: int, k: int) -> DataFr
                 distances = np.sqrt(np.maximum(2 - 2 * _decoded(part["query_code"]) @ codes.T, 0))
                 errors = part["query_error"].to_numpy()[:, None] + rows["error"].to_numpy()
                 least, most = distances - errors, distances + errors
-                limit = np.minimum(np.partition(most, last, axis=1)[:, last], part["limit"].fill_null(np.inf).to_numpy())
+                earlier = part["limit"].fill_null(np.inf).to_numpy()
+                limit = np.minimum(np.partition(most, last, axis=1)[:, last], earlier)
                 near = np.nonzero(least <= limit[:, None])
                 found.append(build([part["query"].take(near[0]), points[near[1]], least[near], most[near]]))
         return pa.Table.from_batches(found)
@@ -259,7 +261,8 @@ def _search(placed: DataFrame, limits: DataFrame, window: int, k: int) -> DataFr
 
 def _contenders(bounds: DataFrame, k: int) -> DataFrame:
     """Per query each point once, unless it is beyond the ``limit`` within which ``k`` points lie for certain."""
-    met = bounds.repartition("query").groupBy("query", "point").agg(F.max("least").alias("least"), F.min("most").alias("most"))
+    met = bounds.repartition("query").groupBy("query", "point")
+    met = met.agg(F.max("least").alias("least"), F.min("most").alias("most"))
     limit = F.nth_value("most", k).over(Window.partitionBy("query").orderBy("most"))
     return met.withColumn("limit", limit).where("limit IS NULL OR least <= limit")
 

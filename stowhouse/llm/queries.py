@@ -157,7 +157,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = quantize(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=1024)
     assignments, centroids, _ = cluster_vectors(vectors, hashed_seeds(vectors, k=8, seed=3), rounds=10)
     inertias = dict(assignments.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38)"))).collect())
-    clusters = [(n, inertia, sum(inertias.values()), ",".join(map(str, centroids[n]))) for n, inertia in inertias.items()]
+    total = sum(inertias.values())
+    clusters = [(n, inertia, total, ",".join(map(str, centroids[n]))) for n, inertia in inertias.items()]
     clusters = local_frame(spark, clusters, "cluster int, own decimal(38), total decimal(38), centroid string").select(
         "cluster",
         F.col("own").try_cast("long").alias("cluster_inertia"),
