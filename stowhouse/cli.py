@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowhouse.errors import CheckFailed, WarehouseError
+from stowhouse.operators import payroll
 from stowhouse.operators.layout import split_count
 from stowhouse.plans import acceptance, deliveries, intake, loading, previews, publishing
 from stowhouse.plans.json_people import load_json_people
@@ -28,7 +29,7 @@ from stowhouse.sources.text import read_lines
 from stowhouse.streaming import closing
 from stowhouse.streaming.bursts import update_bursts
 from stowhouse.streaming.corrections import CorrectionJoin
-from stowhouse.streaming.ingest import ingest
+from stowhouse.streaming.ingest import ingest, ingest_history
 from stowhouse.streaming.silence import watch_feeds
 from stowhouse.warehouse import catalog, maintenance, partitions
 from stowhouse.warehouse.buckets import without_buckets
@@ -38,6 +39,7 @@ from stowhouse.warehouse.evolution import evolve_table
 from stowhouse.warehouse.releases import open_releases
 from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.scripts import run_script
+from stowhouse.warehouse.writers import save_table
 
 Arguments = argparse.Namespace
 
@@ -178,7 +180,7 @@ def _bucket(spark: SparkSession, args: Arguments) -> None:
 
 
 def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Stage a landing folder as TABLE_staged beside a bucketed table; count each file's new, resent and revised rows."""
+    """Stage a landing folder as TABLE_staged beside a bucketed table; count its new, resent and revised rows."""
     schema, staging = payload_of(open_table(spark, args.table).schema), f"{args.table}_staged"
     require_file_columns(spark, args.landing, schema, PROVENANCE.names)
     previews.stage_beside(read_landing(spark, args.landing, schema), staging, args.table)
@@ -186,6 +188,22 @@ def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
     return classified.groupBy("file_name", "status").count().orderBy("file_name", "status")
 
 
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Add the new landed rows to a table of all person versions; rows without an id go to TABLE_rejects."""
+    ingest_history(stream_landing(spark, args.landing, PEOPLE), args.table, f"{args.table}_rejects", args.checkpoint)
+
+
+def _as_of(spark: SparkSession, args: Arguments) -> None:
+    """Save the landed rows with the pay and title that a table of person versions has for just before each."""
+    landed, versions = read_landing(spark, args.landing, PEOPLE), catalog.read_table(spark, args.table)
+    save_table(payroll.with_prior_version(landed, versions, ["salary", "title"]), args.target)
+
+
+def _payroll(spark: SparkSession, args: Arguments) -> None:
+    """Save the persons and time-weighted mean pay of a landing folder per week, month and country."""
+    save_table(payroll.payroll_by_period(read_landing(spark, args.landing, PEOPLE)), args.target)
+
+
 def _close_days(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count new landed rows per day and close days after three days' grace; later rows go to TABLE_late."""
     stores = args.table, f"{args.table}_late", args.checkpoint
@@ -301,6 +319,9 @@ _COMMANDS = {
     "evolve": (_evolve, "table columns"),
     "bucket": (_bucket, "table key"),
     "classify": (_classify, "landing table"),
+    "history": (_history, "landing table checkpoint"),
+    "as-of": (_as_of, "landing table target"),
+    "payroll": (_payroll, "landing target"),
     "close-days": (_close_days, "landing table checkpoint"),
     "bursts": (_bursts, "landing table checkpoint"),
     "watch-feeds": (_watch_feeds, "landing table checkpoint"),

@@ -10,7 +10,7 @@ from stowhouse.operators.skew import is_among
 
 
 def classify_rows(landed: DataFrame, stored: DataFrame, key: str, crowded: Collection = ()) -> DataFrame:
-    """Every row of ``landed`` with ``stored_rows``, the number of rows that ``stored`` has of its key, and a ``status``.
+    """Every row of ``landed`` with ``stored_rows``, the number of rows of its key in ``stored``, and a ``status``.
 
     The status is 'no_id' for a null key, 'new' for an unknown one, 'resent' if a stored row equals the landed
     one in all columns of ``stored``, and else 'revised'. Null equals null, and NaN equals NaN.
@@ -36,4 +36,5 @@ def classify_rows(landed: DataFrame, stored: DataFrame, key: str, crowded: Colle
         rows = rows.unionByName(others.join(versions.select("_content", known), "_content", "left"))
 
     status = F.when(name.isNull(), "no_id").when(F.isnull("_rows"), "new").when(F.col("_known"), "resent")
-    return rows.select(*columns, F.coalesce("_rows", F.lit(0)).alias("stored_rows"), status.otherwise("revised").alias("status"))
+    stored_rows = F.coalesce("_rows", F.lit(0))
+    return rows.select(*columns, stored_rows.alias("stored_rows"), status.otherwise("revised").alias("status"))

@@ -44,7 +44,8 @@ def as_of_join(
     backward, time, found = direction == "backward", F.col(quote(left_time)), "_" + max(left.columns, key=len)
 
     order = F.struct(*(F.col(quote(name)).alias(f"by{n}") for n, name in enumerate([right_time, *then_by])))
-    offer = F.struct(order.alias("order"), F.struct(*(column.alias(name) for name, column in added.items())).alias("row"))
+    row = F.struct(*(column.alias(name) for name, column in added.items()))
+    offer = F.struct(order.alias("order"), row.alias("row"))
     nearest = F.max_by if backward else F.min_by
     measures = {found: (offer, lambda offers: nearest(offers, offers["order"]))}
     times = time, F.col(quote(right_time))

@@ -64,7 +64,8 @@ def overlap_join(
     overlap = F.coalesce(F.greatest(left_start, right_start) < F.least(left_end, right_end), F.lit(True))
     right_is_later = left_start.isNull() | F.coalesce(left_start <= right_start, F.lit(False))
     left_later = _binned(left, left_span.start, right, right_span, keys).where(overlap & ~right_is_later)
-    return left_later.unionByName(_binned(right, right_span.start, left, left_span, keys).where(overlap & right_is_later))
+    right_later = _binned(right, right_span.start, left, left_span, keys).where(overlap & right_is_later)
+    return left_later.unionByName(right_later)
 
 
 def _require_joinable(
@@ -72,7 +73,8 @@ def _require_joinable(
 ) -> None:
     require_distinct_names([*left.columns, "_level", "_bin"], set(right.columns) - set(keys))
     require_distinct_names(left.columns, ["_level", "_bin"])
-    types = [side.schema[name].dataType for side, names in ((left, left_bounds), (right, right_bounds)) for name in names]
+    fields = [*(left.schema[name] for name in left_bounds), *(right.schema[name] for name in right_bounds)]
+    types = [field.dataType for field in fields]
     if len({"number" if isinstance(kind, NumericType) else kind.simpleString() for kind in types}) > 1:
         raise TypeError(f"bounds of different kinds: {', '.join(kind.simpleString() for kind in types)}")
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.times import DAY_MICROS, micros
 from stowhouse.operators.as_of import as_of_join, validity_periods
-from stowhouse.operators.intervals import Interval, overlap_join
+from stowhouse.operators.intervals import Interval, overlap_join, range_join
 from stowhouse.schemas import VERSION_ORDER
 from stowhouse.sources.storage import materialize
 
 # The kinds of calendar periods, and how long one lasts. Weeks begin on Monday.
 PERIOD_LENGTHS = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
 
+_SPELL = Interval("valid_from", "valid_to")
+
 
 def with_prior_version(landed: DataFrame, history: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
     """Every landed row with the version of its person that was valid just before its ``file_time``.
@@ -22,13 +24,15 @@ def with_prior_version(landed: DataFrame, history: DataFrame, columns: Sequence[
     ``prior_valid_from`` and ``prior_<column>`` for each of ``columns``, all null if there was no such version.
     """
     versions = history.select(key, "version_no", "valid_from", *columns)
-    return as_of_join(landed, versions, [key], "file_time", "valid_from", strict=True, then_by=["version_no"], prefix="prior_")
+    return as_of_join(
+        landed, versions, [key], "file_time", "valid_from", strict=True, then_by=["version_no"], prefix="prior_"
+    )
 
 
 def calendar_periods(rows: DataFrame, time: str, kinds: Sequence[str]) -> DataFrame:
     """``period_kind``, ``period_from`` and ``period_to`` of the periods that hold any ``time`` of ``rows``."""
 
-    def period(kind: str):
+    def period(kind: str) -> Column:
         start = F.trunc("day", kind).cast("timestamp_ntz")
         end = start + F.expr(f"INTERVAL {PERIOD_LENGTHS[kind]}")
         return F.struct(F.lit(kind).alias("period_kind"), start.alias("period_from"), end.alias("period_to"))
@@ -37,22 +41,35 @@ def calendar_periods(rows: DataFrame, time: str, kinds: Sequence[str]) -> DataFr
     return days.select(F.inline(F.array(*map(period, kinds)))).distinct()
 
 
-def payroll_by_period(landed: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Per calendar period and country: ``person_count``, ``person_days`` and the time-weighted ``avg_salary``.
+def paid_spells(landed: DataFrame) -> DataFrame:
+    """The stored ``id``, ``country``, ``salary``, ``valid_from`` and ``valid_to`` of every spell on the payroll.
 
     A landed row is valid from its ``file_time`` until the next row of its id, and the last one for good. It counts
     if it has a country and a finite salary above zero; any other row still ends the one before it.
     """
-    rows = landed.select("id", *VERSION_ORDER, "country", "salary")
-    valid = validity_periods(rows, ["id"], "file_time", VERSION_ORDER[1:]).drop(*VERSION_ORDER[1:])
-    paid = materialize(valid.where("country IS NOT NULL AND salary > 0 AND salary < double('Infinity')"))
-    periods = materialize(calendar_periods(rows, "file_time", kinds))
-    met = overlap_join(paid, Interval("file_time", "valid_to"), periods, Interval("period_from", "period_to"))
+    rows = landed.select("id", "country", "salary", F.col("file_time").alias("valid_from"), *VERSION_ORDER[1:])
+    valid = validity_periods(rows, ["id"], "valid_from", VERSION_ORDER[1:]).drop(*VERSION_ORDER[1:])
+    return materialize(valid.where("country IS NOT NULL AND salary > 0 AND salary < double('Infinity')"))
+
 
-    shared = micros(F.least("valid_to", "period_to")) - micros(F.greatest("file_time", "period_from"))
+def payroll_by_period(landed: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
+    """Per calendar period and country: ``person_count``, ``person_days`` and the time-weighted ``avg_salary``."""
+    periods = materialize(calendar_periods(landed, "file_time", kinds))
+    met = overlap_join(paid_spells(landed), _SPELL, periods, Interval("period_from", "period_to"))
+
+    shared = micros(F.least("valid_to", "period_to")) - micros(F.greatest("valid_from", "period_from"))
     met = met.withColumns({"period_start": F.to_date("period_from"), "days": shared / DAY_MICROS})
     return met.groupBy("period_kind", "period_start", "country").agg(
         F.countDistinct("id").alias("person_count"),
         F.sum("days").alias("person_days"),
         (F.sum(F.col("days") * F.col("salary")) / F.sum("days")).alias("avg_salary"),
     )
+
+
+def closing_payroll(landed: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
+    """Per calendar period and country: the ``person_count`` and ``total_salary`` at the period's last instant."""
+    last_instant = F.expr("period_to - INTERVAL '0.000001' SECOND")
+    periods = materialize(calendar_periods(landed, "file_time", kinds).withColumn("closing", last_instant))
+    met = range_join(periods, "closing", paid_spells(landed), _SPELL)
+    groups = met.groupBy("period_kind", F.to_date("period_from").alias("period_start"), "country")
+    return groups.agg(F.count("*").alias("person_count"), F.sum("salary").alias("total_salary"))

@@ -33,5 +33,5 @@ def crowded_keys(rows: DataFrame, key: str, parts: int) -> list:
 
 
 def is_among(key: Column, values: Collection) -> Column:
-    """Whether a key is one of the non-null ``values``, spelled so that Parquet can skip row groups by it or its opposite."""
+    """Whether a key is one of the non-null ``values``, in a form by which Parquet skips row groups, also negated."""
     return reduce(operator.or_, (key == value for value in values if value is not None), F.lit(False))

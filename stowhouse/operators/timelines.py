@@ -17,7 +17,7 @@ from stowhouse.sources.storage import materialize
 
 # The cuts of all timelines together are broadcast. There are about this many at most, whatever the tables hold.
 MAX_CUTS = 1 << 15
-# Of the sampled rows in order, every so manieth is a cut. More make the slices more equal.
+# So many rows are sampled for each cut. More make the slices more equal.
 SAMPLES_PER_CUT = 16
 
 # An aggregate that can be applied again to its own results, such as ``F.sum``, ``F.min`` or ``F.max``.
@@ -48,7 +48,8 @@ def accumulate(
     time = F.asc_nulls_first("time") if backward else F.desc_nulls_first("time")
     in_order = Window.partitionBy("key", "slice").orderBy(time, F.col("probe").isNull() == strict)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"measure{n}": combine(F.col(f"measure{n}")).over(so_far) for n, (_, combine) in enumerate(measures.values())}
+    combines = {f"measure{n}": combine for n, (_, combine) in enumerate(measures.values())}
+    totals = {name: combine(F.col(name)).over(so_far) for name, combine in combines.items()}
     answered = merged.withColumns(totals).where("probe IS NOT NULL")
     return answered.select("probe.*", *(F.col(total).alias(name) for total, name in zip(totals, measures)))
 
@@ -111,6 +112,7 @@ def _cuts(points: DataFrame, slices: int | None, backward: bool, scratch: str |
     """Per ``key`` that has any, the times of its ``cuts``. They are stored, so that no retry can draw others."""
     slices = min(slices or 4 * int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
     sample = points.sample(min(slices * SAMPLES_PER_CUT / max(points.count(), 1), 1.0), seed=0)
+    # One task sorts the sample, whose size MAX_CUTS bounds.
     ranked = sample.withColumn("rank", F.row_number().over(Window.orderBy("key", "time")))
     chosen = ranked.where(F.col("rank") % SAMPLES_PER_CUT == 0).groupBy("key")
     return materialize(chosen.agg(F.sort_array(F.collect_list("time"), backward).alias("cuts")), scratch)

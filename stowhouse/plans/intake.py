@@ -19,6 +19,7 @@ from stowhouse.warehouse.writers import append_once, is_committed
 FILES_PER_STEP = 100_000
 
 _UPLOAD = "file_name string, size_bytes bigint, modified bigint, path string"
+_MISFITS = "columns array<array<string>>, column_name string, reason string"
 RECORD = f"{_UPLOAD}, status string, column_name string, reason string, load_run int, step int"
 
 
@@ -83,11 +84,12 @@ def _judge(files: DataFrame, payload: StructType, scratch: str) -> DataFrame:
     def faults_of(layout: list[list[str]]) -> list[tuple[str, str]]:
         found, names = dict(layout), [name for name, _ in layout]
         wanted = {name: kind for name, kind in known.items() if name in found or name in payload.names}
-        return column_faults(found, wanted, widen=True) + [(name, "occurs twice") for name in found if names.count(name) > 1]
+        repeats = [(name, "occurs twice") for name in found if names.count(name) > 1]
+        return column_faults(found, wanted, widen=True) + repeats
 
     layouts = [row.columns for row in footers.select("columns").dropna().distinct().collect()]
     misfits = [(layout, *fault) for layout in layouts for fault in faults_of(layout)]
-    misfits = local_frame(files.sparkSession, misfits, "columns array<array<string>>, column_name string, reason string")
+    misfits = local_frame(files.sparkSession, misfits, _MISFITS)
     broken = footers.select("path", "fault").dropna().union(find_damage(footers.join(misfits, "columns", "left_anti")))
     faults = footers.join(misfits, "columns").select("path", "column_name", "reason")
     faults = faults.unionByName(broken.withColumnRenamed("fault", "reason"), allowMissingColumns=True)

@@ -64,7 +64,7 @@ def flatten_people(parsed: DataFrame) -> DataFrame:
 
 
 def load_json_people(spark: SparkSession, folder: str, table: str, quarantine: str, load_id: str) -> LineReport:
-    """Load the JSON lines files of a folder into a flat table, and put unusable lines, with the reason, in ``quarantine``.
+    """Load a folder of JSON lines into a flat table, and put unusable lines, with the reason, in ``quarantine``.
 
     Both tables are declared if absent and note the ``load_id``. Repeating one, after a stop or after success, loads
     no line twice. Raises ``CheckFailed`` unless the two then hold as many rows of this load as the files have lines.

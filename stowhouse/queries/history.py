@@ -28,6 +28,11 @@ def payroll_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.payroll_by_period(read_dataset(spark, data_dir, "people_landing"))
 
 
+def closing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons and their total pay per country as each week and month ends."""
+    return payroll.closing_payroll(read_dataset(spark, data_dir, "people_landing"))
+
+
 def classify_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed row is new, resent or revised, from two bucketed tables that join without a shuffle."""
     workspace = Workspace(spark, data_dir)

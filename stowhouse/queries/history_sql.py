@@ -9,21 +9,27 @@ SELECT file_name, row_no, landed.id, landed.salary, landed.title, version_no AS
 FROM people_landing landed LEFT JOIN ({BUILD_PERSON_HISTORY}) prior ON landed.id = prior.id AND valid_from < file_time
 QUALIFY row_number() OVER (PARTITION BY file_name, row_no ORDER BY version_no DESC) = 1"""
 
-PAYROLL_BY_PERIOD = """
-WITH valid AS (
-    SELECT id, country, salary, file_time,
-           lead(file_time) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no) AS valid_to
-    FROM people_landing WHERE id IS NOT NULL),
-periods AS (
-    SELECT 'week' AS period_kind, date_trunc('week', file_time)::TIMESTAMP AS opens, opens + INTERVAL 7 DAY AS closes
-    FROM people_landing
-    UNION SELECT 'month', date_trunc('month', file_time)::TIMESTAMP AS opens, opens + INTERVAL 1 MONTH FROM people_landing),
-shares AS (
-    SELECT *, (epoch_us(least(valid_to, closes)) - epoch_us(greatest(file_time, opens))) / 86400e6 AS share
-    FROM valid JOIN periods ON file_time < closes WHERE country IS NOT NULL AND salary > 0 AND isfinite(salary))
+_SPELLS_AND_PERIODS = """(
+    WITH valid AS (
+        SELECT id, country, salary, file_time,
+               lead(file_time) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no) AS valid_to
+        FROM people_landing WHERE id IS NOT NULL),
+    periods AS (
+        SELECT DISTINCT period_kind, date_trunc(period_kind, file_time)::TIMESTAMP AS opens, opens + length AS closes
+        FROM people_landing, (VALUES ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH)) kinds(period_kind, length))
+    FROM valid JOIN periods ON file_time < closes WHERE country IS NOT NULL AND salary > 0 AND isfinite(salary))"""
+
+PAYROLL_BY_PERIOD = f"""
 SELECT period_kind, opens::DATE AS period_start, country, count(DISTINCT id) AS person_count,
        sum(share) AS person_days, sum(share * salary) / sum(share) AS avg_salary
-FROM shares WHERE share > 0 GROUP BY ALL"""
+FROM (SELECT *, (epoch_us(least(valid_to, closes)) - epoch_us(greatest(file_time, opens))) / 86400e6 AS share
+      FROM {_SPELLS_AND_PERIODS})
+WHERE share > 0 GROUP BY ALL"""
+
+CLOSING_PAYROLL = f"""
+SELECT period_kind, opens::DATE AS period_start, country, count(DISTINCT id) AS person_count,
+       sum(salary) AS total_salary
+FROM {_SPELLS_AND_PERIODS} WHERE valid_to IS NULL OR valid_to >= closes GROUP BY ALL"""
 
 CLASSIFY_LANDED_ROWS = f"""
 SELECT file_name, row_no, landed.id, count(known.id) AS stored_rows,
@@ -35,12 +41,13 @@ GROUP BY file_name, row_no, landed.id"""
 
 
 def _date(year: int, month: int, day: int) -> str:
-    return f"CASE WHEN parts[{year}] <> '0000' THEN TRY_CAST(concat_ws('-', parts[{year}], parts[{month}], parts[{day}]) AS DATE) END"
+    spelled = f"concat_ws('-', parts[{year}], parts[{month}], parts[{day}])"
+    return f"CASE WHEN separator IS NOT NULL AND parts[{year}] <> '0000' THEN TRY_CAST({spelled} AS DATE) END"
 
 
 _READINGS = rf"""(
-    SELECT *, CASE WHEN separator = '-' THEN {_date(1, 2, 3)} WHEN separator <> '-' THEN {_date(3, 2, 1)} END AS day_first,
-              CASE WHEN separator = '-' THEN {_date(1, 2, 3)} WHEN separator <> '-' THEN {_date(3, 1, 2)} END AS month_first
+    SELECT *, if(separator = '-', {_date(1, 2, 3)}, {_date(3, 2, 1)}) AS day_first,
+              if(separator = '-', {_date(1, 2, 3)}, {_date(3, 1, 2)}) AS month_first
     FROM (SELECT file_name, row_no, birthdate, trim(birthdate, ' ') AS bare, string_split_regex(bare, '[-/.]') AS parts,
                  CASE WHEN regexp_full_match(bare, '\d\d\d\d-\d\d-\d\d') THEN '-'
                       WHEN regexp_full_match(bare, '\d\d?/\d\d?/\d\d\d\d') THEN '/'
@@ -54,7 +61,8 @@ FROM {_READINGS} WHERE (day_first IS NULL) <> (month_first IS NULL) GROUP BY ALL
 PARSE_BIRTHDATES = f"""
 SELECT file_name, row_no, birthdate,
        CASE status WHEN 'parsed' THEN coalesce(day_first, month_first)
-                   WHEN 'inferred' THEN if(day_first_votes > month_first_votes, day_first, month_first) END AS birth_date,
+                   WHEN 'inferred' THEN if(day_first_votes > month_first_votes, day_first, month_first)
+       END AS birth_date,
        status
 FROM (SELECT *, CASE WHEN coalesce(bare, '') = '' THEN 'missing' WHEN separator IS NULL THEN 'unreadable'
                      WHEN coalesce(day_first, month_first) IS NULL THEN 'impossible'

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowhouse.functions.text import unescape_path
 from stowhouse.operators.cleaning import cast_text_people
 from stowhouse.operators.layout import read_sorted, write_sorted
 from stowhouse.plans import loading
@@ -12,7 +11,7 @@ from stowhouse.plans.warehouse_run import WarehouseTables
 from stowhouse.queries.workspace import Workspace, dataset_path
 from stowhouse.schemas import COUNTRY_KEYS, PEOPLE
 from stowhouse.sources.csv import read_csv, write_csv
-from stowhouse.sources.landing import landing_manifest
+from stowhouse.sources.landing import archived_name, landing_manifest
 from stowhouse.warehouse.buckets import bucket_column, buckets_for, with_bucket
 from stowhouse.warehouse.partitions import partition_rows, read_partition
 from stowhouse.warehouse.rewrites import replace_table
@@ -22,8 +21,7 @@ from stowhouse.warehouse.writers import append, append_to_partition, overwrite_p
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes of every file in the landing folder."""
     manifest = landing_manifest(spark, Workspace(spark, data_dir).land_people())
-    # Landing escapes the characters that a file's name cannot have.
-    return manifest.withColumn("file_name", unescape_path("file_name"))
+    return manifest.withColumn("file_name", archived_name("file_name"))
 
 
 def load_and_partition_people(spark: SparkSession, data_dir: str) -> DataFrame:

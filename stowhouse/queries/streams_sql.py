@@ -39,7 +39,8 @@ WITH moments AS (
     FROM (SELECT DISTINCT file_time FROM people_landing))
 SELECT min(file_time) AS burst_start, max(file_time) AS burst_end, count(DISTINCT file_name) AS file_count,
        count(*) AS row_count
-FROM people_landing JOIN (SELECT file_time, sum(opens::INT) OVER (ORDER BY file_time) AS burst FROM moments) USING (file_time)
+FROM people_landing
+JOIN (SELECT file_time, sum(opens::INT) OVER (ORDER BY file_time) AS burst FROM moments) USING (file_time)
 GROUP BY burst"""
 
 STREAM_SILENT_FEEDS = """

@@ -37,7 +37,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     notes = F.when(F.is_valid_utf8("line"), _let(listed, inspect)).otherwise(_fault(None, "is not UTF-8"))
     noted = lines.withColumn("_notes", notes)
     reason = F.nullif(F.array_join(F.col("_notes")["fault"], "; "), F.lit(""))
-    parsed = {"record": F.from_json("line", schema), "extras": F.map_from_arrays(F.col("_notes.path"), F.col("_notes.json"))}
+    parsed = {"record": F.from_json("line", schema), "extras": F.map_from_arrays("_notes.path", "_notes.json")}
     usable = {name: F.when(reason.isNull(), column) for name, column in parsed.items()}
     return noted.withColumns(usable | {"reason": reason}).drop("_notes")
 
@@ -50,10 +50,12 @@ def _notes(value: Column, declared: DataType, path: Column | None) -> Column:
             notes = F.coalesce(notes, _fault(path, "is not an object"))
         case ArrayType():
             items = value.try_cast("array<variant>")
-            notes = F.transform(items, lambda item, n: _notes(item, declared.elementType, _below(path, n.cast("string"))))
+            inner = declared.elementType
+            notes = F.transform(items, lambda item, n: _notes(item, inner, _below(path, n.cast("string"))))
             notes = F.coalesce(F.flatten(notes), _fault(path, "is not a list"))
         case _:
-            notes = F.when(_fits(value, declared), _nothing()).otherwise(_fault(path, f"is not {declared.simpleString()}"))
+            mistyped = _fault(path, f"is not {declared.simpleString()}")
+            notes = F.when(_fits(value, declared), _nothing()).otherwise(mistyped)
     return F.when(_is_null(value), _nothing()).otherwise(notes)
 
 
@@ -72,7 +74,8 @@ def _fits(value: Column, declared: DataType) -> Column:
         case IntegralType():
             return (kind == "BIGINT") & value.try_cast(declared).isNotNull()
         case DoubleType():
-            return kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | (kind == "STRING") & value.try_cast("string").isin(*NON_FINITE)
+            is_non_finite = (kind == "STRING") & value.try_cast("string").isin(*NON_FINITE)
+            return kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | is_non_finite
     raise TypeError(f"JSON has no values of type {declared.simpleString()}")
 
 

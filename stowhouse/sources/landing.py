@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowhouse.functions.partition_keys import DEFAULT_PARTITION
 from stowhouse.functions.text import unescape_path
 from stowhouse.functions.times import local_time, micros
 from stowhouse.schemas import PROVENANCE
@@ -84,7 +85,9 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
     files = listing.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
     files = files.union(listed.select(unescape_path("uri"), F.lit(0), F.lit(0)))
     return files.groupBy(_name_within(spark, folder, F.col("path")).alias("file_name")).agg(
-        F.max("length").alias("size_bytes"), F.max("modified").alias("modified"), F.max_by("path", "length").alias("path")
+        F.max("length").alias("size_bytes"),
+        F.max("modified").alias("modified"),
+        F.max_by("path", "length").alias("path"),
     )
 
 
@@ -121,6 +124,12 @@ def land(archive: DataFrame, folder: str, carry_name: bool = True) -> None:
     list(replay(archive, folder, 1, carry_name))
 
 
+def archived_name(stored_name: Column | str) -> Column:
+    """The ``file_name`` for which ``replay`` made a file. It escapes what a file's name cannot be or have."""
+    name = unescape_path(stored_name)
+    return F.when(name == DEFAULT_PARTITION, "").otherwise(name)
+
+
 def deliver(archive: DataFrame, folder: str, delivery: Column, deliveries: int) -> Iterator[int]:
     """Let archived rows arrive in ``folder`` by the number of their ``delivery``, from 0, and yield after each.
 

@@ -51,7 +51,8 @@ def read_footers(files: DataFrame) -> DataFrame:
         columns = [[field.name, spelled(field.type)] for field in file.schema_arrow]
         return {"codecs": sorted(codecs), "columns": columns, "row_groups": file.num_row_groups}
 
-    return _inspect(files.select("path"), describe, ", codecs array<string>, columns array<array<string>>, row_groups int")
+    described = "codecs array<string>", "columns array<array<string>>", "row_groups int"
+    return _inspect(files.select("path"), describe, *described)
 
 
 def find_damage(footers: DataFrame) -> DataFrame:
@@ -64,16 +65,16 @@ def find_damage(footers: DataFrame) -> DataFrame:
     def decode(file, asked):
         found = sum(map(len, file.iter_batches(4096, [asked["row_group"]], use_threads=False)))
         declared = file.metadata.row_group(asked["row_group"]).num_rows
-        return {} if found == declared else {"fault": f"is damaged: {found} of {declared} rows in a row group are there"}
+        return {} if found == declared else {"fault": f"is damaged: a row group has {found} of its {declared} rows"}
 
     groups = footers.where("row_groups > 0").selectExpr("path", "explode(sequence(0, row_groups - 1)) AS row_group")
     groups = groups.repartition(task_count(footers.sparkSession), *groups.columns)
     return _inspect(groups, decode).dropna().groupBy("path").agg(F.min("fault").alias("fault"))
 
 
-def _inspect(files: DataFrame, look: Callable, more_columns: str = "") -> DataFrame:
-    """Let the executors ``look`` at the Parquet file of each row. One that its own bytes make unreadable has a ``fault``."""
-    schema = StructType.fromDDL(f"path string, fault string{more_columns}")
+def _inspect(files: DataFrame, look: Callable, *more_columns: str) -> DataFrame:
+    """Let the executors ``look`` at each row's Parquet file. One that its own bytes make unreadable has a ``fault``."""
+    schema = StructType.fromDDL(", ".join(["path string", "fault string", *more_columns]))
     layout, locate = to_arrow_schema(schema), file_locator()
 
     # Nested, with its own imports, so that executors do not need this package installed.
@@ -96,7 +97,8 @@ def _inspect(files: DataFrame, look: Callable, more_columns: str = "") -> DataFr
                     return {"fault": f"is damaged: {str(error).splitlines()[0]}" if stream.size() else "is empty"}
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([examine(asked) | {"path": asked["path"]} for asked in batch.to_pylist()], layout)
+            findings = [examine(asked) | {"path": asked["path"]} for asked in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(findings, layout)
 
     return files.mapInArrow(inspect, schema)
 
@@ -115,7 +117,8 @@ def require_file_columns(
 def require_footer_columns(files: DataFrame, schema: StructType, ignore: Collection[str] = ()) -> None:
     """``require_file_columns`` for each ``path`` in ``files``."""
     wanted = {name: kind for name, kind in column_types(schema).items() if name not in ignore}
-    layouts = read_footers(files).groupBy("columns").agg(F.min("path").alias("path"), F.min_by("fault", "path").alias("fault"))
+    example = F.min("path").alias("path"), F.min_by("fault", "path").alias("fault")
+    layouts = read_footers(files).groupBy("columns").agg(*example)
     for layout in layouts.collect():
         if layout.fault:
             raise SchemaMismatch(f"{layout.path} {layout.fault}")

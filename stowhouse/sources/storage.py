@@ -76,7 +76,7 @@ def literal_path(path: str) -> str:
 
 
 def file_locator() -> Callable[[str], tuple]:
-    """A function for use in tasks, which gives the Arrow file system of a path as Spark spells it, and the name in it."""
+    """A function for tasks that turns a path, as Spark spells it, into an Arrow file system and a name there."""
     connections = {}
 
     # Nested, with its own import, so that executors do not need this package installed.
@@ -86,7 +86,8 @@ def file_locator() -> Callable[[str], tuple]:
         scheme, _, rest = path.partition(":")
         host, _, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
         if (scheme, host) not in connections:
-            connections[scheme, host] = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+            address = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
+            connections[scheme, host] = pyarrow.fs.FileSystem.from_uri(address)
         storage, root = connections[scheme, host]
         return storage, f"{root.rstrip('/')}/{name}"
 

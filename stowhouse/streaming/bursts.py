@@ -41,7 +41,8 @@ def update_bursts(landed: DataFrame, table: str, checkpoint: str, gap: timedelta
 
             open_table(spark, table)
             stored, reached = read_table(spark, table), _within(first - gap // MICROSECOND, last + gap // MICROSECOND)
-            widest = F.least(F.min(micros("burst_start")), F.lit(first)), F.greatest(F.max(micros("burst_end")), F.lit(last))
+            start, end = F.min(micros("burst_start")), F.max(micros("burst_end"))
+            widest = F.least(start, F.lit(first)), F.greatest(end, F.lit(last))
             first, last = stored.where(reached).agg(*widest).first()
             periods = F.col("period").between(first // _PERIOD_MICROS, last // _PERIOD_MICROS)
             files = read_table(spark, ledger).where(periods & time.between(first, last))

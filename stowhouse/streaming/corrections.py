@@ -66,7 +66,8 @@ class CorrectionJoin:
     def advance(self, incomplete: DataFrame, complete: DataFrame) -> None:
         """Take in what two streams of landed rows have brought since the last run."""
         columns = "file_name", "row_no", F.col("id").cast("long").alias("id"), micros("file_time").alias("time")
-        feeds = [feed.select(*columns, F.lit(bool(n)).alias("is_complete")) for n, feed in enumerate((incomplete, complete))]
+        sides = {False: incomplete, True: complete}
+        feeds = [feed.select(*columns, F.lit(side).alias("is_complete")) for side, feed in sides.items()]
         catch_up(feeds[0].union(feeds[1]), self._checkpoint, self._take_in)
 
     def finish(self) -> None:

@@ -93,7 +93,8 @@ def ingest_history(
         keyed, stored_by = with_bucket(batch.where(F.isnotnull(key)), key, count), [bucket_column(key, count)]
         append_once(batch.where(F.isnull(key)), quarantine, load_id)
         append_once(keyed, archive, load_id)
-        known = read_table(batch.sparkSession, archive).where(in_partitions(stored_by, partition_sizes(keyed, stored_by)))
+        touched = in_partitions(stored_by, partition_sizes(keyed, stored_by))
+        known = read_table(batch.sparkSession, archive).where(touched)
         changed = known.drop(*stored_by).join(keyed.select(key).distinct(), key, "left_semi")
         upsert_by_key(version_history(changed, key), table, key)
         grow_buckets(batch.sparkSession, archive, key)

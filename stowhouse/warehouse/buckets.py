@@ -63,4 +63,5 @@ def grow_buckets(spark: SparkSession, table: str, key: str) -> None:
     rows, column = read_table(spark, table), bucket_column(key, buckets)
     needed = buckets_for(buckets * min(partition_sizes(rows.where(F.col(column) < 2), [column]).values(), default=0))
     if needed > BUCKETS and needed >= min(GROWTH * buckets, MAX_PARTITIONS):
-        replace_table(with_bucket(rows.drop(column), key, needed), table, [bucket_column(key, needed)], found.compression)
+        spread_wider = with_bucket(rows.drop(column), key, needed)
+        replace_table(spread_wider, table, [bucket_column(key, needed)], found.compression)

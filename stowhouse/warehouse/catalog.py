@@ -196,7 +196,7 @@ def _declaration_files(storage: Storage, folder: str) -> list[str]:
 
 
 def redeclare(spark: SparkSession, table: Table, schema: StructType) -> None:
-    """Give a table another ``schema``, first in its stored declaration and then in the catalog. No data file changes."""
+    """Give a table another ``schema``, first in its stored declaration, then in the catalog. No data file changes."""
     if declared := _stored_declaration(spark, table.location):
         storage, draft = Storage(spark, table.location), f"{table.location}/_draft-{uuid.uuid4().hex}.json"
         storage.write_text(draft, json.dumps(declared | {"schema": schema.jsonValue()}))

@@ -82,7 +82,7 @@ def test_a_rewritten_source_or_a_lost_table_is_followed_by_a_rebuild(spark, ware
 
 def test_an_increment_that_loses_a_row_never_reaches_the_copy(warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
-        patch.setattr(writers, "spread", lambda rows, keys, sizes: rows.where("id != 5") if keys else rows)
+        patch.setattr(writers, "spread", lambda rows, keys, *_: rows.where("id != 5") if keys else rows)
         warehouse.run(SECOND)
     warehouse.assert_holds(FIRST)
     warehouse.run()

@@ -156,6 +156,9 @@ def test_the_commands_that_follow_a_landing_folder(spark, db, tmp_path, capsys):
     commands = [["screen", landing, f"{db}.screened"]]
     commands += [[name, landing, f"{db}.t{n}", str(tmp_path / name)] for n, name in enumerate(("close-days", "bursts", "watch-feeds"))]
     commands += [["match-corrections", landing, landing, f"{db}.matched", str(tmp_path / "matching"), "--ended"]]
-    assert [cli.main(command) for command in commands] == [0] * 5
+    commands += [["history", landing, f"{db}.versions", str(tmp_path / "history")]]
+    commands += [["as-of", landing, f"{db}.versions", f"{db}.audit"], ["payroll", landing, f"{db}.payroll"]]
+    assert [cli.main(command) for command in commands] == [0] * 8
+    assert bag(read_table(spark, f"{db}.audit").select("id", "prior_version_no")) == bag([(1, None)])
     assert "loaded=1, refused=0" in capsys.readouterr().out
     assert bag(read_table(spark, f"{db}.matched")) == bag([("a", 1, 1, 1, "a", 1)])

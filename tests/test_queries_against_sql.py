@@ -30,6 +30,7 @@ STATEMENTS = {
 INEXACT = {
     "gender_pay_gap": ("female_avg", "male_avg", "pay_ratio"),
     "payroll_by_period": ("person_days", "avg_salary"),
+    "closing_payroll": ("total_salary",),
     "landing_drift": ("distance",),
     "fit_salary_bands": ("lower_bound", "upper_bound", "centre"),
 }
