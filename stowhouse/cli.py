@@ -36,7 +36,7 @@ from stowhouse.warehouse.buckets import without_buckets
 from stowhouse.warehouse.checks import check_totals, run_checks
 from stowhouse.warehouse.colocation import bucketing_for
 from stowhouse.warehouse.evolution import evolve_table
-from stowhouse.warehouse.releases import open_releases
+from stowhouse.warehouse.releases import expire_versions, open_releases
 from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.scripts import run_script
 from stowhouse.warehouse.writers import save_table
@@ -168,6 +168,11 @@ def _release(spark: SparkSession, args: Arguments) -> None:
     print(f"released version {publishing.release_summary(publishing.require_rows(spark, args.source), args.table)}")
 
 
+def _expire_versions(spark: SparkSession, args: Arguments) -> None:
+    """Drop the released versions of TABLE that were replaced over a day ago, and the drafts of killed releases."""
+    print(f"dropped {len(expire_versions(spark, args.table))} versions")
+
+
 def _evolve(spark: SparkSession, args: Arguments) -> None:
     """Add and widen columns of a table without rewriting its files."""
     print("; ".join(evolve_table(spark, args.table, StructType.fromDDL(args.columns))) or "nothing to change")
@@ -316,6 +321,7 @@ _COMMANDS = {
     "load-json": (_load_json, "source table load_id"),
     "roll-back": (_roll_back, "database request_id file_names"),
     "release": (_release, "source table"),
+    "expire-versions": (_expire_versions, "table"),
     "evolve": (_evolve, "table columns"),
     "bucket": (_bucket, "table key"),
     "classify": (_classify, "landing table"),

@@ -2,11 +2,12 @@
 
 Each version is a table of its own, ``<name>__v<number>``, and is never changed. An empty marker file in its
 folder releases it, and the name is a view that is then pointed at it in one step. Versions that were replaced
-stay for a while, for the reads that have begun on them. There is one publisher at a time.
+stay until they are expired, for the reads that have begun on them. There is one publisher at a time.
 """
 
 import re
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import pairwise
@@ -16,40 +17,44 @@ from pyspark.sql import DataFrame, SparkSession
 from stowhouse.errors import WarehouseError
 from stowhouse.functions.names import quote_table
 from stowhouse.sources.storage import Storage
-from stowhouse.warehouse.catalog import default_folder, describe, drop_table, find_table, read_table, table_exists
-from stowhouse.warehouse.writers import save_table
+from stowhouse.warehouse.catalog import (
+    create_table,
+    default_folder,
+    describe,
+    drop_table,
+    find_table,
+    read_table,
+    table_exists,
+    table_identity,
+)
+from stowhouse.warehouse.writers import append
 
 # How long a replaced version stays readable. It should be longer than any read takes.
 RETENTION = timedelta(days=1)
 
+# The identity of a version begins like this, which tells it from a table that merely has such a name.
+_IDENTITY = "release"
 _MARKER = "_RELEASED_AT_"
 _VERSION = re.compile(rf"(.+)__v(\d+)(?:/{_MARKER}(\d+))?")
 
 
 def release(
-    df: DataFrame,
-    name: str,
-    partition_by: Sequence[str] = (),
-    check: Callable[[DataFrame], object] | None = None,
-    retention: timedelta = RETENTION,
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), check: Callable[[DataFrame], object] | None = None
 ) -> int:
     """Store ``df`` as Snappy Parquet, make it what ``name`` returns, and return its version number.
 
     ``check`` is given the stored rows before any reader can see them, and raises to refuse them. If it does, or
-    the write fails, the draft is dropped and the current version stays. What a killed publisher has left is
-    dropped by the next one, as are the versions that were replaced more than ``retention`` ago.
+    the write fails, the draft is dropped and the current version stays.
     """
     spark = df.sparkSession
     if find_table(spark, name) and describe(spark, name).kind != "VIEW":
         raise WarehouseError(f"{name} is a plain table")
-    released = released_versions(spark, name)
-    stored = [int(found[2]) for found in _stored(spark, name, "")]
-    _drop_versions(spark, name, set(stored) - set(released))
-
-    number = max(stored, default=0) + 1
+    number = max(_stored_numbers(spark, name), default=0) + 1
     draft = version_table(name, number)
+    if not create_table(spark, draft, df.schema, partition_by, identity=_IDENTITY + uuid.uuid4().hex):
+        raise WarehouseError(f"{draft} already exists")
     try:
-        save_table(df, draft, partition_by)
+        append(df, draft)
         if check:
             check(read_table(spark, draft))
     except Exception:
@@ -58,13 +63,27 @@ def release(
     folder = default_folder(spark, draft)
     Storage(spark, folder).touch(f"{folder}/{_MARKER}{int(time.time())}")
     _point(spark, name, number)
-
-    successions = pairwise(released_versions(spark, name).items())
-    expired = [old for (old, _), (_, replaced) in successions if replaced <= time.time() - retention.total_seconds()]
-    _drop_versions(spark, name, expired)
     return number
 
 
+def expire_versions(spark: SparkSession, name: str, retention: timedelta = RETENTION) -> list[int]:
+    """Between releases, drop the versions replaced over ``retention`` ago and the drafts of killed publishers.
+
+    Returns their numbers. The current version always stays.
+    """
+    released, limit = released_versions(spark, name), time.time() - retention.total_seconds()
+    if released:
+        _point(spark, name, max(released))
+    replaced = [old for old, new in pairwise(released) if released[new] <= limit]
+    dropped = []
+    for number in sorted({*replaced, *(_stored_numbers(spark, name) - set(released))}):
+        table = version_table(name, number)
+        if find_table(spark, table) and table_identity(spark, describe(spark, table)).startswith(_IDENTITY):
+            drop_table(spark, table)
+            dropped.append(number)
+    return dropped
+
+
 def version_table(name: str, number: int) -> str:
     return f"{name}__v{number}"
 
@@ -103,7 +122,5 @@ def _point(spark: SparkSession, name: str, number: int) -> None:
     spark.sql(f"{verb} VIEW {quote_table(name)} AS SELECT * FROM {quote_table(version_table(name, number))}")
 
 
-def _drop_versions(spark: SparkSession, name: str, numbers: Sequence[int] | set[int]) -> None:
-    for table in (version_table(name, number) for number in numbers):
-        if find_table(spark, table):
-            drop_table(spark, table)
+def _stored_numbers(spark: SparkSession, name: str) -> set[int]:
+    return {int(found[2]) for found in _stored(spark, name, "")}

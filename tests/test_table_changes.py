@@ -17,7 +17,7 @@ from stowhouse.schemas import EMPLOYEES, MONTH_KEYS, PEOPLE
 from stowhouse.session import independent_session, local_frame
 from stowhouse.sources.storage import Storage
 from stowhouse.warehouse import buckets, releases, rewrites
-from stowhouse.warehouse.catalog import describe, list_tables, open_database, read_table
+from stowhouse.warehouse.catalog import create_table, describe, list_tables, open_database, read_table
 from stowhouse.warehouse.evolution import evolve_table
 from stowhouse.warehouse.partitions import list_partitions
 from stowhouse.warehouse.writers import append, save_table
@@ -62,8 +62,11 @@ def test_failed_killed_and_expired_versions_are_cleared_away(spark, db, tmp_path
     refuse(OSError)
     assert data_files(tmp_path / "db") == files
     refuse(Stop)
-    number = releases.release(version(spark, 3), name, ["part"], retention=timedelta(0))
-    assert {row.table_name for row in list_tables(spark, db).collect()} == {"stats", f"stats__v{number}"}
+    number = releases.release(version(spark, 3), name, ["part"])
+    create_table(spark, f"{name}__v2024", EMPLOYEES)
+    assert releases.expire_versions(spark, name) == [2]
+    assert releases.expire_versions(spark, name, retention=timedelta(0)) == [1]
+    assert {row.table_name for row in list_tables(spark, db).collect()} == {"stats", f"stats__v{number}", "stats__v2024"}
     assert len(data_files(tmp_path / "db")) == 3
     with pytest.raises(WarehouseError, match="plain table"):
         releases.release(version(spark, 4), f"{name}__v{number}")
