@@ -25,9 +25,13 @@ def date_order_votes(rows: DataFrame, text: str, sources: Sequence[str]) -> Data
     A row votes if its ``text`` is a real date in one order only, as 25/12/1990 is. Sources without votes have no row.
     """
     read = _readings(rows.select(*map(quote, (*sources, text))), text)
-    voters = read.where(F.isnull("_day_first") != F.isnull("_month_first"))
-    votes = (F.count(f"_{order}").alias(f"{order}_votes") for order in ("day_first", "month_first"))
-    return voters.groupBy(*map(quote, sources), F.col("_separator").alias("separator")).agg(*votes)
+    day_first, month_first = F.isnotnull("_day_first"), F.isnotnull("_month_first")
+    # No filter picks the voters: Spark would push it below the parsing, and parse each text many times over.
+    votes = read.groupBy(*map(quote, sources), F.col("_separator").alias("separator")).agg(
+        F.count_if(day_first & ~month_first).alias("day_first_votes"),
+        F.count_if(month_first & ~day_first).alias("month_first_votes"),
+    )
+    return votes.where("day_first_votes + month_first_votes > 0")
 
 
 def parse_dates(
