@@ -32,8 +32,9 @@ def classify_rows(landed: DataFrame, stored: DataFrame, key: str, crowded: Colle
     if crowded:
         versions = stored.where(apart).groupBy("_content").agg(F.count("*").alias("_copies"))
         counts = versions.groupBy(F.col("_content")[key].alias(key)).agg(F.sum("_copies").alias("_rows"))
-        others = landed.where(apart).join(F.broadcast(counts), key, "left")
-        rows = rows.unionByName(others.join(versions.select("_content", known), "_content", "left"))
+        # The shuffle comes first: only then does Spark read these rows by files rather than by buckets.
+        others = landed.where(apart).join(versions.select("_content", known).hint("merge"), "_content", "left")
+        rows = rows.unionByName(others.join(F.broadcast(counts), key, "left"))
 
     status = F.when(name.isNull(), "no_id").when(F.isnull("_rows"), "new").when(F.col("_known"), "resent")
     stored_rows = F.coalesce("_rows", F.lit(0))

@@ -98,6 +98,9 @@ def test_a_crowded_key_is_written_and_matched_by_many_tasks(spark, db, monkeypat
     assert crowd.select("_metadata.file_path").distinct().count() == 5
     with side_by_side(spark, f"{db}.landed", f"{db}.stored") as opened:
         assert opened.crowded == [7]
+        plan = plan_of(classify_rows(*opened.tables, opened.key, opened.crowded))
+    # Three scans of the crowded key and that of the null keys go by files; three of all other keys go by buckets.
+    assert (plan.count("Bucketed: false"), plan.count("Bucketed: true")) == (4, 3)
     assert classified(spark, db) == bag(plainly_classified(landed, stored))
 
 
