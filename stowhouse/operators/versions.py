@@ -82,3 +82,23 @@ def version_history(landed: DataFrame, key: str, rows_per_stretch: int = 1 << 16
         F.col("file_time").alias("valid_from"),
         F.expr("IF(_nth < _runs, file_time, _next) AS valid_to"),
     )
+
+
+def revise_history(history: DataFrame, landed: DataFrame, starts: DataFrame, key: str) -> DataFrame:
+    """The whole ``version_history`` of some keys that have gained rows, without reading their earlier rows.
+
+    ``starts`` has each such key once, with ``_since``, the earliest ``file_time`` that it has gained. ``landed`` must
+    hold all its rows from that time on. The versions in ``history`` that ended before then stay as they are. The one
+    that was valid just before stands in for all earlier rows, and the later ones are worked out again. ``history``
+    may already know of the gained rows.
+    """
+    values, since = [name for name in landed.columns if name not in VERSION_ORDER], F.col("_since")
+    earlier = history.join(starts, key).where(F.col("valid_from") < since)
+    has_ended = F.coalesce(F.col("valid_to") < since, F.lit(False))
+    last = earlier.where(~has_ended)
+    place = F.col("valid_from").alias("file_time"), F.lit("").alias("file_name"), F.lit(0).alias("row_no")
+    later = landed.join(starts, key).where(F.col("file_time") >= since).drop("_since")
+    redone = version_history(later.unionByName(last.select(*values, *place)), key)
+    redone = redone.join(last.select(key, (F.col("version_no") - 1).alias("_ended")), key, "left")
+    redone = redone.withColumn("version_no", F.expr("version_no + coalesce(_ended, 0)"))
+    return earlier.where(has_ended).select(*history.columns).union(redone.select(*history.columns))

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
-from stowhouse.functions.partition_keys import in_partitions
+from stowhouse.functions.partition_keys import MAX_PARTITIONS
+from stowhouse.functions.times import DAY_MICROS, floor_div, micros
 from stowhouse.operators.cleaning import clean_people, incomplete_people
-from stowhouse.operators.versions import latest_versions, version_history
+from stowhouse.operators.versions import latest_versions, revise_history, version_history
 from stowhouse.schemas import COUNTRY_KEYS, VERSION_ORDER
 from stowhouse.session import local_frame, run_together
+from stowhouse.sources.storage import materialize, scratch_folder
 from stowhouse.streaming.runner import LARGE_STATE, catch_up
-from stowhouse.warehouse.buckets import BUCKETS, bucket_column, bucket_count, grow_buckets, upsert_by_key, with_bucket
+from stowhouse.warehouse.buckets import BUCKETS, bucket_column, read_buckets, upsert_by_key, with_bucket
 from stowhouse.warehouse.catalog import create_table, read_table
-from stowhouse.warehouse.partitions import partition_sizes
-from stowhouse.warehouse.rewrites import open_table
+from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.writers import append_once
 
+# The partition column of a history's rows. No row is later than the week, counted from 1970, under which it is filed.
+_WEEK = "up_to_week"
+
 
 def ingest(stream: DataFrame, table: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
     """Append the rows of every file not loaded before, exactly once."""
@@ -82,25 +86,30 @@ def ingest_history(
 ) -> None:
     """Keep in ``table`` every version of each key with its period of validity; see ``version_history``.
 
-    A late file can split a period that repeated rows had only prolonged, so all rows are kept, in
-    ``<table>_rows``. A batch works out the history of its own keys again and replaces theirs. Rows without a
-    key go to ``quarantine``.
+    A late file can split a period that repeated rows had only prolonged, so all rows are kept, by week, in
+    ``<table>_rows``. A batch revises each of its keys from that key's earliest new row on, and reads no week before
+    its own first. Rows without a key go to ``quarantine``.
     """
-    spark, archive, bucket = landed.sparkSession, f"{table}_rows", [bucket_column(key, buckets)]
+    spark, archive, week = landed.sparkSession, f"{table}_rows", floor_div(micros("file_time"), 7 * DAY_MICROS)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        count = bucket_count(open_table(batch.sparkSession, archive), key)
-        keyed, stored_by = with_bucket(batch.where(F.isnotnull(key)), key, count), [bucket_column(key, count)]
+        session, keyed = batch.sparkSession, batch.where(F.isnotnull(key))
         append_once(batch.where(F.isnull(key)), quarantine, load_id)
-        append_once(keyed, archive, load_id)
-        touched = in_partitions(stored_by, partition_sizes(keyed, stored_by))
-        known = read_table(batch.sparkSession, archive).where(touched)
-        changed = known.drop(*stored_by).join(keyed.select(key).distinct(), key, "left_semi")
-        upsert_by_key(version_history(changed, key), table, key)
-        grow_buckets(batch.sparkSession, archive, key)
+        first, last = keyed.agg(F.min(week), F.max(week)).first()
+        if first is None:
+            return
+        append_once(keyed.withColumn(_WEEK, F.greatest(week, F.lit(last - MAX_PARTITIONS + 1))), archive, load_id)
+        recent = read_table(session, archive).where(F.col(_WEEK) >= first).drop(_WEEK)
+        with scratch_folder(session, "history") as scratch:
+            starts = materialize(keyed.groupBy(key).agg(F.min("file_time").alias("_since")), scratch)
+            upsert_by_key(revise_history(read_buckets(starts, table, key), recent, starts, key), table, key)
 
     no_rows = local_frame(spark, [], landed.schema)
+    no_versions = with_bucket(version_history(no_rows, key), key, buckets)
     create_table(spark, quarantine, landed.schema)
-    create_table(spark, archive, with_bucket(no_rows, key, buckets).schema, bucket)
-    create_table(spark, table, with_bucket(version_history(no_rows, key), key, buckets).schema, bucket)
+    create_table(spark, archive, no_rows.withColumn(_WEEK, week).schema, [_WEEK])
+    create_table(spark, table, no_versions.schema, [bucket_column(key, buckets)])
+    if open_table(spark, archive).partition_by != (_WEEK,):
+        # Rows that were filed by bucket are filed anew, once.
+        replace_table(read_table(spark, archive).select(*landed.columns, week.alias(_WEEK)), archive, [_WEEK])
     catch_up(landed, checkpoint, write)

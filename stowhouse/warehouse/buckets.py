@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowhouse.functions.partition_keys import MAX_PARTITIONS
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, in_partitions
 from stowhouse.warehouse.catalog import Table, read_table
 from stowhouse.warehouse.maintenance import upsert
 from stowhouse.warehouse.partitions import partition_sizes
@@ -46,6 +46,14 @@ def bucket_count(table: Table, key: str) -> int | None:
     return next((int(found[1]) for found in matches if found), None)
 
 
+def read_buckets(keys: DataFrame, table: str, key: str) -> DataFrame:
+    """The rows of those buckets of a table in which ``keys`` lie, without the bucket column."""
+    buckets = bucket_count(open_table(keys.sparkSession, table), key)
+    stored_by = [bucket_column(key, buckets)]
+    touched = partition_sizes(with_bucket(keys, key, buckets), stored_by)
+    return read_table(keys.sparkSession, table).where(in_partitions(stored_by, touched)).drop(*stored_by)
+
+
 def upsert_by_key(changes: DataFrame, table: str, key: str) -> None:
     """``upsert`` that works out the rows' buckets if the table has any, reads only those, and keeps them small."""
     found, keys = open_table(changes.sparkSession, table), [key]
