@@ -36,6 +36,7 @@ from stowhouse.warehouse.buckets import without_buckets
 from stowhouse.warehouse.checks import check_totals, run_checks
 from stowhouse.warehouse.colocation import bucketing_for
 from stowhouse.warehouse.evolution import evolve_table
+from stowhouse.warehouse.lots import create_table_in_lots
 from stowhouse.warehouse.releases import expire_versions, open_releases
 from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.scripts import run_script
@@ -48,6 +49,13 @@ def _layout(args: Arguments) -> StructType:
     return StructType.fromDDL(args.schema) if args.schema else PEOPLE
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> WarehouseTables:
+    tables = WarehouseTables.of(args.database)
+    if args.lots:
+        create_table_in_lots(spark, tables.flat, _layout(args))
+    return tables
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Summarise the salaries in a Parquet source and publish them as a table."""
     print(publishing.publish_from_path(spark, args.source, args.table))
@@ -60,7 +68,7 @@ def _publish_checked(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Load newly landed files, and bring the partitioned copy and the salary summary up to date."""
-    tables, retry = WarehouseTables.of(args.database), Retry(args.retries, args.retry_delay)
+    tables, retry = _warehouse(spark, args), Retry(args.retries, args.retry_delay)
     updated = run_warehouse(spark, args.landing, tables, args.checkpoint, retry, traceable(_layout(args)))
     print(f"updated {', '.join(updated) or 'nothing'}")
 
@@ -81,7 +89,7 @@ def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load person files into a flat table and rebuild its copy partitioned by country."""
     catalog.create_database(spark, args.database)
-    tables, layout = WarehouseTables.of(args.database), traceable(_layout(args))
+    tables, layout = _warehouse(spark, args), traceable(_layout(args))
     loading.load_and_partition(spark, args.source, tables.flat, tables.partitioned, layout, load_id=args.load_id)
 
 
@@ -299,6 +307,7 @@ _ARGUMENTS = {
     "corrections": {"help": "folder in which the complete records land"},
     "--ended": {"help": "both feeds have ended: report all rows that still wait", "action": "store_true"},
     "--schema": {"help": "columns of the person files, such as 'id INT, email STRING, ...', if not the usual"},
+    "--lots": {"help": "a new flat table keeps its loads apart, for cheap roll-backs", "action": "store_true"},
     "--load-id": {"help": "name of this load; a load of the same name is not applied twice"},
     "--retries": {"help": "further tries of a failed stage", "type": int, "default": 1},
     "--retry-delay": {"help": "seconds before such a try", "type": float, "default": 120},
@@ -307,10 +316,10 @@ _ARGUMENTS = {
 _COMMANDS = {
     "publish": (_publish, "source table"),
     "publish-checked": (_publish_checked, "source table --retries --retry-delay"),
-    "run": (_run, "landing database checkpoint --schema --retries --retry-delay"),
+    "run": (_run, "landing database checkpoint --schema --lots --retries --retry-delay"),
     "manifest": (_manifest, "landing"),
     "inspect": (_inspect, "source"),
-    "load": (_load, "source database --schema --load-id"),
+    "load": (_load, "source database --schema --lots --load-id"),
     "load-staff": (_load_staff, "source table load_id"),
     "ingest": (_ingest, "landing table checkpoint --schema"),
     "merge": (_merge, "landing table load_id"),

@@ -1,9 +1,10 @@
 """Loading person files so that they can be taken back, and taking them back.
 
 The flat table and its partitioned copy keep each row's ``file_name``, which is null for rows of no delivery.
+Declare the flat table with ``lots.create_table_in_lots``, and taking a file back leaves its other loads untouched.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
@@ -13,11 +14,11 @@ from stowhouse.plans.loading import copy_partitioned
 from stowhouse.plans.publishing import publish_summary
 from stowhouse.plans.warehouse_run import WarehouseTables
 from stowhouse.schemas import COUNTRY_KEYS
-from stowhouse.sources.storage import materialize, scratch_folder
 from stowhouse.warehouse.catalog import create_table, find_table, read_table
-from stowhouse.warehouse.maintenance import restate_partitions
+from stowhouse.warehouse.lots import loaded_columns
+from stowhouse.warehouse.maintenance import delete_keys, restate_partitions
 from stowhouse.warehouse.partitions import partition_sizes
-from stowhouse.warehouse.rewrites import finish_rewrite, open_table, rewrite_table
+from stowhouse.warehouse.rewrites import finish_rewrite, open_table
 from stowhouse.warehouse.writers import append_once, is_committed
 
 
@@ -27,7 +28,7 @@ def load_deliveries(landed: DataFrame, tables: WarehouseTables, load_id: str) ->
     A file that was taken back is loaded again by a load of a new name.
     """
     spark = landed.sparkSession
-    columns = open_table(spark, tables.flat).schema.names
+    columns = loaded_columns(open_table(spark, tables.flat)).names
     loaded = read_table(spark, tables.flat).select("file_name").distinct()
     append_once(landed.join(loaded, "file_name", "left_anti").select(*columns), tables.flat, load_id)
     copy_partitioned(spark, tables.flat, tables.partitioned)
@@ -40,8 +41,9 @@ def roll_back(files: DataFrame, tables: WarehouseTables, record: str, request_id
     What is to go is first written to the table ``record``, per file and country, and every later step follows
     that record. ``<record>_requests`` notes the names asked for and the steps done. So a request that stopped is
     completed by repeating it, and a finished one removes nothing more, even if its files were loaded again since.
-    Using its id for other files is refused. The flat table is rewritten; of the copy and the summary, where they
-    exist, only the countries that lose rows. A file that is not loaded is passed over.
+    Using its id for other files is refused. Of the flat table only the lots that hold the files are rewritten, or
+    all of it if it has no lots; of the copy and the summary, where they exist, only the countries that lose rows.
+    A file that is not loaded is passed over.
     """
     spark, requests, this_request = files.sparkSession, f"{record}_requests", F.col("request_id") == request_id
     if "file_name" not in open_table(spark, tables.flat).schema.names:
@@ -64,7 +66,7 @@ def roll_back(files: DataFrame, tables: WarehouseTables, record: str, request_id
     create_table(spark, record, counts.schema)
     append_once(counts, record, request_id)
     taken = read_table(spark, record).where(this_request)
-    for state, step in (("removed", _remove_files), ("finished", _restate_countries)):
+    for state, step in (("removed", _remove_files), ("finished", _restate_summary)):
         if not is_committed(spark, requests, f"{state} {request_id}") and not taken.isEmpty():
             step(taken, tables)
         note(state)
@@ -72,14 +74,18 @@ def roll_back(files: DataFrame, tables: WarehouseTables, record: str, request_id
 
 
 def _remove_files(taken: DataFrame, tables: WarehouseTables) -> None:
-    with scratch_folder(taken.sparkSession, "roll-back") as scratch:
-        names = materialize(taken.select("file_name").distinct(), scratch)
-        rewrite_table(taken.sparkSession, tables.flat, lambda rows: rows.join(names, "file_name", "left_anti"))
+    # The copy loses rows of its own. Refilled from the flat table, it would get rows that the next run adds again.
+    for table in (tables.flat, tables.partitioned):
+        if _exists(taken.sparkSession, table):
+            delete_keys(taken.select("file_name"), table)
 
 
-def _restate_countries(taken: DataFrame, tables: WarehouseTables) -> None:
+def _restate_summary(taken: DataFrame, tables: WarehouseTables) -> None:
     spark, countries = taken.sparkSession, partition_sizes(taken, COUNTRY_KEYS)
-    kept = read_table(spark, tables.flat).where(in_partitions(COUNTRY_KEYS, countries))
-    for table, rows in ((tables.partitioned, kept), (tables.summary, salary_stats(kept))):
-        if finish_rewrite(spark, table) or find_table(spark, table):
-            restate_partitions(rows, table, countries)
+    if _exists(spark, tables.summary):
+        kept = read_table(spark, tables.flat).where(in_partitions(COUNTRY_KEYS, countries))
+        restate_partitions(salary_stats(kept), tables.summary, countries)
+
+
+def _exists(spark: SparkSession, table: str) -> bool:
+    return finish_rewrite(spark, table) or find_table(spark, table)

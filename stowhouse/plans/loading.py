@@ -11,12 +11,13 @@ from stowhouse.operators.cleaning import cast_text_people, flag_text_people
 from stowhouse.operators.layout import cluster, split_count, take_rows
 from stowhouse.operators.lines import good_employees, rejected_lines
 from stowhouse.operators.versions import latest_versions
-from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER, payload_of
+from stowhouse.schemas import COUNTRY_KEYS, EMPLOYEES, LOT, MONTH_KEYS, PEOPLE, PROVENANCE, VERSION_ORDER, payload_of
 from stowhouse.session import run_together
 from stowhouse.sources.landing import read_landing
 from stowhouse.sources.parquet import require_file_columns
 from stowhouse.warehouse.buckets import upsert_by_key
 from stowhouse.warehouse.catalog import create_table, read_table
+from stowhouse.warehouse.lots import loaded_columns, with_lot
 from stowhouse.warehouse.rewrites import finish_rewrite, open_table, replace_table
 from stowhouse.warehouse.writers import append, append_once, save_table
 
@@ -38,7 +39,7 @@ def load_files(spark: SparkSession, path: str, table: str, load_id: str | None =
     Provenance columns are filled in where the table has them, and the files stay where they are. Loading them
     again adds their rows again, unless both loads have the same ``load_id``.
     """
-    schema = open_table(spark, table).schema
+    schema = loaded_columns(open_table(spark, table))
     require_file_columns(spark, path, schema, ignore=PROVENANCE.names)
     rows = read_landing(spark, path, payload_of(schema)).select(*schema.names)
     if load_id is None:
@@ -50,7 +51,7 @@ def load_files(spark: SparkSession, path: str, table: str, load_id: str | None =
 def copy_partitioned(spark: SparkSession, flat: str, partitioned: str, keys: Sequence[str] = COUNTRY_KEYS) -> None:
     """Rebuild ``partitioned`` as a copy of the table ``flat``, partitioned by ``keys``."""
     finish_rewrite(spark, flat)
-    replace_table(read_table(spark, flat), partitioned, keys)
+    replace_table(read_table(spark, flat).drop(LOT), partitioned, keys)
 
 
 def load_and_partition(
@@ -101,7 +102,8 @@ def merge_changes(landed: DataFrame, table: str, quarantine: str, load_id: str,
     keyless = landed.where(landed[key].isNull())
     create_table(spark, quarantine, keyless.schema)
     append_once(keyless, quarantine, load_id)
-    upsert_by_key(latest_versions(landed, key, VERSION_ORDER), table, key)
+    changes = with_lot(landed, open_table(spark, table), load_id)
+    upsert_by_key(latest_versions(changes, key, VERSION_ORDER), table, key)
 
 
 def extract(

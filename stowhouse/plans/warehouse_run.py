@@ -11,13 +11,14 @@ from stowhouse.operators.reconcile import require_same_rows
 from stowhouse.operators.salaries import salary_totals
 from stowhouse.plans.publishing import publish_totals, republish_countries
 from stowhouse.plans.stages import Retry
-from stowhouse.schemas import COUNTRY_KEYS, PEOPLE, PROVENANCE, payload_of
+from stowhouse.schemas import COUNTRY_KEYS, LOT, PEOPLE, PROVENANCE, payload_of
 from stowhouse.sources.landing import stream_landing
 from stowhouse.sources.parquet import require_footer_columns
 from stowhouse.sources.storage import list_files, materialize, scratch_folder
 from stowhouse.streaming.ingest import ingest
 from stowhouse.warehouse.catalog import create_database_of, create_table, read_table
 from stowhouse.warehouse.increments import FileLedger, follow
+from stowhouse.warehouse.lots import loaded_columns
 from stowhouse.warehouse.rewrites import open_table, replace_table
 from stowhouse.warehouse.writers import append_once
 
@@ -65,7 +66,7 @@ def run_warehouse(
 
 def _load_new_files(spark: SparkSession, landing: str, flat: str, checkpoint: str) -> None:
     """Load nothing unless every new file has the table's columns. The footer of a loaded file is not opened again."""
-    schema, loaded = open_table(spark, flat).schema, FileLedger(spark, f"{checkpoint}/loaded")
+    schema, loaded = loaded_columns(open_table(spark, flat)), FileLedger(spark, f"{checkpoint}/loaded")
     with scratch_folder(spark, "landed") as scratch:
         waiting = materialize(loaded.unknown(list_files(spark, landing)), scratch)
         require_footer_columns(waiting, schema, PROVENANCE.names)
@@ -76,11 +77,12 @@ def _load_new_files(spark: SparkSession, landing: str, flat: str, checkpoint: st
 
 def _update_copy(spark: SparkSession, tables: WarehouseTables) -> bool:
     def rebuild(people: DataFrame) -> None:
+        people = people.drop(LOT)
         replace_table(people, tables.partitioned, COUNTRY_KEYS)
         require_same_rows(as_stored(people, COUNTRY_KEYS), read_table(spark, tables.partitioned), tables.partitioned)
 
     def extend(people: DataFrame, load_id: str) -> None:
-        append_once(people, tables.partitioned, load_id, verify=True)
+        append_once(people.drop(LOT), tables.partitioned, load_id, verify=True)
 
     return follow(spark, tables.flat, tables.partitioned, rebuild, extend)
 

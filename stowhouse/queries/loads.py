@@ -13,6 +13,7 @@ from stowhouse.schemas import COUNTRY_KEYS, PEOPLE
 from stowhouse.sources.csv import read_csv, write_csv
 from stowhouse.sources.landing import archived_name, landing_manifest
 from stowhouse.warehouse.buckets import bucket_column, buckets_for, with_bucket
+from stowhouse.warehouse.lots import create_table_in_lots
 from stowhouse.warehouse.partitions import partition_rows, read_partition
 from stowhouse.warehouse.rewrites import replace_table
 from stowhouse.warehouse.writers import append, append_to_partition, overwrite_partitions, save_table
@@ -54,7 +55,8 @@ def roll_back_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after all landed files were loaded and those begun on 16 to 31 March 2025 taken back."""
     workspace = Workspace(spark, data_dir)
     tables, landed = WarehouseTables.of(workspace.database), workspace.dataset("people_landing")
-    save_table(workspace.dataset("people").withColumn("file_name", F.lit(None).cast("string")), tables.flat)
+    create_table_in_lots(spark, tables.flat, PEOPLE)
+    append(workspace.dataset("people").withColumn("file_name", F.lit(None).cast("string")), tables.flat)
     load_deliveries(landed, tables, "people_landing")
     files = landed.groupBy("file_name").agg(F.min("file_time").alias("begun"))
     bad = files.where("begun >= TIMESTAMP_NTZ '2025-03-16' AND begun < TIMESTAMP_NTZ '2025-04-01'")

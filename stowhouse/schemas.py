@@ -64,14 +64,16 @@ TEXT_PEOPLE = StructType([StructField(name, StringType()) for name in PEOPLE.nam
 
 COUNTRY_KEYS = ("country",)
 MONTH_KEYS = ("year", "month")
+# The partition column of a table that keeps its loads apart.
+LOT = "load_lot"
 
 # Of two landed rows for one id, the one that is greater in these columns is the later version.
 VERSION_ORDER = ("file_time", "file_name", "row_no")
 
 
 def payload_of(schema: StructType, *also_without: str) -> StructType:
-    """The columns of a table that its files must bring themselves: all but the provenance and those named."""
-    return StructType([field for field in schema if field.name not in (*PROVENANCE.names, *also_without)])
+    """The columns of a table that its files must bring themselves: all but provenance, lot and those named."""
+    return StructType([field for field in schema if field.name not in (*PROVENANCE.names, LOT, *also_without)])
 
 
 def traceable(schema: StructType) -> StructType:

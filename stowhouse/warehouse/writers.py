@@ -23,6 +23,7 @@ from stowhouse.sources.parquet import read_parquet
 from stowhouse.sources.storage import Storage, literal_path
 from stowhouse.warehouse.catalog import Bucketing, Table, drop_table, read_table, table_identity
 from stowhouse.warehouse.inserts import conform, insert, move_files, plan_write, spread
+from stowhouse.warehouse.lots import loaded_columns, with_lot
 from stowhouse.warehouse.partitions import add_partitions, list_partitions, partition_sizes
 from stowhouse.warehouse.rewrites import create_empty_table, open_table
 
@@ -63,7 +64,7 @@ def append(df: DataFrame, table: str, *, verify: bool = False, max_partitions: i
     """
     spark = df.sparkSession
     found = open_table(spark, table)
-    rows = conform(df, found.schema, table)
+    rows = with_lot(conform(df, loaded_columns(found), table), found, uuid.uuid4().hex)
     keys = found.partition_by
     sent = partition_sizes(rows, keys, max_partitions) if keys or verify else {}
     before = _stored_sizes(spark, found, sent) if verify else None
@@ -129,7 +130,7 @@ def append_once(
     found = open_table(spark, table)
     if not found.is_parquet:
         raise WarehouseError(f"{table} is not stored as Parquet")
-    rows = conform(df, found.schema, table)
+    rows = conform(df, loaded_columns(found), table)
     keys = found.partition_by
     load = _load_folder(spark, found, load_id)
     storage = Storage(spark, load)
@@ -140,6 +141,7 @@ def append_once(
         attempt = f"{load}/{complete[0].removesuffix('/' + _COMPLETE)}"
     else:
         attempt = f"{load}/attempt-{uuid.uuid4().hex}"
+        rows = with_lot(rows, found, load_id)
         sizes = plan_write(rows, keys, max_partitions)
         _write_like(spread(rows, keys, sizes, found.bucketing), found, attempt)
         if verify:

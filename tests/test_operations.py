@@ -77,7 +77,7 @@ def test_a_delivery_is_taken_back_after_a_stop_and_can_be_loaded_again(spark, db
     create_table(spark, names.flat, landed.select(*PEOPLE.names, "file_name").schema)
     deliveries.load_deliveries(landed, names, "first")
     bad = frame(spark, LANDED_PEOPLE, [{"file_name": "bad"}, {"file_name": "never loaded"}])
-    with stop_at(deliveries, "restate_partitions", 2), pytest.raises(Stop):
+    with stop_at(deliveries, "restate_partitions"), pytest.raises(Stop):
         deliveries.roll_back(bad, names, f"{db}.record", "once")
     assert bag(deliveries.roll_back(bad, names, f"{db}.record", "once")) == bag([("bad", 3)])
     assert deliveries.roll_back(bad, names, f"{db}.record", "twice").isEmpty()
