@@ -101,9 +101,9 @@ def merge_changes(landed: DataFrame, table: str, quarantine: str, load_id: str,
     spark = landed.sparkSession
     keyless = landed.where(landed[key].isNull())
     create_table(spark, quarantine, keyless.schema)
-    append_once(keyless, quarantine, load_id)
-    changes = with_lot(landed, open_table(spark, table), load_id)
-    upsert_by_key(latest_versions(changes, key, VERSION_ORDER), table, key)
+    latest = latest_versions(with_lot(landed, open_table(spark, table), load_id), key, VERSION_ORDER)
+    writes = [partial(append_once, keyless, quarantine, load_id), partial(upsert_by_key, latest, table, key)]
+    run_together(spark, writes)
 
 
 def extract(

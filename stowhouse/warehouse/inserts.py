@@ -1,7 +1,7 @@
 """The steps that all table writes share: match the columns, spread the rows over tasks, insert."""
 
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def plan_write(df: DataFrame, keys: Sequence[str], max_partitions: int) -> dict[
 
 
 def spread(
-    df: DataFrame, keys: Sequence[str], sizes: Mapping[Partition, int], bucketing: Bucketing | None = None
+    df: DataFrame, keys: Sequence[str], partitions: Collection[Partition], bucketing: Bucketing | None = None
 ) -> DataFrame:
     """Arrange rows so that a partitioned write makes few files and overloads no task.
 
@@ -47,7 +47,9 @@ def spread(
         shared = is_among(key, crowded) | (key.isNull() & F.lit(None in crowded))
         task = F.when(shared, F.spark_partition_id()).otherwise(F.hash(key))
         return df.repartitionById(bucketing.buckets, F.pmod(task, F.lit(bucketing.buckets)))
-    return df.hint("rebalance", 4 * len(sizes), *(F.col(quote(key)) for key in keys)) if len(sizes) > 1 else df
+    if len(partitions) <= 1:
+        return df
+    return df.hint("rebalance", 4 * len(partitions), *(F.col(quote(key)) for key in keys))
 
 
 def insert(df: DataFrame, table: str, overwrite: str | None = None) -> None:

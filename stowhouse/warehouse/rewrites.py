@@ -7,7 +7,7 @@ earlier run stopped halfway.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stowhouse.errors import SchemaMismatch, WarehouseError
 from stowhouse.functions.names import quote_table
-from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, in_partitions
+from stowhouse.functions.partition_keys import MAX_PARTITIONS, Partition, in_partitions, key_text
 from stowhouse.sources.storage import Storage
 from stowhouse.warehouse.catalog import (
     Bucketing,
@@ -37,7 +37,6 @@ from stowhouse.warehouse.partitions import (
     add_partitions,
     find_partitions,
     list_partitions,
-    partition_sizes,
     remove_partitions,
 )
 
@@ -108,14 +107,15 @@ def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame],
     replace_table(rows, table, found.partition_by, found.compression, bucketing=found.bucketing)
 
 
-def rewrite_partitions(rows: DataFrame, table: str) -> list[Partition]:
+def rewrite_partitions(rows: DataFrame, table: str, covered: Collection[Partition] = ()) -> list[Partition]:
     """Replace the partitions that ``rows`` covers, and return them. ``rows`` may be read from those partitions.
 
-    If ``rows`` has ``FILE_NUMBER`` besides the table's columns, the rows of each number become one file.
+    If ``rows`` has ``FILE_NUMBER`` besides the table's columns, the rows of each number become one file. A caller who
+    knows the ``covered`` partitions saves the pass over ``rows`` that would find them.
     """
     spark = rows.sparkSession
     found = describe(spark, table)
-    keys, covered = found.partition_by, plan_write(rows, found.partition_by, MAX_PARTITIONS)
+    keys, covered = found.partition_by, covered or plan_write(rows, found.partition_by, MAX_PARTITIONS)
     if FILE_NUMBER in rows.columns and not found.bucketing:
         rows = rows.repartitionById(1 + (rows.agg(F.max(FILE_NUMBER)).first()[0] or 0), FILE_NUMBER)
     else:
@@ -192,7 +192,8 @@ def _install_version(spark: SparkSession, table: str) -> None:
 def _install_patch(spark: SparkSession, table: str) -> None:
     """Drop the partitions that the patch has and move its files in, so that no row is written twice."""
     found, patch = describe(spark, table), describe(spark, table + _PATCH)
-    keys, covered = found.partition_by, partition_sizes(list_partitions(spark, patch.name), found.partition_by)
+    keys = found.partition_by
+    covered = set(map(tuple, list_partitions(spark, patch.name).select(*map(key_text, keys)).collect()))
     if {found.kind, patch.kind} == {"MANAGED"} and found.is_parquet:
         storage, marker = Storage(spark, patch.location), f"{patch.location}/{_CLEARED}"
         if not storage.exists(marker):
