@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowhouse.llm.frames import join_wide, stored_steps, with_positions
 from stowhouse.llm.textblocks import batch_builder
-from stowhouse.session import local_frame
+from stowhouse.session import local_frame, session_settings
 from stowhouse.sources.storage import materialize
 
 # A curve runs through a grid of this many projected dimensions, with this many bits along each.
@@ -24,6 +24,9 @@ MAX_JOINED_BLOCKS = 64
 # So many curves are sorted, and so many searched, at a time, which bounds the disk that the shuffles need.
 SORTED_CURVES, SEARCHED_CURVES = 16, 4
 
+# The places on a curve are consecutive numbers, which this version of Parquet stores as their differences.
+_DELTA_ENCODED = {"parquet.writer.version": "v2"}
+
 _SCORES = "query long, point long, vec_id long, score double"
 _BOUNDS = "query long, point long, least double, most double"
 
@@ -91,7 +94,8 @@ def nearest_neighbours(
     Rows without id, and vectors that are null, zero or hold a null or non-finite value, take no part.
     Vectors are compared as if filled up with zeros to one length. Repeated rows count once.
     """
-    with stored_steps(vectors.sparkSession, "neighbours") as scratch:
+    spark = vectors.sparkSession
+    with session_settings(spark, _DELTA_ENCODED), stored_steps(spark, "neighbours") as scratch:
         rows = _distinct_rows(vectors, query_ids).withColumn("point", F.monotonically_increasing_id())
         rows = materialize(rows, scratch)
         length = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
@@ -111,7 +115,7 @@ def nearest_neighbours(
         places = reduce(DataFrame.union, (_places(points, curves, list(some), scratch) for some in sweeps))
         window = _measure_window(rows, places, drawn(points.where("asks")), k + 1, length, recall)
 
-        shortlist = local_frame(vectors.sparkSession, [], f"{_BOUNDS}, limit double")
+        shortlist = local_frame(spark, [], f"{_BOUNDS}, limit double")
         for some in batched(range(n_curves), SEARCHED_CURVES):
             placed = places.where(F.col("curve").isin(*some)).join(points.hint("merge"), "point")
             found = _search(placed, shortlist.groupBy("query").agg(F.min("limit").alias("limit")), window, k + 1)
