@@ -18,7 +18,8 @@ from stowhouse.llm.textblocks import (
     occurrences,
 )
 
-BUCKETS = 1 << 17
+# The buckets of the word n-grams. One more for each pair of bytes follows them.
+BUCKETS, BYTE_PAIRS = 1 << 17, 1 << 16
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
@@ -34,22 +35,27 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, smoothing: float = 5.0) -
 
     The n-grams are words, pairs of words, and word shapes. Every text of both inputs is counted. Both
     multinomials get the same prior, ``smoothing`` trusted occurrences per bucket, so a rare n-gram is
-    neutral. If either input has no words, all are.
+    neutral. If either input has no words, all are. Gibberish has only rare words, so pairs of bytes, which
+    do recur in it, get two multinomials of their own.
     """
     target, corpus = _bucket_counts(trusted), _bucket_counts(raw)
-    if not target.any() or not corpus.any():
-        return np.zeros(BUCKETS)
-    expected = corpus * (target.sum() / corpus.sum())
+    if not target[:BUCKETS].any() or not corpus[:BUCKETS].any():
+        return np.zeros(BUCKETS + BYTE_PAIRS)
+    kinds = slice(BUCKETS), slice(BUCKETS, None)
+    expected = np.concatenate([corpus[kind] * (target[kind].sum() / corpus[kind].sum()) for kind in kinds])
     return np.log((target + smoothing) / (expected + smoothing))
 
 
-def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0.5) -> DataFrame:
-    """The counts, the ``log_ratio`` and the verdict ``kept`` for every row of ``docs``.
+def apply_quality_rules(
+    docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0.5, spelling_threshold: float = -0.5
+) -> DataFrame:
+    """The counts, ``log_ratio``, ``spelling_ratio`` and the verdict ``kept`` for every row of ``docs``.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the ``SYMBOLS``, ``n_dup_lines`` the lines
     with a word that equal an earlier line, and ``n_repeat_words`` the words in windows of five that occur
     twice. ``base_failed`` marks texts of under ten words or with over a fifth of them so repeated. Any other
-    is kept if ``log_ratio``, the mean over its n-grams, is at least ``threshold``.
+    is kept if ``log_ratio``, the mean over its word n-grams, is at least ``threshold``, and ``spelling_ratio``, the
+    mean over its pairs of bytes, at least ``spelling_threshold``.
 
     A null or wordless text has zeros throughout and fails. Repeated rows and rows without id are judged
     like any other, and a text of any length is judged whole.
@@ -61,6 +67,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
         words = block.words()
         buckets, texts = _ngrams(block, words)
         total = np.bincount(texts, shipped.value[buckets], len(block))
+        spelling = np.add.reduceat(shipped.value[BUCKETS:][_byte_pairs(block)], block.offsets[:-1])
         return (
             rows["doc_id"],
             words.counts,
@@ -69,20 +76,23 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
             duplicate_lines(block, words),
             repeated_words(words),
             total / np.maximum(np.bincount(texts, minlength=len(block)), 1),
+            np.where(words.counts > 0, spelling / np.diff(block.offsets), 0.0),
         )
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    measured = map_blocks(id_and_text(docs), measure, f"doc_id long, {counts}, log_ratio double")
+    ratios = "log_ratio double, spelling_ratio double"
+    measured = map_blocks(id_and_text(docs), measure, f"doc_id long, {counts}, {ratios}")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    kept = ~failed & (F.col("log_ratio") >= threshold)
-    return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
+    kept = ~failed & (F.col("log_ratio") >= threshold) & (F.col("spelling_ratio") >= spelling_threshold)
+    verdicts = failed.alias("base_failed"), kept.alias("kept")
+    return measured.select(*measured.columns[:-2], *verdicts, *measured.columns[-2:])
 
 
 def calibrate_threshold(held_out: DataFrame, log_ratios: np.ndarray, keep: float = 0.99) -> float:
     """The strictest threshold that keeps a share ``keep`` of some trusted texts which the ratios were not fitted on.
 
     The default threshold rejects only text whose n-grams are common in the raw corpus and rare in trusted text.
-    Gibberish, all of whose n-grams are rare, scores barely below zero and needs a threshold as close as this one.
+    Invented words with an ordinary spelling score barely below zero and need a threshold as close as this one.
     """
     scored = apply_quality_rules(held_out, log_ratios).where("NOT base_failed")
     threshold = scored.agg(F.percentile_approx("log_ratio", 1 - keep)).first()[0]
@@ -117,19 +127,25 @@ def _ngrams(block: TextBlock, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), np.concatenate([words.text, words.text[whole], words.text])
 
 
+def _byte_pairs(block: TextBlock) -> np.ndarray:
+    """Each byte of a block with the one before it, as one number. Every text lies between two line feeds."""
+    return np.roll(block.data, 1).astype(np.uint16) << 8 | block.data
+
+
 def _bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs. A task sums its own texts first, and ``BUCKETS`` rows at most are collected."""
+    """How often each bucket occurs. A task sums its own texts first, and one row per bucket is collected."""
     schema = "bucket int, n long"
     build = batch_builder(schema)
 
     def count(batches):
-        totals = np.zeros(BUCKETS, np.int64)
+        totals = np.zeros(BUCKETS + BYTE_PAIRS, np.int64)
         for rows in in_blocks(batches):
             block = TextBlock(rows["text"])
-            totals += np.bincount(_ngrams(block, block.words())[0], minlength=BUCKETS)
+            totals[:BUCKETS] += np.bincount(_ngrams(block, block.words())[0], minlength=BUCKETS)
+            totals[BUCKETS:] += np.bincount(_byte_pairs(block), minlength=BYTE_PAIRS)
         yield build([np.flatnonzero(totals), totals[totals > 0]])
 
     summed = docs.select("text").mapInArrow(count, schema).groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS)
+    counts = np.zeros(BUCKETS + BYTE_PAIRS)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     return counts

@@ -41,8 +41,8 @@ def test_counts_equal_a_plain_count(spark):
     rows = [(n, "".join(rng.choices(pieces, k=n))) for n in range(150)] + odd_rows()
     docs = documents(spark, rows)
     judged = apply_quality_rules(docs, fit_log_ratios(docs.limit(0), docs))
-    assert bag(judged.drop("kept", "log_ratio")) == bag((row[0], *counts(row[1])) for row in rows)
-    assert judged.where("kept = base_failed OR log_ratio != 0").isEmpty()
+    assert bag(judged.drop("kept", "log_ratio", "spelling_ratio")) == bag((row[0], *counts(row[1])) for row in rows)
+    assert judged.where("kept = base_failed OR log_ratio != 0 OR spelling_ratio != 0").isEmpty()
 
 
 def test_the_ratio_rejects_junk_and_keeps_clean_texts_outside_the_trusted_set(spark):
@@ -111,6 +111,28 @@ def test_a_calibrated_threshold_rejects_gibberish_and_keeps_unseen_clean_texts(s
     assert judged.where("kept AND doc_id >= 900").isEmpty()
 
 
+def test_the_spelling_ratio_equals_that_of_plainly_counted_pairs_of_bytes(spark):
+    texts = [text(n, 30).upper() if n > 25 else text(n, 30) for n in range(40)] + ["😀", None, " "]
+    pairs = [list(pairwise(f"\n{content or ''}\n".encode())) for content in texts]
+    trusted, raw = (Counter(pair for own in some for pair in own) for some in (pairs[:20], pairs))
+    docs, scale = documents(spark, list(enumerate(texts))), trusted.total() / raw.total()
+    for row in apply_quality_rules(docs, fit_log_ratios(docs.where("doc_id < 20"), docs)).collect():
+        ratios = [math.log((trusted[pair] + 5) / (scale * raw[pair] + 5)) for pair in pairs[row.doc_id]]
+        assert row.spelling_ratio == pytest.approx(sum(ratios) / len(ratios) if row.n_words else 0)
+
+
+@pytest.mark.parametrize("letters", ["bcdfghjkqxz", "bcdfghjklmnpqrstvwxz"])
+def test_the_default_rules_reject_random_consonants_and_keep_unseen_good_texts(spark, sample_dir, letters):
+    rng, labels = random.Random(0), read_table(spark, sample_dir, "labels")
+    gibberish = [(-n, " ".join("".join(rng.choices(letters, k=6)) for _ in range(80))) for n in range(1, 51)]
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    docs = docs.union(local_frame(spark, gibberish, docs.schema))
+    trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
+    judged = apply_quality_rules(docs, fit_log_ratios(trusted, docs)).where("NOT base_failed")
+    assert judged.where("doc_id < 0 AND NOT kept").count() == 50
+    assert judged.join(labels, "doc_id").where("quality = 1 AND NOT kept").isEmpty()
+
+
 def test_the_rules_on_labels_that_they_were_not_fitted_on(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
