@@ -1,10 +1,10 @@
-"""As-of joins: each row with the one row of another table that was the latest, or the next, at its time."""
+"""As-of joins: each row with the one row of another table that was the latest, next or nearest at its time."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
@@ -20,7 +20,7 @@ def as_of_join(
     left_time: str,
     right_time: str,
     *,
-    direction: Literal["backward", "forward"] = "backward",
+    direction: Literal["backward", "forward", "nearest"] = "backward",
     strict: bool = False,
     tolerance: timedelta | float | None = None,
     then_by: Sequence[str] = (),
@@ -30,30 +30,39 @@ def as_of_join(
     """Every row of ``left`` once, with the columns of the nearest row of ``right`` that has its ``keys``.
 
     Looking ``backward`` that is the last row up to the left row's time, and ``forward`` the first from then on,
-    in the order of ``right_time`` and ``then_by``; of rows equal in those, any. With ``strict`` the times must
-    differ, and by no more than ``tolerance`` if one is given. The added columns are those of ``right`` but the
+    in the order of ``right_time`` and ``then_by``; of rows equal in those, any. ``nearest`` takes the closer of
+    these two, and the backward one on a tie; it merges twice and stores the first result. With ``strict`` the times
+    must differ, and by no more than ``tolerance`` if one is given. The added columns are those of ``right`` but the
     keys, each with ``prefix`` before its name. They are null without a match, as for a null key or time.
 
     No pairs of rows are formed. A key with a third of all rows is merged in slices of time, and rows that
     share one instant are spread as well; see ``timelines.accumulate``, also for ``slices``.
     """
-    if direction not in ("backward", "forward"):
+    if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"not a direction: {direction!r}")
     added = {prefix + name: F.col(quote(name)) for name in right.columns if name not in keys}
     require_distinct_names(left.columns, added)
-    backward, time, found = direction == "backward", F.col(quote(left_time)), "_" + max(left.columns, key=len)
+    time, found = F.col(quote(left_time)), "_" + max(left.columns, key=len)
 
     order = F.struct(*(F.col(quote(name)).alias(f"by{n}") for n, name in enumerate([right_time, *then_by])))
     row = F.struct(*(column.alias(name) for name, column in added.items()))
     offer = F.struct(order.alias("order"), row.alias("row"))
-    nearest = F.max_by if backward else F.min_by
-    measures = {found: (offer, lambda offers: nearest(offers, offers["order"]))}
     times = time, F.col(quote(right_time))
-    joined = accumulate(left, right, keys, times, measures, backward=backward, strict=strict, slices=slices)
 
-    match = F.col(quote(found))
+    def with_match(rows: DataFrame, name: str, backward: bool) -> DataFrame:
+        nearest = F.max_by if backward else F.min_by
+        measures = {name: (offer, lambda offers: nearest(offers, offers["order"]))}
+        return accumulate(rows, right, keys, times, measures, backward=backward, strict=strict, slices=slices)
+
+    def distance(match: Column) -> Column:
+        return F.abs(time - match["order"]["by0"])
+
+    joined, match = with_match(left, found, backward=direction != "forward"), F.col(quote(found))
+    if direction == "nearest":
+        joined, later = with_match(materialize(joined), f"_{found}", backward=False), F.col(quote(f"_{found}"))
+        match = F.when(match.isNull() | (distance(later) < distance(match)), later).otherwise(match)
     if tolerance is not None:
-        match = F.when(F.abs(time - match["order"]["by0"]) <= F.lit(tolerance), match)
+        match = F.when(distance(match) <= F.lit(tolerance), match)
     return joined.select(*map(quote, left.columns), *(match["row"][name].alias(name) for name in added))
 
 

@@ -1,12 +1,14 @@
 """Pay over time: what each record changed, and who was paid what in each week and month."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.times import DAY_MICROS, micros
 from stowhouse.operators.as_of import as_of_join, validity_periods
+from stowhouse.operators.coverage import merge_intervals, open_counts
 from stowhouse.operators.intervals import Interval, overlap_join, range_join
 from stowhouse.schemas import VERSION_ORDER
 from stowhouse.sources.storage import materialize
@@ -15,6 +17,7 @@ from stowhouse.sources.storage import materialize
 PERIOD_LENGTHS = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
 
 _SPELL = Interval("valid_from", "valid_to")
+_IS_PAID = "salary > 0 AND salary < double('Infinity')"
 
 
 def with_prior_version(landed: DataFrame, history: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
@@ -29,6 +32,21 @@ def with_prior_version(landed: DataFrame, history: DataFrame, columns: Sequence[
     )
 
 
+def fill_salaries(landed: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
+    """Every landed row, with a null ``salary`` taken from the row of its id that is nearest in ``file_time``.
+
+    That row has a finite salary above zero and lies at most ``within`` before or after; the earlier one wins a tie.
+    ``salary_file`` and ``salary_row_no`` name it, and are null for a row that stays as it was. Of the rows with a
+    salary only those five columns are shuffled.
+    """
+    paid = landed.where(_IS_PAID).select("id", "salary", *VERSION_ORDER)
+    options = {"direction": "nearest", "tolerance": within, "then_by": VERSION_ORDER[1:], "prefix": "salary_"}
+    filled = as_of_join(landed.where("salary IS NULL"), paid, ["id"], "file_time", "file_time", **options)
+    filled = filled.withColumns({"salary": F.col("salary_salary"), "salary_file": F.col("salary_file_name")})
+    filled = filled.select(*landed.columns, "salary_file", "salary_row_no")
+    return filled.unionByName(landed.where("salary IS NOT NULL"), allowMissingColumns=True)
+
+
 def calendar_periods(rows: DataFrame, time: str, kinds: Sequence[str]) -> DataFrame:
     """``period_kind``, ``period_from`` and ``period_to`` of the periods that hold any ``time`` of ``rows``."""
 
@@ -49,7 +67,7 @@ def paid_spells(landed: DataFrame) -> DataFrame:
     """
     rows = landed.select("id", "country", "salary", F.col("file_time").alias("valid_from"), *VERSION_ORDER[1:])
     valid = validity_periods(rows, ["id"], "valid_from", VERSION_ORDER[1:]).drop(*VERSION_ORDER[1:])
-    return materialize(valid.where("country IS NOT NULL AND salary > 0 AND salary < double('Infinity')"))
+    return materialize(valid.where(f"country IS NOT NULL AND {_IS_PAID}"))
 
 
 def payroll_by_period(landed: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
@@ -73,3 +91,13 @@ def closing_payroll(landed: DataFrame, kinds: Sequence[str] = ("week", "month"))
     met = range_join(periods, "closing", paid_spells(landed), _SPELL)
     groups = met.groupBy("period_kind", F.to_date("period_from").alias("period_start"), "country")
     return groups.agg(F.count("*").alias("person_count"), F.sum("salary").alias("total_salary"))
+
+
+def payroll_tenures(landed: DataFrame) -> DataFrame:
+    """Each unbroken stretch that an ``id`` spent on a ``country``'s payroll, across changes of pay and resent rows."""
+    return merge_intervals(paid_spells(landed), _SPELL, ["id", "country"])
+
+
+def payroll_headcounts(landed: DataFrame) -> DataFrame:
+    """Per country, the ``person_count`` on the payroll from each of its changes until the next."""
+    return open_counts(paid_spells(landed), _SPELL, ["country"], "person_count")

@@ -23,6 +23,12 @@ def lookup_person_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.with_prior_version(rows, history, ["salary", "title"]).drop("file_time")
 
 
+def fill_landed_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row's salary, a missing one taken from the same person's nearest row within 30 days."""
+    landed = read_dataset(spark, data_dir, "people_landing").select("file_name", "row_no", "file_time", "id", "salary")
+    return payroll.fill_salaries(landed).drop("file_time")
+
+
 def payroll_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons and mean pay per country in each week and month, every salary weighted by how long it was valid."""
     return payroll.payroll_by_period(read_dataset(spark, data_dir, "people_landing"))
@@ -33,6 +39,16 @@ def closing_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.closing_payroll(read_dataset(spark, data_dir, "people_landing"))
 
 
+def payroll_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches that each person spent on a country's payroll."""
+    return payroll.payroll_tenures(read_dataset(spark, data_dir, "people_landing"))
+
+
+def payroll_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons on each country's payroll at every instant, as one row per change."""
+    return payroll.payroll_headcounts(read_dataset(spark, data_dir, "people_landing"))
+
+
 def classify_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed row is new, resent or revised, from two bucketed tables that join without a shuffle."""
     workspace = Workspace(spark, data_dir)

@@ -9,6 +9,42 @@ SELECT file_name, row_no, landed.id, landed.salary, landed.title, version_no AS
 FROM people_landing landed LEFT JOIN ({BUILD_PERSON_HISTORY}) prior ON landed.id = prior.id AND valid_from < file_time
 QUALIFY row_number() OVER (PARTITION BY file_name, row_no ORDER BY version_no DESC) = 1"""
 
+FILL_LANDED_SALARIES = """
+WITH landed AS (
+    SELECT *, epoch_us(file_time) AS time, row_number() OVER (ORDER BY file_time, file_name, row_no) AS place
+    FROM people_landing),
+paid AS (FROM landed WHERE salary > 0 AND isfinite(salary))
+SELECT gap.file_name, gap.row_no, gap.id, paid.salary, paid.file_name AS salary_file, paid.row_no AS salary_row_no
+FROM landed gap LEFT JOIN paid ON gap.id = paid.id AND abs(gap.time - paid.time) <= 30 * 86400e6
+WHERE gap.salary IS NULL
+QUALIFY row_number() OVER (PARTITION BY gap.place
+    ORDER BY abs(gap.time - paid.time), if(paid.time > gap.time, paid.place, -paid.place)) = 1
+UNION ALL
+SELECT file_name, row_no, id, salary, NULL, NULL FROM people_landing WHERE salary IS NOT NULL"""
+
+_SPELLS = """(
+    FROM (SELECT id, country, salary, file_time AS valid_from,
+                 lead(file_time) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no) AS valid_to
+          FROM people_landing WHERE id IS NOT NULL)
+    WHERE country IS NOT NULL AND salary > 0 AND isfinite(salary) AND valid_to IS DISTINCT FROM valid_from)"""
+
+PAYROLL_TENURES = f"""
+WITH marked AS (
+    SELECT *, lag(valid_to) OVER (PARTITION BY id, country ORDER BY valid_from) IS DISTINCT FROM valid_from AS opens
+    FROM {_SPELLS}),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id, country ORDER BY valid_from) AS tenure FROM marked)
+SELECT id, country, min(valid_from) AS valid_from, if(count(valid_to) = count(*), max(valid_to), NULL) AS valid_to
+FROM numbered GROUP BY id, country, tenure"""
+
+PAYROLL_HEADCOUNTS = f"""
+WITH changes AS (
+    SELECT country, moment, sum(step) AS net
+    FROM (SELECT country, unnest([valid_from, valid_to]) AS moment, unnest([1, -1]) AS step FROM {_SPELLS})
+    WHERE moment IS NOT NULL GROUP BY ALL HAVING net != 0)
+SELECT country, moment AS valid_from, lead(moment) OVER in_order AS valid_to,
+       (sum(net) OVER in_order)::BIGINT AS person_count
+FROM changes WINDOW in_order AS (PARTITION BY country ORDER BY moment) QUALIFY person_count > 0"""
+
 _SPELLS_AND_PERIODS = """(
     WITH valid AS (
         SELECT id, country, salary, file_time,

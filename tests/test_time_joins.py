@@ -44,6 +44,22 @@ def test_as_of_join_equals_a_nested_loop(spark, direction, strict, tolerance, sl
     assert bag(joined) == bag((*row, *nearest(*row[1:])) for row in left)
 
 
+@pytest.mark.parametrize(("strict", "tolerance"), [(False, None), (True, 2)])
+def test_nearest_as_of_join_equals_a_nested_loop(spark, strict, tolerance):
+    left, right = timeline(2, 600), timeline(3, 90)
+
+    def nearest(key, time):
+        known = [(n, at) for n, other, at in right if None not in (key, time, at) and other == key]
+        fitting = [(n, at) for n, at in known if strict <= abs(time - at) <= (tolerance or INF)]
+        ranked = [(abs(time - at), at > time, n if at > time else -n, n, at) for n, at in fitting]
+        return min(ranked, default=(None, None))[-2:]
+
+    sides = local_frame(spark, left, "`a.b` int, key int, time int"), local_frame(spark, right, "n int, key long, at long")
+    options = {"direction": "nearest", "strict": strict, "tolerance": tolerance, "then_by": ["n"], "slices": 30}
+    joined = as_of_join(sides[0].repartition(5), sides[1], ["key"], "time", "at", **options)
+    assert bag(joined) == bag((*row, *nearest(*row[1:])) for row in left)
+
+
 def test_a_hot_key_a_hot_instant_and_null_keys_are_all_spread(spark):
     rows = spark.range(120_000, numPartitions=40).selectExpr(
         "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN id ELSE -1 END AS k", "IF(id % 4 = 2, 777, id * id) AS t"
