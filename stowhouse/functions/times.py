@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType, TimestampType
 
 MICROSECOND = timedelta(microseconds=1)
 DAY_MICROS = timedelta(days=1) // MICROSECOND
@@ -29,7 +29,7 @@ def floor_div(number: Column, divisor: int) -> Column:
 
 
 def ticks(value: Column, data_type: DataType) -> Column:
-    """A 64-bit number that never falls as the value rises: microseconds, days, or the whole part of a number."""
+    """A 64-bit number that never falls as the value rises: microseconds, days, a whole number or a double's bits."""
     match data_type:
         case TimestampNTZType():
             return micros(value)
@@ -37,11 +37,24 @@ def ticks(value: Column, data_type: DataType) -> Column:
             return F.unix_micros(value)
         case DateType():
             return F.unix_date(value).cast("long")
-        case NumericType():
-            return F.coalesce(value.try_cast("long"), F.when(value < 0, -(2**63)).when(value > 0, 2**63 - 1))
+        case IntegralType():
+            return value.cast("long")
+        case FractionalType():
+            return _signed_bits(value.cast("double"))
     raise TypeError(f"{data_type.simpleString()} is neither a time nor a number")
 
 
+def _signed_bits(number: Column) -> Column:
+    """The IEEE 754 bits of a double's size, with its sign. Neighbouring doubles differ by one, and NaN is last."""
+    size = F.abs(number)
+    nearest = F.rint(F.log2(size))
+    exponent = F.greatest(nearest - (size < F.pow(2.0, nearest)).cast("int"), F.lit(-1022.0))
+    mantissa = (size / F.pow(2.0, exponent) * 2.0**52).try_cast("long")
+    bits = F.shiftleft((exponent + 1022).try_cast("long"), 52) + mantissa
+    bits = F.when(F.isnan(size), 2**63 - 1).when(size == float("inf"), 2047 << 52).otherwise(bits)
+    return bits * F.when(number < 0, -1).otherwise(1)
+
+
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """That day of the proleptic Gregorian calendar, in the years 1 to 9999, or null if there is none."""
     first = F.make_date(F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1))

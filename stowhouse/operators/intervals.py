@@ -1,100 +1,178 @@
 """Range and interval joins as equi-joins on bins, where Spark alone would compare every row with every other.
 
 Intervals are half-open, and a null start or end is open. Each interval chooses bins about as wide as itself, and
-so touches three at most, whether it lasts a second or forever. A point lies in one bin of each width in use,
+so touches four at most, whether it lasts a second or forever. A point lies in one bin of each width in use,
 so it meets an interval at most once and no result needs deduplication. There is no bin size to tune.
 
-Bounds may be timestamps, dates or numbers, of one kind on both sides. Bins are at least one microsecond, day or
-unit wide. The inputs are read more than once, so store one that is costly to compute. That also lets Spark
-broadcast a side that is small; a crowded bin in a shuffle is split by adaptive execution.
+A bin that is crowded from both sides could still compare all its rows for nothing, as when a million contracts end
+on the day of a million payments. Such a bin is cut into cells that its intervals cover whole, where all that meet
+match. So the work follows the rows and the result.
+
+Bounds may be timestamps, dates or numbers, of one kind on both sides. Decimals are told apart only as far as doubles
+can be. The inputs are read more than once, so store one that is costly to compute. That also lets Spark broadcast
+a side that is small; a hot bin or cell in a shuffle is split by adaptive execution.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, FractionalType
 
 from stowhouse.functions.names import quote
 from stowhouse.functions.times import ticks
 from stowhouse.operators.joins import require_distinct_names
+from stowhouse.operators.overlaps import filter_by_overlap
+from stowhouse.operators.spans import Interval, Span, common_type
+from stowhouse.sources.storage import materialize
 
 # Each width of bins is 2 ** LEVEL_BITS times the one before. Fewer widths mean fewer copies of a point.
 LEVEL_BITS = 3
+# A bin is crowded if each side has more rows in it than this. With fewer, comparing costs less than cutting.
+CROWD = 4096
+# The sample that finds the crowded bins draws about so many rows from one at the limit.
+_DRAWS = 32
 
+_WORKING = ("_tick", "_first", "_last", "_level", "_bin", "_rows", "_finest", "_fine", "_cell")
 
-class Interval(NamedTuple):
-    """The columns at which a table's intervals ``start`` and, exclusively, ``end``."""
-
-    start: str
-    end: str
-
-    def bounds(self) -> tuple[Column, Column]:
-        return F.col(quote(self.start)), F.col(quote(self.end))
+type How = Literal["inner", "left", "left_semi", "left_anti"]
 
-    def has_extent(self) -> Column:
-        start, end = self.bounds()
-        return F.coalesce(start < end, F.lit(True))
 
-
-def range_join(points: DataFrame, at: str, intervals: DataFrame, span: Interval, keys: Sequence[str] = ()) -> DataFrame:
+def range_join(
+    points: DataFrame, at: str, intervals: DataFrame, span: Interval, keys: Sequence[str] = (), how: How = "inner"
+) -> DataFrame:
     """Every pair of a row of ``points`` and a row of ``intervals`` with equal ``keys`` whose ``span`` holds ``at``.
 
-    A null key or point matches nothing. Apart from the keys, the two sides must have different column names.
+    A null key or point matches nothing. ``how`` and the column names are as for ``overlap_join``.
     """
-    _require_joinable(points, [at], intervals, span, keys)
-    point, (start, end) = F.col(quote(at)), span.bounds()
-    inside = (start.isNull() | (start <= point)) & (end.isNull() | (point < end))
-    return _binned(points.where(point.isNotNull()), at, intervals, span, keys).where(inside)
+
+    def pairs() -> DataFrame:
+        point, (start, end) = F.col(quote(at)), span.bounds()
+        inside = (start.isNull() | (start <= point)) & (end.isNull() | (point < end))
+        return _binned(points.where(point.isNotNull()), at, intervals, span, keys).where(inside)
+
+    return _join(points, at, intervals, span, keys, how, pairs)
 
 
 def overlap_join(
-    left: DataFrame, left_span: Interval, right: DataFrame, right_span: Interval, keys: Sequence[str] = ()
+    left: DataFrame,
+    left_span: Interval,
+    right: DataFrame,
+    right_span: Interval,
+    keys: Sequence[str] = (),
+    how: How = "inner",
 ) -> DataFrame:
     """Every pair of a row of ``left`` and a row of ``right`` with equal ``keys`` whose intervals overlap.
 
     Of two such intervals, exactly one is the later to start, counting the right one on a tie, and it starts within
     the other. So the result is that of two range joins. Intervals that only touch do not overlap, and an empty
-    or reversed one overlaps nothing. Apart from the keys, the two sides must have different column names.
+    or reversed one overlaps nothing.
+
+    ``how`` means what it does in ``DataFrame.join``. Semi and anti joins form no pairs, however many would match.
+    For the other joins the two sides must have different column names, apart from the keys.
     """
-    _require_joinable(left, left_span, right, right_span, keys)
-    left, right = left.where(left_span.has_extent()), right.where(right_span.has_extent())
-    (left_start, left_end), (right_start, right_end) = left_span.bounds(), right_span.bounds()
-    overlap = F.coalesce(F.greatest(left_start, right_start) < F.least(left_end, right_end), F.lit(True))
-    right_is_later = left_start.isNull() | F.coalesce(left_start <= right_start, F.lit(False))
-    left_later = _binned(left, left_span.start, right, right_span, keys).where(overlap & ~right_is_later)
-    right_later = _binned(right, right_span.start, left, left_span, keys).where(overlap & right_is_later)
-    return left_later.unionByName(right_later)
-
-
-def _require_joinable(
-    left: DataFrame, left_bounds: Sequence[str], right: DataFrame, right_bounds: Sequence[str], keys: Sequence[str]
-) -> None:
-    require_distinct_names([*left.columns, "_level", "_bin"], set(right.columns) - set(keys))
-    require_distinct_names(left.columns, ["_level", "_bin"])
-    fields = [*(left.schema[name] for name in left_bounds), *(right.schema[name] for name in right_bounds)]
-    types = [field.dataType for field in fields]
-    if len({"number" if isinstance(kind, NumericType) else kind.simpleString() for kind in types}) > 1:
-        raise TypeError(f"bounds of different kinds: {', '.join(kind.simpleString() for kind in types)}")
+
+    def pairs() -> DataFrame:
+        ours, theirs = left.where(left_span.has_extent()), right.where(right_span.has_extent())
+        (left_start, left_end), (right_start, right_end) = left_span.bounds(), right_span.bounds()
+        overlap = F.coalesce(F.greatest(left_start, right_start) < F.least(left_end, right_end), F.lit(True))
+        right_is_later = left_start.isNull() | F.coalesce(left_start <= right_start, F.lit(False))
+        left_later = _binned(ours.where(left_start.isNotNull()), left_span.start, theirs, right_span, keys)
+        right_later = _binned(theirs, right_span.start, ours, left_span, keys)
+        return left_later.where(overlap & ~right_is_later).unionByName(right_later.where(overlap & right_is_later))
+
+    return _join(left, left_span, right, right_span, keys, how, pairs)
+
+
+def _join(
+    left: DataFrame,
+    left_span: Span,
+    right: DataFrame,
+    right_span: Interval,
+    keys: Sequence[str],
+    how: How,
+    pairs: Callable[[], DataFrame],
+) -> DataFrame:
+    if how in ("left_semi", "left_anti"):
+        return filter_by_overlap(left, left_span, right, right_span, keys, matched=how == "left_semi")
+    if how not in ("inner", "left"):
+        raise ValueError(f"not a kind of join: {how!r}")
+    require_distinct_names([*left.columns, *_WORKING], set(right.columns) - set(keys))
+    require_distinct_names(left.columns, _WORKING)
+    common_type((left, left_span), (right, right_span))
+    if how == "inner":
+        return pairs()
+    unmatched = filter_by_overlap(left, left_span, right, right_span, keys, matched=False)
+    return pairs().unionByName(unmatched, allowMissingColumns=True)
 
 
 def _binned(points: DataFrame, at: str, intervals: DataFrame, span: Interval, keys: Sequence[str]) -> DataFrame:
-    """The pairs that share a bin, which include all whose interval holds the point. A null point comes first."""
-    point = ticks(F.col(quote(at)), points.schema[at].dataType)
-    least, greatest = (F.lit(tick or 0).cast("long") for tick in points.agg(F.min(point), F.max(point)).first())
-    start, end = (ticks(F.col(quote(name)), intervals.schema[name].dataType) for name in span)
-    # Nothing lies beyond the points, so intervals are cut down to them, which also closes the open ones.
-    first, last = F.greatest(start, least), F.greatest(F.least(end, greatest), least)
-    reaching = intervals.where(span.has_extent() & (first <= last) & (start.isNull() | end.isNull() | (end >= least)))
-    half = F.greatest((F.shiftright(last, 1) - F.shiftright(first, 1)).cast("double"), F.lit(1.0))
-    levelled = reaching.withColumn("_level", (F.ceil(F.log2(half) / LEVEL_BITS) * LEVEL_BITS).cast("int"))
-    levels = F.lit([row[0] for row in levelled.select("_level").distinct().collect()]).cast("array<int>")
+    """The pairs that share a bin or a cell, which include all whose interval holds the point.
 
-    def bin_of(tick: Column) -> Column:
-        return F.call_function("shiftright", tick, F.col("_level"))
-
-    binned_points = points.withColumn("_level", F.explode(levels)).withColumn("_bin", bin_of(F.coalesce(point, least)))
-    binned_intervals = levelled.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
+    A null point comes before all others, and only an interval with an open start holds it.
+    """
     columns = [*points.columns, *(name for name in intervals.columns if name not in keys)]
-    return binned_points.join(binned_intervals, [*keys, "_level", "_bin"]).select(*map(quote, columns))
+    point, first, last = _tick_ranges(points, at, intervals, span)
+    least, greatest, n_points = points.agg(F.min(point), F.max(point), F.count("*")).first()
+    least, greatest = least or 0, greatest or 0
+    before, least, greatest = (F.lit(tick).cast("long") for tick in (max(least - 1, -(2**63)), least, greatest))
+
+    # Nothing lies beyond the points, so intervals are cut down to them, which also closes the open ones.
+    first = F.when(span.bounds()[0].isNull(), before).otherwise(F.greatest(first, least))
+    clipped = {"_first": first, "_last": F.greatest(F.least(last, greatest), before)}
+    reaching = intervals.where(span.has_extent()).withColumns(clipped).where("_first <= _last")
+    half = F.greatest((F.shiftright("_last", 1) - F.shiftright("_first", 1)).cast("double"), F.lit(1.0))
+    levelled = reaching.withColumn("_level", (F.ceil(F.log2(half) / LEVEL_BITS) * LEVEL_BITS).cast("int"))
+    levels = dict(levelled.groupBy("_level").count().collect())
+
+    points = points.withColumn("_tick", F.coalesce(point, before))
+    points = points.withColumn("_level", F.explode(F.lit(list(levels)).cast("array<int>")))
+    points = points.withColumn("_bin", F.expr("shiftright(_tick, _level)"))
+    bins = F.expr("sequence(shiftright(_first, _level), shiftright(_last, _level))")
+    intervals, on = levelled.withColumn("_bin", F.explode(bins)), [*keys, "_level", "_bin"]
+    if min(n_points, max(levels.values(), default=0)) > CROWD:
+        crowded = materialize(_crowded_bins(points, on).join(_crowded_bins(intervals, on), on))
+        if not crowded.isEmpty():
+            (points, intervals), on = _in_cells(points, intervals, crowded), [*keys, "_level", "_fine", "_cell"]
+    return points.join(intervals, on).select(*map(quote, columns))
+
+
+def _tick_ranges(points: DataFrame, at: str, intervals: DataFrame, span: Interval) -> tuple[Column, Column, Column]:
+    """A point's tick, and the first and last that a point within an interval can have; null where that is open."""
+    types = [points.schema[at].dataType, *(intervals.schema[name].dataType for name in span)]
+    kind = DoubleType() if any(isinstance(kind, FractionalType) for kind in types) else types[0]
+    point, start, end = (ticks(F.col(quote(name)), kind) for name in (at, *span))
+    # A decimal or a long may be rounded to the very tick of an end that it lies before.
+    is_rounded = kind == DoubleType() and not all(isinstance(kind, FloatType | DoubleType) for kind in types)
+    return point, start, end if is_rounded else F.try_subtract(end, F.lit(1))
+
+
+def _crowded_bins(rows: DataFrame, bins: Sequence[str]) -> DataFrame:
+    """The bins with over ``CROWD`` rows, by a sample. They decide only the cost: the result is the same with any."""
+    share = min(_DRAWS / CROWD, 1.0)
+    drawn = rows.sample(share, seed=0).groupBy(*map(quote, bins)).agg(F.count("*").alias("_rows"))
+    return drawn.where(F.col("_rows") > CROWD * share).drop("_rows")
+
+
+def _in_cells(points: DataFrame, intervals: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides by ``_cell``, which is 2 ** ``_fine`` ticks wide. A bin that is not ``crowded`` is its own cell.
+
+    In a crowded bin a point lies in one cell of each width, and an interval is tiled with the widest cells that it
+    covers whole, as in a segment tree. Those are at most two of each width: the first if it is the right half of a
+    wider cell, and the last if it is the left half.
+    """
+    marked = crowded.withColumn("_finest", F.lit(0))
+    widths = F.explode(F.expr("sequence(coalesce(_finest, _level), _level)"))
+    sides = (side.join(marked, crowded.columns, "left") for side in (points, intervals))
+    points, intervals = (side.withColumn("_fine", widths) for side in sides)
+
+    opens, closes = "shiftleft(_bin, _level)", "(shiftleft(_bin, _level) | ~shiftleft(-1L, _level))"
+    first = F.expr(f"IF(_finest IS NULL, {opens}, greatest(_first, {opens}))")
+    last = F.expr(f"IF(_finest IS NULL, {closes}, least(_last, {closes}))")
+    lowest = F.expr("shiftright(_first, _fine) + int((_first & ~shiftleft(-1L, _fine)) != 0)")
+    highest = F.expr("shiftright(_last, _fine) - int((_last | shiftleft(-1L, _fine)) != -1)")
+    cells = intervals.withColumns({"_first": first, "_last": last}).withColumns({"_first": lowest, "_last": highest})
+    halves = F.expr("array(IF((_first & 1) = 1, _first, NULL), IF((_last & 1) = 0, _last, NULL))")
+    tiles = cells.where("_first <= _last").withColumn("_cell", F.explode(halves)).where("_cell IS NOT NULL")
+    return points.withColumn("_cell", F.expr("shiftright(_tick, _fine)")), tiles
