@@ -6,17 +6,20 @@ first shuffle, and these are summed along the timeline in slices, so a key with
 between tasks; see ``timelines.accumulate``, also for ``slices``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowhouse.functions.names import quote
-from stowhouse.operators.intervals import Interval
 from stowhouse.operators.joins import require_distinct_names
+from stowhouse.operators.spans import Interval, common_type
 from stowhouse.operators.timelines import accumulate
 from stowhouse.sources.storage import materialize, scratch_folder
 
+type _Sides = Sequence[tuple[DataFrame, Interval]]
+
 
 def open_counts(
     rows: DataFrame, span: Interval, keys: Sequence[str] = (), count: str = "open_count", slices: int | None = None
@@ -26,39 +29,77 @@ def open_counts(
     Repeated rows count each time. A stretch without any open interval has no row.
     """
     require_distinct_names([*keys, *span], [count])
-    steps = _steps(rows, span, keys, F.lit(True), slices)
-    return steps.select(*_stretch(span, keys), F.col("depth").alias(count))
+    steps = _steps([(rows, span)], keys, lambda depth: depth, slices)
+    return steps.select(*_stretch(span, keys), F.col("level").alias(count))
 
 
 def merge_intervals(rows: DataFrame, span: Interval, keys: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """``keys`` and ``span`` of each longest stretch that the intervals cover. Those that only touch are merged too."""
-    begins_or_ends = (F.col("depth") == F.col("change")) | (F.col("depth") == 0)
-    return _steps(rows, span, keys, begins_or_ends, slices).select(*_stretch(span, keys))
-
-
-def _steps(rows: DataFrame, span: Interval, keys: Sequence[str], is_step: Column, slices: int | None) -> DataFrame:
-    """Each ``moment`` of a ``group`` that ``is_step`` and leaves intervals open: their ``depth``, and the ``next``."""
-    times = F.col("moment"), F.col("moment")
-    with scratch_folder(rows.sparkSession, "coverage") as scratch:
-        changes = materialize(_net_changes(rows, span, keys), scratch)
-        depth = {"depth": (F.col("change"), F.sum)}
-        depths = accumulate(changes, changes, ["group"], times, depth, slices=slices, scratch=scratch)
-        steps = materialize(depths.where(is_step).drop("change"))
+    return _steps([(rows, span)], keys, lambda depth: depth > 0, slices).select(*_stretch(span, keys))
+
+
+def subtract_intervals(
+    rows: DataFrame,
+    span: Interval,
+    others: DataFrame,
+    other_span: Interval,
+    keys: Sequence[str] = (),
+    slices: int | None = None,
+) -> DataFrame:
+    """``keys`` and ``span`` of each longest stretch that ``rows`` cover and the ``others`` of that key do not."""
+    steps = _steps([(rows, span), (others, other_span)], keys, lambda ours, theirs: (ours > 0) & (theirs == 0), slices)
+    return steps.select(*_stretch(span, keys))
+
+
+def intersect_intervals(
+    rows: DataFrame,
+    span: Interval,
+    others: DataFrame,
+    other_span: Interval,
+    keys: Sequence[str] = (),
+    slices: int | None = None,
+) -> DataFrame:
+    """``keys`` and ``span`` of each longest stretch that both ``rows`` and the ``others`` of that key cover."""
+    steps = _steps([(rows, span), (others, other_span)], keys, lambda ours, theirs: (ours > 0) & (theirs > 0), slices)
+    return steps.select(*_stretch(span, keys))
+
+
+def _steps(sides: _Sides, keys: Sequence[str], level: Callable[..., Column], slices: int | None) -> DataFrame:
+    """Each ``moment`` at which the ``level`` of a ``group`` changes to above zero, and the ``next`` change.
+
+    The level is a function of how many intervals each side has open.
+    """
+    times, numbers = (F.col("moment"), F.col("moment")), range(len(sides))
+    before = level(*(F.expr(f"depth{n} - change{n}") for n in numbers)).cast("long")
+    after = level(*(F.col(f"depth{n}") for n in numbers)).cast("long")
+    with scratch_folder(sides[0][0].sparkSession, "coverage") as scratch:
+        changes = materialize(_net_changes(sides, keys), scratch)
+        sums = {f"depth{n}": (F.col(f"change{n}"), F.sum) for n in numbers}
+        depths = accumulate(changes, changes, ["group"], times, sums, slices=slices, scratch=scratch)
+        steps = materialize(depths.where(before != after).select("group", "moment", after.alias("level")))
     following = {"next": (F.col("moment"), F.min)}
-    opened = steps.where("depth > 0")
+    opened = steps.where("level > 0")
     return accumulate(opened, steps, ["group"], times, following, backward=False, strict=True, slices=slices)
 
 
-def _net_changes(rows: DataFrame, span: Interval, keys: Sequence[str]) -> DataFrame:
-    """By how much the number of open intervals changes at each ``moment`` at which it does.
+def _net_changes(sides: _Sides, keys: Sequence[str]) -> DataFrame:
+    """By how much each side's number of open intervals changes, at each ``moment`` at which any does.
 
     Keys and times are wrapped in structs, which are never null. That of an open start comes before all others.
     """
-    group = F.struct(F.lit(0).alias("whole"), *(F.col(quote(key)).alias(f"key{n}") for n, key in enumerate(keys)))
-    edges = (F.struct(at.alias("at"), F.lit(change).alias("change")) for at, change in zip(span.bounds(), (1, -1)))
-    edges = rows.where(span.has_extent()).select(group.alias("group"), F.inline(F.array(*edges)))
-    moments = edges.where(F.isnotnull("at") | (F.col("change") > 0)).groupBy("group", F.struct("at").alias("moment"))
-    return moments.agg(F.sum("change").alias("change")).where("change != 0")
+    kind, parts = common_type(*sides), {f"key{n}": F.col(quote(key)) for n, key in enumerate(keys)}
+
+    def edges(side: int) -> DataFrame:
+        rows, span = sides[side]
+        ends = (F.struct(at.cast(kind).alias("at"), F.lit(by).alias("by")) for at, by in zip(span.bounds(), (1, -1)))
+        named = (part.alias(name) for name, part in parts.items())
+        return rows.where(span.has_extent()).select(*named, F.lit(side).alias("side"), F.inline(F.array(*ends)))
+
+    numbers = range(len(sides))
+    known = reduce(lambda one, other: one.union(other), map(edges, numbers)).where("`at` IS NOT NULL OR `by` > 0")
+    moments = known.groupBy(F.struct(F.lit(0).alias("whole"), *parts).alias("group"), F.struct("at").alias("moment"))
+    changes = moments.agg(*(F.expr(f"sum(IF(side = {n}, `by`, 0)) AS change{n}") for n in numbers))
+    return changes.where(" OR ".join(f"change{n} != 0" for n in numbers))
 
 
 def _stretch(span: Interval, keys: Sequence[str]) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Merged intervals and counts of open ones, each against a look at every instant."""
+"""Merged, subtracted and intersected intervals and counts of open ones, each against a look at every instant."""
 
 import random
 from datetime import date
@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from stowhouse.operators.coverage import merge_intervals, open_counts
+from stowhouse.operators.coverage import intersect_intervals, merge_intervals, open_counts, subtract_intervals
 from stowhouse.operators.intervals import Interval
 from stowhouse.session import local_frame
 from tests.support import bag
@@ -51,6 +51,21 @@ def test_merged_intervals(spark, slices):
     assert bag(merged) == bag(stretch[:3] for stretch in stretches(intervals(), bool))
 
 
+@pytest.mark.parametrize(("combine", "expect"), [(subtract_intervals, set.difference), (intersect_intervals, set.intersection)])
+def test_two_tables_of_intervals(spark, combine, expect):
+    ours, theirs = intervals()[::2] + [(5, 1, 9), (3, None, None)], intervals()[1::2] + [(6, 1, 9)]
+
+    def instants(rows):
+        closed = [(key, -1 if start is None else start, LAST if end is None else end) for key, start, end in rows]
+        return {(key, time) for key, start, end in closed for time in range(start, end)}
+
+    kept = [(key, time, time + 1) for key, time in expect(instants(ours), instants(theirs))]
+    others = local_frame(spark, theirs, "`group` long, `a.b` short, side int")
+    found = combine(stored(spark, ours), SPAN, others, Interval("a.b", "side"), ["group"], 40)
+    assert found.columns == ["group", "moment", "next"]
+    assert bag(found) == bag(stretch[:3] for stretch in stretches(kept, bool)) and found.count() > 20
+
+
 def test_dates_without_keys_merge_where_they_touch(spark):
     days = [(1, 5), (5, 9), (2, 3), (10, 12)]
     rows = local_frame(spark, [(date(2025, 3, a), date(2025, 3, b)) for a, b in days], "`a.b` date, `c d` date")
