@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stowhouse.functions.times import DAY_MICROS, micros
 from stowhouse.operators.as_of import as_of_join, validity_periods
-from stowhouse.operators.coverage import merge_intervals, open_counts
+from stowhouse.operators.coverage import merge_intervals, open_counts, subtract_intervals
 from stowhouse.operators.intervals import Interval, overlap_join, range_join
 from stowhouse.schemas import VERSION_ORDER
 from stowhouse.sources.storage import materialize
@@ -16,8 +16,8 @@ from stowhouse.sources.storage import materialize
 # The kinds of calendar periods, and how long one lasts. Weeks begin on Monday.
 PERIOD_LENGTHS = {"week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
 
-_SPELL = Interval("valid_from", "valid_to")
-_IS_PAID = "salary > 0 AND salary < double('Infinity')"
+SPELL = Interval("valid_from", "valid_to")
+IS_PAID = "salary > 0 AND salary < double('Infinity')"
 
 
 def with_prior_version(landed: DataFrame, history: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
@@ -39,7 +39,7 @@ def fill_salaries(landed: DataFrame, within: timedelta = timedelta(days=30)) ->
     ``salary_file`` and ``salary_row_no`` name it, and are null for a row that stays as it was. Of the rows with a
     salary only those five columns are shuffled.
     """
-    paid = landed.where(_IS_PAID).select("id", "salary", *VERSION_ORDER)
+    paid = landed.where(IS_PAID).select("id", "salary", *VERSION_ORDER)
     options = {"direction": "nearest", "tolerance": within, "then_by": VERSION_ORDER[1:], "prefix": "salary_"}
     filled = as_of_join(landed.where("salary IS NULL"), paid, ["id"], "file_time", "file_time", **options)
     filled = filled.withColumns({"salary": F.col("salary_salary"), "salary_file": F.col("salary_file_name")})
@@ -67,13 +67,13 @@ def paid_spells(landed: DataFrame) -> DataFrame:
     """
     rows = landed.select("id", "country", "salary", F.col("file_time").alias("valid_from"), *VERSION_ORDER[1:])
     valid = validity_periods(rows, ["id"], "valid_from", VERSION_ORDER[1:]).drop(*VERSION_ORDER[1:])
-    return materialize(valid.where(f"country IS NOT NULL AND {_IS_PAID}"))
+    return materialize(valid.where(f"country IS NOT NULL AND {IS_PAID}"))
 
 
 def payroll_by_period(landed: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
     """Per calendar period and country: ``person_count``, ``person_days`` and the time-weighted ``avg_salary``."""
     periods = materialize(calendar_periods(landed, "file_time", kinds))
-    met = overlap_join(paid_spells(landed), _SPELL, periods, Interval("period_from", "period_to"))
+    met = overlap_join(paid_spells(landed), SPELL, periods, Interval("period_from", "period_to"))
 
     shared = micros(F.least("valid_to", "period_to")) - micros(F.greatest("valid_from", "period_from"))
     met = met.withColumns({"period_start": F.to_date("period_from"), "days": shared / DAY_MICROS})
@@ -88,16 +88,23 @@ def closing_payroll(landed: DataFrame, kinds: Sequence[str] = ("week", "month"))
     """Per calendar period and country: the ``person_count`` and ``total_salary`` at the period's last instant."""
     last_instant = F.expr("period_to - INTERVAL '0.000001' SECOND")
     periods = materialize(calendar_periods(landed, "file_time", kinds).withColumn("closing", last_instant))
-    met = range_join(periods, "closing", paid_spells(landed), _SPELL)
+    met = range_join(periods, "closing", paid_spells(landed), SPELL)
     groups = met.groupBy("period_kind", F.to_date("period_from").alias("period_start"), "country")
     return groups.agg(F.count("*").alias("person_count"), F.sum("salary").alias("total_salary"))
 
 
 def payroll_tenures(landed: DataFrame) -> DataFrame:
     """Each unbroken stretch that an ``id`` spent on a ``country``'s payroll, across changes of pay and resent rows."""
-    return merge_intervals(paid_spells(landed), _SPELL, ["id", "country"])
+    return merge_intervals(paid_spells(landed), SPELL, ["id", "country"])
 
 
 def payroll_headcounts(landed: DataFrame) -> DataFrame:
     """Per country, the ``person_count`` on the payroll from each of its changes until the next."""
-    return open_counts(paid_spells(landed), _SPELL, ["country"], "person_count")
+    return open_counts(paid_spells(landed), SPELL, ["country"], "person_count")
+
+
+def payroll_absences(landed: DataFrame) -> DataFrame:
+    """Each unbroken stretch, from an ``id``'s first row on, in which it was on no country's payroll."""
+    known = landed.where("id IS NOT NULL").groupBy("id").agg(F.min("file_time").alias("valid_from"))
+    known = known.where("valid_from IS NOT NULL").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    return subtract_intervals(known, SPELL, paid_spells(landed), SPELL, ["id"])

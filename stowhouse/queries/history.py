@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowhouse.operators import payroll
+from stowhouse.operators import audits, payroll
 from stowhouse.operators.dates import date_order_votes, parse_dates
 from stowhouse.operators.versions import version_history
 from stowhouse.plans.previews import classify_staged
@@ -49,6 +49,21 @@ def payroll_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.payroll_headcounts(read_dataset(spark, data_dir, "people_landing"))
 
 
+def payroll_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches in which a known person was on no payroll, for lack of a country or a usable salary."""
+    return payroll.payroll_absences(read_dataset(spark, data_dir, "people_landing"))
+
+
+def shared_card_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a person held a card, and how many spells of other persons held it at the same time."""
+    return audits.shared_value_spells(read_dataset(spark, data_dir, "people_landing"), "cc")
+
+
+def recent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed row, how often its person was sent in the week before, and how often without a salary."""
+    return audits.recent_revisions(read_dataset(spark, data_dir, "people_landing")).drop("file_time")
+
+
 def classify_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed row is new, resent or revised, from two bucketed tables that join without a shuffle."""
     workspace = Workspace(spark, data_dir)

@@ -45,6 +45,32 @@ SELECT country, moment AS valid_from, lead(moment) OVER in_order AS valid_to,
        (sum(net) OVER in_order)::BIGINT AS person_count
 FROM changes WINDOW in_order AS (PARTITION BY country ORDER BY moment) QUALIFY person_count > 0"""
 
+_VALID_ROWS = """(
+    SELECT id, cc, coalesce(country IS NOT NULL AND salary > 0 AND isfinite(salary), false) AS is_paid,
+           file_time AS valid_from,
+           lead(file_time) OVER (PARTITION BY id ORDER BY file_time, file_name, row_no) AS valid_to
+    FROM people_landing WHERE id IS NOT NULL QUALIFY valid_to IS DISTINCT FROM valid_from)"""
+
+PAYROLL_ABSENCES = f"""
+WITH turns AS (
+    FROM {_VALID_ROWS} QUALIFY is_paid IS DISTINCT FROM lag(is_paid) OVER (PARTITION BY id ORDER BY valid_from))
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to
+FROM turns QUALIFY NOT is_paid"""
+
+SHARED_CARD_SPELLS = f"""
+WITH spells AS (SELECT *, coalesce(valid_to, 'infinity') AS ends FROM {_VALID_ROWS} WHERE cc <> '')
+SELECT own.id, own.cc, own.valid_from, own.valid_to, count(other.id) AS other_spells
+FROM spells own LEFT JOIN spells other
+    ON own.cc = other.cc AND own.id <> other.id AND own.valid_from < other.ends AND other.valid_from < own.ends
+GROUP BY ALL"""
+
+RECENT_REVISIONS = """
+SELECT own.file_name, own.row_no, own.id, count(other.id) AS recent_rows,
+       count(other.id) - count(other.salary) AS recent_rows_without_salary
+FROM people_landing own LEFT JOIN people_landing other
+    ON own.id = other.id AND other.file_time >= own.file_time - INTERVAL 7 DAY AND other.file_time < own.file_time
+GROUP BY ALL"""
+
 _SPELLS_AND_PERIODS = """(
     WITH valid AS (
         SELECT id, country, salary, file_time,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowhouse.functions.money import is_finite, round_cents
 from stowhouse.functions.partition_keys import in_partitions
-from stowhouse.operators import cleaning, salaries, salary_model
+from stowhouse.operators import audits, cleaning, salaries, salary_model
 from stowhouse.operators.ranking import exact_percentiles, far_outliers, top_distinct_per_group
 from stowhouse.operators.sketches import approximate_percentiles
 from stowhouse.operators.tier_fitting import fit_tiers
@@ -109,6 +109,11 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return far_outliers(paid.select("id", "country", round_cents("salary").alias("salary")), COUNTRY_KEYS, "salary")
 
 
+def pay_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job title and salary, how many records of that title earn within 5% of it. Few peers mark an odd salary."""
+    return audits.pay_peers(_people(spark, data_dir))
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary percentiles per job title from one scan, within a thousandth of the title's ranks."""
     paid = _people(spark, data_dir).where(is_finite("salary"))

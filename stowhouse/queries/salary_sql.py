@@ -131,3 +131,12 @@ SELECT salary_tier, lower_bound, upper_bound, count(salary) AS employee_count, e
 FROM tiers LEFT JOIN {_POSITIVE}
   ON (lower_bound IS NULL OR salary >= lower_bound) AND (upper_bound IS NULL OR salary < upper_bound)
 GROUP BY salary_tier, lower_bound, upper_bound"""
+
+PAY_PEERS = """
+WITH pay AS (
+    SELECT title, salary, count(*) AS record_count
+    FROM people WHERE title IS NOT NULL AND salary > 0 AND isfinite(salary) GROUP BY ALL)
+SELECT own.title, own.salary, own.record_count, coalesce(sum(other.record_count), 0)::BIGINT AS peer_count
+FROM pay own LEFT JOIN pay other ON own.title = other.title
+    AND other.salary >= own.salary * 0.95::DOUBLE AND other.salary < own.salary * 1.05::DOUBLE
+GROUP BY ALL"""
