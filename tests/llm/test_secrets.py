@@ -30,9 +30,9 @@ def model(spark):
     return train_randomness_model(weakly_labelled_samples(corpus))
 
 
-def by_pattern(content):
+def by_pattern(content, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, content or "")
         if len(match[group]) >= least
@@ -116,7 +116,35 @@ def test_keys_are_found_in_a_corpus_without_latin_words_and_short_ones_on_reques
 def test_the_report_on_the_sample_equals_a_plain_scan(spark, sample_dir):
     found = by_id(secret_spans(spark, sample_dir))
     for doc_id, content in read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
-        spans = [":".join(map(str, span)) for span in by_pattern(content)]
+        spans = [":".join(map(str, span)) for span in by_pattern(content, whole_matches=True)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in KINDS[:3]]
         assert found[doc_id][1:5] == (*counts, sha256(",".join(spans).encode()).hexdigest())
         assert re.findall(r"(?:assign|access|hex)[^,]*", found[doc_id].spans) == spans
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("😀 PassWord = 'hunter22'", (1, 0, 0), "assign:2:22"),
+        ("password=seven77 token=token: abcdefgh", (0, 0, 0), ""),
+        (f"api_key={'0a' * 16}", (1, 0, 1), "assign:0:40,hex:8:40"),
+        (f'AKIA{"Z" * 12} "secret": "AKIA{"Z" * 12}"', (1, 2, 0), "access:0:16,assign:18:44,access:28:44"),
+        (f"{'f' * 31}apikey:abcdefgh", (1, 0, 1), "hex:0:32,assign:31:46"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [(n, case[0]) for n, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_spans(spark, str(tmp_path)))
+    for n, (_, counts, spans) in enumerate(cases):
+        assert found[n][1:5] == (*counts, sha256(spans.encode()).hexdigest())
+        assert ",".join(re.findall(r"(?:assign|access|hex)[^,]*", found[n].spans)) == spans
+
+
+def test_whole_matches_widen_assignments_and_change_no_random_span(spark, model):
+    rng = random.Random(3)
+    key = "".join(rng.choices(string.ascii_letters + string.digits, k=32))
+    pieces = ["token", "API_KEY", "=", " : ", '"', "AKIA", "AB12CD34", "0123abcd" * 2, "😀", " ", "token=a", key]
+    rows = [(0, f"token={key} {key}"), *((n, "".join(rng.choices(pieces, k=60))) for n in range(1, 200))]
+    narrow, wide = (by_id(find_secrets(documents(spark, rows), model, whole_matches=whole)) for whole in (False, True))
+    assert [tuple(span) for span in wide[0].secrets] == [("assign", 0, 38), ("random", 39, 71)]
+    for n, content in rows:
+        spans = [*by_pattern(content, whole_matches=True), *(tuple(s) for s in narrow[n].secrets if s.kind == "random")]
+        assert [tuple(span) for span in wide[n].secrets] == sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
